@@ -6,6 +6,7 @@ the other slices (their sum, extreme or last value) is joined in from a table wi
 slice. Where the cuts fall affects only the balance of the work, never the result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -68,6 +69,15 @@ def position() -> Scan:
     return Scan(F.sum, F.lit(1), Window.currentRow)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """The places at which keys are cut, as a constant sorted array, and a test for those keys."""
+
+    size: int
+    places: Column
+    concern_row: Column
+
+
 class Ordering:
     """Each key's rows in ascending order, with cuts through the keys too large for one task.
 
@@ -78,11 +88,12 @@ class Ordering:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._place = F.struct(*keys, *order)
-        self._cut_count, self._cuts = self._find_cuts(rows.select(*keys, *order))
+        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        self._cuts = self._find_cuts(rows.select(*keys, *order))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan. Scanning the result again takes no further shuffle."""
-        if self._keys and not self._cut_count:
+        if self._keys and not self._cuts.size:
             whole = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: s.over(s.value, whole) for name, s in scans.items()})
 
@@ -107,8 +118,8 @@ class Ordering:
             .drop("_into", "_carried")
         )
 
-    def _find_cuts(self, places: DataFrame) -> tuple[int, Column]:
-        """The number of cuts, and a constant sorted array of the places at which they fall."""
+    def _find_cuts(self, places: DataFrame) -> _Cuts:
+        """Evenly spaced cuts through the keys that stand out in a sample of bounded size."""
         spark = places.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = min(max(partitions, spark.sparkContext.defaultParallelism, 4), _MAX_TASKS)
@@ -116,41 +127,40 @@ class Ordering:
 
         total = max(places.count(), 1)
         probes = min(total, slices * _PROBES_PER_SLICE)
-        per_slice = -(-probes // slices)
-        key = Window.partitionBy(*self._keys or [F.lit(0)])
-        found = (
+        per_slice = math.ceil(probes / slices)
+        key = Window.partitionBy(self._key_hash)
+        size, as_json, hashes = (
             places.sample(probes / total, seed=0)
-            .select(
-                self._place.alias("place"),
-                F.row_number().over(key.orderBy(*self._order)).alias("number"),
-                F.count("*").over(key).alias("probes"),
+            .withColumns(
+                {
+                    "_number": F.row_number().over(key.orderBy(*self._order)),
+                    "_probes": F.count("*").over(key),
+                }
+            )
+            .where((F.col("_probes") * tasks > probes) & (F.col("_number") % per_slice == 0))
+            .agg(
+                F.count("*"),
+                F.to_json(F.sort_array(F.collect_list(self._place)), EXACT_JSON_TIMES),
+                F.collect_set(self._key_hash),
             )
-            .where((F.col("probes") * tasks > probes) & (F.col("number") % per_slice == 0))
-            .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("place")), EXACT_JSON_TIMES))
             .first()
         )
-        return found[0], F.from_json(F.lit(found[1]), ArrayType(places.schema), EXACT_JSON_TIMES)
+        cut_places = F.from_json(F.lit(as_json), ArrayType(places.schema), EXACT_JSON_TIMES)
+        return _Cuts(size, cut_places, self._key_hash.isin(hashes))
 
     def _slice_number(self) -> Column:
-        """How many cuts lie at or before a row, by binary search."""
+        """How many cuts lie at or before a row, by binary search; 0 for a key that is not cut."""
 
         def advance(passed: Column, step: Column) -> Column:
-            reached = self._place >= F.get(self._cuts, passed + step - 1)
+            reached = self._place >= F.get(self._cuts.places, passed + step - 1)
             return F.when(reached, passed + step).otherwise(passed)
 
-        steps = [1 << bit for bit in reversed(range(max(self._cut_count.bit_length(), 1)))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def _borders_cut(self, cut_number: Column) -> Column:
-        cut = F.get(self._cuts, cut_number)
-        return F.struct(*self._keys) == F.struct(*[cut[key].alias(key) for key in self._keys])
+        steps = [1 << bit for bit in reversed(range(max(self._cuts.size.bit_length(), 1)))]
+        found = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.when(self._cuts.concern_row, found).otherwise(0)
 
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a cut key takes over from the key's other slices."""
-        if self._keys:
-            rows = rows.where(
-                self._borders_cut(F.col(_SLICE) - 1) | self._borders_cut(F.col(_SLICE))
-            )
 
         def summary(scan: Scan) -> Column:
             if scan.aggregate is _last_known:
@@ -164,7 +174,8 @@ class Ordering:
             return scan.aggregate(F.col(name)).over(frame).alias(name)
 
         return (
-            rows.groupBy(*self._keys, _SLICE)
+            rows.where(self._cuts.concern_row)
+            .groupBy(*self._keys, _SLICE)
             .agg(*[summary(scan).alias(name) for name, scan in scans.items()])
             .select(
                 F.struct(*self._keys, _SLICE).alias("_into"),

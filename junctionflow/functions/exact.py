@@ -1,39 +1,106 @@
-"""Division without rounding error.
+"""Ratios without rounding error.
 
 Published figures are ratios of sums, rounded once, with halves going away from zero. Doubles put
 some exact halves on the wrong side, and Spark's decimal division rounds to six places first. Whole
-numbers of 38 digits do neither, and make results independent of the order of summing.
+numbers of 38 digits do neither, but are slow. So a ratio is estimated in doubles, and worked out in
+whole numbers only for the rows in which the estimate is too close to call.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
+from math import prod
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Well above the relative error that a few multiplications and divisions of doubles add up to.
+_DOUBT = 1e-13
 
-def wide(number: Column | int) -> Column:
-    """A whole number with room for 38 digits."""
-    return (F.lit(Decimal(number)) if isinstance(number, int) else number).cast("decimal(38,0)")
+type Factor = Ratio | Column | int
 
 
-def whole_quotient(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two whole numbers without its fraction. Unlike `div`, it may pass 64 bits."""
-    return wide((numerator - numerator % denominator) / denominator)
+@dataclass(frozen=True)
+class Ratio:
+    """A number made by `exact`, to be multiplied and divided by others or by whole numbers.
+
+    Its value is `scale * prod(above) / prod(below)`, and null where a divisor is zero.
+    """
+
+    estimate: Column
+    above: tuple[Column, ...] = ()
+    below: tuple[Column, ...] = ()
+    scale: Fraction = Fraction(1)
+
+    def __mul__(self, factor: Factor) -> "Ratio":
+        other = exact(factor)
+        return Ratio(
+            self.estimate * other.estimate,
+            self.above + other.above,
+            self.below + other.below,
+            self.scale * other.scale,
+        )
+
+    def __truediv__(self, divisor: Factor) -> "Ratio":
+        other = exact(divisor)
+        return Ratio(
+            F.try_divide(self.estimate, other.estimate),
+            self.above + other.below,
+            self.below + other.above,
+            self.scale / other.scale,
+        )
+
+    def rounded(self, precision: int, places: int) -> Column:
+        """The correctly rounded `decimal(precision, places)`."""
+
+        def as_decimal(units: Column, unit_places: int) -> Column:
+            number = units * F.lit(Decimal(1).scaleb(-unit_places))
+            return number.cast(f"decimal({precision},{places})")
 
+        units = self.estimate * 10**places
+        nearest = F.rint(units)
+        is_clear = F.abs(units - nearest) + F.abs(units) * _DOUBT < 0.5
+        # A number that is cut off one place further on still rounds as it did before.
+        cut_off = whole_quotient(*self._terms(times=10 ** (places + 1)))
+        estimated = as_decimal(nearest.cast("bigint"), places)
+        return F.when(is_clear, estimated).otherwise(as_decimal(cut_off, places + 1))
 
-def nearest_quotient(numerator: Column, denominator: Column) -> Column:
-    """The whole number nearest to a quotient, halves away from zero; null for a zero divisor."""
-    top, bottom = F.abs(wide(numerator)), F.abs(wide(denominator))
-    sign = F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
-    return F.when(denominator != 0, sign * whole_quotient(2 * top + bottom, 2 * bottom))
+    def exceeds(self, threshold: Decimal | float) -> Column:
+        """Whether the unrounded value is strictly above a threshold."""
+        bound = Fraction(str(threshold))
+        numerator, denominator = self._terms(times=bound.denominator)
+        lead = self.estimate - float(bound)
+        exact_lead = F.signum(numerator - denominator * bound.numerator) * F.signum(denominator)
+        too_close = F.abs(lead) <= F.abs(self.estimate) * _DOUBT
+        return F.when(too_close, exact_lead).otherwise(lead) > 0
 
+    def is_negative(self) -> Column:
+        return self.estimate < 0
 
-def from_units(units: Column, precision: int, places: int) -> Column:
-    """The decimal that is `units` steps of its last place, so 1234 gives 12.34 at two places."""
-    return (units * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({precision},{places})")
+    def _terms(self, times: int) -> tuple[Column, Column]:
+        scale = self.scale * times
+        numerator = prod(self.above, start=wide(scale.numerator))
+        return numerator, prod(self.below, start=wide(scale.denominator))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, precision: int, places: int) -> Column:
-    """The ratio of two whole numbers as a correctly rounded decimal; null for a zero divisor."""
-    units = nearest_quotient(wide(numerator) * 10**places, denominator)
-    return from_units(units, precision, places)
+def exact(number: Factor, places: int = 0) -> Ratio:
+    """A whole number, or a decimal with at most `places` decimals, as the start of a ratio."""
+    if isinstance(number, Ratio):
+        return number
+    if isinstance(number, int):
+        return Ratio(F.lit(float(number)), scale=Fraction(number))
+    units = wide(number * 10**places if places else number)
+    return Ratio(number.cast("double"), above=(units,), scale=Fraction(1, 10**places))
+
+
+def wide(number: Column | int) -> Column:
+    """A whole number with room for 38 digits."""
+    return (F.lit(Decimal(number)) if isinstance(number, int) else number).cast("decimal(38,0)")
+
+
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two whole numbers without its fraction; null for a zero divisor.
+
+    Unlike that of `div`, it may pass 64 bits.
+    """
+    return wide(F.try_divide(numerator - F.try_mod(numerator, denominator), denominator))

@@ -1,19 +1,14 @@
 """The traffic formulas: speed aggregates, the congestion index and the deployment score."""
 
-from dataclasses import dataclass
-from decimal import Decimal
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from junctionflow import config
-from junctionflow.functions.exact import from_units, nearest_quotient, rounded_ratio, wide
+from junctionflow.functions.exact import Factor, Ratio, exact
 
 # Sensors send two or three decimals. Twelve leave room for windows of hundreds of millions of
 # readings within 38 digits.
 _SPEED_PLACES = 12
-_INDEX_PLACES = 4
 
 
 def stored_speed(speed: Column) -> Column:
@@ -72,43 +67,28 @@ def has_plausible_speed() -> Column:
 
 def rounded_mean_speed(total: Column, readings: Column, places: int = 2) -> Column:
     """The mean of `readings` speeds that add up to `total`, correctly rounded."""
-    scale = 10**_SPEED_PLACES
-    return rounded_ratio(total * scale, wide(readings) * scale, 5, places)
+    return (exact(total, _SPEED_PLACES) / readings).rounded(5, places)
 
 
-@dataclass(frozen=True)
-class CongestionIndex:
-    """`(vehicles / capacity) * (1 - mean speed / speed_limit)`, kept as an exact fraction.
+def congestion_index(
+    vehicles: Factor,
+    total: Column,
+    readings: Column,
+    capacity: Column | int = config.CAPACITY,
+    speed_limit: Column | int = config.SPEED_LIMIT,
+) -> Ratio:
+    """`(vehicles / capacity) * (1 - mean speed / speed_limit)`, not yet rounded.
 
-    The index has no bounds: it is negative where traffic is faster than the limit.
+    The mean is that of `readings` speeds adding up to `total`. The index has no bounds: it is
+    negative where traffic is faster than the limit.
     """
+    at_limit = readings * speed_limit
+    return exact(at_limit - total, _SPEED_PLACES) / at_limit * vehicles / capacity
 
-    vehicles: Column
-    speed_sum: Column
-    readings: Column
-    capacity: Column | int = config.CAPACITY
-    speed_limit: Column | int = config.SPEED_LIMIT
-
-    def _numerator(self) -> Column:
-        at_limit = wide(self.speed_limit) * self.readings * 10**_SPEED_PLACES
-        return self.vehicles * (at_limit - wide(self.speed_sum * 10**_SPEED_PLACES))
-
-    def _denominator(self, places: int = 0) -> Column:
-        scale = 10 ** (_SPEED_PLACES - places)
-        return wide(self.capacity) * wide(self.speed_limit) * scale * self.readings
-
-    def rounded(self) -> Column:
-        """The index as it is stored, to four places."""
-        units = nearest_quotient(self._numerator(), self._denominator(_INDEX_PLACES))
-        return from_units(units, 18, _INDEX_PLACES)
-
-    def exceeds(self, threshold: Decimal | float = config.CONGESTED_ABOVE) -> Column:
-        """Whether the unrounded index is strictly above a threshold."""
-        bound = Fraction(str(threshold))
-        return self._numerator() * bound.denominator > self._denominator() * bound.numerator
 
-    def is_negative(self) -> Column:
-        return self._numerator() < 0
+def stored_index(index: Ratio) -> Column:
+    """A congestion index as the tables keep it: four places, halves away from zero."""
+    return index.rounded(18, 4)
 
 
 def deployment_score(vehicles: Column, total: Column, readings: Column, alerts: Column) -> Column:
@@ -116,7 +96,7 @@ def deployment_score(vehicles: Column, total: Column, readings: Column, alerts:
 
     The mean is that of `readings` stored speeds adding up to `total`, and is not rounded first.
     """
-    return rounded_ratio(wide(vehicles) * (1 + alerts) * readings * 100, total * 100, 28, 2)
+    return (exact(vehicles) * readings * (1 + alerts) / exact(total, places=2)).rounded(28, 2)
 
 
 def deployment_action(score: Column, deploy_from: float = config.DEPLOY_FROM) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from junctionflow import config
 from junctionflow.functions import traffic
 from junctionflow.functions.clock import interval, local_day, span_start
+from junctionflow.functions.exact import exact
+from junctionflow.schemas import READINGS
 
 WINDOW_KEY = ("sensor_id", "window_start")
 
@@ -39,13 +41,15 @@ def congestion_windows(measurements: DataFrame, rule: WindowRule = STANDARD_RULE
     Only a count and two sums are shuffled or kept as state; the rating is derived from them.
     """
     window = F.window("event_time", interval(rule.size), interval(rule.slide or rule.size))
+    is_stored = dict(measurements.dtypes)["avg_speed"] == READINGS.types["avg_speed"]
+    as_written = F.sum(traffic.written_speed(F.col("avg_speed")))
     totals = measurements.groupBy("sensor_id", window).agg(
         F.count("*").alias("readings"),
         F.sum("vehicle_count").alias("total_vehicle_count"),
-        F.sum(traffic.written_speed(F.col("avg_speed"))).alias("speed_sum"),
+        (traffic.speed_sum() if is_stored else as_written).alias("speed_sum"),
     )
     speeds = F.col("speed_sum"), F.col("readings")
-    index = traffic.CongestionIndex(
+    index = traffic.congestion_index(
         F.col("total_vehicle_count"), *speeds, rule.capacity, rule.speed_limit
     )
     was_floored = index.is_negative() if rule.floored else F.lit(False)
@@ -56,7 +60,7 @@ def congestion_windows(measurements: DataFrame, rule: WindowRule = STANDARD_RULE
         "readings",
         "total_vehicle_count",
         traffic.rounded_mean_speed(*speeds).alias("avg_speed_window"),
-        F.when(was_floored, 0).otherwise(index.rounded()).alias("congestion_index"),
+        F.when(was_floored, 0).otherwise(traffic.stored_index(index)).alias("congestion_index"),
         was_floored.alias("was_floored"),
         index.exceeds(rule.congested_above).alias("is_congested"),
     )
@@ -93,11 +97,11 @@ def calibrated_congestion(
 
     window_start = span_start("event_time", rule.size).alias("window_start")
     totals = readings.groupBy("sensor_id", window_start).agg(*traffic.reading_totals())
-    index = traffic.CongestionIndex(
-        F.col("vehicles"),
+    index = traffic.congestion_index(
+        exact(F.col("vehicles")) / F.col("readings"),
         F.col("speed_sum"),
         F.col("readings"),
-        capacity=own("max_vehicle_count", rule.capacity) * F.col("readings"),
+        capacity=own("max_vehicle_count", rule.capacity),
         speed_limit=own("speed_limit", rule.speed_limit),
     )
     return (
@@ -106,6 +110,6 @@ def calibrated_congestion(
         .agg(
             F.count("*").alias("windows"),
             F.count_if(index.exceeds(rule.congested_above)).alias("congested_windows"),
-            F.max(index.rounded()).alias("peak_index"),
+            F.max(traffic.stored_index(index)).alias("peak_index"),
         )
     )

@@ -38,6 +38,7 @@ def co_alerting_pairs(alerts: DataFrame, junctions: DataFrame, crowd: int = 128)
     if not alerting.where(is_crowded).isEmpty():
         twice = (
             sensors.withColumn("window", F.explode("crowded"))
+            .repartition(alerts.sparkSession.sparkContext.defaultParallelism, "sensor_id", "window")
             .select("sensor_id", "district", "window", F.explode("crowded").alias("second_window"))
             .where(F.col("window") < F.col("second_window"))
         )

@@ -12,77 +12,64 @@ from pyspark.sql import functions as F
 from junctionflow import config
 from junctionflow.functions.clock import EXACT_JSON_TIMES
 from junctionflow.functions.traffic import is_critical
-from junctionflow.schemas import ORIGIN, REJECTS
+from junctionflow.schemas import ALERT_PAYLOAD, ORIGIN, PAYLOAD, REJECTS
 
 MEASUREMENT = ("sensor_id", "event_time", "vehicle_count", "avg_speed")
 
-# The fields of a reading's payload and of a forwarded alert.
-_PAYLOAD = "sensor_id string, timestamp string, vehicle_count int, avg_speed_kmh double"
-_ALERT_PAYLOAD = "sensor_id string, event_time timestamp, vehicle_count int, avg_speed double"
+_STANDARD_JSON = {"allowSingleQuotes": "false"}
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _INTEGER = r"\A-?\d+\z"
 _LIKE_OTHER_JSON = r"\A([-\d\[{\"]|true|false|NaN|Infinity)"
 
 
-def _parse_whole_object(fields: str) -> Column:
-    """`msg_value` as a struct; null unless it is one JSON object with nothing after it.
+def decode(messages: DataFrame) -> DataFrame:
+    """Add `is_object` and the measurement columns to messages, without failing on bad ones.
 
-    `from_json` stops reading at the end of the first value. So the payload is put in an array
-    before a closing object, which the parser reaches only if the payload ended where it should.
-    The closing object holds the payload's hash, so the payload cannot supply it.
+    Each column is null where its own field is missing or of the wrong kind, and all are null where
+    the payload is not one whole object. The speed is not rounded.
     """
-    seal = F.hash("msg_value")
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    closing = F.concat(F.lit(',{"vehicle_count":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(
-        F.concat(F.lit("["), text, closing),
-        f"array<struct<{fields}>>",
-        {"allowSingleQuotes": "false"},
-    )
+    text = F.col("msg_value").cast("string")
+    parsed = F.array(F.from_json(F.try_validate_utf8(text), PAYLOAD.ddl, _STANDARD_JSON))
+    trusted = F.transform(parsed, lambda payload: _trusted(payload, text))
+    # An array of one hands the parse on without repeating it, and no filter can move below the
+    # generator, where it would parse the JSON again.
+    return messages.select("*", F.inline(F.transform(trusted, _typed)))
 
-    def if_sealed(items: Column) -> Column:
-        sealed = (F.size(items) == 2) & (F.get(items, 1)["vehicle_count"] == seal)
-        return F.when(sealed, F.get(items, 0))
-
-    return F.transform(F.array(parsed), if_sealed)[0]
 
+def _trusted(payload: Column, text: Column) -> Column:
+    """The payload without what only the leniency of `from_json` let through.
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add `is_object` and the measurement columns to messages, without failing on bad ones.
-
-    Each column is null where its own field is missing or of the wrong kind, and all are null where
-    the payload is not an object. The speed is not rounded.
+    `from_json` stops at the end of the first value, steps over unreadable fields and makes text of
+    any id. The few payloads in which that could hide a fault are parsed again as
+    `[<payload>, <seal>]`. The parser reaches the seal only if the payload ended where it should,
+    and as the seal holds the payload's hash, the payload cannot bring its own.
     """
-    payload, kinds = F.col("_payload"), F.col("_kinds")
-    sensor_id, time, count, speed = (
-        payload[field] for field in ("sensor_id", "timestamp", "vehicle_count", "avg_speed_kmh")
-    )
-    # The typed parse turns any JSON value into text and steps over unreadable fields. The few
-    # payloads where that could hide a fault are parsed again, keeping the id's JSON type.
-    in_doubt = sensor_id.isNull() | time.isNull() | count.isNull() | speed.isNull()
-    in_doubt |= sensor_id.rlike(_LIKE_OTHER_JSON)
-    second_look = _parse_whole_object("sensor_id variant, vehicle_count int")
-
-    is_object = payload.isNotNull() & (~F.col("_in_doubt") | kinds.isNotNull())
-    id_is_readable = (
-        ~F.col("_in_doubt")
-        | sensor_id.rlike(_INTEGER)
-        | (F.schema_of_variant(kinds["sensor_id"]) == "STRING")
-    )
-    decoded = F.struct(
-        is_object.alias("is_object"),
-        F.when(is_object & id_is_readable, sensor_id).alias("sensor_id"),
-        F.when(is_object & time.rlike(_ISO_INSTANT), time.try_cast("timestamp")).alias("event_time"),
-        F.when(is_object, count).alias("vehicle_count"),
-        F.when(is_object & (F.abs(speed) < float("inf")), speed).alias("avg_speed"),
-    )
-    # Filters cannot move below a generator. Without one, each would parse the JSON again.
-    return (
-        messages.withColumn("_payload", _parse_whole_object(_PAYLOAD))
-        .withColumn("_in_doubt", in_doubt)
-        .withColumn("_kinds", F.when(F.col("_in_doubt"), second_look))
-        .select(*messages.columns, F.inline(F.array(decoded)))
+    sensor_id, seal = payload["sensor_id"], F.hash(text)
+    is_complete = F.least(*[payload[field].isNotNull() for field in PAYLOAD.columns])
+    first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    ends_there = first_brace == F.octet_length(text)
+    beyond_doubt = is_complete & ends_there & ~sensor_id.rlike(_LIKE_OTHER_JSON)
+
+    def if_sealed(items: Column) -> Column:
+        first, last = F.get(items, 0), F.get(items, 1)
+        is_id = sensor_id.rlike(_INTEGER) | (F.schema_of_variant(first["sensor_id"]) == "STRING")
+        is_sealed = (F.size(items) == 2) & first.isNotNull() & (last["seal"] == seal)
+        return F.when(is_sealed, payload.withField("sensor_id", F.when(is_id, sensor_id)))
+
+    sealed = F.concat(F.lit("["), text, F.format_string(', {"seal": %d}]', seal))
+    again = F.from_json(sealed, "array<struct<sensor_id variant, seal int>>", _STANDARD_JSON)
+    return F.when(beyond_doubt, payload).otherwise(F.transform(F.array(again), if_sealed)[0])
+
+
+def _typed(payload: Column) -> Column:
+    time, speed = payload["timestamp"], payload["avg_speed_kmh"]
+    return F.struct(
+        payload.isNotNull().alias("is_object"),
+        payload["sensor_id"].alias("sensor_id"),
+        F.when(time.rlike(_ISO_INSTANT), time.try_cast("timestamp")).alias("event_time"),
+        payload["vehicle_count"].alias("vehicle_count"),
+        F.when(F.abs(speed) < float("inf"), speed).alias("avg_speed"),
     )
 
 
@@ -166,5 +153,5 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """What a subscriber reads from `encode_alerts`: the text as `alert_json`, and its fields."""
     text = messages.select(F.col("msg_value").cast("string").alias("alert_json"))
-    alert = F.from_json("alert_json", _ALERT_PAYLOAD, EXACT_JSON_TIMES)
+    alert = F.from_json("alert_json", ALERT_PAYLOAD.ddl, EXACT_JSON_TIMES)
     return text.select("alert_json", F.inline(F.array(alert)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from junctionflow.config import WINDOW, ZONE
 from junctionflow.functions.clock import local_day, micros, micros_between, shifted, span_start
-from junctionflow.functions.exact import rounded_ratio
+from junctionflow.functions.exact import exact
 
 CANDIDATE_THRESHOLDS = tuple(map(Decimal, ("0.2", "0.4", "0.6", "1.0", "2.0", "4.0", "8.0")))
 
@@ -79,7 +79,7 @@ def fill_gaps(
             F.timestamp_micros(F.unix_micros("before_start") + elapsed).alias("window_start"),
             "before_start",
             "after_start",
-            rounded_ratio(weighted * 100, gap * 100, 5, 2).alias("estimated_speed"),
+            (exact(weighted, places=2) / gap).rounded(5, 2).alias("estimated_speed"),
         )
     )
 

@@ -34,6 +34,26 @@ MESSAGES = TableSpec(
     "msg_time",
 )
 
+# The JSON fields of a sensor's message, and of an alert forwarded to the critical topic.
+PAYLOAD = TableSpec(
+    "payload",
+    {
+        "sensor_id": "string",
+        "timestamp": "string",
+        "vehicle_count": "int",
+        "avg_speed_kmh": "double",
+    },
+)
+ALERT_PAYLOAD = TableSpec(
+    "alert_payload",
+    {
+        "sensor_id": "string",
+        "event_time": "timestamp",
+        "vehicle_count": "int",
+        "avg_speed": "double",
+    },
+)
+
 REJECTS = TableSpec("rejected_messages", {**MESSAGES.types, "reason": "string"}, "msg_time")
 
 READINGS = TableSpec(
