@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from junctionflow import config
 from junctionflow.jobs import exports, publishing, upkeep
 from junctionflow.plans.catalog import all_queries
-from junctionflow.schemas import MESSAGES, READINGS
+from junctionflow.schemas import READINGS
 from junctionflow.session import build_session
 from junctionflow.sources.database import Database
 from junctionflow.sources.dataset import Dataset
@@ -24,6 +24,8 @@ from junctionflow.streaming.runner import Runner, await_all
 
 type Options = argparse.Namespace
 
+_QUERY_PARAMETERS = ("now", "day", "cutoff", "out_dir")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -66,7 +68,7 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Write every view of the dashboard as JSON."""
-    publishing.publish_dashboard(_history(spark, options), options.now, options.out)
+    publishing.publish_dashboard(_history(spark, options), _now(options), options.out)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -87,23 +89,33 @@ def report(spark: SparkSession, options: Options) -> None:
 
 def purge(spark: SparkSession, options: Options) -> None:
     """Purge the readings that are past their retention period."""
-    upkeep.apply_retention(_store(spark, options), options.now, options.days)
+    upkeep.apply_retention(_store(spark, options), _now(options), options.days)
 
 
-def compact(spark: SparkSession, options: Options) -> None:
-    """Merge the small batches of a finished day into sorted files."""
-    upkeep.compact_day(_store(spark, options), options.day)
+def archive(spark: SparkSession, options: Options) -> None:
+    """Copy a finished day, or with --until a range, into the store at --out as few sorted files."""
+    target = TrafficStore(spark, options.out, options.zone).create()
+    last_day = options.until or options.day
+    target.load(_history(spark, options), first_day=options.day, last_day=last_day)
 
 
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of tables; show its first rows or write it as Parquet."""
-    result = all_queries()[options.name](spark, options.data)
+    function = all_queries()[options.name]
+    given = {name: value for name in _QUERY_PARAMETERS if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}")
+    result = function(spark, options.data, **given)
     if options.out:
         result.write.parquet(options.out)
     else:
         result.show(truncate=False)
 
 
+def _now(options: Options) -> datetime:
+    return options.now or datetime.now(UTC)
+
+
 def _store(spark: SparkSession, options: Options) -> TrafficStore:
     return TrafficStore(spark, options.store, options.zone)
 
@@ -126,7 +138,7 @@ def _broker(spark: SparkSession, options: Options) -> Broker:
 
 def _messages(spark: SparkSession, options: Options) -> DataFrame:
     if not (options.kafka or options.topics):
-        return Dataset(spark, options.data).stream(MESSAGES)
+        return Dataset(spark, options.data).message_stream()
     broker = _broker(spark, options)
     return broker.subscribe(options.topic, options.checkpoints, not options.from_earliest)
 
@@ -167,7 +179,9 @@ def _flags() -> dict[str, dict]:
         "--day": {"type": date.fromisoformat, "help": "local day, like 2025-03-13"},
         "--until": {"type": date.fromisoformat, "help": "last day of a range"},
         "--days": {"type": int, "default": config.RETENTION_DAYS, "help": "days to keep"},
-        "--now": {"type": _instant, "default": datetime.now(UTC), "help": "ISO time with offset"},
+        "--now": {"type": _instant, "help": "the current time, in ISO form with an offset"},
+        "--cutoff": {"type": _instant, "help": "time before which a model is trained"},
+        "--work": {"dest": "out_dir", "help": "folder for the query's tables and checkpoints"},
         "--register": {"metavar": "DATABASE", "help": "make the tables available to Spark SQL"},
         "--zone": {"default": config.ZONE, "help": "zone of days and hours (%(default)s)"},
     }
@@ -205,6 +219,6 @@ def _parser() -> argparse.ArgumentParser:
     add(export, [history, ["--day"], ["--out"]], ["--until", *tables])
     add(report, [history, ["--day"], ["--out"]], tables)
     add(purge, [["--store"]], ["--now", "--days", "--zone"])
-    add(compact, [["--store"], ["--day"]], ["--zone"])
-    add(query, [["--data"]], ["name", "--out"])
+    add(archive, [history, ["--day"], ["--out"]], ["--until", *tables])
+    add(query, [["--data"]], ["name", "--now", "--day", "--cutoff", "--work", "--out"])
     return parser

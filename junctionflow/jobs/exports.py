@@ -4,6 +4,8 @@ Every export is a data set named `<name>_<date>.csv` in the output folder. Its p
 start with the header, and hold the rows in order when taken by name.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -45,16 +47,21 @@ def export_name(name: str, day: date | str) -> str:
 
 def export_day(history: History, day: date, folder: str) -> DataFrame:
     """Export one local day of each stored table, newest rows first, and return the manifest."""
-    exports = [partial(_export, history, table, day, folder) for table in HISTORY_TABLES]
-    counts = side_by_side(history.spark, exports)
-    return _manifest(history.spark, [(t, {day: n}) for t, n in zip(HISTORY_TABLES, counts)])
+
+    def export(table: TableSpec) -> dict[str, int]:
+        return {str(day): _table_series(history, table, folder).write_day(str(day))}
+
+    return _export_tables(history.spark, export)
 
 
 def backfill(history: History, first_day: date, last_day: date, folder: str) -> DataFrame:
     """Do the nightly export for every day of a range, and return the manifest."""
-    days = days_between(first_day, last_day)
-    exports = [partial(_backfill_table, history, table, days, folder) for table in HISTORY_TABLES]
-    return _manifest(history.spark, list(zip(HISTORY_TABLES, side_by_side(history.spark, exports))))
+    days = [str(day) for day in days_between(first_day, last_day)]
+
+    def export(table: TableSpec) -> dict[str, int]:
+        return _table_series(history, table, folder).write_days(days)
+
+    return _export_tables(history.spark, export)
 
 
 def export_reports(history: History, day: date, folder: str) -> Reports:
@@ -79,12 +86,12 @@ def export_daily_rankings(history: History, folder: str) -> DataFrame:
     )
     day = F.col("local_day").cast("string")
 
-    def export(iso_date: str) -> None:
-        ranking = _as_ranking(scores.where(day == iso_date))
-        write_csv(ranking, folder, export_name("deployment_ranking", iso_date))
+    def ranked_on(days: list[str]) -> DataFrame:
+        labelled = deployment.with_hour_label(scores).where(day.isin(days))
+        return labelled.withColumn("day", day).drop("local_day")
 
-    days = scores.select(day).distinct().collect()
-    side_by_side(history.spark, [partial(export, iso_date) for (iso_date,) in days])
+    series = _DailySeries(folder, "deployment_ranking", ranked_on, deployment.rank_order(), history)
+    series.write_days(sorted(iso_date for (iso_date,) in scores.select(day).distinct().collect()))
     return scores
 
 
@@ -92,55 +99,70 @@ def _as_ranking(scores: DataFrame) -> DataFrame:
     return deployment.with_hour_label(scores).drop("local_day").orderBy(*deployment.rank_order())
 
 
-def _newest_first(table: TableSpec) -> list[Column]:
-    return [F.desc(table.time_column), F.desc("id")]
-
-
-def _export(history: History, table: TableSpec, day: date, folder: str) -> int:
-    written = Observation()
-    rows = history.read(table, day, day).orderBy(*_newest_first(table))
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    write_csv(counted, folder, export_name(table.name, day), history.zone)
-    return written.get["rows"]
-
-
-def _backfill_table(
-    history: History, table: TableSpec, days: list[date], folder: str
-) -> dict[date, int]:
-    """Days without an export are done in one pass. The nightly writer replaces the others."""
-    present = set(Location(history.spark, folder).children())
-    absent = [day for day in days if f"{export_name(table.name, day)}.csv" not in present]
-    counts = _export_together(history, table, absent, folder) if absent else {}
-    rest = [day for day in days if day not in counts]
-    exports = [partial(_export, history, table, day, folder) for day in rest]
-    return counts | dict(zip(rest, side_by_side(history.spark, exports)))
-
-
-def _export_together(
-    history: History, table: TableSpec, days: list[date], folder: str
-) -> dict[date, int]:
-    """Export those of the days that have rows with a single sort, and return their row counts."""
-    spark = history.spark
-    rows = (
-        history.read(table, days[0], days[-1])
-        .withColumn("day", local_day(table.time_column, history.zone))
-        .where(F.col("day").isin(days))
-    )
-    staging = f"{folder}/_staging-{uuid4().hex}"
-    Location(spark, staging).make_temporary_folder()
-    ordered = rows.orderBy("day", *_newest_first(table))
-    staged = write_csv(ordered, staging, table.name, history.zone, split_by="day")
-    counts = dict(rows.groupBy("day").count().collect())
-    for day in counts:
-        target = Location(spark, f"{folder}/{export_name(table.name, day)}.csv")
-        Location(spark, f"{staged}/day={day}").move_to(target)
-    return counts
-
-
-def _manifest(spark: SparkSession, exported: list[tuple[TableSpec, dict[date, int]]]) -> DataFrame:
+@dataclass(frozen=True)
+class _DailySeries:
+    """The data sets of one name. `rows_on` gives the rows of some ISO dates, with their `day`."""
+
+    folder: str
+    name: str
+    rows_on: Callable[[list[str]], DataFrame]
+    order: list[Column]
+    history: History
+
+    def write_day(self, day: str) -> int:
+        """Write or replace one day's data set, and return its number of rows."""
+        written = Observation()
+        rows = self.rows_on([day]).drop("day").orderBy(*self.order)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        write_csv(counted, self.folder, export_name(self.name, day), self.history.zone)
+        return written.get["rows"]
+
+    def write_days(self, days: list[str]) -> dict[str, int]:
+        """New days with rows are done in one pass. `write_day` replaces or creates the others."""
+        spark = self.history.spark
+        present = set(Location(spark, self.folder).children())
+        absent = [day for day in days if self._file_name(day) not in present]
+        counts = self._write_together(absent) if absent else {}
+        rest = [day for day in days if day not in counts]
+        written = side_by_side(spark, [partial(self.write_day, day) for day in rest])
+        return counts | dict(zip(rest, written))
+
+    def _write_together(self, days: list[str]) -> dict[str, int]:
+        spark, rows = self.history.spark, self.rows_on(days)
+        staging = f"{self.folder}/_staging-{uuid4().hex}"
+        Location(spark, staging).make_temporary_folder()
+        ordered = rows.orderBy("day", *self.order)
+        staged = write_csv(ordered, staging, self.name, self.history.zone, split_by="day")
+        counts = dict(rows.groupBy(F.col("day").cast("string")).count().collect())
+        for day in counts:
+            target = Location(spark, f"{self.folder}/{self._file_name(day)}")
+            Location(spark, f"{staged}/day={day}").move_to(target)
+        return counts
+
+    def _file_name(self, day: str) -> str:
+        return f"{export_name(self.name, day)}.csv"
+
+
+def _table_series(history: History, table: TableSpec, folder: str) -> _DailySeries:
+    def rows_on(days: list[str]) -> DataFrame:
+        day = local_day(table.time_column, history.zone)
+        return history.read_days(table, days).withColumn("day", day)
+
+    newest_first = [F.desc(table.time_column), F.desc("id")]
+    return _DailySeries(folder, table.name, rows_on, newest_first, history)
+
+
+def _export_tables(spark: SparkSession, export: Callable[[TableSpec], dict[str, int]]) -> DataFrame:
+    """Export the stored tables side by side, and list the row counts that they report per day."""
+    exported = side_by_side(spark, [partial(export, table) for table in HISTORY_TABLES])
     entries = [
-        dict(zip(_MANIFEST.names, (table.name, day, f"{export_name(table.name, day)}.csv", rows)))
-        for table, counts in exported
+        {
+            "table_name": table.name,
+            "local_day": date.fromisoformat(day),
+            "file_name": f"{export_name(table.name, day)}.csv",
+            "row_count": rows,
+        }
+        for table, counts in zip(HISTORY_TABLES, exported)
         for day, rows in sorted(counts.items())
     ]
     return spark.createDataFrame(pa.Table.from_pylist(entries, _MANIFEST))

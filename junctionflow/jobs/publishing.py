@@ -1,10 +1,12 @@
 """Handing data on: readings to topics, and the dashboard's views to JSON files."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.clock import day_of
 from junctionflow.operators import dashboard, deployment
 from junctionflow.operators.messages import route_readings
@@ -27,8 +29,9 @@ def publish_readings(readings: DataFrame, broker: Broker, partitions: int = 4) -
             "msg_time": F.col("ingested_at"),
         }
     )
-    for topic, messages in route_readings(placed).items():
-        broker.publish(messages, topic)
+    routed = route_readings(placed).items()
+    sends = [partial(broker.publish, messages, topic) for topic, messages in routed]
+    side_by_side(readings.sparkSession, sends)
 
 
 def publish_dashboard(history: History, now: datetime, folder: str) -> None:
@@ -45,5 +48,5 @@ def publish_dashboard(history: History, now: datetime, folder: str) -> None:
         "volume_profile": dashboard.volume_profile(readings, zone=zone),
         "deployment_ranking": deployment.ranking(readings, alerts, zone=zone),
     }
-    for name, view in views.items():
-        write_json(view, folder, name)
+    writes = [partial(write_json, view, folder, name) for name, view in views.items()]
+    side_by_side(history.spark, writes)

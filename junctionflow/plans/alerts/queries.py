@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctionflow.operators import alert_context, cooldown, jam_network, sketches, speeds
 from junctionflow.plans.workspace import stream_folder
-from junctionflow.schemas import ALERTS, JUNCTIONS, MESSAGES, READINGS, WINDOWS
+from junctionflow.schemas import ALERTS, JUNCTIONS, READINGS, WINDOWS
 from junctionflow.sources.dataset import Dataset
 from junctionflow.streaming import monitors
 from junctionflow.streaming.runner import await_all
@@ -92,5 +92,5 @@ def baseline_deviation_stream(
     folder, runner = stream_folder(spark, out_dir)
     monitor = monitors.SlownessMonitor(spark, folder)
     monitor.learn(data.read(READINGS))
-    await_all(monitor.start(data.stream(MESSAGES), runner))
+    await_all(monitor.start(data.message_stream(), runner))
     return monitor.read()

@@ -9,7 +9,7 @@ from junctionflow.operators import congestion, window_series
 from junctionflow.operators.congestion import WINDOW_KEY, WindowRule
 from junctionflow.operators.messages import measurements
 from junctionflow.plans.workspace import stream_backlog, stream_folder
-from junctionflow.schemas import ALERTS, JUNCTIONS, MESSAGES, READINGS, WINDOWS
+from junctionflow.schemas import ALERTS, JUNCTIONS, READINGS, WINDOWS
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.replay import DailyReplay
 from junctionflow.sources.store import TrafficStore
@@ -44,7 +44,7 @@ def window_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, runner = stream_folder(spark, None)
     store = TrafficStore(spark, folder)
     application = TrafficApplication(store, runner, (COUNTED_WINDOWS,), lateness=None)
-    replay = DailyReplay(Dataset(spark, data_dir).read(MESSAGES))
+    replay = DailyReplay(Dataset(spark, data_dir).messages())
     days = []
     for day in replay.deliver():
         application.run(replay.stream)
@@ -55,7 +55,7 @@ def window_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def floored_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion windows from a dump of messages, with a negative index shown as zero."""
-    readings = measurements(Dataset(spark, data_dir).read(MESSAGES))
+    readings = measurements(Dataset(spark, data_dir).messages())
     windows = congestion.congestion_windows(readings, WindowRule(floored=True))
     return windows.select(*WINDOW_KEY, *_TOTALS, "congestion_index", "was_floored", "is_congested")
 

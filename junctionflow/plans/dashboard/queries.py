@@ -10,7 +10,7 @@ from junctionflow.functions.clock import day_of
 from junctionflow.operators import dashboard
 from junctionflow.plans.defaults import NOW, PICKED_JUNCTIONS
 from junctionflow.plans.workspace import output_folder, stream_folder
-from junctionflow.schemas import ALERTS, MESSAGES, READINGS
+from junctionflow.schemas import ALERTS, READINGS
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.formats import write_json
 from junctionflow.streaming.runner import await_all
@@ -29,7 +29,7 @@ def live_traffic_stream(
     """The latest reading of every junction, kept up to date from the message stream."""
     folder, runner = stream_folder(spark, out_dir)
     live = LiveTraffic(spark, folder)
-    await_all(live.start(Dataset(spark, data_dir).stream(MESSAGES), runner))
+    await_all(live.start(Dataset(spark, data_dir).message_stream(), runner))
     return live.read()
 
 

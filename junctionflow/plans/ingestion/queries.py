@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctionflow.config import CRITICAL_TOPIC, RAW_TOPIC
+from junctionflow.distributed.balancing import spread
 from junctionflow.functions.clock import span_start
 from junctionflow.functions.traffic import stored_speed
 from junctionflow.jobs import publishing
@@ -14,7 +15,7 @@ from junctionflow.operators.congestion import WINDOW_KEY, current_windows
 from junctionflow.operators.messages import MEASUREMENT
 from junctionflow.plans.defaults import CRASH_TIME, NOW
 from junctionflow.plans.workspace import output_folder, stream_backlog, stream_folder
-from junctionflow.schemas import ALERTS, MESSAGES, ORIGIN, READINGS
+from junctionflow.schemas import ALERTS, ORIGIN, READINGS
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.replay import DailyReplay
 from junctionflow.sources.store import TrafficStore
@@ -27,7 +28,7 @@ from junctionflow.streaming.views import DistinctReadings
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed columns, with nulls for the fields that cannot be read."""
-    decoded = messages.decode(Dataset(spark, data_dir).read(MESSAGES))
+    decoded = messages.decode(Dataset(spark, data_dir).messages())
     return decoded.select(*ORIGIN, *MEASUREMENT, F.col("msg_time").alias("ingested_at"))
 
 
@@ -35,7 +36,7 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Quarantine the messages that cannot be stored, and list them with their reasons."""
     quarantine = TrafficStore(spark, output_folder(spark, out_dir)).rejects
     quarantine.create()
-    validated = messages.validate(Dataset(spark, data_dir).read(MESSAGES))
+    validated = messages.validate(Dataset(spark, data_dir).messages())
     quarantine.load(messages.rejected(validated), batch="dump")
     size = F.octet_length("msg_value").alias("value_bytes")
     return quarantine.read().select(*ORIGIN, "msg_time", size, "reason")
@@ -44,7 +45,7 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
 def assign_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial ids for the valid messages in order of arrival, continuing the stored readings'."""
     data = Dataset(spark, data_dir)
-    arrivals = messages.measurements(data.read(MESSAGES)).drop("vehicle_count", "avg_speed")
+    arrivals = messages.measurements(data.messages()).drop("vehicle_count", "avg_speed")
     numbered = ingest.assign_ids(arrivals, data.read(READINGS))
     return numbered.select(*ORIGIN, "id", "sensor_id", "event_time")
 
@@ -101,7 +102,7 @@ def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, runner = stream_folder(spark, None)
     store = TrafficStore(spark, folder)
     application = TrafficApplication(store, runner, tables=(READINGS, ALERTS, COUNTED_WINDOWS))
-    replay = DailyReplay(Dataset(spark, data_dir).read(MESSAGES))
+    replay = DailyReplay(Dataset(spark, data_dir).messages())
     for _ in replay.deliver():
         application.run(replay.stream)
 
@@ -132,16 +133,17 @@ def dedup_messages_stream(
     """Stream the messages, keeping each distinct reading once."""
     folder, runner = stream_folder(spark, out_dir)
     readings = DistinctReadings(spark, folder)
-    await_all(readings.start(Dataset(spark, data_dir).stream(MESSAGES), runner))
+    await_all(readings.start(Dataset(spark, data_dir).message_stream(), runner))
     return readings.read()
 
 
 def publish_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stored readings to the raw and critical topics, and decode what they hold."""
     broker = FolderBroker(spark, output_folder(spark, out_dir))
-    publishing.publish_readings(Dataset(spark, data_dir).read(READINGS), broker)
+    publishing.publish_readings(spread(Dataset(spark, data_dir).read(READINGS), ["id"]), broker)
     raw, critical = (
-        broker.read(topic).withColumn("topic", F.lit(topic)) for topic in (RAW_TOPIC, CRITICAL_TOPIC)
+        broker.read(topic).withColumn("topic", F.lit(topic))
+        for topic in (RAW_TOPIC, CRITICAL_TOPIC)
     )
     return messages.decode(raw.union(critical)).select(
         F.col("msg_offset").alias("id"),
@@ -161,14 +163,14 @@ def publish_alerts_stream(
     """Forward critical readings from the stream to the critical topic, and decode what it holds."""
     folder, runner = stream_folder(spark, out_dir)
     broker = FolderBroker(spark, folder)
-    await_all(forward_alerts(Dataset(spark, data_dir).stream(MESSAGES), broker, runner))
+    await_all(forward_alerts(Dataset(spark, data_dir).message_stream(), broker, runner))
     return messages.decode_alerts(broker.read(CRITICAL_TOPIC))
 
 
 def _split_backlog(
     spark: SparkSession, data_dir: str, moment: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    backlog = Dataset(spark, data_dir).read(MESSAGES)
+    backlog = Dataset(spark, data_dir).messages()
     arrived = F.col("msg_time") < F.lit(moment)
     return backlog.where(arrived), backlog.where(~arrived)
 
@@ -181,7 +183,8 @@ def _events(store: TrafficStore) -> DataFrame:
 
 
 def _event_counts() -> list[Column]:
-    return [F.count_if(~F.col("is_alert")).alias("readings"), F.count_if("is_alert").alias("alerts")]
+    is_alert = F.col("is_alert")
+    return [F.count_if(~is_alert).alias("readings"), F.count_if(is_alert).alias("alerts")]
 
 
 def _events_per_window(store: TrafficStore) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 from functools import partial, reduce
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctionflow.config import RETENTION_DAYS
+from junctionflow.distributed.balancing import spread
 from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.traffic import speed_sum
 from junctionflow.jobs import exports, upkeep
@@ -14,7 +16,7 @@ from junctionflow.operators import repair
 from junctionflow.operators.congestion import WINDOW_KEY, current_windows
 from junctionflow.plans.defaults import FIRST_DAY, LAST_DAY, NOW, REPORT_DAY
 from junctionflow.plans.workspace import output_folder
-from junctionflow.schemas import EXPORT_LINES, HISTORY_TABLES, MESSAGES, READINGS, WINDOWS
+from junctionflow.schemas import EXPORT_LINES, HISTORY_TABLES, READINGS, WINDOWS
 from junctionflow.sources.database import Database, embedded_database
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.formats import CSV_DIALECT, read_csv
@@ -31,13 +33,17 @@ _AS_MEASUREMENT = {
 
 
 def create_traffic_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Set up a store, load the history, set it up again, and list what each table holds per day."""
+    """Set up a store, load the history, set it up again, and list what each table holds per day.
+
+    The tables are read back through Spark's catalog, from `database` or one named after the folder.
+    """
     store = TrafficStore(spark, output_folder(spark, out_dir)).create()
     store.load(Dataset(spark, data_dir))
-    store.create()
-    rows = _stacked({spec.name: store.table(spec).scan() for spec in HISTORY_TABLES})
+    database = database or f"traffic_{uuid5(NAMESPACE_URL, store.location).hex}"
+    store.create().register(database)
+    rows = _stacked({t.name: spark.table(f"`{database}`.{t.name}") for t in HISTORY_TABLES})
     return rows.groupBy("table_name", "local_day").agg(
         F.count("*").alias("row_count"),
         F.min("id").alias("min_id"),
@@ -135,7 +141,7 @@ def merge_new_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = KeyedTable(spark, output_folder(spark, out_dir), upkeep.READINGS_BY_KEY)
     if not table.days():
         table.load(repair.last_stored_per_key(data.read(READINGS)))
-    changes = upkeep.merge_messages(table, data.read(MESSAGES))
+    changes = upkeep.merge_messages(table, data.messages())
     outcomes = changes.select(*repair.READING_KEY, "outcome")
     return table.read().join(outcomes, list(repair.READING_KEY), "left").fillna("unchanged")
 
@@ -148,7 +154,7 @@ def congestion_windows_upsert(
     table = KeyedTable(spark, output_folder(spark, out_dir), upkeep.WINDOWS_BY_KEY)
     if not table.days():
         table.load(current_windows(data.read(WINDOWS)))
-    touched = upkeep.refresh_windows(table, data, data.read(MESSAGES))
+    touched = upkeep.refresh_windows(table, data, data.messages())
     return table.read(table.days_of(touched)).join(touched, list(WINDOW_KEY)).drop("window_end")
 
 
@@ -157,7 +163,8 @@ def restore_readings_from_exports(
 ) -> DataFrame:
     """Restore the readings that old CSV exports hold and the store no longer does."""
     data = Dataset(spark, data_dir)
-    return upkeep.restore_readings(data.read(EXPORT_LINES), data, output_folder(spark, out_dir))
+    lines = spread(data.read(EXPORT_LINES), ["file_path", "line_no"])
+    return upkeep.restore_readings(lines, data, output_folder(spark, out_dir))
 
 
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:

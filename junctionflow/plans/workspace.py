@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from junctionflow.operators.congestion import STANDARD_RULE, WindowRule
-from junctionflow.schemas import HISTORY_TABLES, MESSAGES, TableSpec
+from junctionflow.schemas import HISTORY_TABLES, TableSpec
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.scratch import scratch_folder
 from junctionflow.sources.store import TrafficStore
@@ -32,5 +32,5 @@ def stream_backlog(
     folder, runner = stream_folder(spark, out_dir)
     store = TrafficStore(spark, folder)
     application = TrafficApplication(store, runner, tables, lateness=None, rule=rule)
-    application.run(Dataset(spark, data_dir).stream(MESSAGES))
+    application.run(Dataset(spark, data_dir).message_stream())
     return store

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from junctionflow.config import ZONE
+from junctionflow.distributed.balancing import spread
 from junctionflow.functions.clock import within_days
-from junctionflow.schemas import TableSpec
+from junctionflow.schemas import MESSAGES, ORIGIN, TableSpec
 from junctionflow.sources.history import History
 
 
@@ -32,3 +33,11 @@ class Dataset(History):
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.ddl).parquet(pattern)
+
+    def messages(self) -> DataFrame:
+        """The archived messages, in partitions enough to decode them on every core."""
+        return spread(self.read(MESSAGES), ORIGIN)
+
+    def message_stream(self) -> DataFrame:
+        """The same as a stream."""
+        return spread(self.stream(MESSAGES), ORIGIN, sized_like=self.read(MESSAGES))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from junctionflow.functions.clock import local_day
 from junctionflow.schemas import TableSpec
@@ -24,5 +25,13 @@ class History(ABC):
 
     def read_days(self, table: TableSpec, days: Sequence[str]) -> DataFrame:
         """A table's rows on scattered local days, given as ISO dates."""
-        day = local_day(table.time_column, self.zone).cast("string")
-        return self.read(table).where(day.isin(*days))
+        wanted = [F.lit(day).cast("date") for day in days]
+        is_wanted = local_day(table.time_column, self.zone).isin(*wanted)
+        return self.read(table, *_range_around(days)).where(is_wanted)
+
+
+def _range_around(days: Sequence[str]) -> tuple[date | None, date | None]:
+    """Bounds that a scan can skip by; none if a broken clock names a year at the calendar's end."""
+    if not days or not all("1000" < day < "9999" for day in days):
+        return None, None
+    return date.fromisoformat(min(days)), date.fromisoformat(max(days))

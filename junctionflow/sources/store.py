@@ -40,19 +40,29 @@ class TrafficStore(History):
         tables = (self.readings, self.windows, self.alerts)
         side_by_side(self.spark, [partial(table.register, database) for table in tables])
 
-    def load(self, history: History, tables: tuple[TableSpec, ...] = HISTORY_TABLES) -> None:
-        """Take over existing history with its ids. Loading it twice stores it once."""
-        loads = [partial(self.table(spec).load, history.read(spec), "history") for spec in tables]
+    def load(
+        self,
+        history: History,
+        tables: tuple[TableSpec, ...] = HISTORY_TABLES,
+        first_day: date | None = None,
+        last_day: date | None = None,
+    ) -> None:
+        """Take over history with its ids, as a few sorted files per day. Twice stores it once.
+
+        Loading finished days from a live store into an archive merges the thousands of small
+        batches that a stream leaves in each.
+        """
+        loads = [
+            partial(self.table(spec).load, history.read(spec, first_day, last_day), "history")
+            for spec in tables
+        ]
         side_by_side(self.spark, loads)
 
     def read(
         self, table: TableSpec, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
         stored = self.table(table)
-        if first_day is None and last_day is None:
-            return stored.read()
-        first, last = str(first_day or date.min), str(last_day or date.max)
-        return stored.read(day for day in stored.days() if first <= day <= last)
+        return stored.read(stored.days(first_day, last_day) if first_day or last_day else None)
 
     def read_days(self, table: TableSpec, days: Sequence[str]) -> DataFrame:
         return self.table(table).read(days)

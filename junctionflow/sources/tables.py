@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
+from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.clock import local_day
 from junctionflow.schemas import ORIGIN, TableSpec
 from junctionflow.sources.files import Location
-from junctionflow.sources.scratch import cached, checkpoint
+from junctionflow.sources.scratch import cached
 
 _DAY_PREFIX = "local_day="
 
@@ -30,20 +32,19 @@ class DayTable:
         self.path = f"{root}/{spec.name}"
         bookkeeping = {**ORIGIN, "local_day": "date", "batch": "string"}
         self._stored = TableSpec(spec.name, {**spec.types, **bookkeeping})
+        self._declared = f"{spec.ddl}\ndays of {spec.time_column} in {zone}\n"
 
     def create(self) -> None:
         """Set the table up if it is absent; fail if it exists with another schema or zone."""
-        declared = f"{self.spec.ddl}\ndays of {self.spec.time_column} in {self.zone}\n"
-        definition = Location(self.spark, f"{self.path}/_definition")
-        if not definition.exists():
-            definition.create_text(declared)
-        elif (found := definition.read_text()) != declared:
-            raise ValueError(f"{self.path} was created as {found!r}, not as {declared!r}")
-
-    def days(self) -> list[str]:
-        """The days that have a partition, as ISO dates."""
+        if not self._definition.exists():
+            self._definition.create_text(self._declared)
+        self._require_definition()
+
+    def days(self, first: date | None = None, last: date | None = None) -> list[str]:
+        """The days that have a partition, as ISO dates; all of them, or those in a range."""
         names = Location(self.spark, self.path).children()
-        return [name.removeprefix(_DAY_PREFIX) for name in names if name.startswith(_DAY_PREFIX)]
+        days = [name.removeprefix(_DAY_PREFIX) for name in names if name.startswith(_DAY_PREFIX)]
+        return [day for day in days if str(first or day) <= day <= str(last or day)]
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days on which rows of this table's shape fall: one value per day, not per row."""
@@ -63,12 +64,21 @@ class DayTable:
         """The rows with their declared columns."""
         return self.scan(days).select(*self.spec.columns)
 
+    @property
+    def _definition(self) -> Location:
+        return Location(self.spark, f"{self.path}/_definition")
+
+    def _require_definition(self) -> None:
+        found = self._definition.read_text() if self._definition.exists() else None
+        if found != self._declared:
+            raise ValueError(f"{self.path} is defined as {found!r}, not as {self._declared!r}")
+
     def _day(self) -> Column:
         time = self.spec.time_column
         return F.col(time) if self.spec.types[time] == "date" else local_day(time, self.zone)
 
-    def _folder(self, day: str) -> str:
-        return f"{self.path}/{_DAY_PREFIX}{day}"
+    def _folder(self, day: str, batch: str | None = None) -> str:
+        return f"{self.path}/{_DAY_PREFIX}{day}" + (f"/batch={batch}" if batch else "")
 
     def _to_stored(self, rows: DataFrame, batch: str) -> DataFrame:
         types = {**self.spec.types, **{c: t for c, t in ORIGIN.items() if c in rows.columns}}
@@ -94,10 +104,33 @@ class LogTable(DayTable):
         """Like `append`, for bulk data: regrouped into evenly sized files, sorted for skipping."""
         self._replace_partitions(self._clustered(self._to_stored(rows, batch)))
 
-    def rewrite_day(self, day: str, keep: Column, batch: str) -> None:
-        """Replace a day's contents with those of its rows that pass `keep`, as a single batch."""
-        kept = checkpoint(self._clustered(self._to_stored(self.scan([day]).where(keep), batch)))
-        kept.drop("local_day").write.partitionBy("batch").parquet(self._folder(day), "overwrite")
+    def purge(self, doomed: Column, days: Iterable[str]) -> None:
+        """Overwrite the partitions of `days` that hold `doomed` rows with their other rows.
+
+        Those are staged before anything is replaced, so a failed job loses none of them and can
+        be run again. A folder that `create` did not set up as this table is refused.
+        """
+        self._require_definition()
+        stored = self.scan(days)
+        whole_day = F.bool_and("is_emptied").over(Window.partitionBy("day"))
+        affected = (
+            stored.groupBy(F.col("local_day").cast("string").alias("day"), "batch")
+            .agg(F.bool_or(doomed).alias("is_affected"), F.bool_and(doomed).alias("is_emptied"))
+            .withColumn("batch", F.when(~whole_day, F.col("batch")))
+            .where("is_affected")
+            .distinct()
+            .collect()
+        )
+        if trimmed := [part for part in affected if not part.is_emptied]:
+            in_trimmed_batch = F.col("batch").isin(*{part.batch for part in trimmed})
+            kept = self.scan(part.day for part in trimmed).where(in_trimmed_batch & ~doomed)
+            self._replace_partitions(self._clustered(kept))
+
+        def empty(folder: str) -> None:
+            self.scan([]).write.partitionBy("batch").parquet(folder, mode="overwrite")
+
+        folders = [self._folder(part.day, part.batch) for part in affected if part.is_emptied]
+        side_by_side(self.spark, [partial(empty, folder) for folder in folders])
 
     def register(self, database: str) -> None:
         """Make the table, with the partitions that it has now, available to SQL by name."""

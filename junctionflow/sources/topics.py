@@ -42,32 +42,35 @@ class Broker(Protocol):
 class KafkaBroker:
     """Topics on a Kafka cluster. Publishing is at least once.
 
-    `options` go to the connector: `kafka.*` client settings, `minPartitions` to read a busy topic
-    partition with several tasks, or `maxOffsetsPerTrigger` to take a backlog in portions.
+    A topic is read with a task per core, however few partitions it has and however busy one is.
+    `options` go to the connector and win over these defaults: `kafka.*` client settings, or
+    `maxOffsetsPerTrigger` to take a backlog in portions.
     """
 
     spark: SparkSession
     servers: str
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, topic: str, checkpoints: str, from_latest: bool = True) -> DataFrame:
-        records = self.spark.readStream.format("kafka").options(
-            **self._connection(),
+        settings = self._settings(
             subscribe=topic,
             startingOffsets="latest" if from_latest else "earliest",
             failOnDataLoss="false",
+            minPartitions=str(self.spark.sparkContext.defaultParallelism),
         )
-        return records.load().withColumnsRenamed(_KAFKA_COLUMNS).select(*MESSAGES.columns)
+        records = self.spark.readStream.format("kafka").options(**settings).load()
+        return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*MESSAGES.columns)
 
     def publish(self, messages: DataFrame, topic: str) -> None:
-        _records(messages).write.format("kafka").options(**self._connection(), topic=topic).save()
+        writer = _records(messages).write.format("kafka").mode("append")
+        writer.options(**self._settings(topic=topic)).save()
 
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         writer = _records(messages).writeStream.format("kafka")
-        return writer.options(**self._connection(), topic=topic)
+        return writer.options(**self._settings(topic=topic))
 
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+    def _settings(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 def _records(messages: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ class FolderBroker:
         messages = reader.parquet(self._folder(topic))
         if not from_latest:
             return messages
-        ends = F.from_json(F.lit(self._ends_at_first_start(topic, checkpoints)), "map<string,bigint>")
+        noted = F.lit(self._ends_at_first_start(topic, checkpoints))
+        ends = F.from_json(noted, "map<string,bigint>")
         end = F.try_element_at(ends, F.col("msg_partition").cast("string"))
         return messages.where(end.isNull() | (F.col("msg_offset") > end))
 

@@ -1,18 +1,22 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from junctionflow.config import EVENT_TRIGGER
 from junctionflow.functions.clock import interval
+from junctionflow.sources.scratch import runs_in_one_process
 
 _POLL_SECONDS = 1
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class Batch(NamedTuple):
@@ -65,7 +69,24 @@ class Runner:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             sink(rows, Batch(query_id, number))
 
-        return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write), every)
+        with _state_on_disk(stream.sparkSession):
+            return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write), every)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """On a cluster, keep the state of new queries in RocksDB unless the session names a store.
+
+    Spark's default holds all state on the executors' heaps, which a long backlog would outgrow.
+    """
+    if runs_in_one_process(spark) or spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 def await_all(*queries: StreamingQuery) -> None:
