@@ -45,11 +45,11 @@ def init(spark: SparkSession, options: Options) -> None:
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Stream sensor messages into the readings, alert and window tables."""
-    lateness = None if options.keep_late else timedelta(minutes=options.lateness)
     application = TrafficApplication(
         _store(spark, options),
         Runner(options.checkpoints, options.live),
-        lateness=lateness,
+        lateness=None if options.keep_late else options.lateness,
+        clock_tolerance=options.clock_tolerance,
         mirror=_database(spark, options) if options.jdbc else None,
     )
     application.run(_messages(spark, options))
@@ -147,6 +147,10 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo is None:
@@ -171,10 +175,14 @@ def _flags() -> dict[str, dict]:
         "--checkpoints": {"help": "shared folder for the streams' progress and state"},
         "--live": {"action": "store_true", "help": "keep running instead of ending when idle"},
         "--lateness": {
-            "type": float,
-            "default": config.LATENESS / timedelta(minutes=1),
+            "type": _minutes,
+            "default": config.LATENESS,
             "help": "minutes for which a window takes late readings (%(default)s)",
         },
+        "--clock-tolerance": {
+            "type": _minutes,
+            "help": "keep readings dated more minutes ahead of their arrival out of the windows",
+        },
         "--keep-late": {"action": "store_true", "help": "never close a window; for backlogs"},
         "--day": {"type": date.fromisoformat, "help": "local day, like 2025-03-13"},
         "--until": {"type": date.fromisoformat, "help": "last day of a range"},
@@ -211,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add(
         stream,
         [[*broker, "--data"], ["--store"], ["--checkpoints"]],
-        [*subscription, "--lateness", "--keep-late", "--jdbc", *tables],
+        [*subscription, "--lateness", "--keep-late", "--clock-tolerance", "--jdbc", *tables],
     )
     add(forward, [broker, ["--checkpoints"]], subscription)
     add(publish, [history, broker], ["--kafka-options", *tables])

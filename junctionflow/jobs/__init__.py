@@ -1 +1 @@
-"""Batch jobs that write something: exports, publishing and upkeep of the store. All can be rerun."""
+"""Batch jobs that write something: exports, publishing and upkeep of the store."""

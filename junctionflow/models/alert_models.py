@@ -35,6 +35,7 @@ def jam_risk(windows: DataFrame, alerts: DataFrame, cutoff: datetime) -> DataFra
     since_previous = micros_between(F.lag("window_start").over(series), "window_start")
     follows = F.coalesce(since_previous <= micros(WINDOW), F.lit(False))
     speed = _clipped("avg_speed_window", SPEED_LIMIT)
+    times_alerted = F.sum(F.col("alerted").cast("int")).over(so_far)
     features = {
         "speed": speed,
         "crawl": _clipped("avg_speed_window", 2 * SLOW_BELOW),
@@ -42,9 +43,7 @@ def jam_risk(windows: DataFrame, alerts: DataFrame, cutoff: datetime) -> DataFra
         "load": F.log1p(_clipped("total_vehicle_count", 10_000)),
         "follows": follows,
         "alerted": F.col("alerted"),
-        "proneness": F.log(
-            (F.sum(F.col("alerted").cast("int")).over(so_far) + 0.5) / (F.count("*").over(so_far) + 50)
-        ),
+        "proneness": F.log((times_alerted + 0.5) / (F.count("*").over(so_far) + 50)),
     }
     start = F.col("window_start")
     examples = checkpoint(

@@ -18,6 +18,7 @@ from junctionflow.sources.scratch import checkpoint
 def daily_profiles(readings: DataFrame, fewest_hours: int = 20, zone: str = ZONE) -> DataFrame:
     """Each well-covered sensor's 24 hourly mean counts, as shares of their sum."""
     means = all_hours(F.col("hourly"), F.lit(0.0))
+    shares = F.transform(means, lambda mean: mean / F.col("total"))
     return (
         readings.where(has_plausible_count())
         .groupBy("sensor_id", local_hour("event_time", zone).alias("hour"))
@@ -25,7 +26,7 @@ def daily_profiles(readings: DataFrame, fewest_hours: int = 20, zone: str = ZONE
         .groupBy("sensor_id")
         .agg(by_hour(F.col("mean_count")).alias("hourly"), F.sum("mean_count").alias("total"))
         .where((F.size("hourly") >= fewest_hours) & (F.col("total") > 0))
-        .select("sensor_id", F.transform(means, lambda mean: mean / F.col("total")).alias("profile"))
+        .select("sensor_id", shares.alias("profile"))
     )
 
 
@@ -35,7 +36,7 @@ def cluster_profiles(profiles: DataFrame, types: int = 4, attempts: int = 4) ->
     K-means can settle on a poor split, so the best of several seeded attempts is kept.
     """
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    if len(points.select("profile").distinct().take(2)) < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         learners = [KMeans(k=types, seed=seed, predictionCol="cluster") for seed in range(attempts)]

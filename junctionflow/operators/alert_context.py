@@ -83,10 +83,11 @@ def lead_up(
     block = F.unix_micros(span_start("event_time", span))
     offset = F.unix_micros("event_time") - block
 
+    def side(of_block: Column, is_tail: bool, place: Column) -> Column:
+        return F.struct(of_block.alias("block"), F.lit(is_tail).alias("tail"), place.alias("place"))
+
     def on_both_sides(tail_block: Column, place: Column) -> Column:
-        head = F.struct(block.alias("block"), F.lit(False).alias("tail"), place.alias("place"))
-        tail = F.struct(tail_block.alias("block"), F.lit(True).alias("tail"), (-place).alias("place"))
-        return F.inline(F.array(head, tail))
+        return F.inline(F.array(side(block, False, place), side(tail_block, True, -place)))
 
     wanted = alerts.select("sensor_id", F.explode(F.array(block, block - size)).alias("near"))
     nearby = look_up(

@@ -29,12 +29,14 @@ def decode(messages: DataFrame) -> DataFrame:
     Each column is null where its own field is missing or of the wrong kind, and all are null where
     the payload is not one whole object. The speed is not rounded.
     """
-    text = F.col("msg_value").cast("string")
-    parsed = F.array(F.from_json(F.try_validate_utf8(text), PAYLOAD.ddl, _STANDARD_JSON))
-    trusted = F.transform(parsed, lambda payload: _trusted(payload, text))
-    # An array of one hands the parse on without repeating it, and no filter can move below the
-    # generator, where it would parse the JSON again.
-    return messages.select("*", F.inline(F.transform(trusted, _typed)))
+    text, payload = F.col("msg_value").cast("string"), F.col("_payload")
+    parsed = F.when(F.is_valid_utf8(text), F.from_json(text, PAYLOAD.ddl, _STANDARD_JSON))
+    # Filters cannot move below a generator. Without one, each would parse the JSON again.
+    return (
+        messages.withColumn("_payload", parsed)
+        .withColumn("_payload", _trusted(payload, text))
+        .select(*messages.columns, F.inline(F.array(_typed(payload))))
+    )
 
 
 def _trusted(payload: Column, text: Column) -> Column:

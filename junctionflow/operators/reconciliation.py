@@ -5,11 +5,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctionflow.config import CRITICAL_BELOW
+from junctionflow.config import CRITICAL_BELOW, ZONE
 from junctionflow.distributed.ordering import previous, scan_in_order
-from junctionflow.functions.clock import span_start
+from junctionflow.functions.clock import local_day, span_start
 from junctionflow.functions.traffic import reading_totals
 from junctionflow.operators.congestion import WINDOW_KEY
+from junctionflow.operators.messages import decode
+from junctionflow.schemas import READINGS
 
 
 def reconcile_windows(
@@ -50,7 +52,8 @@ def reconcile_alerts(
     key = ["sensor_id", "event_time"]
     speed, logged = F.col("avg_speed"), F.col("alerts")
     slow, borderline = F.col("slow_readings"), F.col("borderline_readings")
-    status = F.when(logged < slow, "missing_alert").when(logged > slow + borderline, "surplus_alert")
+    too_few, too_many = logged < slow, logged > slow + borderline
+    status = F.when(too_few, "missing_alert").when(too_many, "surplus_alert")
     return (
         readings.where(speed <= critical_below)
         .select(*key, "avg_speed")
@@ -92,3 +95,56 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
         .agg((F.count("digest") - F.count_distinct("digest")).alias("resent"))
     )
     return losses.join(repeats, "msg_partition").select(*losses.columns[:-1], "resent", "keyless")
+
+
+def audit_keys(messages: DataFrame) -> DataFrame:
+    """Per sensor, its messages that are not keyed by its id, and the partitions they are spread on.
+
+    Only messages with the right key stay in one partition, and so in the order they were sent.
+    """
+    key = F.col("msg_key")
+    return (
+        decode(messages)
+        .where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(key.isNull()).alias("keyless"),
+            F.count_if(key != F.col("sensor_id").cast("binary")).alias("wrong_key"),
+            F.count_distinct("msg_partition").alias("partitions"),
+        )
+    )
+
+
+def reconcile_exports(exported: DataFrame, stored: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Per day, the readings that are stored, exported or both, and those whose copies differ.
+
+    A day is `safe_to_purge` if every stored reading has an export that agrees with it.
+    """
+
+    def copies(rows: DataFrame, is_stored: bool) -> DataFrame:
+        content = F.xxhash64(*READINGS.columns).alias("content")
+        return rows.select("id", "event_time", content, F.lit(is_stored).alias("is_stored"))
+
+    is_stored, is_exported = F.col("is_stored"), F.col("is_exported")
+    unsaved = is_stored & (~is_exported | F.col("differs"))
+    return (
+        copies(stored, True)
+        .union(copies(exported, False))
+        .groupBy("id")
+        .agg(
+            F.coalesce(F.min(F.when(is_stored, F.col("event_time"))), F.min("event_time")),
+            F.bool_or(is_stored),
+            F.bool_or(~is_stored),
+            F.min("content") != F.max("content"),
+        )
+        .toDF("id", "event_time", "is_stored", "is_exported", "differs")
+        .groupBy(local_day("event_time", zone).alias("local_day"))
+        .agg(
+            F.count_if(is_stored & ~is_exported).alias("only_stored"),
+            F.count_if(is_exported & ~is_stored).alias("only_exported"),
+            F.count_if(is_stored & is_exported).alias("in_both"),
+            F.count_if("differs").alias("differing"),
+            (~F.bool_or(unsaved)).alias("safe_to_purge"),
+        )
+    )

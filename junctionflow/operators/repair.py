@@ -32,13 +32,15 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
     Readings of one sensor and time that differ in their values all stay, marked `conflicting`.
     """
-    values = F.struct(*_VALUES)
+    # Count and speed in one number, which is far quicker to compare than a struct.
+    hundredths = (F.col("avg_speed") * 100).cast("int")
+    values = F.shiftleft(F.col("vehicle_count").cast("bigint"), 20) + hundredths
     spread = scan_in_order(
-        readings.select("id", *MEASUREMENT, "ingested_at"),
+        readings.select("id", *MEASUREMENT, "ingested_at", values.alias("values")),
         READING_KEY,
         ["id"],
-        lowest=overall(F.min, values),
-        highest=overall(F.max, values),
+        lowest=overall(F.min, F.col("values")),
+        highest=overall(F.max, F.col("values")),
     )
     return (
         spread.groupBy(*MEASUREMENT)

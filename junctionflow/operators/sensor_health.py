@@ -15,7 +15,7 @@ from junctionflow.functions.traffic import has_plausible_count, has_plausible_sp
 
 
 def daily_activity(readings: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Per day, the sensors that report, those seen for the first time and those that fell silent."""
+    """Per day, the sensors that report, those that are new and those that fell silent."""
     days = Window.partitionBy("sensor_id").orderBy("day")
     next_day = F.date_add("day", 1)
     falls_silent = ~F.lead("day").over(days).eqNullSafe(next_day)

@@ -13,7 +13,9 @@ from junctionflow.operators.speeds import SPEED_PERCENTILES
 _REGISTER_BITS = 14
 
 
-def speed_percentiles(readings: DataFrame, rank_error: float = 0.002, zone: str = ZONE) -> DataFrame:
+def speed_percentiles(
+    readings: DataFrame, rank_error: float = 0.002, zone: str = ZONE
+) -> DataFrame:
     """Speed percentiles per hour of the day, off by at most `rank_error` of the hour's rows."""
     shares = [percent / 100 for percent in SPEED_PERCENTILES]
     estimates = F.percentile_approx("avg_speed", shares, math.ceil(1 / rank_error))
@@ -56,9 +58,8 @@ def frequent_alert_sensors(alerts: DataFrame, share: float = 0.01, zone: str = Z
     The sketch is sized to miscount by less than a quarter of the share, and the line is drawn at
     three quarters.
     """
-    heaviest = F.call_function(
-        "approx_top_k", F.col("sensor_id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
-    )
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    heaviest = F.call_function("approx_top_k", F.col("sensor_id"), reported, tracked)
     return (
         alerts.groupBy(local_day("event_time", zone).alias("local_day"))
         .agg(F.count("*").alias("day_alerts"), heaviest.alias("heaviest"))

@@ -97,7 +97,8 @@ def lateness_sweep(
     ).where(~F.col("advances"))
 
     def losses(minutes: int) -> Column:
-        late = micros_between("window_start", "front") >= micros(WINDOW + timedelta(minutes=minutes))
+        open_for = WINDOW + timedelta(minutes=minutes)
+        late = micros_between("window_start", "front") >= micros(open_for)
         return F.struct(
             F.lit(minutes).alias("bound_minutes"),
             F.sum("readings").alias("readings"),
@@ -120,7 +121,7 @@ def volume_by_clock(readings: DataFrame, zone: str = ZONE) -> DataFrame:
         return F.sum(F.when(F.col("clock") == clock, F.col("vehicle_count")).otherwise(0))
 
     return (
-        readings.select("sensor_id", "vehicle_count", F.posexplode(hours).alias("clock", "hour_start"))
+        readings.select("*", F.posexplode(hours).alias("clock", "hour_start"))
         .groupBy("sensor_id", "hour_start")
         .agg(vehicles(0).alias("event_vehicles"), vehicles(1).alias("processing_vehicles"))
         .withColumn("difference", F.col("processing_vehicles") - F.col("event_vehicles"))

@@ -97,6 +97,7 @@ def rolling_peak(readings: DataFrame, span: timedelta = HOUR, zone: str = ZONE)
 def rollup(readings: DataFrame, junctions: DataFrame, zone: str = ZONE) -> DataFrame:
     """Volume and speed at the `level`s junction, district and day, and in total."""
     vehicle_speeds = F.sum(F.col("vehicle_count") * F.col("avg_speed")).alias("vehicle_speeds")
+    weighted_speed = F.try_divide(F.col("vehicle_speeds").cast("double"), "vehicles")
     levels = ["local_day", "district", "sensor_id"]
     level = F.lit(["junction", "district", "day", "total"])[F.bit_count(F.grouping_id())]
     return (
@@ -116,7 +117,7 @@ def rollup(readings: DataFrame, junctions: DataFrame, zone: str = ZONE) -> DataF
             "sensors",
             "vehicles",
             mean_of_totals().alias("mean_speed"),
-            F.try_divide(F.col("vehicle_speeds").cast("double"), "vehicles").alias("weighted_speed"),
+            weighted_speed.alias("weighted_speed"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from importlib.resources import files
 from string import Template
@@ -33,19 +34,22 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def all_sql() -> dict[str, str]:
-    """The DuckDB statement of every query that has one.
+    """The DuckDB statement of every query that has one."""
+    return {name: sql_of(name) for name in all_queries() if name in _templates()}
 
-    A statement uses another by its name, as in `FROM $valid_messages`.
-    """
-    texts = {
+
+def sql_of(name: str) -> str:
+    """The statement in `<name>.sql`. It may use another by name, as in `FROM $valid_messages`."""
+    template = _templates()[name]
+    used = {other: f"(\n{sql_of(other)})" for other in template.get_identifiers()}
+    return template.safe_substitute(used)
+
+
+@cache
+def _templates() -> dict[str, Template]:
+    return {
         entry.name.removesuffix(".sql"): Template(entry.read_text(encoding="utf-8"))
         for topic in TOPICS
         for entry in files(f"{__package__}.{topic}").iterdir()
         if entry.name.endswith(".sql")
     }
-
-    def expanded(name: str) -> str:
-        used = {other: f"(\n{expanded(other)})" for other in texts[name].get_identifiers()}
-        return texts[name].safe_substitute(used)
-
-    return {name: expanded(name) for name in all_queries() if name in texts}

@@ -9,6 +9,7 @@ WITH ratios AS (
 )
 SELECT sensor_id, local_day, count(*) AS windows,
     count(*) FILTER (10 * n > 6 * d) AS congested_windows,
-    (max(sign(n) * ((20000 * abs(n) + d) // (2 * d)))::BIGINT * 0.0001)::DECIMAL(18, 4) AS peak_index
+    (max(sign(n) * ((20000 * abs(n) + d) // (2 * d)))::BIGINT * 0.0001)
+        ::DECIMAL(18, 4) AS peak_index
 FROM ratios
 GROUP BY ALL

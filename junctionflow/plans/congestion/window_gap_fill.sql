@@ -13,7 +13,8 @@ WITH neighbours AS (
         before_speed * d + (after_speed - before_speed) * elapsed AS n
     FROM steps
 )
-SELECT sensor_id, before_start + to_microseconds(elapsed) AS window_start, before_start, after_start,
+SELECT sensor_id, before_start + to_microseconds(elapsed) AS window_start,
+    before_start, after_start,
     ((sign(n) * ((2 * abs(n) + d) // (2 * d)))::INTEGER * 0.01)::DECIMAL(5, 2) AS estimated_speed
 FROM ratios
 WHERE elapsed < d

@@ -7,7 +7,8 @@ WITH weekly AS (
 )
 SELECT district, week_start,
     row_number() OVER (
-        PARTITION BY district, week_start ORDER BY congested_windows DESC, peak_index DESC, sensor_id
+        PARTITION BY district, week_start
+        ORDER BY congested_windows DESC, peak_index DESC, sensor_id
     )::INTEGER AS place,
     sensor_id, congested_windows, peak_index
 FROM weekly

@@ -1,5 +1,6 @@
 WITH rates AS (
-    SELECT district, count(*) AS junction_days, count(*) FILTER (deployment_score >= 6) AS deploy_days
+    SELECT district, count(*) AS junction_days,
+        count(*) FILTER (deployment_score >= 6) AS deploy_days
     FROM $daily_scores LEFT JOIN junctions ON junction = sensor_id
     GROUP BY district
 ), nights AS (

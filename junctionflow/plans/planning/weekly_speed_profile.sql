@@ -5,5 +5,6 @@ WITH slots AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (speeds), speeds[(15 * readings + 99) // 100] AS speed_p15,
-    speeds[(50 * readings + 99) // 100] AS speed_p50, speeds[(85 * readings + 99) // 100] AS speed_p85
+    speeds[(50 * readings + 99) // 100] AS speed_p50,
+    speeds[(85 * readings + 99) // 100] AS speed_p85
 FROM slots

@@ -7,5 +7,6 @@ WITH sums AS (
     GROUP BY sensor_id
 )
 SELECT sensor_id, readings, (sy - sxy / nullif(sxx, 0) * sx) / readings / 100 AS free_flow_speed,
-    sxy / nullif(sxx, 0) / 100 AS slope, (sxy / nullif(sxx, 0)) * (sxy / nullif(syy, 0)) AS r_squared
+    sxy / nullif(sxx, 0) / 100 AS slope,
+    (sxy / nullif(sxx, 0)) * (sxy / nullif(syy, 0)) AS r_squared
 FROM sums

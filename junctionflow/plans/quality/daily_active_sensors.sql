@@ -6,7 +6,8 @@ WITH active AS (
     EXCEPT
     SELECT sensor_id, local_day FROM active
 )
-SELECT local_day, count(*) AS active_sensors, count(*) FILTER (local_day = first_day) AS new_sensors,
+SELECT local_day, count(*) AS active_sensors,
+    count(*) FILTER (local_day = first_day) AS new_sensors,
     (SELECT count(*) FROM dropped WHERE dropped.local_day = active.local_day) AS dropped_sensors
 FROM active
 GROUP BY local_day

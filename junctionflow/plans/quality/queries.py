@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from junctionflow.operators import reconciliation, sensor_health, sketches, speeds, timeliness
-from junctionflow.operators.congestion import current_windows
+from junctionflow.operators.congestion import WINDOW_KEY, current_windows
+from junctionflow.operators.ingest import check_constraints
+from junctionflow.operators.repair import parse_export_lines
 from junctionflow.plans.defaults import NOW
 from junctionflow.plans.workspace import stream_folder
-from junctionflow.schemas import ALERTS, JUNCTIONS, MESSAGES, READINGS, WINDOWS
+from junctionflow.schemas import ALERTS, JUNCTIONS, MESSAGES, NARROW_WINDOWS, READINGS, WINDOWS
 from junctionflow.sources.dataset import Dataset
 from junctionflow.streaming.monitors import SilenceMonitor
 from junctionflow.streaming.runner import await_all
@@ -58,7 +60,8 @@ def silent_sensor_stream(
 def window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed windows that disagree with a recount of the stored readings."""
     data = Dataset(spark, data_dir)
-    return reconciliation.reconcile_windows(current_windows(data.read(WINDOWS)), data.read(READINGS))
+    windows = current_windows(data.read(WINDOWS))
+    return reconciliation.reconcile_windows(windows, data.read(READINGS))
 
 
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +75,26 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.audit_offsets(Dataset(spark, data_dir).read(MESSAGES))
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's messages with no key or the wrong one, which the topic may reorder."""
+    return reconciliation.audit_keys(Dataset(spark, data_dir).messages())
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings against the CSV exports per day, and whether a purge would lose any."""
+    data = Dataset(spark, data_dir)
+    exported = parse_export_lines(data.export_lines()).where("is_good")
+    return reconciliation.reconcile_exports(exported, data.read(READINGS))
+
+
+def window_overflow_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window rows that a database with 32-bit totals and an index under 10 would refuse."""
+    checked = check_constraints(Dataset(spark, data_dir).read(WINDOWS), NARROW_WINDOWS)
+    return checked.where(checked["violation"].isNotNull()).select(
+        "id", *WINDOW_KEY, "total_vehicle_count", "congestion_index", "violation"
+    )
+
+
 def alert_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long alerts take from measurement to the alert table, against the 10-second trigger."""
     return timeliness.alert_latency(Dataset(spark, data_dir).read(ALERTS))

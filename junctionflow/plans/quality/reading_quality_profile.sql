@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT sensor_id, timezone('Asia/Colombo', ingested_at)::DATE AS local_day,
-        vehicle_count NOT BETWEEN 0 AND 150 AS bad_count, avg_speed NOT BETWEEN 0 AND 150 AS bad_speed,
+        vehicle_count NOT BETWEEN 0 AND 150 AS bad_count,
+        avg_speed NOT BETWEEN 0 AND 150 AS bad_speed,
         event_time > ingested_at + INTERVAL 1 MINUTE AS is_ahead,
         event_time < ingested_at - INTERVAL 24 HOUR AS is_stale
     FROM sensor_readings

@@ -3,7 +3,8 @@ WITH reports AS (
     FROM sensor_readings
     GROUP BY sensor_id
 ), every_id AS (
-    SELECT * FROM reports FULL JOIN (SELECT sensor_id, true AS listed FROM junctions) USING (sensor_id)
+    SELECT *
+    FROM reports FULL JOIN (SELECT sensor_id, true AS listed FROM junctions) USING (sensor_id)
 ), matched AS (
     SELECT *, (
         SELECT min(junctions.sensor_id) FROM junctions

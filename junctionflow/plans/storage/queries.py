@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctionflow.config import RETENTION_DAYS
-from junctionflow.distributed.balancing import spread
 from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.traffic import speed_sum
 from junctionflow.jobs import exports, upkeep
@@ -16,7 +15,7 @@ from junctionflow.operators import repair
 from junctionflow.operators.congestion import WINDOW_KEY, current_windows
 from junctionflow.plans.defaults import FIRST_DAY, LAST_DAY, NOW, REPORT_DAY
 from junctionflow.plans.workspace import output_folder
-from junctionflow.schemas import EXPORT_LINES, HISTORY_TABLES, READINGS, WINDOWS
+from junctionflow.schemas import HISTORY_TABLES, READINGS, WINDOWS
 from junctionflow.sources.database import Database, embedded_database
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.formats import CSV_DIALECT, read_csv
@@ -163,8 +162,7 @@ def restore_readings_from_exports(
 ) -> DataFrame:
     """Restore the readings that old CSV exports hold and the store no longer does."""
     data = Dataset(spark, data_dir)
-    lines = spread(data.read(EXPORT_LINES), ["file_path", "line_no"])
-    return upkeep.restore_readings(lines, data, output_folder(spark, out_dir))
+    return upkeep.restore_readings(data.export_lines(), data, output_folder(spark, out_dir))
 
 
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:

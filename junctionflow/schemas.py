@@ -87,6 +87,13 @@ WINDOWS = TableSpec(
     "window_start",
 )
 
+# The window log in the narrower types of an existing database, which a busy window outgrows.
+NARROW_WINDOWS = TableSpec(
+    WINDOWS.name,
+    {**WINDOWS.types, "total_vehicle_count": "int", "congestion_index": "decimal(5,4)"},
+    WINDOWS.time_column,
+)
+
 ALERTS = TableSpec(
     "critical_alerts",
     {

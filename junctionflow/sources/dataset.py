@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from junctionflow.config import ZONE
 from junctionflow.distributed.balancing import spread
 from junctionflow.functions.clock import within_days
-from junctionflow.schemas import MESSAGES, ORIGIN, TableSpec
+from junctionflow.schemas import EXPORT_LINES, MESSAGES, ORIGIN, TableSpec
 from junctionflow.sources.history import History
 
 
@@ -41,3 +41,7 @@ class Dataset(History):
     def message_stream(self) -> DataFrame:
         """The same as a stream."""
         return spread(self.stream(MESSAGES), ORIGIN, sized_like=self.read(MESSAGES))
+
+    def export_lines(self) -> DataFrame:
+        """The lines of old CSV exports, in partitions enough to parse them on every core."""
+        return spread(self.read(EXPORT_LINES), ["file_path", "line_no"])

@@ -137,4 +137,5 @@ class DeploymentBoard:
         self._hourly.add(totals, batch)
 
     def _add_alerts(self, alerts: DataFrame, batch: Batch) -> None:
-        self._alerts.add(deployment.alert_counts(alerts, deployment.JUNCTION_DAY, self._zone), batch)
+        counts = deployment.alert_counts(alerts, deployment.JUNCTION_DAY, self._zone)
+        self._alerts.add(counts, batch)
