@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from junctionflow.schemas import READINGS
-from tests.support import local, message, payload, reading
+from tests.support import local, message, payload, reading, window
 
 BUSY = "J1_GRAND_ORLEVANE"
 OTHERS = [
@@ -45,6 +45,21 @@ _SPEEDS = ["0", "5", "9.99", "10", "12.45", "14.99", "15", "30", "30", "35", "60
 # Deliberately broken payloads, made up for the tests.
 _BAD_PAYLOADS = [None, b"", b"null", b"[1]", b"\xff\xfe", b'{"sensor_id": "J', b"{}"]
 
+# Deliberately damaged export lines, made up for the tests.
+_TIME = "2025-02-03 08:15:02+05:30"
+DAMAGED_LINES = [
+    f"-1,J1,{_TIME},{_TIME},7,9.50,2025-02-03 08:15:0",
+    f"-2,J1,{_TIME},{_TIME},7,9.50,2025-02-03 08:15:02",
+    f"-3,J1,{_TIME},{_TIME},7,9.50,{_TIME},extra",
+    f"-4,,{_TIME},{_TIME},7,9.50,{_TIME}",
+    f"-5,J1,{_TIME},{_TIME},{2**31},9.50,{_TIME}",
+    f"-6,J1,{_TIME},{_TIME},7,9.5,{_TIME}",
+    f"-7,J1,2025-02-30 08:15:02+05:30,{_TIME},7,9.50,{_TIME}",
+    f"-8,{'X' * 51},{_TIME},{_TIME},7,9.50,{_TIME}",
+    f'-9,"J1,{_TIME},{_TIME},7,9.50,{_TIME}',
+    f"{2**63},J1,{_TIME},{_TIME},7,9.50,{_TIME}",
+]
+
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
@@ -78,9 +93,12 @@ def _speed(rng: random.Random) -> str:
 
 
 def _readings(rng: random.Random) -> list[dict]:
-    values = [(_sensor(rng), _time(rng, _STORED_TIMES), _count(rng), _speed(rng)) for _ in range(1200)]
+    values = [
+        (_sensor(rng), _time(rng, _STORED_TIMES), _count(rng), _speed(rng)) for _ in range(1200)
+    ]
     values += rng.choices(values, k=100) + [values[0]] * 200
-    for sensor_id, start, times in [(BUSY, "01:00", 150), (BUSY, "14:00", 9), ("J9_STUCK", "01:00", 10)]:
+    frozen = [(BUSY, "01:00", 150), (BUSY, "14:00", 9), ("J9_STUCK", "01:00", 10)]
+    for sensor_id, start, times in frozen:
         values += [(sensor_id, local(start) + timedelta(minutes=m), 7, 0) for m in range(times)] * 2
     rng.shuffle(values)
     rows = [reading(3 * number, *value) for number, value in enumerate(values)]
@@ -105,19 +123,12 @@ def _windows(rng: random.Random) -> list[dict]:
     for number in range(1500):
         minutes = 5 * rng.choice([0, 1, 2, 3, 4, 10, 17, 29]) + (2 if rng.random() < 0.03 else 0)
         start = local(rng.choice(_STORED_TIMES)) + timedelta(minutes=minutes)
-        rows.append(
-            {
-                "id": 2 * number,
-                "sensor_id": _sensor(rng),
-                "window_start": start,
-                "window_end": start + timedelta(minutes=5),
-                "total_vehicle_count": _count(rng),
-                "avg_speed_window": Decimal(_speed(rng)),
-                "congestion_index": Decimal(rng.choice(["-1.5", "0.2", "0.6", "0.6001", "8", "1e9"])),
-                "is_congested": rng.random() < 0.6,
-                "computed_at": start + timedelta(minutes=rng.choice([1, 6, 11])),
-            }
-        )
+        sensor_id, total, speed = _sensor(rng), _count(rng), _speed(rng)
+        index = rng.choice(["-1.5", "0.2", "0.6", "0.6001", "8", "1e9"])
+        row = window(2 * number, sensor_id, start, total, speed, index)
+        row["is_congested"] = rng.random() < 0.6
+        row["computed_at"] = start + timedelta(minutes=rng.choice([1, 6, 11]))
+        rows.append(row)
     return rows
 
 
@@ -131,9 +142,8 @@ def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
         sent.append((max(time + delay, local("17:00")), value))
     for row in rng.sample(readings, 60):
         speed = float(row["avg_speed"]) + rng.choice([0, -0.004, -0.01])
-        sent.append(
-            (local("17:00"), payload(row["sensor_id"], row["event_time"], row["vehicle_count"], speed))
-        )
+        value = payload(row["sensor_id"], row["event_time"], row["vehicle_count"], speed)
+        sent.append((local("17:00"), value))
     sent += rng.choices(sent, k=50) + [(local("18:00"), value) for value in _BAD_PAYLOADS * 3]
     sent += [(local("18:00"), payload(*bad)) for bad in _bad_values(local("18:00"))]
 
@@ -183,9 +193,20 @@ def csv_record(row: dict, columns: list[str]) -> str:
 
 
 def _export_lines(readings: list[dict]) -> list[dict]:
-    records = [",".join(READINGS.columns)]
-    records += [csv_record({**row, "id": n}, READINGS.columns) for n, row in enumerate(readings[:90])]
+    def records(rows: list[dict]) -> list[str]:
+        return [",".join(READINGS.columns), *[csv_record(row, READINGS.columns) for row in rows]]
+
+    renumbered = [{**row, "id": number} for number, row in enumerate(readings[:90])]
+    edited = [{**row, "avg_speed": Decimal("1.23")} for row in renumbered[:30]]
+    oldest_day = min(row["event_time"].date() for row in readings)
+    files = {
+        "reports/a.csv": records(renumbered),
+        "rerun/a.csv": records(edited),
+        "reports/b.csv": records([r for r in readings if r["event_time"].date() == oldest_day]),
+        "reports/damaged.csv": ["", *DAMAGED_LINES],
+    }
     return [
-        {"file_path": "reports/readings.csv", "line_no": number + 1, "line_text": text}
-        for number, text in enumerate(records)
+        {"file_path": path, "line_no": number, "line_text": text}
+        for path, lines in files.items()
+        for number, text in enumerate(lines, start=1)
     ]

@@ -12,12 +12,14 @@ from tests.support import write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
+    # Tests are too short for the optimizing compiler to pay off. Tasks get two attempts.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
-        "local[8]",
+        "local[8,2]",
         {
             "spark.checkpoint.dir": str(home / "checkpoints"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={home}",
+            "spark.driver.memory": "6g",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

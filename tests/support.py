@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -12,10 +13,11 @@ from zoneinfo import ZoneInfo
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from junctionflow import schemas
-from junctionflow.config import ZONE
+from junctionflow.config import CONGESTED_ABOVE, WINDOW, ZONE
 from junctionflow.schemas import TableSpec
 
 INPUT_TABLES = (
@@ -25,6 +27,14 @@ INPUT_TABLES = (
     schemas.EXPORT_LINES,
 )
 
+# A session like a large cluster's in another country: nothing is small enough to be broadcast or
+# coalesced into one task, and clocks change in the middle of the data.
+FOREIGN_CLUSTER = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -59,6 +69,21 @@ def reading(id: int, sensor_id: str, time: datetime, count: int = 10, speed=40,
     }
 
 
+def window(id: int, sensor_id: str, start: datetime, total: int = 10, speed=40, index=0) -> dict:
+    """A row of the window log."""
+    return {
+        "id": id,
+        "sensor_id": sensor_id,
+        "window_start": start,
+        "window_end": start + WINDOW,
+        "total_vehicle_count": total,
+        "avg_speed_window": Decimal(str(speed)).quantize(Decimal("0.01")),
+        "congestion_index": Decimal(str(index)).quantize(Decimal("0.0001")),
+        "is_congested": Decimal(str(index)) > CONGESTED_ABOVE,
+        "computed_at": start + WINDOW,
+    }
+
+
 def payload(sensor_id, time: datetime, count=10, speed=40.0) -> bytes:
     fields = {
         "sensor_id": sensor_id,
@@ -70,8 +95,8 @@ def payload(sensor_id, time: datetime, count=10, speed=40.0) -> bytes:
 
 
 def message(offset: int, value: bytes | None, time: datetime | None = None, **others) -> dict:
-    arrival = time or local("12:00")
-    return {"msg_partition": 0, "msg_offset": offset, "msg_value": value, "msg_time": arrival} | others
+    origin = {"msg_partition": 0, "msg_offset": offset}
+    return {**origin, "msg_value": value, "msg_time": time or local("12:00"), **others}
 
 
 def as_arrow(table: TableSpec, rows: Iterable[dict]) -> pa.Table:
@@ -153,16 +178,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of its own, so that the settings reach no other test."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[object, Future]]:
+    """Start `work(case)` for the `case` of every selected test that uses the calling fixture.
+
+    On small tables a query leaves most cores idle, so several at once finish far sooner.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = dict.fromkeys(test.callspec.params["case"] for test in tests)
+    pool = ThreadPoolExecutor(5)
     try:
-        yield
+        yield {case: pool.submit(work, case) for case in cases}
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        pool.shutdown(cancel_futures=True)

@@ -3,36 +3,46 @@
 import pytest
 
 from junctionflow.plans.catalog import all_queries, all_sql
-from tests.support import assert_same_rows, configured, run_sql
+from tests.support import FOREIGN_CLUSTER, assert_same_rows, run_sql, running_ahead, session_with
 
 QUERIES, SQL = all_queries(), all_sql()
 
-# A session like a large cluster's in another country: nothing is small enough to be broadcast or
-# coalesced into one task, and clocks change in the middle of the data.
-FOREIGN_CLUSTER = {
-    "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    with running_ahead(request, lambda name: QUERIES[name](spark, sample_dir).toArrow()) as runs:
+        yield runs
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, SQL[name]))
 
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    abroad = session_with(spark, FOREIGN_CLUSTER)
+    with running_ahead(request, lambda name: QUERIES[name](abroad, awkward_dir).toArrow()) as runs:
+        yield runs
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, SQL[name])
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    with running_ahead(request, lambda name: QUERIES[name](spark, empty_dir).toArrow()) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("case", SQL)
+def test_on_sample_tables(on_sample, sample_dir, case):
+    assert_same_rows(on_sample[case].result(), run_sql(sample_dir, SQL[case]))
+
+
+@pytest.mark.parametrize("case", SQL)
+def test_on_awkward_tables(on_awkward, awkward_dir, case):
+    expected = run_sql(awkward_dir, SQL[case])
     assert expected.num_rows > 0
-    with configured(spark, FOREIGN_CLUSTER):
-        assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward[case].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_same_rows(result, run_sql(empty_dir, SQL[name]))
+@pytest.mark.parametrize("case", QUERIES)
+def test_on_empty_tables(on_empty, empty_dir, case):
+    result = on_empty[case].result()
+    if case in SQL:
+        assert_same_rows(result, run_sql(empty_dir, SQL[case]))
     else:
-        assert result.isEmpty()
+        assert result.num_rows == 0
