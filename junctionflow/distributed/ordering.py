@@ -98,7 +98,7 @@ class Ordering:
             return rows.withColumns({name: s.over(s.value, whole) for name, s in scans.items()})
 
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice_number())
+            rows = self._with_slice_number(rows)
         within = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         merged = {}
         for name, scan in scans.items():
@@ -131,6 +131,7 @@ class Ordering:
         key = Window.partitionBy(self._key_hash)
         size, as_json, hashes = (
             places.sample(probes / total, seed=0)
+            .repartition(1)
             .withColumns(
                 {
                     "_number": F.row_number().over(key.orderBy(*self._order)),
@@ -148,16 +149,16 @@ class Ordering:
         cut_places = F.from_json(F.lit(as_json), ArrayType(places.schema), EXACT_JSON_TIMES)
         return _Cuts(size, cut_places, self._key_hash.isin(hashes))
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before a row, by binary search; 0 for a key that is not cut."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = self._place >= F.get(self._cuts.places, passed + step - 1)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [1 << bit for bit in reversed(range(max(self._cuts.size.bit_length(), 1)))]
-        found = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return F.when(self._cuts.concern_row, found).otherwise(0)
+    def _with_slice_number(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row by binary search; null for an uncut key."""
+        rows = rows.withColumn(_SLICE, F.when(self._cuts.concern_row, 0))
+        passed = F.col(_SLICE)
+        for bit in reversed(range(self._cuts.size.bit_length())):
+            further = passed + (1 << bit)
+            reached = F.get(self._cuts.places, further - 1) <= self._place
+            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+        # The generator keeps the optimizer from inlining the steps, which would triple with each.
+        return rows.withColumn(_SLICE, F.explode(F.array(passed)))
 
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a cut key takes over from the key's other slices."""
@@ -175,7 +176,7 @@ class Ordering:
 
         return (
             rows.where(self._cuts.concern_row)
-            .groupBy(*self._keys, _SLICE)
+            .groupBy(_SLICE, *self._keys)
             .agg(*[summary(scan).alias(name) for name, scan in scans.items()])
             .select(
                 F.struct(*self._keys, _SLICE).alias("_into"),

@@ -102,15 +102,9 @@ def is_weekend(time: Column | str, zone: str = ZONE) -> Column:
     return F.weekday(local_day(time, zone)) >= 5
 
 
-def two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
-
-
-def wall_clock_text(time: Column | str, zone: str = ZONE) -> Column:
-    """Local date and time to the second, like `2025-03-13 08:15:02`."""
-    elapsed = F.expr("INTERVAL '0.000001' SECOND") * _wall_micros(time, zone)
-    wall = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
-    return F.substring_index(wall.cast("string"), ".", 1)
+def local_text(time: Column | str, pattern: str, zone: str = ZONE) -> Column:
+    """`date_format` in a given zone, which only Spark's file formats take as an option."""
+    return F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": zone})
 
 
 def local_time_text(time: Column | str, zone: str = ZONE) -> Column:
@@ -118,14 +112,4 @@ def local_time_text(time: Column | str, zone: str = ZONE) -> Column:
 
     The fraction has six digits and is left out if it is zero.
     """
-    fraction = F.pmod(F.unix_micros(time), 1_000_000)
-    offset = _wall_micros(time, zone) - F.unix_micros(time)
-    return F.concat_ws(
-        "",
-        wall_clock_text(time, zone),
-        F.when(fraction != 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))),
-        F.when(offset < 0, "-").otherwise("+"),
-        two_digits(_whole(F.abs(offset), HOUR)),
-        F.lit(":"),
-        two_digits(_whole(F.abs(offset), timedelta(minutes=1)) % 60),
-    )
+    return F.replace(local_text(time, "yyyy-MM-dd HH:mm:ss.SSSSSSxxxxx", zone), F.lit(".000000"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
-from junctionflow.functions.clock import two_digits, wall_clock_text
+from junctionflow.functions.clock import local_text
 
 
 def display_name(sensor_id: Column) -> Column:
@@ -19,9 +19,14 @@ def speed_text(speed: Column) -> Column:
 
 def time_of_day_text(time: Column, zone: str = ZONE) -> Column:
     """Local time of day, like `08:15:02`."""
-    return F.substring_index(wall_clock_text(time, zone), " ", -1)
+    return local_text(time, "HH:mm:ss", zone)
+
+
+def date_and_time_text(time: Column, zone: str = ZONE) -> Column:
+    """Local date and time, like `2025-03-13 08:15:02`."""
+    return local_text(time, "yyyy-MM-dd HH:mm:ss", zone)
 
 
 def hour_label(hour: Column, padded: bool = True) -> Column:
     """`07:00` for tables, or `7:00` for chart axes."""
-    return F.concat(two_digits(hour) if padded else hour.cast("string"), F.lit(":00"))
+    return F.format_string("%02d:00" if padded else "%d:00", hour)

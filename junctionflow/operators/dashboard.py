@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from junctionflow.config import SLOW_BELOW, ZONE
 from junctionflow.functions import display
-from junctionflow.functions.clock import HOURS_OF_DAY, local_hour, wall_clock_text
+from junctionflow.functions.clock import HOURS_OF_DAY, local_hour
 from junctionflow.functions.traffic import is_slow, mean_speed
 from junctionflow.operators.messages import MEASUREMENT
 
@@ -41,7 +41,10 @@ def live_traffic(
 
 
 def recent_alerts(alerts: DataFrame, count: int = 10) -> DataFrame:
-    """The newest alerts of all sensors and days, with `place` 1 for the newest."""
+    """The newest alerts of all sensors and days, with `place` 1 for the newest.
+
+    Each task keeps only its own newest `count`, so the window that numbers them sees no more.
+    """
     newest_first = [F.desc("event_time"), F.desc("id")]
     place = F.row_number().over(Window.orderBy(*newest_first))
     return alerts.orderBy(*newest_first).limit(count).select(place.alias("place"), *MEASUREMENT)
@@ -52,7 +55,7 @@ def with_alert_text(alerts: DataFrame, zone: str = ZONE) -> DataFrame:
     return alerts.withColumns(
         {
             "speed_text": display.speed_text(F.col("avg_speed")),
-            "time_text": wall_clock_text("event_time", zone),
+            "time_text": display.date_and_time_text(F.col("event_time"), zone),
         }
     )
 

@@ -59,7 +59,7 @@ def jam_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Stream the readings, reporting only when a junction becomes jammed or clears."""
     folder, runner = stream_folder(spark, out_dir)
     monitor = monitors.JamMonitor(spark, folder)
-    await_all(monitor.start(Dataset(spark, data_dir).stream(READINGS), runner))
+    await_all(monitor.start(Dataset(spark, data_dir).stream(READINGS, in_portions=False), runner))
     return monitor.read()
 
 

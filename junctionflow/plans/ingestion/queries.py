@@ -76,7 +76,8 @@ def stream_restart_recovery(
 ) -> DataFrame:
     """Crash the application between a write and its commit, restart it, and count what it stored.
 
-    The counts per sensor and window equal those of a run that was never interrupted.
+    It is restarted twice, the second time without new input. The counts per sensor and window
+    equal those of a run that was never interrupted.
     """
     folder, runner = stream_folder(spark, None)
     store, broker = TrafficStore(spark, folder), FolderBroker(spark, f"{folder}/topics")
@@ -88,6 +89,7 @@ def stream_restart_recovery(
     run_until_crash(application, stream)
     broker.publish(later, RAW_TOPIC)
     application.run(stream)
+    application.run(stream)
 
     totals = current_windows(store.windows.read()).select(*WINDOW_KEY, "total_vehicle_count")
     return _events_per_window(store).join(totals, list(WINDOW_KEY), "full")

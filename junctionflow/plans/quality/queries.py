@@ -53,7 +53,7 @@ def silent_sensor_stream(
     """Stream the readings, listing silences of over two hours, also those that last until now."""
     folder, runner = stream_folder(spark, out_dir)
     monitor = SilenceMonitor(spark, folder)
-    await_all(monitor.start(Dataset(spark, data_dir).stream(READINGS), runner))
+    await_all(monitor.start(Dataset(spark, data_dir).stream(READINGS, in_portions=False), runner))
     return monitor.read(now)
 
 

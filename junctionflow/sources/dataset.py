@@ -11,6 +11,8 @@ from junctionflow.functions.clock import within_days
 from junctionflow.schemas import EXPORT_LINES, MESSAGES, ORIGIN, TableSpec
 from junctionflow.sources.history import History
 
+_PORTION_BYTES_PER_CORE = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset(History):
@@ -28,11 +30,18 @@ class Dataset(History):
             return rows
         return rows.where(within_days(table.time_column, first_day, last_day, self.zone))
 
-    def stream(self, table: TableSpec) -> DataFrame:
-        """A table as a stream that delivers each of its files once."""
+    def stream(self, table: TableSpec, in_portions: bool = True) -> DataFrame:
+        """A table as a stream that delivers each of its files once.
+
+        A backlog comes in portions that suit the cluster's size, so a failure repeats only one.
+        Files are in no order of event time, so a job that needs that order takes them all at once.
+        """
+        reader = self.spark.readStream.schema(table.ddl)
+        if in_portions:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _PORTION_BYTES_PER_CORE)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.ddl).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
     def messages(self) -> DataFrame:
         """The archived messages, in partitions enough to decode them on every core."""

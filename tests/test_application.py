@@ -83,6 +83,16 @@ def test_valid_messages_become_rows(spark, awkward_dir, query, audit_time, last_
     assert stored[audit_time].null_count == 0
 
 
+def test_a_large_backlog_is_taken_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("junctionflow.sources.dataset._PORTION_BYTES_PER_CORE", 1)
+    site = Site(spark, tmp_path)
+    site.send(measured("13:00", 1))
+    site.send(measured("12:00", 2))
+    site.run(lateness=None)
+    assert site.totals() == {local("13:00"): 1, local("12:00"): 2}
+    assert site.store.readings.scan().select("batch").distinct().count() == 2
+
+
 def test_a_late_reading_counts_until_its_window_closes_and_is_always_stored(site):
     site.send(measured("12:01", 1), measured("12:14:59", 2, sensor_id="J2"))
     site.run()

@@ -77,6 +77,16 @@ def test_the_nightly_export_is_plain_csv_newest_first(history, awkward, awkward_
     )
 
 
+def test_text_is_quoted_only_where_it_must_be(spark, tmp_path):
+    names = [" J1 ", "\tJ1", "#1", "J\r1", "J\r\n1", '"', '""', "\\", 'J\\"1', "J'1", "\ufeffJ1"]
+    rows = [reading(n, name, local("2025-03-13 08:00")) for n, name in enumerate(names)]
+    folder = write_dataset(tmp_path, sensor_readings=rows)
+    lines = daily_csv_export(spark, folder, DAY, folder).drop("table_name")
+    written = body_of(tmp_path / f"sensor_readings_{DAY}.csv", READINGS)
+    assert written == expected_body(rows, READINGS, DAY)
+    assert dict(lines.collect()) == {row["id"]: csv_record(row, READINGS.columns) for row in rows}
+
+
 def test_a_backfill_writes_each_day_as_the_nightly_export_would(history, awkward, tmp_path):
     days = [date(2025, 3, 11), date(2025, 3, 12), DAY]
     exports.backfill(history, days[0], days[-1], str(tmp_path))

@@ -73,6 +73,12 @@ def test_no_task_gets_most_of_a_busy_key(skewed):
     assert max(tasks.values()) < tasks.total() / 5
 
 
+def test_thousands_of_cuts_number_the_rows_the_same(spark):
+    rows = session_with(spark, {"spark.sql.shuffle.partitions": "2000"}).range(100_000)
+    numbered = scan_in_order(rows, [], ["id"], number=position())
+    assert numbered.where(F.col("number") == F.col("id") + 1).count() == 100_000
+
+
 def test_a_look_up_lets_spark_split_a_busy_key(spark):
     eager_to_split = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
