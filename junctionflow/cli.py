@@ -21,6 +21,7 @@ from junctionflow.sources.store import TrafficStore
 from junctionflow.sources.topics import Broker, FolderBroker, KafkaBroker
 from junctionflow.streaming.application import TrafficApplication, forward_alerts
 from junctionflow.streaming.runner import Runner, await_all
+from junctionflow.streaming.views import LiveTraffic
 
 type Options = argparse.Namespace
 
@@ -61,6 +62,12 @@ def forward(spark: SparkSession, options: Options) -> None:
     await_all(forward_alerts(_messages(spark, options), _broker(spark, options), runner))
 
 
+def latest(spark: SparkSession, options: Options) -> None:
+    """Keep the newest reading of every junction in a table under --latest, for the dashboard."""
+    runner = Runner(options.checkpoints, options.live)
+    await_all(LiveTraffic(spark, options.latest).start(_messages(spark, options), runner))
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send stored readings to the raw and critical topics as sensor messages."""
     publishing.publish_readings(_history(spark, options).read(READINGS), _broker(spark, options))
@@ -68,7 +75,8 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Write every view of the dashboard as JSON."""
-    publishing.publish_dashboard(_history(spark, options), _now(options), options.out)
+    newest = LiveTraffic(spark, options.latest).read() if options.latest else None
+    publishing.publish_dashboard(_history(spark, options), _now(options), options.out, newest)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -165,6 +173,7 @@ def _flags() -> dict[str, dict]:
         "--store": {"help": "location of the traffic store"},
         "--data": {"help": "folder of plain Parquet tables"},
         "--out": {"help": "output folder"},
+        "--latest": {"help": "location of the table of each junction's newest reading"},
         "--jdbc": {"metavar": "URL", "help": "JDBC URL of a database with the three tables"},
         "--jdbc-options": {**settings_file, "help": "JSON object with user, password and so on"},
         "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
@@ -222,8 +231,9 @@ def _parser() -> argparse.ArgumentParser:
         [*subscription, "--lateness", "--keep-late", "--clock-tolerance", "--jdbc", *tables],
     )
     add(forward, [broker, ["--checkpoints"]], subscription)
+    add(latest, [[*broker, "--data"], ["--latest"], ["--checkpoints"]], subscription)
     add(publish, [history, broker], ["--kafka-options", *tables])
-    add(dashboard, [history, ["--out"]], ["--now", *tables])
+    add(dashboard, [history, ["--out"]], ["--now", "--latest", *tables])
     add(export, [history, ["--day"], ["--out"]], ["--until", *tables])
     add(report, [history, ["--day"], ["--out"]], tables)
     add(purge, [["--store"]], ["--now", "--days", "--zone"])

@@ -30,6 +30,8 @@ PLAUSIBLE_SPEED = (0, 150)
 MAX_ID_LENGTH = 50
 SPEED_OVERFLOW = 999.995
 
+# How many alerts the dashboard's feed shows, and for how many days readings are kept.
+FEED_LENGTH = 10
 RETENTION_DAYS = 30
 
 # Broker topics, and how often a live stream writes single events and window totals.

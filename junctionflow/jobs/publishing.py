@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctionflow.config import FEED_LENGTH
 from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.clock import day_of
 from junctionflow.operators import dashboard, deployment
-from junctionflow.operators.messages import route_readings
+from junctionflow.operators.messages import MEASUREMENT, route_readings
 from junctionflow.schemas import ALERTS, READINGS
 from junctionflow.sources.formats import write_json
 from junctionflow.sources.history import History
@@ -34,14 +35,23 @@ def publish_readings(readings: DataFrame, broker: Broker, partitions: int = 4) -
     side_by_side(readings.sparkSession, sends)
 
 
-def publish_dashboard(history: History, now: datetime, folder: str) -> None:
-    """Write every view of the dashboard as `<folder>/<view>.json`, as of `now`."""
+def publish_dashboard(
+    history: History, now: datetime, folder: str, latest: DataFrame | None = None
+) -> None:
+    """Write every view of the dashboard as `<folder>/<view>.json`, as of `now`.
+
+    Given the `latest` reading per junction, as `LiveTraffic` keeps it, a refresh reads only today,
+    unless today has too few alerts to fill the feed.
+    """
     zone = history.zone
     today = day_of(now, zone)
     readings, alerts = history.read(READINGS, today), history.read(ALERTS, today)
-    newest_alerts = dashboard.recent_alerts(history.read(ALERTS))
+    if latest is None:
+        latest = dashboard.latest_per_sensor(history.read(READINGS).select("id", *MEASUREMENT))
+    today_fills_feed = len(alerts.take(FEED_LENGTH)) == FEED_LENGTH
+    newest_alerts = dashboard.recent_alerts(alerts if today_fills_feed else history.read(ALERTS))
     views = {
-        "live_traffic": dashboard.live_traffic(history.read(READINGS), zone=zone),
+        "live_traffic": dashboard.live_view(latest, zone=zone),
         "recent_alerts": dashboard.with_alert_text(newest_alerts, zone),
         "active_sensors": dashboard.active_sensors(readings),
         "hourly_analytics": dashboard.hourly_analytics(readings, zone),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from junctionflow.config import SLOW_BELOW, ZONE
+from junctionflow.config import FEED_LENGTH, SLOW_BELOW, ZONE
 from junctionflow.functions import display
 from junctionflow.functions.clock import HOURS_OF_DAY, local_hour
 from junctionflow.functions.traffic import is_slow, mean_speed
@@ -30,8 +30,13 @@ def latest_per_sensor(rows: DataFrame, tie_breakers: Sequence[str] = ("id",)) ->
 def live_traffic(
     readings: DataFrame, slow_below: float = SLOW_BELOW, zone: str = ZONE
 ) -> DataFrame:
-    """The latest reading of every junction, flagged if slow and with text ready to show."""
-    return latest_per_sensor(readings.select("id", *MEASUREMENT)).select(
+    """The latest reading of every junction, as a `live_view`."""
+    return live_view(latest_per_sensor(readings.select("id", *MEASUREMENT)), slow_below, zone)
+
+
+def live_view(latest: DataFrame, slow_below: float = SLOW_BELOW, zone: str = ZONE) -> DataFrame:
+    """One reading per junction, flagged if slow and with text ready to show."""
+    return latest.select(
         *MEASUREMENT,
         is_slow(F.col("avg_speed"), slow_below).alias("is_slow"),
         display.display_name(F.col("sensor_id")).alias("display_name"),
@@ -40,7 +45,7 @@ def live_traffic(
     )
 
 
-def recent_alerts(alerts: DataFrame, count: int = 10) -> DataFrame:
+def recent_alerts(alerts: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     """The newest alerts of all sensors and days, with `place` 1 for the newest.
 
     Each task keeps only its own newest `count`, so the window that numbers them sees no more.

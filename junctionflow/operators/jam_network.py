@@ -17,10 +17,10 @@ _MEETING = ["district", "window", "second_window"]
 def co_alerting_pairs(alerts: DataFrame, junctions: DataFrame, crowd: int = 128) -> DataFrame:
     """The linked pairs, with the windows they share and their overlap (Jaccard index).
 
-    Sensors are matched on a window only where at most `crowd` of a district alert in it. A storm
-    that jams a whole district must not pair every sensor with every other, so in crowded windows
-    they are matched on two windows at once, and each such match is a link. `crowd` moves work
-    between the two ways and changes no result.
+    Sensors are matched on the windows in which they alert. But a storm that jams a whole district
+    must not pair every sensor with every other. So where more than `crowd` alert together they are
+    matched on two windows at once, which finds only real links, unless counting shows that to be
+    more work. `crowd` changes no result.
     """
     alerting = (
         alerts.select("sensor_id", span_start("event_time").alias("window"))
@@ -28,25 +28,20 @@ def co_alerting_pairs(alerts: DataFrame, junctions: DataFrame, crowd: int = 128)
         .join(junctions.select("sensor_id", "district").dropna(), "sensor_id")
     )
     alerting = checkpoint(_with_size(alerting, ["district", "window"]))
+    meetings = alerting.withColumn("second_window", F.col("window"))
     is_crowded = F.col("size") > crowd
-    sensors = alerting.groupBy("sensor_id", "district").agg(
-        F.count("*").alias("windows"),
-        F.collect_list(F.when(is_crowded, F.col("window"))).alias("crowded"),
+    twice = _two_window_meetings(alerting.where(is_crowded))
+    if twice is None:
+        is_crowded = F.lit(False)
+    else:
+        meetings = meetings.where(~is_crowded).unionByName(twice)
+    sensors = alerting.groupBy("sensor_id").agg(
+        F.count("*"), F.collect_list(F.when(is_crowded, F.col("window")))
     )
 
-    meetings = alerting.where(~is_crowded).withColumn("second_window", F.col("window"))
-    if not alerting.where(is_crowded).isEmpty():
-        twice = (
-            sensors.withColumn("window", F.explode("crowded"))
-            .repartition(alerts.sparkSession.sparkContext.defaultParallelism, "sensor_id", "window")
-            .select("sensor_id", "district", "window", F.explode("crowded").alias("second_window"))
-            .where(F.col("window") < F.col("second_window"))
-        )
-        meetings = meetings.unionByName(_with_size(twice, _MEETING))
-
     pairs = _matches(meetings.where(F.col("size") > 1), crowd)
     for side in "ab":
-        own = sensors.drop("district").toDF(f"sensor_{side}", f"windows_{side}", f"crowded_{side}")
+        own = sensors.toDF(f"sensor_{side}", f"windows_{side}", f"crowded_{side}")
         pairs = pairs.join(own, f"sensor_{side}")
     shared = F.col("uncrowded") + F.size(F.array_intersect("crowded_a", "crowded_b"))
     return pairs.where(shared >= 2).select(
@@ -60,6 +55,29 @@ def co_alerting_pairs(alerts: DataFrame, junctions: DataFrame, crowd: int = 128)
     )
 
 
+def _two_window_meetings(crowded: DataFrame) -> DataFrame | None:
+    """Each sensor with every two of its crowded windows; None if that saves no matches.
+
+    The calendar bounds a sensor's list of windows, and its pairs of them are made by many tasks.
+    """
+    sensors = crowded.groupBy("sensor_id", "district").agg(
+        F.sum("size").alias("matches"),
+        F.count("*").alias("count"),
+        F.collect_list("window").alias("windows"),
+    )
+    matches, window_pairs = sensors.agg(F.sum("matches"), F.sum(F.col("count") ** 2)).first()
+    if not matches or window_pairs >= matches:
+        return None
+    twice = (
+        sensors.select("sensor_id", "district", "windows", F.explode("windows").alias("window"))
+        .repartition(crowded.sparkSession.sparkContext.defaultParallelism, "sensor_id", "window")
+        .select("sensor_id", "district", "window", F.explode("windows").alias("second_window"))
+        .where(F.col("window") < F.col("second_window"))
+    )
+    twice = checkpoint(_with_size(twice, _MEETING))
+    return twice if (twice.agg(F.sum("size")).first()[0] or 0) < matches else None
+
+
 def _with_size(members: DataFrame, group: list[str]) -> DataFrame:
     return look_up(members, members.groupBy(*group).agg(F.count("*").alias("size")), group)
 

@@ -23,6 +23,9 @@ _KAFKA_COLUMNS = {
     "timestamp": "msg_time",
 }
 
+# As many as one core decodes in a few seconds.
+_MESSAGES_PER_TASK = 250_000
+
 
 class Broker(Protocol):
     def subscribe(self, topic: str, checkpoints: str, from_latest: bool = True) -> DataFrame:
@@ -42,7 +45,7 @@ class Broker(Protocol):
 class KafkaBroker:
     """Topics on a Kafka cluster. Publishing is at least once.
 
-    A topic is read with a task per core, however few partitions it has and however busy one is.
+    A busy topic partition is read by several tasks, so one sensor cannot hold a batch up.
     `options` go to the connector and win over these defaults: `kafka.*` client settings, or
     `maxOffsetsPerTrigger` to take a backlog in portions.
     """
@@ -56,7 +59,7 @@ class KafkaBroker:
             subscribe=topic,
             startingOffsets="latest" if from_latest else "earliest",
             failOnDataLoss="false",
-            minPartitions=str(self.spark.sparkContext.defaultParallelism),
+            maxRecordsPerPartition=str(_MESSAGES_PER_TASK),
         )
         records = self.spark.readStream.format("kafka").options(**settings).load()
         return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*MESSAGES.columns)

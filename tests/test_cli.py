@@ -5,7 +5,7 @@ import pytest
 from junctionflow.cli import main
 from junctionflow.schemas import READINGS
 from junctionflow.sources.store import TrafficStore
-from tests.support import local, part_files, reading, write_dataset
+from tests.support import assert_same_rows, local, part_files, reading, write_dataset
 
 NOW = "2025-03-14T19:00+05:30"
 
@@ -50,6 +50,19 @@ def test_from_readings_over_a_topic_to_reports(spark, data, tmp_path, capsys):
     assert TrafficStore(spark, str(store)).read(READINGS).count() == 2
 
 
+def test_the_live_view_can_come_from_a_streamed_table(spark, data, tmp_path):
+    topics, latest, progress = map(tmp_path.joinpath, ("topics", "latest", "progress"))
+    run("publish", data=data, topics=topics)
+    run("latest", "--from-earliest", topics=topics, latest=latest, checkpoints=progress)
+    run("dashboard", data=data, now=NOW, out=tmp_path / "searched")
+    run("dashboard", data=data, now=NOW, out=tmp_path / "streamed", latest=latest)
+    searched, streamed = (
+        spark.read.json(str(tmp_path / way / "live_traffic.json"))
+        for way in ("searched", "streamed")
+    )
+    assert_same_rows(streamed, searched)
+
+
 def test_init_loads_history_and_names_the_tables(spark, data, tmp_path):
     run("init", store=tmp_path / "store", data=data, register="command_line")
     assert spark.table("command_line.sensor_readings").count() == 3

@@ -131,11 +131,19 @@ def test_bursts_too_large_for_one_row_notify_the_same(spark, tmp_path, awkward):
     assert_same_rows(notified, run_sql(folder, all_sql()["alert_cooldown"]))
 
 
-@pytest.mark.parametrize("crowd", [1, 2])
-def test_crowded_windows_give_the_same_pairs(spark, awkward_dir, crowd):
-    data = Dataset(spark, awkward_dir)
-    pairs = jam_network.co_alerting_pairs(data.read(ALERTS), data.read(JUNCTIONS), crowd)
-    assert_same_rows(pairs, run_sql(awkward_dir, all_sql()["co_alerting_junction_pairs"]))
+@pytest.mark.parametrize(("storms", "share"), [(8, 0.25), (8, 0.9), (40, 0.5)])
+def test_crowded_windows_give_the_same_pairs_either_way(spark, tmp_path, storms, share):
+    rng = random.Random(12)
+    sites = [{"sensor_id": f"J{number}", "district": f"D{number // 50}"} for number in range(60)]
+    alerts = [
+        reading(0, site["sensor_id"], local("00:00") + timedelta(minutes=5 * step))
+        for step in range(100)
+        for site in sites
+        if rng.random() < (share if step < storms else 0.05)
+    ]
+    data = Dataset(spark, write_dataset(tmp_path, critical_alerts=alerts, junctions=sites))
+    pairs = jam_network.co_alerting_pairs(data.read(ALERTS), data.read(JUNCTIONS), crowd=7)
+    assert_same_rows(pairs, run_sql(data.folder, all_sql()["co_alerting_junction_pairs"]))
 
 
 def test_a_storm_over_a_whole_district_is_not_paired_out(spark):

@@ -16,6 +16,7 @@ from junctionflow.schemas import MESSAGES, READINGS
 from junctionflow.sources.store import TrafficStore
 from junctionflow.sources.topics import FolderBroker, KafkaBroker
 from junctionflow.streaming.application import TrafficApplication
+from junctionflow.streaming.drill import run_until_crash
 from junctionflow.streaming.runner import Runner
 from tests.support import (
     FOREIGN_CLUSTER,
@@ -24,6 +25,7 @@ from tests.support import (
     frame,
     local,
     message,
+    part_files,
     payload,
     rows_of,
     run_sql,
@@ -90,6 +92,22 @@ def test_a_restart_takes_what_arrived_while_the_job_was_down(spark, tmp_path):
     assert sorted(row.msg_offset for row in store.readings.scan().collect()) == [1, 2]
 
 
+def test_a_restart_carries_on_past_expired_messages_with_fresh_ids(spark, tmp_path):
+    broker, runner = FolderBroker(spark, str(tmp_path)), Runner(str(tmp_path / "checkpoints"))
+    store = TrafficStore(spark, str(tmp_path / "store"))
+    application = TrafficApplication(store, runner, (READINGS,))
+    stream = broker.subscribe("raw", runner.checkpoints)
+    sent = [message(offset, payload("J1", local("12:00"))) for offset in range(2)]
+
+    broker.publish(frame(spark, MESSAGES, sent[:1]), "raw")
+    run_until_crash(application, stream)
+    for expired in part_files(tmp_path / "raw"):
+        expired.unlink()
+    broker.publish(frame(spark, MESSAGES, sent[1:]), "raw")
+    application.run(stream)
+    assert len({row.id for row in store.read(READINGS).collect()}) == 2
+
+
 @pytest.fixture
 def connector(spark, monkeypatch):
     """Stands in for Spark's Kafka connector, and notes what it is handed."""
@@ -112,7 +130,7 @@ def connector(spark, monkeypatch):
     return handed
 
 
-def test_kafka_is_read_from_the_newest_offsets_with_a_task_per_core(spark, connector):
+def test_kafka_is_read_from_the_newest_offsets_in_bounded_tasks(spark, connector):
     messages = KafkaBroker(spark, "broker.invalid:9092").subscribe("raw", checkpoints="")
     assert rows_of(messages) == [message(7, b"{}", msg_partition=3, msg_key=b"J1")]
     assert connector == {
@@ -120,7 +138,7 @@ def test_kafka_is_read_from_the_newest_offsets_with_a_task_per_core(spark, conne
         "subscribe": "raw",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
-        "minPartitions": "8",
+        "maxRecordsPerPartition": "250000",
     }
 
 
