@@ -17,6 +17,7 @@ from junctionflow.functions.clock import micros
 from junctionflow.sources.scratch import checkpoint
 
 _BURST = ["sensor_id", "burst_start"]
+_INSTANT = "struct<time bigint, alert_id bigint, alerts bigint>"
 
 
 def notifications(
@@ -24,7 +25,7 @@ def notifications(
 ) -> DataFrame:
     """The alerts that notify, each with the number of alerts `suppressed` until the next one.
 
-    `largest_walk` is the most alerts that are ever gathered in one row. It changes no result.
+    `largest_walk` is the most distinct times ever gathered in one row. It changes no result.
     """
     wait = micros(cooldown)
     instants = checkpoint(_instants_in_bursts(alerts, wait))
@@ -53,7 +54,11 @@ def _instants_in_bursts(alerts: DataFrame, wait: int) -> DataFrame:
     continues = F.col("first") - F.lag("last").over(in_order) < wait
     cells = (
         timed.groupBy("sensor_id", "cell")
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.count_distinct("time").alias("n"),
+        )
         .withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("first")))
         .withColumn("burst_start", F.max("opening").over(in_order))
         .select(*_BURST, "cell", F.sum("n").over(Window.partitionBy(*_BURST)).alias("burst_size"))
@@ -65,18 +70,25 @@ def _instants_in_bursts(alerts: DataFrame, wait: int) -> DataFrame:
 
 
 def _walk(instants: DataFrame, wait: int) -> DataFrame:
-    def take(sent: Column, instant: Column) -> Column:
-        latest = F.get(sent, 0)
+    """Go through each burst, adding instants to the `latest` notification until one may notify."""
+
+    def progress(earlier: Column, latest: Column) -> Column:
+        return F.struct(earlier.alias("earlier"), latest.alias("latest"))
+
+    def all_sent(so_far: Column) -> Column:
+        return F.array_append(so_far["earlier"], so_far["latest"])
+
+    def take(so_far: Column, instant: Column) -> Column:
+        latest = so_far["latest"]
         held_back = latest.withField("alerts", latest["alerts"] + instant["alerts"])
-        return F.when(
-            instant["time"] < latest["time"] + wait,
-            F.array_prepend(F.slice(sent, 2, F.size(sent)), held_back),
-        ).otherwise(F.array_prepend(sent, instant))
+        too_soon = instant["time"] < latest["time"] + wait
+        notifies = progress(all_sent(so_far), instant)
+        return F.when(too_soon, progress(so_far["earlier"], held_back)).otherwise(notifies)
 
     burst = F.sort_array(F.collect_list(F.struct("time", "alert_id", "alerts")))
-    nothing = F.array().cast("array<struct<time bigint, alert_id bigint, alerts bigint>>")
-    walked = instants.groupBy(*_BURST).agg(F.aggregate(burst, nothing, take).alias("sent"))
-    return walked.select("sensor_id", F.inline("sent"))
+    start = progress(F.array().cast(f"array<{_INSTANT}>"), F.lit(None).cast(_INSTANT))
+    sent = F.array_compact(F.aggregate(burst, start, take, all_sent))
+    return instants.groupBy(*_BURST).agg(sent.alias("sent")).select("sensor_id", F.inline("sent"))
 
 
 def _jump(instants: DataFrame, wait: int) -> DataFrame:
