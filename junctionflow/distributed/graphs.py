@@ -1,4 +1,4 @@
-"""Graph searches as repeated joins. Every pass is checkpointed, so plans and lineage stay short."""
+"""Graph searches as repeated joins. Every pass is written out, so plans and lineage stay short."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctionflow.distributed.joins import look_up
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
     moved = look_up(edges, smallest, ["low"], "left")
-    return checkpoint(moved.select(F.coalesce("smallest", "low").alias("low"), "high").distinct())
+    return materialize(moved.select(F.coalesce("smallest", "low").alias("low"), "high").distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     moved = look_up(edges, smallest, ["high"])
-    return checkpoint(moved.select(F.col("smallest").alias("low"), other.alias("high")).distinct())
+    return materialize(moved.select(F.col("smallest").alias("low"), other.alias("high")).distinct())
 
 
 def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,14 +51,14 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     nodes that are neither reached nor the target of a jump.
     """
     node, target = [*keys, "node"], [*keys, "next"]
-    links = checkpoint(links.select(*node, "next", "is_start"))
+    links = materialize(links.select(*node, "next", "is_start"))
     reached = links.where("is_start").select(*node)
     jumps = links.where(F.col("next").isNotNull()).select(*node, "next")
     while True:
-        found = checkpoint(jumps.join(reached, node, "left_semi").select(*target).toDF(*node))
+        found = materialize(jumps.join(reached, node, "left_semi").select(*target).toDF(*node))
         if found.isEmpty():
             return reached
         possible = reached.union(jumps.select(*target).distinct())
         doubled = jumps.join(possible, node, "left_semi").join(jumps.toDF(*target, "far"), target)
-        jumps = checkpoint(doubled.select(*node, F.col("far").alias("next")))
+        jumps = materialize(doubled.select(*node, F.col("far").alias("next")))
         reached = reached.union(found)

@@ -81,7 +81,7 @@ class _Cuts:
 class Ordering:
     """Each key's rows in ascending order, with cuts through the keys too large for one task.
 
-    Finding the cuts reads the key and order columns of `rows` twice, so checkpoint rows that are
+    Finding the cuts reads the key and order columns of `rows` twice, so materialize rows that are
     costly to compute. End `order` with a unique column: rows that tie are never cut apart.
     """
 

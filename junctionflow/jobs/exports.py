@@ -22,7 +22,7 @@ from junctionflow.schemas import ALERTS, HISTORY_TABLES, READINGS, TableSpec
 from junctionflow.sources.files import Location
 from junctionflow.sources.formats import read_csv, write_csv
 from junctionflow.sources.history import History
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 _MANIFEST = pa.schema(
     {
@@ -81,7 +81,7 @@ def export_reports(history: History, day: date, folder: str) -> Reports:
 
 def export_daily_rankings(history: History, folder: str) -> DataFrame:
     """Export the deployment ranking of every day with readings, and return all the scores."""
-    scores = checkpoint(
+    scores = materialize(
         deployment.scores(history.read(READINGS), history.read(ALERTS), zone=history.zone)
     )
     day = F.col("local_day").cast("string")

@@ -14,7 +14,7 @@ from junctionflow.models.learners import fit_probability
 from junctionflow.operators.alert_context import lead_up
 from junctionflow.operators.sensor_health import stuck_runs
 from junctionflow.operators.window_series import with_alert_flag
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 
 def _clipped(column: str, highest: float) -> Column:
@@ -46,7 +46,7 @@ def jam_risk(windows: DataFrame, alerts: DataFrame, cutoff: datetime) -> DataFra
         "proneness": F.log((times_alerted + 0.5) / (F.count("*").over(so_far) + 50)),
     }
     start = F.col("window_start")
-    examples = checkpoint(
+    examples = materialize(
         flagged.select(
             "sensor_id",
             "window_start",
@@ -74,7 +74,7 @@ def false_alerts(alerts: DataFrame, readings: DataFrame, cutoff: datetime) -> Da
         ["event_time", "id"],
         earlier=previous(values),
     )
-    runs = checkpoint(stuck_runs(readings)).select(
+    runs = materialize(stuck_runs(readings)).select(
         "sensor_id", F.col("run_start").alias("event_time"), F.col("run_end").alias("match")
     )
     last_run = match_preceding(
@@ -93,7 +93,7 @@ def false_alerts(alerts: DataFrame, readings: DataFrame, cutoff: datetime) -> Da
         "slow_before": F.log1p("slow_readings"),
         "flat_before": F.col("max_speed").eqNullSafe(F.col("avg_speed")),
     }
-    examples = checkpoint(
+    examples = materialize(
         in_sequence.join(last_run.select("id", "match"), "id")
         .withColumnRenamed("id", "alert_id")
         .join(traffic_before, "alert_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from junctionflow.config import PLAUSIBLE_SPEED, ZONE
 from junctionflow.functions import clock, traffic
 from junctionflow.models.learners import fit_value
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 _SLOT = ["hour", "is_weekend"]
 
@@ -27,7 +27,7 @@ def next_hour_speed(readings: DataFrame, cutoff: datetime, zone: str = ZONE) ->
     hours = _with_usual(_hourly(plausible, traffic.mean_speed(), cutoff, zone))
     series = Window.partitionBy("sensor_id").orderBy("hour_start")
     since_previous = clock.micros_between(F.lag("hour_start").over(series), "hour_start")
-    steps = checkpoint(
+    steps = materialize(
         hours.withColumns(
             {
                 "follows": since_previous == clock.micros(clock.HOUR),
@@ -73,7 +73,7 @@ def week_ahead_counts(readings: DataFrame, cutoff: datetime, zone: str = ZONE) -
 def _hourly(readings: DataFrame, mean: Column, cutoff: datetime, zone: str) -> DataFrame:
     """The `actual` value per sensor and hour, which is `known` only before the cutoff."""
     is_training = F.col("hour_start") < F.lit(cutoff)
-    return checkpoint(
+    return materialize(
         readings.groupBy("sensor_id", clock.hour_start("event_time", zone).alias("hour_start"))
         .agg(mean.alias("actual"))
         .withColumns(

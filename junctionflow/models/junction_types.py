@@ -12,7 +12,7 @@ from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.clock import HOURS_OF_DAY, local_hour
 from junctionflow.functions.traffic import has_plausible_count
 from junctionflow.operators.dashboard import all_hours, by_hour
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 
 def daily_profiles(readings: DataFrame, fewest_hours: int = 20, zone: str = ZONE) -> DataFrame:
@@ -35,7 +35,7 @@ def cluster_profiles(profiles: DataFrame, types: int = 4, attempts: int = 4) ->
 
     K-means can settle on a poor split, so the best of several seeded attempts is kept.
     """
-    points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
+    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if len(points.select("profile").distinct().take(2)) < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:

@@ -1,6 +1,6 @@
 """Spark ML fits on the rows marked `is_training`, returned as plain column expressions.
 
-Both read their rows several times, so pass checkpointed ones.
+Both read their rows several times, so pass materialized ones.
 """
 
 from collections.abc import Sequence

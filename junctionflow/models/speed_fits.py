@@ -8,7 +8,7 @@ from junctionflow.config import ZONE
 from junctionflow.functions import traffic
 from junctionflow.functions.clock import HOURS_OF_DAY, local_hour
 from junctionflow.operators.dashboard import all_hours, by_hour
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 
 def speed_against_volume(readings: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def hour_adjusted_speeds(readings: DataFrame, zone: str = ZONE) -> DataFrame:
     shifts, a level is just a mean, so the levels can be eliminated from the normal equations.
     Spark sums up the 24 equations that remain, and they are solved directly.
     """
-    sensors = checkpoint(
+    sensors = materialize(
         readings.where(traffic.has_plausible_speed())
         .groupBy("sensor_id", local_hour("event_time", zone).alias("hour"))
         .agg(*traffic.reading_totals())

@@ -14,7 +14,7 @@ from junctionflow.distributed.joins import look_up, match_preceding
 from junctionflow.distributed.ordering import before, scan_in_order
 from junctionflow.functions.clock import micros, micros_between, span_start
 from junctionflow.functions.traffic import is_slow, mean_of_totals
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 
 def recovery_times(
@@ -100,7 +100,7 @@ def lead_up(
     )
     speed = F.col("avg_speed")
     sides = scan_in_order(
-        checkpoint(probes.unionByName(facts, allowMissingColumns=True)),
+        materialize(probes.unionByName(facts, allowMissingColumns=True)),
         ["sensor_id", "block", "tail"],
         ["place", "id"],
         readings=before(F.sum, speed.isNotNull().cast("int")),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from junctionflow.distributed.graphs import follow_chains
 from junctionflow.distributed.joins import look_up, match_preceding
 from junctionflow.functions.clock import micros
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 _BURST = ["sensor_id", "burst_start"]
 _INSTANT = "struct<time bigint, alert_id bigint, alerts bigint>"
@@ -28,7 +28,7 @@ def notifications(
     `largest_walk` is the most distinct times ever gathered in one row. It changes no result.
     """
     wait = micros(cooldown)
-    instants = checkpoint(_instants_in_bursts(alerts, wait))
+    instants = materialize(_instants_in_bursts(alerts, wait))
     notified = _walk(instants.where(F.col("burst_size") <= largest_walk), wait)
     large = instants.where(F.col("burst_size") > largest_walk)
     if not large.isEmpty():

@@ -16,7 +16,7 @@ from junctionflow.distributed.numbering import number_rows
 from junctionflow.functions import traffic
 from junctionflow.functions.clock import local_day, local_hour
 from junctionflow.functions.display import hour_label
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 JUNCTION_DAY = ("junction", "local_day")
 
@@ -157,7 +157,7 @@ def fairness_by_district(
     at_night = readings.where(local_hour("event_time", zone) <= _LAST_NIGHT_HOUR)
     nights = at_night.groupBy("sensor_id").agg(*traffic.reading_totals())
     summed = ("junction_days", "deploy_days", "readings", "speed_sum")
-    districts = checkpoint(
+    districts = materialize(
         deployments.join(nights, "sensor_id", "left")
         .join(junctions, "sensor_id", "left")
         .groupBy("district")

@@ -9,7 +9,7 @@ from junctionflow import config
 from junctionflow.distributed.numbering import number_rows
 from junctionflow.functions.traffic import is_critical, stored_speed
 from junctionflow.schemas import TableSpec
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("ingested_at", "msg_partition", "msg_offset")
 
@@ -46,7 +46,7 @@ def assign_ids(measurements: DataFrame, stored: DataFrame) -> DataFrame:
     highest = stored.agg(F.max("id")).first()[0]
     start = 1 if highest is None else highest + 1
     # A sort reads its input twice, and decoding is the costly part.
-    return number_rows(checkpoint(measurements), ARRIVAL_ORDER, "id", start)
+    return number_rows(materialize(measurements), ARRIVAL_ORDER, "id", start)
 
 
 def check_constraints(rows: DataFrame, table: TableSpec) -> DataFrame:

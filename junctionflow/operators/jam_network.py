@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from junctionflow.distributed.graphs import connected_components
 from junctionflow.distributed.joins import look_up
 from junctionflow.functions.clock import span_start
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 _MEETING = ["district", "window", "second_window"]
 
@@ -27,7 +27,7 @@ def co_alerting_pairs(alerts: DataFrame, junctions: DataFrame, crowd: int = 128)
         .distinct()
         .join(junctions.select("sensor_id", "district").dropna(), "sensor_id")
     )
-    alerting = checkpoint(_with_size(alerting, ["district", "window"]))
+    alerting = materialize(_with_size(alerting, ["district", "window"]))
     meetings = alerting.withColumn("second_window", F.col("window"))
     is_crowded = F.col("size") > crowd
     twice = _two_window_meetings(alerting.where(is_crowded))
@@ -74,7 +74,7 @@ def _two_window_meetings(crowded: DataFrame) -> DataFrame | None:
         .select("sensor_id", "district", "window", F.explode("windows").alias("second_window"))
         .where(F.col("window") < F.col("second_window"))
     )
-    twice = checkpoint(_with_size(twice, _MEETING))
+    twice = materialize(_with_size(twice, _MEETING))
     return twice if (twice.agg(F.sum("size")).first()[0] or 0) < matches else None
 
 
@@ -105,7 +105,7 @@ def jam_groups(alerts: DataFrame, junctions: DataFrame) -> DataFrame:
     A group is named after its smallest sensor id. A sensor without links is a group of one.
     """
     pairs = co_alerting_pairs(alerts, junctions)
-    edges = checkpoint(pairs.select("sensor_a", "sensor_b").toDF("low", "high"))
+    edges = materialize(pairs.select("sensor_a", "sensor_b").toDF("low", "high"))
     ends = edges.select(F.explode(F.array("low", "high")).alias("sensor_id"), F.lit(1).alias("n"))
     links = ends.union(alerts.select("sensor_id", F.lit(0))).groupBy("sensor_id").sum("n")
 

@@ -10,7 +10,7 @@ from junctionflow.config import EVENT_TRIGGER, WINDOW, ZONE
 from junctionflow.distributed.ordering import before, overall, position, previous, scan_in_order
 from junctionflow.distributed.percentiles import percentile
 from junctionflow.functions.clock import hour_start, local_day, micros, micros_between, span_start
-from junctionflow.sources.scratch import checkpoint
+from junctionflow.sources.scratch import materialize
 
 CANDIDATE_BOUND_MINUTES = (1, 5, 10, 15, 30, 60, 240)
 
@@ -81,7 +81,7 @@ def lateness_sweep(
     ahead. A reading is dropped if its window ended at least the bound before that front.
     """
     believable = F.when(F.col("event_time") <= F.col("processing_time"), F.col("event_time"))
-    cells = checkpoint(
+    cells = materialize(
         readings.groupBy("processing_time", span_start("event_time").alias("window_start")).agg(
             F.count("*").alias("readings"),
             F.sum("vehicle_count").alias("vehicles"),

@@ -19,7 +19,7 @@ from junctionflow.schemas import HISTORY_TABLES, READINGS, WINDOWS
 from junctionflow.sources.database import Database, embedded_database
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.formats import CSV_DIALECT, read_csv
-from junctionflow.sources.scratch import checkpoint, scratch_folder
+from junctionflow.sources.scratch import materialize, scratch_folder
 from junctionflow.sources.store import TrafficStore
 from junctionflow.sources.tables import KeyedTable
 
@@ -119,7 +119,7 @@ def readings_retention(
         rows = _stacked({spec.name: store.table(spec).scan() for spec in tables})
         return rows.groupBy("table_name", "local_day").agg(F.count("*").alias(name))
 
-    before = checkpoint(rows_per_day("rows_before"))
+    before = materialize(rows_per_day("rows_before"))
     upkeep.apply_retention(store, now, days)
     return before.join(rows_per_day("rows_after"), ["table_name", "local_day"], "left").fillna(0)
 

@@ -33,8 +33,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table in the shared folder, cutting their lineage.
+
+    Later steps read only the columns that they need, and are planned by the table's real size.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, cutting their lineage."""
+    """Like `materialize`, but keeping the partitions and their order."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
