@@ -96,8 +96,9 @@ def report(spark: SparkSession, options: Options) -> None:
 
 
 def purge(spark: SparkSession, options: Options) -> None:
-    """Purge the readings that are past their retention period."""
-    upkeep.apply_retention(_store(spark, options), _now(options), options.days)
+    """Trim expired readings from the store, and print the folders that hold nothing else."""
+    for folder in upkeep.apply_retention(_store(spark, options), _now(options), options.days):
+        print(folder)
 
 
 def archive(spark: SparkSession, options: Options) -> None:

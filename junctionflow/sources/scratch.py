@@ -33,6 +33,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in the folder that this application made for its own work."""
+    own = spark.sparkContext.getCheckpointDir()
+    return own is not None and str(Location(spark, path)).startswith(f"{Location(spark, own)}/")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, cutting their lineage.
 

@@ -13,7 +13,7 @@ from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.clock import local_day
 from junctionflow.schemas import ORIGIN, TableSpec
 from junctionflow.sources.files import Location
-from junctionflow.sources.scratch import cached
+from junctionflow.sources.scratch import cached, is_scratch
 
 _DAY_PREFIX = "local_day="
 
@@ -104,11 +104,12 @@ class LogTable(DayTable):
         """Like `append`, for bulk data: regrouped into evenly sized files, sorted for skipping."""
         self._replace_partitions(self._clustered(self._to_stored(rows, batch)))
 
-    def purge(self, doomed: Column, days: Iterable[str]) -> None:
-        """Overwrite the partitions of `days` that hold `doomed` rows with their other rows.
+    def purge(self, doomed: Column, days: Iterable[str]) -> list[str]:
+        """Rewrite the partitions of `days` that hold `doomed` rows with their other rows.
 
-        Those are staged before anything is replaced, so a failed job loses none of them and can
-        be run again. A folder that `create` did not set up as this table is refused.
+        Those are staged before anything is replaced, so a failed job loses none of them. Folders
+        with nothing but doomed rows are cleared only in a scratch table of this application. In
+        any other they are left alone and returned, for the table's owner to delete.
         """
         self._require_definition()
         stored = self.scan(days)
@@ -126,11 +127,11 @@ class LogTable(DayTable):
             kept = self.scan(part.day for part in trimmed).where(in_trimmed_batch & ~doomed)
             self._replace_partitions(self._clustered(kept))
 
-        def empty(folder: str) -> None:
-            self.scan([]).write.partitionBy("batch").parquet(folder, mode="overwrite")
-
-        folders = [self._folder(part.day, part.batch) for part in affected if part.is_emptied]
-        side_by_side(self.spark, [partial(empty, folder) for folder in folders])
+        folders = sorted(self._folder(part.day, part.batch) for part in affected if part.is_emptied)
+        if not is_scratch(self.spark, self.path):
+            return folders
+        side_by_side(self.spark, [partial(self._clear, folder) for folder in folders])
+        return []
 
     def register(self, database: str) -> None:
         """Make the table, with the partitions that it has now, available to SQL by name."""
@@ -141,6 +142,9 @@ class LogTable(DayTable):
         )
         self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
+    def _clear(self, folder: str) -> None:
+        self.scan([]).write.partitionBy("batch").parquet(folder, mode="overwrite")
+
     def _clustered(self, stored: DataFrame) -> DataFrame:
         """Whole days per task where they are small; adaptive execution splits the large ones."""
         sensor = [column for column in self.spec.columns if column == "sensor_id"]

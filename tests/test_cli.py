@@ -47,7 +47,7 @@ def test_from_readings_over_a_topic_to_reports(spark, data, tmp_path, capsys):
     run("archive", store=store, day="2025-01-01", out=archive)
     run("purge", store=store, now=NOW)
     assert TrafficStore(spark, str(archive)).read(READINGS).count() == 1
-    assert TrafficStore(spark, str(store)).read(READINGS).count() == 2
+    assert capsys.readouterr().out == f"{store}/sensor_readings/local_day=2025-01-01\n"
 
 
 def test_the_live_view_can_come_from_a_streamed_table(spark, data, tmp_path):

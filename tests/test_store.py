@@ -1,6 +1,8 @@
 """Setting up, purging, merging into and restoring the stored tables."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -36,9 +38,8 @@ def history(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
-@pytest.fixture
-def streamed_store(spark, tmp_path):
-    store = TrafficStore(spark, str(tmp_path)).create()
+def streamed_store(spark, location: str) -> TrafficStore:
+    store = TrafficStore(spark, location).create()
     for batch, times in BATCHES.items():
         rows = [reading(number, "J1", local(time)) for number, time in times.items()]
         store.readings.append(frame(spark, READINGS, rows), batch)
@@ -91,23 +92,37 @@ def test_rows_that_a_retry_inserted_twice_are_read_once(spark, history):
     assert_same_rows(database.read(WINDOWS), history.read(WINDOWS))
 
 
-def test_retention_clears_expired_readings_from_the_files(spark, streamed_store, tmp_path):
-    fresh = sorted(tmp_path.glob("**/batch=fresh/*.parquet"))
-    upkeep.apply_retention(streamed_store, NOW)
-    files = sorted(tmp_path.glob("**/*.parquet"))
+def test_retention_clears_expired_readings_from_a_scratch_stores_files(spark):
+    store = streamed_store(spark, scratch.scratch_folder(spark, "store"))
+    folder = Path(urlparse(store.location).path)
+    fresh = sorted(folder.glob("**/batch=fresh/*.parquet"))
+    assert upkeep.apply_retention(store, NOW) == []
+    files = sorted(folder.glob("**/*.parquet"))
     assert ids_in(spark.read.parquet(*map(str, files))) == [5, 7, 8]
-    assert ids_in(streamed_store.read(READINGS)) == [5, 7, 8]
+    assert ids_in(store.read(READINGS)) == [5, 7, 8]
     assert set(fresh) < set(files)
 
-    upkeep.apply_retention(streamed_store, NOW)
-    assert sorted(tmp_path.glob("**/*.parquet")) == files
+    upkeep.apply_retention(store, NOW)
+    assert sorted(folder.glob("**/*.parquet")) == files
 
 
-def test_a_failed_purge_loses_nothing(streamed_store, monkeypatch):
+def test_retention_leaves_a_lasting_stores_expired_folders_to_its_owner(spark, tmp_path):
+    store = streamed_store(spark, str(tmp_path))
+    expired = upkeep.apply_retention(store, NOW)
+    assert [folder.removeprefix(f"{store.readings.path}/") for folder in expired] == [
+        "local_day=2000-01-01",
+        "local_day=2025-02-11",
+        "local_day=2025-02-12/batch=all_expired",
+    ]
+    assert ids_in(store.read(READINGS)) == [1, 2, 3, 5, 6, 7, 8]
+
+
+def test_a_failed_purge_loses_nothing(spark, monkeypatch):
+    store = streamed_store(spark, scratch.scratch_folder(spark, "store"))
     monkeypatch.setattr(LogTable, "_clustered", lambda table, rows: failing(rows))
     with pytest.raises(PySparkException, match="disk full"):
-        upkeep.apply_retention(streamed_store, NOW)
-    assert ids_in(streamed_store.read(READINGS)) == list(range(1, 9))
+        upkeep.apply_retention(store, NOW)
+    assert ids_in(store.read(READINGS)) == list(range(1, 9))
 
 
 def test_a_folder_that_is_no_store_is_not_purged(spark, tmp_path):
@@ -161,4 +176,7 @@ def test_damaged_export_lines_are_set_aside_with_their_place(spark, awkward_dir,
 
 
 def test_working_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "trial")
+    shared, folder = spark.conf.get("spark.checkpoint.dir"), scratch.scratch_folder(spark, "trial")
+    assert shared in folder
+    assert scratch.is_scratch(spark, folder)
+    assert not any(scratch.is_scratch(spark, path) for path in (shared, f"{folder}/../../other"))
