@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from junctionflow.functions.clock import EXACT_JSON_TIMES
+from junctionflow.sources.scratch import checkpoint
 
 # A key is cut if it holds more than one task's share of the rows. The limit on tasks bounds the
 # cuts (16,384), and with them the one table that is broadcast (two rows per cut at most).
 _MAX_TASKS = 4096
+_ROWS_PER_TASK = 20_000
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 32
 
@@ -92,13 +94,13 @@ class Ordering:
         self._cuts = self._find_cuts(rows.select(*keys, *order))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add a column for each scan. Scanning the result again takes no further shuffle."""
+        """Add a column for each scan. The result may be filtered and scanned again."""
         if self._keys and not self._cuts.size:
             whole = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: s.over(s.value, whole) for name, s in scans.items()})
 
-        if _SLICE not in rows.columns:
-            rows = self._with_slice_number(rows)
+        # The rows are read twice below, which must not repeat an earlier scan.
+        rows = checkpoint(rows) if _SLICE in rows.columns else self._with_slice_number(rows)
         within = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         merged = {}
         for name, scan in scans.items():
@@ -120,18 +122,16 @@ class Ordering:
 
     def _find_cuts(self, places: DataFrame) -> _Cuts:
         """Evenly spaced cuts through the keys that stand out in a sample of bounded size."""
-        spark = places.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(max(partitions, spark.sparkContext.defaultParallelism, 4), _MAX_TASKS)
+        spark, total = places.sparkSession, max(places.count(), 1)
+        useful = min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _ROWS_PER_TASK)
+        tasks = min(max(useful, spark.sparkContext.defaultParallelism, 4), _MAX_TASKS)
         slices = tasks * _SLICES_PER_TASK
 
-        total = max(places.count(), 1)
         probes = min(total, slices * _PROBES_PER_SLICE)
         per_slice = math.ceil(probes / slices)
         key = Window.partitionBy(self._key_hash)
         size, as_json, hashes = (
             places.sample(probes / total, seed=0)
-            .repartition(1)
             .withColumns(
                 {
                     "_number": F.row_number().over(key.orderBy(*self._order)),

@@ -45,34 +45,24 @@ def hourly_grid(readings: DataFrame, zone: str = ZONE) -> DataFrame:
 def rolling_peak(readings: DataFrame, span: timedelta = HOUR, zone: str = ZONE) -> DataFrame:
     """Per sensor and day, the busiest `span` that starts at one of that day's readings.
 
-    Time is cut into blocks of one span, and each block is laid over the next. A span's total is
-    then its block's total, less what came earlier in that block, plus what comes equally early in
-    the next. That is a running sum, where a sliding frame would add up every span anew.
+    As the start moves on, a reading enters the span one length before its time and leaves it just
+    after. A span's totals are running sums of those changes, where a sliding frame would add up
+    every span anew.
     """
-    own_block = F.unix_micros(span_start("event_time", span))
-    overlaid = readings.select(
-        "id",
-        "sensor_id",
-        "event_time",
-        F.lit(1).alias("readings"),
-        F.col("vehicle_count").cast("bigint").alias("vehicles"),
-        (F.col("avg_speed") * 100).cast("bigint").alias("speed_sum"),
-        (F.unix_micros("event_time") - own_block).alias("offset"),
-        F.posexplode(F.array(own_block, own_block - micros(span))).alias("is_next", "block"),
-    )
-    is_own = F.col("is_next") == 0
-    sign = F.when(is_own, -1).otherwise(1)
+    time = F.unix_micros("event_time")
+    moments = F.posexplode(F.array(time, time - micros(span))).alias("enters", "moment")
+    sign = 2 * F.col("enters").cast("bigint") - 1
     scanned = scan_in_order(
-        overlaid,
-        ["sensor_id", "block"],
-        ["offset", "is_next", "id"],
-        offset_before=previous(F.col("offset")),
-        **{f"block_{name}": overall(F.sum, F.when(is_own, F.col(name))) for name in _TOTALS},
-        **{f"shift_{name}": before(F.sum, sign * F.col(name)) for name in _TOTALS},
-    )
-    spans = scanned.where(is_own & ~F.col("offset").eqNullSafe(F.col("offset_before"))).withColumns(
-        {name: F.col(f"block_{name}") + F.coalesce(f"shift_{name}", F.lit(0)) for name in _TOTALS}
+        readings.select("id", "sensor_id", "vehicle_count", "avg_speed", moments),
+        ["sensor_id"],
+        ["moment", "enters", "id"],
+        moment_before=previous(F.col("moment")),
+        readings=before(F.sum, sign),
+        vehicles=before(F.sum, sign * F.col("vehicle_count")),
+        speed_sum=before(F.sum, sign * (F.col("avg_speed") * 100).cast("int")),
     )
+    is_first_to_leave = (F.col("enters") == 0) & ~F.col("moment").eqNullSafe(F.col("moment_before"))
+    spans = scanned.where(is_first_to_leave).withColumn("event_time", F.timestamp_micros("moment"))
     busiest = F.struct(
         "vehicles",
         -F.unix_micros("event_time"),

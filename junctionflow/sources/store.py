@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from junctionflow.config import ZONE
 from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.schemas import ALERTS, HISTORY_TABLES, READINGS, REJECTS, WINDOWS, TableSpec
+from junctionflow.sources.files import Location
 from junctionflow.sources.history import History
 from junctionflow.sources.tables import LogTable, sql_text
 
@@ -52,6 +53,8 @@ class TrafficStore(History):
         Loading finished days from a live store into an archive merges the thousands of small
         batches that a stream leaves in each.
         """
+        if isinstance(history, TrafficStore) and history._is_at(self.location):
+            raise ValueError(f"loading {self.location} into itself would double its rows")
         loads = [
             partial(self.table(spec).load, history.read(spec, first_day, last_day), "history")
             for spec in tables
@@ -66,3 +69,6 @@ class TrafficStore(History):
 
     def read_days(self, table: TableSpec, days: Sequence[str]) -> DataFrame:
         return self.table(table).read(days)
+
+    def _is_at(self, location: str) -> bool:
+        return str(Location(self.spark, location)) == str(Location(self.spark, self.location))

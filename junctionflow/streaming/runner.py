@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from junctionflow.functions.clock import interval
 from junctionflow.sources.scratch import runs_in_one_process
 
 _POLL_SECONDS = 1
+_STARTING = Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -69,24 +72,31 @@ class Runner:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             sink(rows, Batch(query_id, number))
 
-        with _state_on_disk(stream.sparkSession):
+        with _STARTING, _state_defaults(stream.sparkSession):
             return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write), every)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """On a cluster, keep the state of new queries in RocksDB unless the session names a store.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Suit the settings that a new checkpoint fixes for good to where the query runs.
 
-    Spark's default holds all state on the executors' heaps, which a long backlog would outgrow.
+    Spark would keep state on the executors' heaps in 200 partitions. A long backlog outgrows the
+    heaps of a cluster, and a single machine is slowed by the partitions. The session's own settings
+    are left as they are.
     """
-    if runs_in_one_process(spark) or spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    cores = spark.sparkContext.defaultParallelism
+    if runs_in_one_process(spark):
+        defaults = {_PARTITIONS: cores}
+    else:
+        defaults = {_PARTITIONS: max(cores, 200), _STATE_STORE: _ROCKSDB}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def await_all(*queries: StreamingQuery) -> None:

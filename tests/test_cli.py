@@ -1,8 +1,12 @@
 """A day in the life of the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from junctionflow.cli import main
+from junctionflow.plans.catalog import all_queries
 from junctionflow.schemas import READINGS
 from junctionflow.sources.store import TrafficStore
 from tests.support import assert_same_rows, local, part_files, reading, write_dataset
@@ -75,6 +79,11 @@ def test_a_query_takes_its_parameters_from_flags(spark, data, tmp_path):
         run("query", "active_sensors", data=data, day="2025-03-14")
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_a_time_needs_an_offset(capsys):
     with pytest.raises(SystemExit):
         run("purge", store="anywhere", now="2025-03-14T19:00")

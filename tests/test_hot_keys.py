@@ -73,7 +73,8 @@ def test_no_task_gets_most_of_a_busy_key(skewed):
     assert max(tasks.values()) < tasks.total() / 5
 
 
-def test_thousands_of_cuts_number_the_rows_the_same(spark):
+def test_thousands_of_cuts_number_the_rows_the_same(spark, monkeypatch):
+    monkeypatch.setattr("junctionflow.distributed.ordering._ROWS_PER_TASK", 1)
     rows = session_with(spark, {"spark.sql.shuffle.partitions": "2000"}).range(100_000)
     numbered = scan_in_order(rows, [], ["id"], number=position())
     assert numbered.where(F.col("number") == F.col("id") + 1).count() == 100_000

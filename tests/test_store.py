@@ -70,6 +70,11 @@ def test_a_store_refuses_another_zone(spark, tmp_path):
         TrafficStore(spark, str(tmp_path), zone="UTC").create()
 
 
+def test_a_store_is_not_loaded_into_itself(spark, tmp_path):
+    with pytest.raises(ValueError, match="into itself"):
+        TrafficStore(spark, str(tmp_path)).load(TrafficStore(spark, f"file://{tmp_path}/"))
+
+
 def test_every_kind_of_history_returns_the_same_days(spark, history, awkward, tmp_path):
     store, database = TrafficStore(spark, str(tmp_path)).create(), embedded_database(spark)
     store.load(history, (READINGS,))
