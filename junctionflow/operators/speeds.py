@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
-from junctionflow.distributed.joins import look_up
 from junctionflow.distributed.ordering import before, scan_in_order
 from junctionflow.distributed.percentiles import percentile, rank_histogram
 from junctionflow.functions.clock import local_day, local_hour, micros, micros_between
 from junctionflow.functions.exact import whole_quotient, wide
 from junctionflow.functions.traffic import is_critical
+from junctionflow.sources.scratch import materialize
 
 # Traffic engineering's slow, median and free-flowing speed.
 SPEED_PERCENTILES = (15, 50, 85)
@@ -65,8 +65,9 @@ def anomalies(
         .agg(percentile(distance, 50).alias("usual_deviation"))
         .where(F.col("usual_deviation") > 0)
     )
+    # With its size known, Spark need not shuffle the readings to find that it is small.
     return (
-        look_up(hourly, usual, keys)
+        hourly.join(materialize(usual), keys)
         .where(distance > deviations * F.col("usual_deviation"))
         .select("id", "sensor_id", "event_time", "avg_speed", "usual_speed", "usual_deviation")
     )

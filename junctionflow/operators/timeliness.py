@@ -81,33 +81,24 @@ def lateness_sweep(
     ahead. A reading is dropped if its window ended at least the bound before that front.
     """
     believable = F.when(F.col("event_time") <= F.col("processing_time"), F.col("event_time"))
-    cells = materialize(
-        readings.groupBy("processing_time", span_start("event_time").alias("window_start")).agg(
-            F.count("*").alias("readings"),
-            F.sum("vehicle_count").alias("vehicles"),
-            F.max(believable).alias("newest"),
-        )
-    )
-    # Every cell of a batch first reads the front, and only then advances it.
-    fronts = scan_in_order(
-        cells.withColumn("advances", F.explode(F.lit([False, True]))),
-        [],
-        ["processing_time", "advances", "window_start"],
-        front=before(F.max, F.when(F.col("advances"), F.col("newest"))),
-    ).where(~F.col("advances"))
+    newest = F.max(believable).alias("newest")
+    batches = materialize(readings.groupBy("processing_time").agg(newest))
+    fronts = scan_in_order(batches, [], ["processing_time"], front=before(F.max, F.col("newest")))
+    overdue = micros_between(span_start("event_time"), "front") - micros(WINDOW)
 
     def losses(minutes: int) -> Column:
-        open_for = WINDOW + timedelta(minutes=minutes)
-        late = micros_between("window_start", "front") >= micros(open_for)
+        late = F.col("overdue") >= micros(timedelta(minutes=minutes))
         return F.struct(
             F.lit(minutes).alias("bound_minutes"),
-            F.sum("readings").alias("readings"),
-            F.sum(F.when(late, F.col("readings")).otherwise(0)).alias("dropped"),
-            F.sum(F.when(late, F.col("vehicles")).otherwise(0)).alias("dropped_vehicles"),
+            F.count("*").alias("readings"),
+            F.count_if(late).alias("dropped"),
+            F.sum(F.when(late, F.col("vehicle_count")).otherwise(0)).alias("dropped_vehicles"),
         )
 
     return (
-        fronts.groupBy(local_day("processing_time", zone).alias("local_day"))
+        readings.join(materialize(fronts.drop("newest")), "processing_time")
+        .withColumn("overdue", overdue)
+        .groupBy(local_day("processing_time", zone).alias("local_day"))
         .agg(F.array(*map(losses, bound_minutes)).alias("bounds"))
         .select("local_day", F.inline("bounds"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
-from junctionflow.distributed.ordering import before, overall, previous, scan_in_order
-from junctionflow.functions.clock import HOUR, local_day, local_hour, micros, span_start
+from junctionflow.distributed.ordering import before, previous, scan_in_order
+from junctionflow.functions.clock import HOUR, local_day, local_hour, micros
 from junctionflow.functions.traffic import mean_of_totals, reading_totals
 from junctionflow.operators.dashboard import all_hours, by_hour
 

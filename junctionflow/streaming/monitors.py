@@ -190,4 +190,4 @@ class SlownessMonitor:
 
     def _warn(self, readings: DataFrame, batch: Batch) -> None:
         warnings = incidents.unusually_slow(readings, self._usual.read(), self._zone)
-        self._warnings.append(warnings, str(batch))
+        self._warnings.load(warnings, str(batch))

@@ -16,6 +16,7 @@ from junctionflow.schemas import ORIGIN, READINGS, TableSpec
 from junctionflow.sources.snapshots import SnapshotTable
 from junctionflow.sources.tables import KeyedTable, LogTable
 from junctionflow.streaming.runner import Batch, Runner
+from junctionflow.streaming.sinks import Appender, caching
 
 _MEASURED = {column: READINGS.types[column] for column in MEASUREMENT}
 
@@ -71,7 +72,7 @@ class DistinctReadings:
         self._table = LogTable(spark, root, DISTINCT_READINGS, zone)
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
-        """The state has an entry per distinct reading; keep it in RocksDB on a cluster.
+        """The state has an entry per distinct reading, as no copy is ever too late.
 
         `dropDuplicates` would shuffle every copy of a retry storm to one task. An aggregate folds
         them first, and a reading is new if the batch that last saw it is also the first.
@@ -82,15 +83,12 @@ class DistinctReadings:
             .groupBy(*MEASUREMENT)
             .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         )
-        new = sightings.where("is_new")
-        return runner.start_batches(DISTINCT_READINGS.name, new, self._append, mode="update")
+        new, sink = sightings.where("is_new"), caching(Appender(self._table))
+        return runner.start_batches(DISTINCT_READINGS.name, new, sink, mode="update")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _append(self, readings: DataFrame, batch: Batch) -> None:
-        self._table.append(readings, str(batch))
-
 
 @dataclass(frozen=True)
 class _RunningTotals:

@@ -100,8 +100,9 @@ def test_rows_are_numbered_in_order_across_partitions(skewed):
     ]
 
 
-def test_serial_ids_are_unique_over_uneven_partitions(skewed):
-    ids = [row.id for row in with_serial_ids(skewed.repartition("key"), after=40).collect()]
+@pytest.mark.parametrize("partitions", [1, 3, 50])
+def test_serial_ids_are_unique_over_uneven_partitions(skewed, partitions):
+    ids = [row.id for row in with_serial_ids(skewed.repartition("key"), 40, partitions).collect()]
     assert len(set(ids)) == 30_000
     assert min(ids) == 41
 
