@@ -20,10 +20,12 @@ from junctionflow.sources.scratch import checkpoint
 # A key is cut if it holds more than one task's share of the rows. The limit on tasks bounds the
 # cuts (16,384), and with them the one table that is broadcast (two rows per cut at most).
 _MAX_TASKS = 4096
-_ROWS_PER_TASK = 20_000
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 32
 
+# Beyond one task per core, a further one is planned for only if it would get this many rows.
+_ROWS_PER_TASK = 20_000
+
 _SLICE = "_slice"
 
 

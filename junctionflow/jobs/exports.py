@@ -118,7 +118,7 @@ class _DailySeries:
         return written.get["rows"]
 
     def write_days(self, days: list[str]) -> dict[str, int]:
-        """New days with rows are done in one pass. `write_day` replaces or creates the others."""
+        """Days without a data set are done in one pass. `write_day` replaces the others."""
         spark = self.history.spark
         present = set(Location(spark, self.folder).children())
         absent = [day for day in days if self._file_name(day) not in present]
@@ -137,7 +137,11 @@ class _DailySeries:
         for day in counts:
             target = Location(spark, f"{self.folder}/{self._file_name(day)}")
             Location(spark, f"{staged}/day={day}").move_to(target)
-        return counts
+
+        empty = [day for day in days if day not in counts]
+        header = partial(write_csv, rows.drop("day").limit(0), self.folder)
+        side_by_side(spark, [partial(header, export_name(self.name, day)) for day in empty])
+        return counts | dict.fromkeys(empty, 0)
 
     def _file_name(self, day: str) -> str:
         return f"{export_name(self.name, day)}.csv"

@@ -35,7 +35,6 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the messages that cannot be stored, and list them with their reasons."""
     quarantine = TrafficStore(spark, output_folder(spark, out_dir)).rejects
-    quarantine.create()
     validated = messages.validate(Dataset(spark, data_dir).messages())
     quarantine.load(messages.rejected(validated), batch="dump")
     size = F.octet_length("msg_value").alias("value_bytes")
@@ -108,7 +107,7 @@ def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in replay.deliver():
         application.run(replay.stream)
 
-    counted = current_windows(store.read(COUNTED_WINDOWS)).select(
+    counted = current_windows(store.table(COUNTED_WINDOWS).read()).select(
         *WINDOW_KEY, F.col("readings").alias("counted_readings"), "total_vehicle_count"
     )
     return _events_per_window(store).join(counted, list(WINDOW_KEY), "left").fillna(0)

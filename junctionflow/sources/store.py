@@ -64,11 +64,11 @@ class TrafficStore(History):
     def read(
         self, table: TableSpec, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
-        stored = self.table(table)
+        stored = self.table(table).verified()
         return stored.read(stored.days(first_day, last_day) if first_day or last_day else None)
 
     def read_days(self, table: TableSpec, days: Sequence[str]) -> DataFrame:
-        return self.table(table).read(days)
+        return self.table(table).verified().read(days)
 
     def _is_at(self, location: str) -> bool:
         return str(Location(self.spark, location)) == str(Location(self.spark, self.location))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,7 +39,15 @@ class DayTable:
         """Set the table up if it is absent; fail if it exists with another schema or zone."""
         if not self._definition.exists():
             self._definition.create_text(self._declared)
-        self._require_definition()
+        self.verified()
+
+    def verified(self) -> Self:
+        """This table, after making sure that it was created, and with this schema and zone."""
+        if not self._definition.exists():
+            raise FileNotFoundError(f"no table was created at {self.path}")
+        if (found := self._definition.read_text()) != self._declared:
+            raise ValueError(f"{self.path} was created as {found!r}, not as {self._declared!r}")
+        return self
 
     def days(self, first: date | None = None, last: date | None = None) -> list[str]:
         """The days that have a partition, as ISO dates; all of them, or those in a range."""
@@ -64,15 +73,10 @@ class DayTable:
         """The rows with their declared columns."""
         return self.scan(days).select(*self.spec.columns)
 
-    @property
+    @cached_property
     def _definition(self) -> Location:
         return Location(self.spark, f"{self.path}/_definition")
 
-    def _require_definition(self) -> None:
-        found = self._definition.read_text() if self._definition.exists() else None
-        if found != self._declared:
-            raise ValueError(f"{self.path} is defined as {found!r}, not as {self._declared!r}")
-
     def _day(self) -> Column:
         time = self.spec.time_column
         return F.col(time) if self.spec.types[time] == "date" else local_day(time, self.zone)
@@ -87,6 +91,7 @@ class DayTable:
 
     def _replace_partitions(self, stored: DataFrame) -> None:
         """Spark stages the files and swaps in the partitions that they fall in, and no others."""
+        self.create()
         writer = stored.write.partitionBy(*self.partitions).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -111,8 +116,7 @@ class LogTable(DayTable):
         with nothing but doomed rows are cleared only in a scratch table of this application. In
         any other they are left alone and returned, for the table's owner to delete.
         """
-        self._require_definition()
-        stored = self.scan(days)
+        stored = self.verified().scan(days)
         whole_day = F.bool_and("is_emptied").over(Window.partitionBy("day"))
         affected = (
             stored.groupBy(F.col("local_day").cast("string").alias("day"), "batch")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from junctionflow.jobs import upkeep
+from junctionflow.jobs import exports, upkeep
 from junctionflow.operators import repair
 from junctionflow.operators.congestion import WINDOW_KEY, current_windows
 from junctionflow.plans.storage import queries
@@ -66,8 +66,11 @@ def test_setting_up_and_loading_again_changes_nothing(spark, history, tmp_path):
 
 def test_a_store_refuses_another_zone(spark, tmp_path):
     TrafficStore(spark, str(tmp_path)).create()
+    in_utc = TrafficStore(spark, str(tmp_path), zone="UTC")
     with pytest.raises(ValueError, match="Asia/Colombo"):
-        TrafficStore(spark, str(tmp_path), zone="UTC").create()
+        in_utc.create()
+    with pytest.raises(ValueError, match="Asia/Colombo"):
+        in_utc.read(READINGS)
 
 
 def test_a_store_is_not_loaded_into_itself(spark, tmp_path):
@@ -130,9 +133,13 @@ def test_a_failed_purge_loses_nothing(spark, monkeypatch):
     assert ids_in(store.read(READINGS)) == list(range(1, 9))
 
 
-def test_a_folder_that_is_no_store_is_not_purged(spark, tmp_path):
-    with pytest.raises(ValueError, match="defined as None"):
-        upkeep.apply_retention(TrafficStore(spark, str(tmp_path)), NOW)
+def test_a_mistyped_location_is_not_taken_for_an_empty_store(spark, tmp_path):
+    missing = TrafficStore(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        upkeep.apply_retention(missing, NOW)
+    with pytest.raises(FileNotFoundError):
+        exports.export_day(missing, NOW.date(), str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_failed_snapshot_leaves_the_one_before(spark, tmp_path):
