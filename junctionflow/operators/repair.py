@@ -109,13 +109,18 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def missing_readings(parsed_lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The exported readings whose id is not stored, each from the first good line that has it."""
+    """The exported readings whose id is not stored, each from the first good line that has it.
+
+    Ids rise with time, so their range in the exports lets the scan skip most of the stored table.
+    The lines are read twice.
+    """
+    good = parsed_lines.where("is_good")
+    in_range = stored.where(F.col("id").between(*good.agg(F.min("id"), F.max("id")).first()))
     first = F.min_by(F.struct(*READINGS.columns[1:]), F.struct("file_path", "line_no"))
     return (
-        parsed_lines.where("is_good")
-        .groupBy("id")
+        good.groupBy("id")
         .agg(first.alias("reading"))
-        .join(stored.select("id", F.lit(True).alias("is_stored")), "id", "left")
+        .join(in_range.select("id", F.lit(True).alias("is_stored")), "id", "left")
         .where(F.col("is_stored").isNull())
         .select("id", "reading.*")
     )

@@ -142,7 +142,10 @@ def merge_new_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
         table.load(repair.last_stored_per_key(data.read(READINGS)))
     changes = upkeep.merge_messages(table, data.messages())
     outcomes = changes.select(*repair.READING_KEY, "outcome")
-    return table.read().join(outcomes, list(repair.READING_KEY), "left").fillna("unchanged")
+    changed_days = set(table.days_of(changes))
+    changed = table.read(changed_days).join(outcomes, list(repair.READING_KEY), "left")
+    others = table.read(set(table.days()) - changed_days)
+    return changed.unionByName(others, allowMissingColumns=True).fillna("unchanged", "outcome")
 
 
 def congestion_windows_upsert(
