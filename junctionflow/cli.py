@@ -29,6 +29,7 @@ _QUERY_PARAMETERS = ("now", "day", "cutoff", "out_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     options.command(build_session(), options)
 

@@ -60,6 +60,7 @@ def within_days(time: str, first: date | None, last: date | None, zone: str = ZO
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed microseconds; negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -84,6 +85,7 @@ def _whole(amount: Column, unit: timedelta) -> Column:
 
 
 def local_day(time: Column | str, zone: str = ZONE) -> Column:
+    """The local date."""
     wall = _wall_micros(time, zone)
     return F.date_from_unix_date(_whole(wall - F.pmod(wall, micros(DAY)), DAY))
 

@@ -12,6 +12,7 @@ from junctionflow.streaming.runner import Runner
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The caller's folder, or else a new scratch folder."""
     return out_dir or scratch_folder(spark, "output")
 
 

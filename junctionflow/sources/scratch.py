@@ -12,6 +12,7 @@ from junctionflow.sources.files import Location
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether Spark is in local mode, where all tasks share one machine and one JVM."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 

@@ -38,6 +38,7 @@ class SnapshotTable:
         return newest is not None and newest.batch == batch
 
     def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make `rows` the newest version. They may be derived from `read`."""
         newest = self._newest()
         number = newest.number + 1 if newest else 0
         rows.select(*self._spec.columns).write.parquet(self._folder(number), mode="overwrite")

@@ -28,6 +28,8 @@ _MESSAGES_PER_TASK = 250_000
 
 
 class Broker(Protocol):
+    """Where topics are kept."""
+
     def subscribe(self, topic: str, checkpoints: str, from_latest: bool = True) -> DataFrame:
         """A topic as a stream, carrying on where messages have expired.
 

@@ -82,10 +82,12 @@ class JamMonitor:
         self._states = SnapshotTable(spark, root, JAM_STATES)
 
     def start(self, readings: DataFrame, runner: Runner) -> StreamingQuery:
+        """Watch a stream of stored readings."""
         speeds = readings.select("id", *_EVENT, "avg_speed")
         return runner.start_batches(JAM_CHANGES.name, speeds, self._advance)
 
     def read(self) -> DataFrame:
+        """Every change so far, with the time of the sensor's change before it."""
         return self._changes.read()
 
     def _advance(self, readings: DataFrame, batch: Batch) -> None:
@@ -112,6 +114,7 @@ class SilenceMonitor:
         self._last_seen = SnapshotTable(spark, root, LAST_SEEN)
 
     def start(self, readings: DataFrame, runner: Runner) -> StreamingQuery:
+        """Watch a stream of readings or measurements."""
         return runner.start_batches(OUTAGES.name, readings.select(*_EVENT), self._advance)
 
     def read(self, now: datetime) -> DataFrame:
@@ -140,9 +143,11 @@ class IncidentMonitor:
         self._table = KeyedTable(spark, root, INCIDENTS, zone)
 
     def start(self, alerts: DataFrame, runner: Runner) -> StreamingQuery:
+        """Watch a stream of alerts."""
         return runner.start_batches(INCIDENTS.name, alerts, self._add, every=config.WINDOW_TRIGGER)
 
     def read(self) -> DataFrame:
+        """The incidents so far, including those that may still go on."""
         return incidents.join_incidents(self._table.read())
 
     def _add(self, alerts: DataFrame, batch: Batch) -> None:
@@ -159,11 +164,13 @@ class AlertConfirmer:
         self._table = KeyedTable(spark, root, CONFIRMATIONS, zone)
 
     def start(self, alerts: DataFrame, change_log: DataFrame, runner: Runner) -> StreamingQuery:
+        """Watch a stream of alerts and one of window rows."""
         evidence = incidents.confirmation_evidence(alerts, change_log)
         every = config.WINDOW_TRIGGER
         return runner.start_batches(CONFIRMATIONS.name, evidence, self._match, every=every)
 
     def read(self) -> DataFrame:
+        """The confirmed alerts, each with the time its window was first found congested."""
         return self._table.read().dropna(subset=["alert_id", "confirmed_at"])
 
     def _match(self, evidence: DataFrame, batch: Batch) -> None:
@@ -183,9 +190,11 @@ class SlownessMonitor:
         self._usual.replace(incidents.usual_speeds(history, zone=self._zone), "history")
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+        """Watch a stream of raw messages."""
         return runner.start_batches(SLOWNESS_WARNINGS.name, measurements(messages), self._warn)
 
     def read(self) -> DataFrame:
+        """Every warning so far, with the usual speed that it was measured against."""
         return self._warnings.read()
 
     def _warn(self, readings: DataFrame, batch: Batch) -> None:

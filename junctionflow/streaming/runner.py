@@ -54,6 +54,7 @@ class Runner:
     def start(
         self, name: str, writer: DataStreamWriter, every: timedelta = EVENT_TRIGGER
     ) -> StreamingQuery:
+        """Start or resume the query called `name`. If live, it takes a batch `every` so often."""
         trigger = {"processingTime": interval(every)} if self.live else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoints}/{name}")
         return writer.trigger(**trigger).start()

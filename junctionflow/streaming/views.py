@@ -53,10 +53,12 @@ class LiveTraffic:
         self._latest = SnapshotTable(spark, root, LATEST_READINGS)
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+        """Keep the table up to date from a stream of raw messages."""
         readings = as_readings(measurements(messages)).select(*LATEST_READINGS.columns)
         return runner.start_batches(LATEST_READINGS.name, readings, self._upsert)
 
     def read(self) -> DataFrame:
+        """One reading per junction, flagged if slow."""
         slow = is_slow(F.col("avg_speed")).alias("is_slow")
         return self._latest.read().select(*MEASUREMENT, slow)
 
@@ -87,6 +89,7 @@ class DistinctReadings:
         return runner.start_batches(DISTINCT_READINGS.name, new, sink, mode="update")
 
     def read(self) -> DataFrame:
+        """The distinct readings so far, with their speeds as they were sent."""
         return self._table.read()
 
 
@@ -119,6 +122,7 @@ class DeploymentBoard:
         self._alerts = _RunningTotals(KeyedTable(spark, root, ALERT_COUNTS, zone), keys)
 
     def start(self, readings: DataFrame, alerts: DataFrame, runner: Runner) -> list[StreamingQuery]:
+        """Start one query for a stream of stored readings and one for a stream of alerts."""
         every = config.WINDOW_TRIGGER
         return [
             runner.start_batches(HOURLY_TOTALS.name, readings, self._add_readings, every=every),

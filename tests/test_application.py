@@ -1,7 +1,8 @@
 """The streaming application: what it stores, how it treats late data, and how it fails."""
 
+import os
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from junctionflow.operators.congestion import current_windows
 from junctionflow.plans.catalog import sql_of
+from junctionflow.plans.deployment.queries import messages_to_deployment
 from junctionflow.plans.ingestion import queries
 from junctionflow.schemas import ALERTS, HISTORY_TABLES, MESSAGES, READINGS, WINDOWS
 from junctionflow.sources.database import embedded_database
@@ -30,6 +32,7 @@ from tests.support import (
     reading,
     run_sql,
     tuples_of,
+    write_dataset,
 )
 
 
@@ -83,6 +86,27 @@ def test_valid_messages_become_rows(spark, awkward_dir, query, audit_time, last_
     assert stored[audit_time].null_count == 0
 
 
+def test_no_message_can_stop_the_path_from_stream_to_report(spark, tmp_path):
+    # Hostile payloads, made up for the test.
+    good = measured("12:01", 1)
+    bad_ids = [b"[" * 50_000, b"1e999999999", b"9" * 5000, b'{"a": 1, "a": 2}', b"\0"]
+    odd_times = ["0001-01-01T00:00:00+14:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-12:00"]
+    unreadable = [good.replace(b'"J1"', bad_id) for bad_id in bad_ids]
+    extreme = [
+        *[payload("J1", datetime.fromisoformat(time), 1, 5.0) for time in odd_times],
+        *[measured("12:01", 2**31 - 1, speed, "J\0/..") for speed in (-999.994, 999.99, 0.01)],
+        measured("12:01", 1, 5e-324)[:-1] + b', "diag": "' + b"x" * 2_000_000 + b'"}',
+    ]
+    sent = [message(*numbered) for numbered in enumerate(unreadable + extreme)]
+    out = str(tmp_path / "out")
+    scores = messages_to_deployment(spark, write_dataset(tmp_path, traffic_messages=sent), out)
+    totals = queries.traffic_stream_job(spark, str(tmp_path), out).groupBy().sum().first()
+    assert scores.count() == len(list(tmp_path.glob("out/reports/*.csv"))) + 1 == 5
+    assert totals["sum(readings)"] == len(extreme)
+    assert totals["sum(vehicles)"] == totals["sum(window_vehicles)"]
+    assert TrafficStore(spark, out).rejects.read().count() == len(unreadable)
+
+
 def test_a_large_backlog_is_taken_in_portions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("junctionflow.sources.dataset._PORTION_BYTES_PER_CORE", 1)
     site = Site(spark, tmp_path)
@@ -108,6 +132,18 @@ def test_a_late_reading_counts_until_its_window_closes_and_is_always_stored(site
     assert running[-1].lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_in_an_unbroken_run_a_window_closes_one_batch_after_the_bound(spark, site):
+    times = ["12:01", "12:14", "12:14:10", "12:02", "12:15", "12:03", "12:04", "13:00"]
+    for number, time in enumerate(times):
+        path = add_file(site.folder / "run", MESSAGES, [message(number, measured(time, 2**number))])
+        os.utime(path, (number, number))
+    reader = spark.readStream.schema(MESSAGES.ddl).option("maxFilesPerTrigger", 1)
+    site.stream = reader.parquet(str(path.parent))
+    site.run(tables=(WINDOWS,))
+    log = site.store.read(WINDOWS).orderBy("id").collect()
+    assert [row.total_vehicle_count for row in log] == [1, 2, 2 + 4, 1 + 8, 16, 1 + 8 + 32, 128]
+
+
 @pytest.mark.parametrize(("tolerance", "total"), [(None, 1), (timedelta(minutes=1), 1 + 4)])
 def test_a_clock_far_ahead_closes_all_windows_unless_it_is_kept_out(site, tolerance, total):
     site.send(measured("12:26", 1), measured("2025-03-17 12:00", 2, sensor_id="J2"))

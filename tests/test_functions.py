@@ -57,6 +57,16 @@ def test_the_congestion_index_is_exact_from_tiny_to_huge_windows(spark):
         assert (stored, is_congested) == (rounded(value, 4), value > Fraction(3, 5))
 
 
+@pytest.mark.parametrize(
+    ("vehicles", "speed", "logged"),
+    [(558, "41.32", 1.1580), (3069, "36.08", 8.1561), (579, "26.30", 2.1680)],
+)
+def test_known_indexes_follow_from_their_rounded_mean_speeds(spark, vehicles, speed, logged):
+    index = traffic.congestion_index(F.lit(vehicles), F.lit(Decimal(speed)), F.lit(1))
+    (found,) = spark.range(1).select(traffic.stored_index(index)).first()
+    assert float(found) == pytest.approx(logged, abs=vehicles / 150 * 0.005 / 60 + 0.00005)
+
+
 @pytest.mark.parametrize("zone", ["Asia/Colombo", "America/St_Johns", "Europe/Berlin", "UTC"])
 def test_local_time_follows_the_given_zone_across_clock_changes(spark, zone):
     starts = [datetime(2025, 3, 9), datetime(2025, 10, 26), datetime(1969, 12, 31, 12)]
