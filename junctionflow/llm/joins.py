@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from junctionflow.llm.runtime import shuffle_partitions
 
+BROADCAST_BYTES = 8 * 2**20
+
 
 def salted_look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -22,10 +24,13 @@ def salted_look_up(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: Column, limit: int = 8 * 2**20) -> DataFrame:
-    """Mark a stored table for broadcast if the sum of `row_bytes` is within `limit`."""
-    (size,) = table.agg(F.sum(row_bytes)).first()
-    return F.broadcast(table) if (size or 0) <= limit else table
+def is_small(table: DataFrame, row_bytes: Column) -> bool:
+    """Whether a stored table may be broadcast, by the sum of `row_bytes`."""
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
+    return F.broadcast(table) if is_small(table, row_bytes) else table
 
 
 def row_key(id_column: str, text_column: str) -> Column:

@@ -3,7 +3,7 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -92,10 +92,10 @@ def portions(values: pa.Array, size: int = _PORTION_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
-def in_portions(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
-    """The same rows, in batches that hold about a megabyte of `column`."""
+def in_portions(batches: Batches, column: str, size: int = _PORTION_BYTES) -> Batches:
+    """The same rows, in batches that hold about `size` bytes of `column`."""
     for batch in batches:
-        yield from (batch[part] for part in portions(batch[column]) if batch.num_rows)
+        yield from (batch[part] for part in portions(batch[column], size) if batch.num_rows)
 
 
 def stored(rows: DataFrame) -> DataFrame:
