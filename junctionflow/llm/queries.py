@@ -1,15 +1,21 @@
 """The corpus operators with production settings, over a folder of `<table>.parquet` tables."""
 
 import os
+from datetime import UTC, datetime
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from junctionflow.llm import line_dedup, mixing, packing, simhash
+from junctionflow.llm import line_dedup, mixing, packing, quality, simhash, toxicity, warc
+from junctionflow.llm.html_extraction import extract_main_text
+from junctionflow.llm.neighbours import nearest_neighbours
+from junctionflow.llm.text_classifier import Classifier
+from junctionflow.sources.scratch import scratch_folder
 
 END_ID = 2
 MIX_BUDGET = 1.5
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +33,25 @@ def tokenizer_file(folder: str | None = None) -> str:
     return f"{folder}/byte_bpe_50k.json"
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> Classifier:
+    """A classifier trained on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and the verdict on it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix half as large again as the corpus."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), source_weights, MIX_BUDGET)
@@ -57,7 +82,45 @@ def packed_pieces(
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the site around it."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its perplexity under a model of the corpus, and whether it stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.judge_quality(docs, quality.train_language_model(docs))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages in a new folder, and report from the archives how each was stored."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = out_dir or f"{scratch_folder(spark, 'warc')}/archives"
+    warc.write_archives(pages, folder, datetime.now(UTC))
+    captures = warc.assemble_captures(warc.read_records(spark, folder, payloads=False))
+
+    def page_id(metadata: str) -> Column:
+        return F.col(metadata)[warc.PAGE_ID].cast(pages.schema["page_id"].dataType)
+
+    return captures.select(
+        page_id("metadata").alias("page_id"),
+        F.coalesce("original.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_digest", "response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        page_id("original.metadata").alias("refers_to"),
+        F.col("request.target_uri").alias("target_uri"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
