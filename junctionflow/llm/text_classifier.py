@@ -22,6 +22,9 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _GRAM_BYTES = (4, 6, 8)
 _EVIDENCE_BITS, _EMBEDDING_BITS = 21, 16
 _EMBEDDING, _EVIDENCE = 4, 3
+# Which of a word's inputs, the evidence and then the embeddings, come from its characters.
+_IS_SPELLING = np.repeat([False, True, False, True], [1, _EVIDENCE - 1, _EMBEDDING, _EMBEDDING])
+_WORD_DROPOUT = 0.25
 _SMOOTHING = 8
 _FOLDS = 5
 _WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 30_000
@@ -243,7 +246,9 @@ class _Training:
         words, place = np.unique(tokens, return_inverse=True)
         grams = self.reading.grams(words)
         embedded = self.model.embed(self.reading, words, grams)[place]
-        trace = self.model.read(np.dstack([evidence, embedded]), mask, learning=True)
+        # Some windows are read by their spelling alone, as words that were never seen must be.
+        shown = (self.random.random((len(chosen), 1)) > _WORD_DROPOUT) | _IS_SPELLING
+        trace = self.model.read(np.dstack([evidence, embedded]) * shown, mask, learning=True)
 
         errors = recurrent.sigmoid(trace.logits) - self.labels[self.windows.text[chosen]]
         by_logit = (errors / len(chosen)).astype(np.float32)
@@ -252,7 +257,7 @@ class _Training:
 
         own_rows, gram_rows = map(_embedding_rows, (self.reading.buckets[words], grams.buckets))
         per_word = np.diff(grams.offsets)
-        for feature, by_token in enumerate(by_inputs.swapaxes(0, 1)[_EVIDENCE:]):
+        for feature, by_token in enumerate((by_inputs * shown.T).swapaxes(0, 1)[_EVIDENCE:]):
             table, column = divmod(feature, _EMBEDDING)
             change = np.bincount(place[mask], by_token[mask], len(words))
             if table:
