@@ -26,6 +26,7 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
 _SLICE_DOCUMENTS = 4096
+_RETRIES = 8
 _POOLS = (
     "pool array<string>, slices long, "
     "sources array<struct<name: string, size: long, target: double, passes: double>>"
@@ -180,8 +181,8 @@ def _select(rows: pa.Table, max_copies: int) -> pa.Table:
 def _fill(sizes: np.ndarray, owed: int) -> np.ndarray:
     """Which documents to take for about `owed` words: in turn, each that still fits.
 
-    Those left out are all too long for what is missing. If the shortest of them, taken first,
-    brings the total nearer, it is.
+    Those left out are all too long for what is missing. A few of them are tried in first place,
+    which leaves shorter ones for the end, and the filling that comes nearest is kept.
     """
 
     def in_turn(first: list[int]) -> np.ndarray:
@@ -193,7 +194,7 @@ def _fill(sizes: np.ndarray, owed: int) -> np.ndarray:
                 chosen[at], missing = True, missing - size
         return chosen
 
-    fillings = [in_turn([])]
-    if len(left_out := np.flatnonzero(~fillings[0])):
-        fillings.append(in_turn([left_out[sizes[left_out].argmin()]]))
+    plain = in_turn([])
+    shortest = sorted(np.flatnonzero(~plain).tolist(), key=sizes.__getitem__)[:_RETRIES]
+    fillings = [plain, *(in_turn([at]) for at in shortest)]
     return min(fillings, key=lambda chosen: abs(owed - int(sizes[chosen].sum())))
