@@ -71,7 +71,7 @@ def format_conversations(
     id_type = parsed.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, part long, json string, n_messages long, n_calls long, "
     rendered = map_batches(parts, _render, schema + "problems array<string>")
-    return rendered.withColumnRenamed("id", id_column)
+    return rendered.where("n_messages > 0").withColumnRenamed("id", id_column)
 
 
 def in_dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:

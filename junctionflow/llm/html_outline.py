@@ -113,6 +113,8 @@ class Outline:
                 end = _RAW_ENDS[tag].search(html, at)
                 at = end.end() if end else len(html)
         self._add_text(html[at:])
+        while len(self._open) > 1:
+            self._close()
         self._end_block()
 
     def _add_text(self, text: str) -> None:

@@ -120,7 +120,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     revisit, `original` describes the capture that it refers to, if that is among the records.
     Records with the same id count once, and those of other types or with no id are left out.
     """
-    records = stored(records.where(F.col("record_id").isNotNull()))
+    records = stored(records.select(*_RECORD.names).where(F.col("record_id").isNotNull()))
     responses = records.where(F.col("type").isin(*_MAIN_TYPES))
     companions = stored(_companions(records))
 
