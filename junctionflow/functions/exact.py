@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 # Well above the relative error that a few multiplications and divisions of doubles add up to.
 _DOUBT = 1e-13
+# Well above the absolute error where a number and its rest all but cancel.
+_NEAR_ZERO = 1e-15
+
+# The further places that a number's `rest` holds. They are multiplied in two halves.
+REST_PLACES = 22
+_HALF_REST = 10 ** (REST_PLACES // 2)
 
 type Factor = Ratio | Column | int
 
@@ -24,30 +30,34 @@ type Factor = Ratio | Column | int
 class Ratio:
     """A number made by `exact`, to be multiplied and divided by others or by whole numbers.
 
-    Its value is `scale * prod(above) / prod(below)`, and null where a divisor is zero.
+    Its value is `scale * prod(above) / prod(below)`, and null where a divisor is zero. `rest` holds
+    further places of the first factor.
     """
 
     estimate: Column
     above: tuple[Column, ...] = ()
     below: tuple[Column, ...] = ()
     scale: Fraction = Fraction(1)
+    rest: Column | None = None
 
     def __mul__(self, factor: Factor) -> "Ratio":
-        other = exact(factor)
+        other = _without_rest(factor)
         return Ratio(
             self.estimate * other.estimate,
             self.above + other.above,
             self.below + other.below,
             self.scale * other.scale,
+            self.rest,
         )
 
     def __truediv__(self, divisor: Factor) -> "Ratio":
-        other = exact(divisor)
+        other = _without_rest(divisor)
         return Ratio(
             F.try_divide(self.estimate, other.estimate),
             self.above + other.below,
             self.below + other.above,
             self.scale / other.scale,
+            self.rest,
         )
 
     def rounded(self, precision: int, places: int) -> Column:
@@ -71,26 +81,60 @@ class Ratio:
         numerator, denominator = self._terms(times=bound.denominator)
         lead = self.estimate - float(bound)
         exact_lead = F.signum(numerator - denominator * bound.numerator) * F.signum(denominator)
-        too_close = F.abs(lead) <= F.abs(self.estimate) * _DOUBT
+        too_close = F.abs(lead) <= F.abs(self.estimate) * _DOUBT + _NEAR_ZERO
         return F.when(too_close, exact_lead).otherwise(lead) > 0
 
     def is_negative(self) -> Column:
-        return self.estimate < 0
+        return self.estimate < 0 if self.rest is None else (self * -1).exceeds(0)
 
     def _terms(self, times: int) -> tuple[Column, Column]:
         scale = self.scale * times
         numerator = prod(self.above, start=wide(scale.numerator))
-        return numerator, prod(self.below, start=wide(scale.denominator))
+        denominator = prod(self.below, start=wide(scale.denominator))
+        if self.rest is None:
+            return numerator, denominator
+        others = prod(self.above[1:], start=wide(scale.numerator))
+        return numerator * 2 + _in_halves(self.rest, others), denominator * 2
+
 
+def exact(number: Factor, places: int = 0, rest: Column | None = None) -> Ratio:
+    """A whole number, or a decimal with at most `places` decimals, as the start of a ratio.
 
-def exact(number: Factor, places: int = 0) -> Ratio:
-    """A whole number, or a decimal with at most `places` decimals, as the start of a ratio."""
+    `rest`, a whole number of either sign, is added to it `REST_PLACES` places further down.
+    """
     if isinstance(number, Ratio):
         return number
     if isinstance(number, int):
         return Ratio(F.lit(float(number)), scale=Fraction(number))
     units = wide(number * 10**places if places else number)
-    return Ratio(number.cast("double"), above=(units,), scale=Fraction(1, 10**places))
+    estimate = number.cast("double")
+    if rest is not None:
+        estimate += rest.cast("double") / 10.0 ** (places + REST_PLACES)
+    return Ratio(estimate, above=(units,), scale=Fraction(1, 10**places), rest=rest)
+
+
+def _without_rest(factor: Factor) -> Ratio:
+    if (ratio := exact(factor)).rest is not None:
+        raise ValueError("only the first factor of a ratio may have a rest")
+    return ratio
+
+
+def _in_halves(rest: Column, factor: Column) -> Column:
+    """`rest * factor` in halves of the last place before the rest, any fraction counting as one.
+
+    That lies on the same side of every whole number as the true product, so it rounds and compares
+    the same, and needs no more than 38 digits.
+    """
+    base = wide(_HALF_REST)
+
+    def split(number: Column) -> tuple[Column, Column]:
+        low = F.pmod(number, base)
+        return wide((number - low) / base), low
+
+    high, low = split(rest)
+    carry, lowest = split(low * factor)
+    whole, lower = split(high * factor + carry)
+    return whole * 2 + (lower + lowest > 0).cast("int")
 
 
 def wide(number: Column | int) -> Column:

@@ -1,14 +1,36 @@
 """The traffic formulas: speed aggregates, the congestion index and the deployment score."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from junctionflow import config
-from junctionflow.functions.exact import Factor, Ratio, exact
+from junctionflow.functions.exact import REST_PLACES, Factor, Ratio, exact, wide
+
+_LEADING_PLACES = 12
+
+
+class Speeds(NamedTuple):
+    """A sum of speeds in two parts, so that products of it have room within 38 digits.
+
+    `leading` has twelve places. `rest` is what it is off by, in units of the 34th place, which
+    takes in the last digit of any double from 1e-18 km/h up. Stored speeds have no rest.
+    """
+
+    leading: Column
+    rest: Column | None = None
+
+    def times(self, factor: Column) -> Self:
+        return Speeds(self.leading * factor, None if self.rest is None else self.rest * factor)
+
+    def short_of(self, amount: Column) -> Self:
+        """`amount` less these speeds."""
+        return Speeds(amount - self.leading, None if self.rest is None else -self.rest)
 
-# Sensors send two or three decimals. Twelve leave room for windows of hundreds of millions of
-# readings within 38 digits.
-_SPEED_PLACES = 12
+    def exact(self) -> Ratio:
+        rest = None if self.rest is None else F.coalesce(self.rest, wide(0))
+        return exact(self.leading, _LEADING_PLACES, rest)
 
 
 def stored_speed(speed: Column) -> Column:
@@ -16,9 +38,13 @@ def stored_speed(speed: Column) -> Column:
     return speed.cast("decimal(5,2)")
 
 
-def written_speed(speed: Column) -> Column:
+def written_speed(speed: Column) -> Speeds:
     """A decoded speed as the decimal that the sensor wrote, so that sums of it are exact."""
-    return speed.cast(f"decimal({_SPEED_PLACES + 3},{_SPEED_PLACES})")
+    places = _LEADING_PLACES + REST_PLACES
+    leading, whole = (speed.cast(f"decimal({n + 3},{n})") for n in (_LEADING_PLACES, places))
+    rest = wide((whole - leading) * wide(10**places))
+    # Few speeds have a rest. A null spares the others the slow arithmetic.
+    return Speeds(leading, F.when(leading.cast("double") != speed, rest))
 
 
 def speed_sum(speed: Column | str = "avg_speed") -> Column:
@@ -65,14 +91,14 @@ def has_plausible_speed() -> Column:
     return F.col("avg_speed").between(*config.PLAUSIBLE_SPEED)
 
 
-def rounded_mean_speed(total: Column, readings: Column, places: int = 2) -> Column:
+def rounded_mean_speed(total: Speeds, readings: Column, places: int = 2) -> Column:
     """The mean of `readings` speeds that add up to `total`, correctly rounded."""
-    return (exact(total, _SPEED_PLACES) / readings).rounded(5, places)
+    return (total.exact() / readings).rounded(5, places)
 
 
 def congestion_index(
     vehicles: Factor,
-    total: Column,
+    total: Speeds,
     readings: Column,
     capacity: Column | int = config.CAPACITY,
     speed_limit: Column | int = config.SPEED_LIMIT,
@@ -83,7 +109,7 @@ def congestion_index(
     negative where traffic is faster than the limit.
     """
     at_limit = readings * speed_limit
-    return exact(at_limit - total, _SPEED_PLACES) / at_limit * vehicles / capacity
+    return total.short_of(at_limit).exact() / at_limit * vehicles / capacity
 
 
 def stored_index(index: Ratio) -> Column:

@@ -38,27 +38,39 @@ STANDARD_RULE = WindowRule()
 def congestion_windows(measurements: DataFrame, rule: WindowRule = STANDARD_RULE) -> DataFrame:
     """Totals, mean speed and congestion index per sensor and window, on a batch or a stream.
 
-    Only a count and two sums are shuffled or kept as state; the rating is derived from them.
+    Only a count and sums are shuffled or kept as state; the rating is derived from them.
     """
+    return rate_windows(window_totals(measurements, rule), rule)
+
+
+def window_totals(measurements: DataFrame, rule: WindowRule, *more: Column) -> DataFrame:
+    """Per sensor and window, the count and sums that its rating needs, and `more` aggregates."""
+    if dict(measurements.dtypes)["avg_speed"] == READINGS.types["avg_speed"]:
+        speeds = [traffic.speed_sum().alias("speed_sum")]
+    else:
+        leading, rest = traffic.written_speed(F.col("avg_speed"))
+        speeds = [F.sum(leading).alias("speed_sum"), F.sum(rest).alias("speed_rest")]
     window = F.window("event_time", interval(rule.size), interval(rule.slide or rule.size))
-    is_stored = dict(measurements.dtypes)["avg_speed"] == READINGS.types["avg_speed"]
-    as_written = F.sum(traffic.written_speed(F.col("avg_speed")))
     totals = measurements.groupBy("sensor_id", window).agg(
         F.count("*").alias("readings"),
         F.sum("vehicle_count").alias("total_vehicle_count"),
-        (traffic.speed_sum() if is_stored else as_written).alias("speed_sum"),
+        *speeds,
+        *more,
     )
-    speeds = F.col("speed_sum"), F.col("readings")
+    bounds = [F.col("window")[end].alias(f"window_{end}") for end in ("start", "end")]
+    return totals.select("sensor_id", *bounds, *totals.columns[2:])
+
+
+def rate_windows(totals: DataFrame, rule: WindowRule) -> DataFrame:
+    """Turn the speed sums of `window_totals` into the mean speed and the congestion rating."""
+    rest = F.col("speed_rest") if "speed_rest" in totals.columns else None
+    speeds = traffic.Speeds(F.col("speed_sum"), rest), F.col("readings")
     index = traffic.congestion_index(
         F.col("total_vehicle_count"), *speeds, rule.capacity, rule.speed_limit
     )
     was_floored = index.is_negative() if rule.floored else F.lit(False)
     return totals.select(
-        "sensor_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "readings",
-        "total_vehicle_count",
+        *totals.drop("speed_sum", "speed_rest").columns,
         traffic.rounded_mean_speed(*speeds).alias("avg_speed_window"),
         F.when(was_floored, 0).otherwise(traffic.stored_index(index)).alias("congestion_index"),
         was_floored.alias("was_floored"),
@@ -99,7 +111,7 @@ def calibrated_congestion(
     totals = readings.groupBy("sensor_id", window_start).agg(*traffic.reading_totals())
     index = traffic.congestion_index(
         exact(F.col("vehicles")) / F.col("readings"),
-        F.col("speed_sum"),
+        traffic.Speeds(F.col("speed_sum")),
         F.col("readings"),
         capacity=own("max_vehicle_count", rule.capacity),
         speed_limit=own("speed_limit", rule.speed_limit),

@@ -167,11 +167,11 @@ def usual_speeds(
 
 def unusually_slow(measurements: DataFrame, usual: DataFrame, zone: str = config.ZONE) -> DataFrame:
     """The measurements under half of their sensor's usual speed for that hour."""
-    speed = traffic.written_speed(F.col("avg_speed"))
+    doubled = traffic.written_speed(F.col("avg_speed")).times(2 * F.col("readings"))
     return (
         measurements.withColumn("hour", local_hour("event_time", zone))
         .join(usual, ["sensor_id", "hour"])
-        .where(speed * (2 * F.col("readings")) < F.col("speed_sum"))
+        .where(doubled.short_of(F.col("speed_sum")).exact().exceeds(0))
         .select(
             *ORIGIN,
             "sensor_id",

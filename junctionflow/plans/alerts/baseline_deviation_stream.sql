@@ -8,4 +8,4 @@ SELECT msg_partition, msg_offset, sensor_id, event_time, speed AS avg_speed,
     speeds::DOUBLE / readings AS usual_speed
 FROM $valid_messages JOIN usual USING (sensor_id)
 WHERE hour = hour(timezone('Asia/Colombo', event_time))
-    AND exact_speed::DECIMAL(38, 9) * 2 * readings < speeds
+    AND exact_speed * 2 * readings < (speeds * 100)::HUGEINT * 1e15::HUGEINT

@@ -2,11 +2,11 @@
 WITH totals AS (
     SELECT sensor_id, window_start, count(*) AS readings, count(*) FILTER (speed < 10) AS alerts,
         sum(vehicle_count)::BIGINT AS total_vehicle_count,
-        (sum(exact_speed) * 1000000000)::HUGEINT AS speed_units
+        sum(exact_speed) AS speed_units
     FROM $valid_messages
     GROUP BY ALL
 ), ratios AS (
-    SELECT *, readings::HUGEINT * 1000000000 AS unit,
+    SELECT *, readings * 1e17::HUGEINT AS unit,
         total_vehicle_count * (60 * unit - speed_units) AS n, 9000 * unit AS d
     FROM totals
 )

@@ -4,8 +4,8 @@ WITH spread AS (
     FROM $valid_messages
 ), ratios AS (
     SELECT sensor_id, window_start, count(*) AS readings, sum(vehicle_count) AS vehicles,
-        vehicles * ((60 * readings - sum(exact_speed)) * 1000000000)::HUGEINT AS n,
-        readings::HUGEINT * 9000 * 1000000000 AS d
+        vehicles * (60 * readings * 1e17::HUGEINT - sum(exact_speed)) AS n,
+        9000 * readings * 1e17::HUGEINT AS d
     FROM spread
     GROUP BY sensor_id, window_start
 )
