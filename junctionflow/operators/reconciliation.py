@@ -117,9 +117,11 @@ def audit_keys(messages: DataFrame) -> DataFrame:
 
 
 def reconcile_exports(exported: DataFrame, stored: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Per day, the readings that are stored, exported or both, and those whose copies differ.
+    """Per day, the readings that are stored, exported or both.
 
-    A day is `safe_to_purge` if every stored reading has an export that agrees with it.
+    Of those in both, the `differing` have no export that equals the stored row. Readings whose
+    exports disagree with one another are counted as `exports_conflict`. A day is `safe_to_purge`
+    if every stored reading has an export that equals it.
     """
 
     def copies(rows: DataFrame, is_stored: bool) -> DataFrame:
@@ -127,24 +129,28 @@ def reconcile_exports(exported: DataFrame, stored: DataFrame, zone: str = ZONE)
         return rows.select("id", "event_time", content, F.lit(is_stored).alias("is_stored"))
 
     is_stored, is_exported = F.col("is_stored"), F.col("is_exported")
-    unsaved = is_stored & (~is_exported | F.col("differs"))
+    unsaved = is_stored & ~F.col("is_saved")
     return (
         copies(stored, True)
         .union(copies(exported, False))
+        .groupBy("id", "event_time", "content")
+        .agg(F.bool_or(~is_stored).alias("is_exported"), F.bool_or(is_stored).alias("is_stored"))
         .groupBy("id")
         .agg(
             F.coalesce(F.min(F.when(is_stored, F.col("event_time"))), F.min("event_time")),
             F.bool_or(is_stored),
-            F.bool_or(~is_stored),
-            F.min("content") != F.max("content"),
+            F.bool_or(is_exported),
+            F.bool_or(is_stored & is_exported),
+            F.count_if(is_exported) > 1,
         )
-        .toDF("id", "event_time", "is_stored", "is_exported", "differs")
+        .toDF("id", "event_time", "is_stored", "is_exported", "is_saved", "in_conflict")
         .groupBy(local_day("event_time", zone).alias("local_day"))
         .agg(
             F.count_if(is_stored & ~is_exported).alias("only_stored"),
             F.count_if(is_exported & ~is_stored).alias("only_exported"),
             F.count_if(is_stored & is_exported).alias("in_both"),
-            F.count_if("differs").alias("differing"),
+            F.count_if(unsaved & is_exported).alias("differing"),
+            F.count_if("in_conflict").alias("exports_conflict"),
             (~F.bool_or(unsaved)).alias("safe_to_purge"),
         )
     )
