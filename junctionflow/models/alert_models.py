@@ -61,11 +61,12 @@ def jam_risk(windows: DataFrame, alerts: DataFrame, cutoff: datetime) -> DataFra
 
 
 def false_alerts(alerts: DataFrame, readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """The probability that each alert from the cutoff on comes from a faulty sensor.
+    """The probability that each alert comes from a faulty sensor.
 
     Nobody labels alerts, so hindsight does: one `was_faulty` if its values are impossible or its
-    sensor turned out to be stuck. That takes many later readings. The model learns to guess it
-    from what is known when the alert is raised.
+    sensor turned out to be stuck. The first is a rule, and gives a probability of 1. The second
+    takes many later readings, so a model learns from the other alerts before the cutoff to guess it
+    from what is known when one is raised. Alerts from the cutoff on are `held_out`.
     """
     values = F.struct("vehicle_count", "avg_speed")
     in_sequence = scan_in_order(
@@ -83,9 +84,9 @@ def false_alerts(alerts: DataFrame, readings: DataFrame, cutoff: datetime) -> Da
     traffic_before = lead_up(alerts, readings).drop("sensor_id", "event_time")
 
     impossible = ~(has_plausible_count() & has_plausible_speed())
+    held_out = F.col("event_time") >= F.lit(cutoff)
     was_stuck = F.coalesce(F.col("event_time") <= F.col("match"), F.lit(False))
     features = {
-        "impossible": impossible,
         "repeats_values": values.eqNullSafe(F.col("earlier")),
         "count": _clipped("vehicle_count", 150),
         "speed": _clipped("avg_speed", SLOW_BELOW),
@@ -102,16 +103,20 @@ def false_alerts(alerts: DataFrame, readings: DataFrame, cutoff: datetime) -> Da
             "sensor_id",
             "event_time",
             (impossible | was_stuck).alias("was_faulty"),
-            (F.col("event_time") < F.lit(cutoff)).alias("is_training"),
+            impossible.alias("impossible"),
+            held_out.alias("held_out"),
+            (~held_out & ~impossible).alias("is_training"),
             *[feature.alias(name) for name, feature in features.items()],
         )
     )
-    risk = fit_probability(examples, list(features), "was_faulty")
-    return examples.where(~F.col("is_training")).select(
+    learnt = fit_probability(examples, list(features), "was_faulty")
+    risk = F.when(F.col("impossible"), 1.0).otherwise(learnt)
+    return examples.select(
         "alert_id",
         "sensor_id",
         "event_time",
         risk.alias("fault_risk"),
         (risk >= 0.5).alias("looks_faulty"),
         "was_faulty",
+        "held_out",
     )

@@ -87,6 +87,8 @@ def test_jam_risk_ranks_the_windows_before_alerts_first(spark, folder):
 
 def test_alerts_from_faulty_sensors_are_told_from_jams(spark, town, town_dir):
     rows = rows_of(queries.false_alert_classifier(spark, town_dir))
+    assert len(rows) == len(town["critical_alerts"])
+    rows = [row for row in rows if row["held_out"]]
     held_out = [row for row in town["critical_alerts"] if row["event_time"] >= TRAINING_CUTOFF]
     assert sorted(row["alert_id"] for row in rows) == sorted(row["id"] for row in held_out)
     assert area_under_roc(rows, "fault_risk", "was_faulty") >= 0.95
