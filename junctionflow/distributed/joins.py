@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from junctionflow.distributed.ordering import previous, scan_in_order
 
+_BROADCAST_ROWS = 200_000
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,6 +22,33 @@ def look_up(
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def look_up_evenly(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `look_up`, for a stored table of short rows, and without relying on adaptive execution.
+
+    The table is broadcast if it has few rows. Otherwise the join is salted.
+    """
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
+    if may_broadcast and table.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_look_up(rows, table, keys, spread_by, how)
+
+
+def salted_look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with one row per key, dealing each key's rows out by `spread_by`.
+
+    A row of the table is copied only to the salts that its key really has, so the many rare keys
+    are not multiplied for the sake of the few busy ones. `rows` is read twice.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def match_preceding(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junctionflow.config import SLOW_BELOW
-from junctionflow.distributed.joins import look_up, match_preceding
+from junctionflow.distributed.joins import look_up_evenly, match_preceding
 from junctionflow.distributed.ordering import before, scan_in_order
 from junctionflow.functions.clock import micros, micros_between, span_start
 from junctionflow.functions.traffic import is_slow, mean_of_totals
@@ -90,8 +90,8 @@ def lead_up(
         return F.inline(F.array(side(block, False, place), side(tail_block, True, -place)))
 
     wanted = alerts.select("sensor_id", F.explode(F.array(block, block - size)).alias("near"))
-    nearby = look_up(
-        readings.withColumn("near", block), wanted.distinct(), ["sensor_id", "near"], "left_semi"
+    nearby = look_up_evenly(
+        readings.withColumn("near", block), materialize(wanted.distinct()), wanted.columns, "id"
     )
     # Half a step early, an alert comes before the readings at its own offset in either block.
     probes = alerts.select("sensor_id", "id", "event_time", on_both_sides(block, 2 * offset - 1))

@@ -55,7 +55,9 @@ def score_totals(
 ) -> DataFrame:
     """Score `hourly_totals` against `alert_counts`. Alerts without readings give no row."""
     alerts = F.coalesce("critical_alert_count", F.lit(0))
-    speeds = F.col("speed_sum"), F.col("readings")
+    total, readings = F.col("speed_sum"), F.col("readings")
+    speed = traffic.rounded_mean_speed(traffic.Speeds(total), readings, places=1)
+    score = traffic.deployment_score(F.col("vehicles"), total, readings, alerts)
     return (
         peak_hours(hourly, keys)
         .join(counts, list(keys), "left")
@@ -63,9 +65,9 @@ def score_totals(
             *keys,
             F.col("hour").alias("peak_hour"),
             F.col("vehicles").alias("peak_vehicle_count"),
-            traffic.rounded_mean_speed(*speeds, places=1).alias("peak_avg_speed_kmh"),
+            speed.alias("peak_avg_speed_kmh"),
             alerts.alias("critical_alert_count"),
-            traffic.deployment_score(F.col("vehicles"), *speeds, alerts).alias("deployment_score"),
+            score.alias("deployment_score"),
         )
         .withColumn("action", traffic.deployment_action(F.col("deployment_score"), deploy_from))
     )

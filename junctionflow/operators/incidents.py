@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctionflow import config
-from junctionflow.distributed.joins import look_up
+from junctionflow.distributed.joins import look_up_evenly
 from junctionflow.distributed.ordering import Ordering, previous
 from junctionflow.functions import traffic
 from junctionflow.functions.clock import local_hour, micros, micros_between, span_start
 from junctionflow.schemas import ORIGIN
+from junctionflow.sources.scratch import materialize
 
 INCIDENT_GAP = timedelta(minutes=5)
 LONGEST_SILENCE = timedelta(hours=2)
@@ -85,8 +86,9 @@ def confirm_alerts(evidence: DataFrame) -> DataFrame:
     window = ["sensor_id", "window_start"]
     is_alert = F.col("alert_id").isNotNull()
     earliest = F.min("confirmed_at").alias("confirmed_at")
-    congested = evidence.where(~is_alert).groupBy(*window).agg(earliest)
-    alerts = look_up(evidence.where(is_alert).drop("confirmed_at"), congested, window, "left")
+    congested = materialize(evidence.where(~is_alert).groupBy(*window).agg(earliest))
+    alerts = evidence.where(is_alert).drop("confirmed_at")
+    alerts = look_up_evenly(alerts, congested, window, "alert_id", "left")
     return alerts.unionByName(congested, allowMissingColumns=True)
 
 
@@ -168,9 +170,9 @@ def usual_speeds(
 def unusually_slow(measurements: DataFrame, usual: DataFrame, zone: str = config.ZONE) -> DataFrame:
     """The measurements under half of their sensor's usual speed for that hour."""
     doubled = traffic.written_speed(F.col("avg_speed")).times(2 * F.col("readings"))
+    hourly = measurements.withColumn("hour", local_hour("event_time", zone))
     return (
-        measurements.withColumn("hour", local_hour("event_time", zone))
-        .join(usual, ["sensor_id", "hour"])
+        look_up_evenly(hourly, usual, ["sensor_id", "hour"], "msg_offset")
         .where(doubled.short_of(F.col("speed_sum")).exact().exceeds(0))
         .select(
             *ORIGIN,

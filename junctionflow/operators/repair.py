@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctionflow.config import MAX_ID_LENGTH
-from junctionflow.distributed.joins import look_up
-from junctionflow.distributed.ordering import overall, scan_in_order
+from junctionflow.distributed.joins import look_up_evenly
 from junctionflow.functions.clock import span_start
 from junctionflow.operators.congestion import WINDOW_KEY, congestion_windows
 from junctionflow.operators.ingest import ARRIVAL_ORDER
 from junctionflow.operators.messages import MEASUREMENT
 from junctionflow.schemas import READINGS
 from junctionflow.sources.formats import CSV_DIALECT
+from junctionflow.sources.scratch import materialize
 
 READING_KEY = ("sensor_id", "event_time")
 
@@ -32,25 +32,16 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
     Readings of one sensor and time that differ in their values all stay, marked `conflicting`.
     """
-    # Count and speed in one number, which is far quicker to compare than a struct.
-    hundredths = (F.col("avg_speed") * 100).cast("int")
-    values = F.shiftleft(F.col("vehicle_count").cast("bigint"), 20) + hundredths
-    spread = scan_in_order(
-        readings.select("id", *MEASUREMENT, "ingested_at", values.alias("values")),
-        READING_KEY,
-        ["id"],
-        lowest=overall(F.min, F.col("values")),
-        highest=overall(F.max, F.col("values")),
-    )
-    return (
-        spread.groupBy(*MEASUREMENT)
-        .agg(
+    distinct = materialize(
+        readings.groupBy(*MEASUREMENT).agg(
             F.min("id").alias("id"),
             F.min_by("ingested_at", "id").alias("ingested_at"),
             F.count("*").alias("copies"),
-            F.bool_or(F.col("lowest") != F.col("highest")).alias("conflicting"),
         )
-        .select("id", *MEASUREMENT, "ingested_at", "copies", "conflicting")
+    )
+    conflicts = materialize(distinct.groupBy(*READING_KEY).count().where("count > 1"))
+    return look_up_evenly(distinct, conflicts, READING_KEY, "id", "left").select(
+        "id", *MEASUREMENT, "ingested_at", "copies", F.isnotnull("count").alias("conflicting")
     )
 
 
@@ -79,11 +70,16 @@ def reading_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def recompute_touched_windows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The windows that new readings fall in, from stored and new readings, each counted once."""
+    affected = in_touched_windows(stored, arrivals).select(*MEASUREMENT)
+    return congestion_windows(affected.union(arrivals.select(*MEASUREMENT)).distinct())
+
+
+def in_touched_windows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored readings in the windows of new ones. Many copies of one go to many tasks."""
     window_start = span_start("event_time").alias("window_start")
-    touched = arrivals.select("sensor_id", window_start).distinct()
-    affected = look_up(stored.select(*MEASUREMENT, window_start), touched, WINDOW_KEY, "left_semi")
-    together = affected.select(*MEASUREMENT).union(arrivals.select(*MEASUREMENT))
-    return congestion_windows(together.distinct())
+    touched = materialize(arrivals.select("sensor_id", window_start).distinct())
+    readings = stored.select("id", *MEASUREMENT, window_start)
+    return look_up_evenly(readings, touched, WINDOW_KEY, "id")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
+from junctionflow.distributed.joins import look_up_evenly
 from junctionflow.distributed.ordering import before, scan_in_order
 from junctionflow.distributed.percentiles import percentile, rank_histogram
 from junctionflow.functions.clock import local_day, local_hour, micros, micros_between
@@ -65,9 +66,8 @@ def anomalies(
         .agg(percentile(distance, 50).alias("usual_deviation"))
         .where(F.col("usual_deviation") > 0)
     )
-    # With its size known, Spark need not shuffle the readings to find that it is small.
     return (
-        hourly.join(materialize(usual), keys)
+        look_up_evenly(hourly, materialize(usual), keys, "id")
         .where(distance > deviations * F.col("usual_deviation"))
         .select("id", "sensor_id", "event_time", "avg_speed", "usual_speed", "usual_deviation")
     )

@@ -81,22 +81,28 @@ def lateness_sweep(
     ahead. A reading is dropped if its window ended at least the bound before that front.
     """
     believable = F.when(F.col("event_time") <= F.col("processing_time"), F.col("event_time"))
-    newest = F.max(believable).alias("newest")
-    batches = materialize(readings.groupBy("processing_time").agg(newest))
+    cells = materialize(
+        readings.groupBy("processing_time", span_start("event_time").alias("window_start")).agg(
+            F.max(believable).alias("newest"),
+            F.count("*").alias("readings"),
+            F.sum("vehicle_count").alias("vehicles"),
+        )
+    )
+    batches = materialize(cells.groupBy("processing_time").agg(F.max("newest").alias("newest")))
     fronts = scan_in_order(batches, [], ["processing_time"], front=before(F.max, F.col("newest")))
-    overdue = micros_between(span_start("event_time"), "front") - micros(WINDOW)
+    overdue = micros_between("window_start", "front") - micros(WINDOW)
 
     def losses(minutes: int) -> Column:
         late = F.col("overdue") >= micros(timedelta(minutes=minutes))
         return F.struct(
             F.lit(minutes).alias("bound_minutes"),
-            F.count("*").alias("readings"),
-            F.count_if(late).alias("dropped"),
-            F.sum(F.when(late, F.col("vehicle_count")).otherwise(0)).alias("dropped_vehicles"),
+            F.sum("readings").alias("readings"),
+            F.sum(F.when(late, F.col("readings")).otherwise(0)).alias("dropped"),
+            F.sum(F.when(late, F.col("vehicles")).otherwise(0)).alias("dropped_vehicles"),
         )
 
     return (
-        readings.join(materialize(fronts.drop("newest")), "processing_time")
+        cells.join(materialize(fronts.drop("newest")), "processing_time")
         .withColumn("overdue", overdue)
         .groupBy(local_day("processing_time", zone).alias("local_day"))
         .agg(F.array(*map(losses, bound_minutes)).alias("bounds"))

@@ -50,7 +50,7 @@ def test_the_congestion_index_is_exact_from_tiny_to_huge_windows(spark):
         vehicles = rng.choice([rng.randint(-5, 150) * readings, 2**31 - 1])
         windows.append((vehicles, Decimal(rng.randint(0, 90_000 * readings)) / 1000, readings))
     rows = spark.createDataFrame(windows, "vehicles long, total decimal(25,12), readings long")
-    index = traffic.congestion_index(*map(F.col, rows.columns))
+    index = traffic.congestion_index(rows.vehicles, traffic.Speeds(rows.total), rows.readings)
     found = rows.select("*", traffic.stored_index(index), index.exceeds(Decimal("0.6")))
     for vehicles, total, readings, stored, is_congested in found.collect():
         value = Fraction(vehicles, 150) * (1 - Fraction(total) / readings / 60)
@@ -62,7 +62,8 @@ def test_the_congestion_index_is_exact_from_tiny_to_huge_windows(spark):
     [(558, "41.32", 1.1580), (3069, "36.08", 8.1561), (579, "26.30", 2.1680)],
 )
 def test_known_indexes_follow_from_their_rounded_mean_speeds(spark, vehicles, speed, logged):
-    index = traffic.congestion_index(F.lit(vehicles), F.lit(Decimal(speed)), F.lit(1))
+    total = traffic.Speeds(F.lit(Decimal(speed)))
+    index = traffic.congestion_index(F.lit(vehicles), total, F.lit(1))
     (found,) = spark.range(1).select(traffic.stored_index(index)).first()
     assert float(found) == pytest.approx(logged, abs=vehicles / 150 * 0.005 / 60 + 0.00005)
 

@@ -13,7 +13,7 @@ from junctionflow.distributed.graphs import connected_components
 from junctionflow.distributed.joins import look_up
 from junctionflow.distributed.numbering import number_rows, with_serial_ids
 from junctionflow.distributed.ordering import before, overall, position, previous, scan_in_order
-from junctionflow.operators import cooldown, jam_network, window_series
+from junctionflow.operators import cooldown, jam_network, repair, window_series
 from junctionflow.plans.catalog import all_sql
 from junctionflow.schemas import ALERTS, JUNCTIONS, WINDOWS
 from junctionflow.sources.dataset import Dataset
@@ -167,3 +167,19 @@ def test_smoothing_holds_over_a_chain_of_thousands(spark):
         expected.append(0.3 * max(index, 0) + 0.7 * expected[-1])
     smoothed = window_series.smooth_index(frame(spark, WINDOWS, rows)).orderBy("run_length")
     assert [row.smoothed_index for row in smoothed.collect()] == pytest.approx(expected, rel=1e-11)
+
+
+def test_an_upsert_has_no_oversized_task_when_a_third_of_the_rows_are_copies(cluster):
+    own = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    stored = cluster.range(30_000).select(
+        "id",
+        (own % 100).cast("string").alias("sensor_id"),
+        F.timestamp_seconds(own).alias("event_time"),
+        F.lit(10).alias("vehicle_count"),
+        F.lit(40).alias("avg_speed"),
+    )
+    joined = repair.in_touched_windows(stored, stored)
+    assert "Broadcast" not in plan_of(joined)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 2 * 30_000 / 16
