@@ -4,6 +4,10 @@ A payload is one UTF-8 JSON object:
 
     {"sensor_id": "J2_B", "timestamp": "2026-05-09T06:34:59.999999+00:00",
      "vehicle_count": 90, "avg_speed_kmh": 30.0}
+
+A timestamp is ISO-8601 in its extended calendar form: `YYYY-MM-DDThh:mm:ss`, an optional fraction
+after a full stop, then `Z`, `+hh`, `+hhmm` or `+hh:mm` (or minus). Times without seconds, with a
+decimal comma, or in the basic, week or ordinal form are set aside. A speed is read as a double.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +24,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false"}
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _INTEGER = r"\A-?\d+\z"
+_JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _LIKE_OTHER_JSON = r"\A([-\d\[{\"]|true|false|NaN|Infinity)"
 
 
@@ -65,23 +70,21 @@ def _trusted(payload: Column, text: Column) -> Column:
 
 
 def _typed(payload: Column) -> Column:
-    time, speed = payload["timestamp"], payload["avg_speed_kmh"]
+    speed = payload["avg_speed_kmh"]
     return F.struct(
         payload.isNotNull().alias("is_object"),
         payload["sensor_id"].alias("sensor_id"),
-        F.when(time.rlike(_ISO_INSTANT), time.try_cast("timestamp")).alias("event_time"),
+        _instant(payload["timestamp"]).alias("event_time"),
         payload["vehicle_count"].alias("vehicle_count"),
         F.when(F.abs(speed) < float("inf"), speed).alias("avg_speed"),
     )
 
 
-def validate(messages: DataFrame) -> DataFrame:
-    """Decode messages and add the `reason` why one cannot be stored; null if it can.
+def _instant(text: Column) -> Column:
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
-    The reason is `malformed` or the name of the first field at fault. Only the limits of the
-    stored types are checked, so negative and implausible values pass. Valid messages lose their
-    raw bytes, which nothing downstream needs.
-    """
+
+def _first_fault() -> Column:
     fits = {
         "malformed": F.col("is_object"),
         "sensor_id": F.length("sensor_id") <= config.MAX_ID_LENGTH,
@@ -89,11 +92,20 @@ def validate(messages: DataFrame) -> DataFrame:
         "vehicle_count": F.col("vehicle_count").isNotNull(),
         "avg_speed_kmh": F.abs("avg_speed") < config.SPEED_OVERFLOW,
     }
-    reason = F.coalesce(*[F.when(~ok.eqNullSafe(True), fault) for fault, ok in fits.items()])
+    return F.coalesce(*[F.when(~ok.eqNullSafe(True), fault) for fault, ok in fits.items()])
+
+
+def validate(messages: DataFrame) -> DataFrame:
+    """Decode messages and add the `reason` why one cannot be stored; null if it can.
+
+    The reason is `malformed` or the name of the first field at fault. Only the limits of the
+    stored types are checked, so negative and implausible values pass. Valid messages lose their
+    raw bytes, which nothing downstream needs.
+    """
     rejected = F.col("reason").isNotNull()
     return (
         decode(messages)
-        .withColumn("reason", reason)
+        .withColumn("reason", _first_fault())
         .withColumns({raw: F.when(rejected, F.col(raw)) for raw in ("msg_key", "msg_value")})
         .drop("is_object")
     )
@@ -115,6 +127,35 @@ def measurements(messages: DataFrame) -> DataFrame:
     return accepted(validate(messages))
 
 
+def mend(rejects: DataFrame) -> DataFrame:
+    """Add to rejected messages whether they are `recovered` and, if so, their measurement.
+
+    Only whole JSON objects are mended. A missing or null id is taken from the message's key, a
+    timestamp from the field `event_time`, and a speed from the field `avg_speed`. A count or speed
+    in quotes is taken as a number if it is exactly one. The speed is not rounded.
+    """
+    fields = f"{PAYLOAD.text_ddl}, event_time string, avg_speed string"
+    text, key = F.col("_text"), F.col("msg_key").cast("string")
+    usable_key = F.when(F.is_valid_utf8(key) & (key != ""), key)
+    count, speed = text["vehicle_count"], F.coalesce(text["avg_speed_kmh"], text["avg_speed"])
+    is_count = count.rlike(_JSON_NUMBER) & count.rlike(_INTEGER)
+    mended = {
+        "sensor_id": F.when(text["sensor_id"].isNull(), usable_key).otherwise(F.col("sensor_id")),
+        "event_time": _instant(F.coalesce(text["timestamp"], text["event_time"])),
+        "vehicle_count": F.when(is_count, count.try_cast("int")),
+        "avg_speed": F.when(speed.rlike(_JSON_NUMBER), speed.try_cast("double")),
+    }
+    as_texts = F.from_json(F.col("msg_value").cast("string"), fields, _STANDARD_JSON)
+    return (
+        decode(rejects)
+        .withColumn("_text", F.when(F.col("is_object"), as_texts))
+        .withColumns(mended)
+        .withColumn("recovered", _first_fault().isNull())
+        .withColumns({name: F.when(F.col("recovered"), F.col(name)) for name in MEASUREMENT})
+        .drop("is_object", "_text")
+    )
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Add `msg_key` and `msg_value`: each reading as the message that its sensor would send."""
     payload = F.struct(

@@ -34,7 +34,7 @@ class Dataset(History):
         """A table as a stream that delivers each of its files once.
 
         A backlog comes in portions that suit the cluster's size, so a failure repeats only one.
-        Files are in no order of event time, so a job that needs that order takes them all at once.
+        Files are in no order of event time, so a job that needs that order cuts its own portions.
         """
         reader = self.spark.readStream.schema(table.ddl)
         if in_portions:

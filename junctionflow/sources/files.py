@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,8 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -42,12 +44,14 @@ class Location:
         self.create_bytes(text.encode())
 
     def create_bytes(self, content: bytes) -> None:
-        """Write a small new file. An existing one is an error."""
-        stream = self._files.create(self._path, False)
+        """Write a small new file, which appears whole or not at all. It must not exist yet."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        draft.move_to(self)
 
     def make_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends."""

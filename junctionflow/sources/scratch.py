@@ -2,11 +2,11 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from junctionflow.sources.files import Location
 
@@ -50,6 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def split[V](rows: DataFrame, by: Column, values: Iterable[V]) -> dict[V, DataFrame]:
+    """Like `materialize`, into a table for each of the numbers or dates that `by` takes."""
+    path = f"{scratch_folder(rows.sparkSession, 'slices')}/rows"
+    sliced = rows.withColumn("slice", by).hint("rebalance", "slice")
+    sliced.write.partitionBy("slice").parquet(path)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return {value: reader.parquet(f"{path}/slice={value}") for value in values}
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and their order."""
     _shared_folder(rows.sparkSession)

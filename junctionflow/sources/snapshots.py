@@ -1,8 +1,10 @@
-"""A table with one row per sensor that each stream batch replaces as a whole."""
+"""A table, such as one with a row per sensor, that each batch replaces as a whole."""
 
-from typing import NamedTuple
+import json
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from junctionflow.schemas import TableSpec
 from junctionflow.sources.files import Location
@@ -32,10 +34,14 @@ class SnapshotTable:
         folders = [self._folder(newest.number)] if newest else []
         return self._spark.read.schema(self._spec.ddl).parquet(*folders)
 
+    def last_batch(self) -> str | None:
+        """The batch that wrote the newest version, if there is one."""
+        newest = self._newest()
+        return newest.batch if newest else None
+
     def includes(self, batch: str) -> bool:
         """Whether this batch wrote the newest version, and so is being replayed."""
-        newest = self._newest()
-        return newest is not None and newest.batch == batch
+        return self.last_batch() == batch
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the newest version. They may be derived from `read`."""
@@ -55,3 +61,18 @@ class SnapshotTable:
             if name.startswith(_MARK)
         ]
         return max((_Version(int(number), batch) for number, batch in marks), default=None)
+
+
+class SnapshotNote(SnapshotTable):
+    """One small JSON value, replaced as safely as a table."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        super().__init__(spark, root, TableSpec(name, {"note": "string"}))
+
+    def value(self) -> Any:
+        """The newest value; None before the first."""
+        return None if self.last_batch() is None else json.loads(self.read().first().note)
+
+    def replace_value(self, value: Any, batch: str) -> None:
+        one_row = self._spark.range(1, numPartitions=1)
+        self.replace(one_row.withColumn("note", F.lit(json.dumps(value))), batch)

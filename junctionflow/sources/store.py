@@ -41,24 +41,11 @@ class TrafficStore(History):
         tables = (self.readings, self.windows, self.alerts)
         side_by_side(self.spark, [partial(table.register, database) for table in tables])
 
-    def load(
-        self,
-        history: History,
-        tables: tuple[TableSpec, ...] = HISTORY_TABLES,
-        first_day: date | None = None,
-        last_day: date | None = None,
-    ) -> None:
-        """Take over history with its ids, as a few sorted files per day. Twice stores it once.
-
-        Loading finished days from a live store into an archive merges the thousands of small
-        batches that a stream leaves in each.
-        """
-        if isinstance(history, TrafficStore) and history._is_at(self.location):
+    def load(self, history: History, tables: tuple[TableSpec, ...] = HISTORY_TABLES) -> None:
+        """Take over history with its ids, as a few sorted files per day. Twice stores it once."""
+        if isinstance(history, TrafficStore) and history.is_at(self.location):
             raise ValueError(f"loading {self.location} into itself would double its rows")
-        loads = [
-            partial(self.table(spec).load, history.read(spec, first_day, last_day), "history")
-            for spec in tables
-        ]
+        loads = [partial(self.table(spec).load, history.read(spec), "history") for spec in tables]
         side_by_side(self.spark, loads)
 
     def read(
@@ -70,5 +57,5 @@ class TrafficStore(History):
     def read_days(self, table: TableSpec, days: Sequence[str]) -> DataFrame:
         return self.table(table).verified().read(days)
 
-    def _is_at(self, location: str) -> bool:
+    def is_at(self, location: str) -> bool:
         return str(Location(self.spark, location)) == str(Location(self.spark, self.location))

@@ -1,36 +1,38 @@
 """Parquet tables partitioned by local day, written so that a repeated batch does no harm."""
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+import json
+from collections.abc import Iterable, Mapping
+from datetime import UTC, date, datetime
 from functools import cached_property, partial
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
 from junctionflow.distributed.concurrency import side_by_side
-from junctionflow.functions.clock import local_day
+from junctionflow.functions.clock import day_of, local_day, micros
 from junctionflow.schemas import ORIGIN, TableSpec
 from junctionflow.sources.files import Location
-from junctionflow.sources.scratch import cached, is_scratch
+from junctionflow.sources.scratch import is_scratch
 
-_DAY_PREFIX = "local_day="
+_DAY_PREFIX, _BATCH_PREFIX = "local_day=", "batch="
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-class DayTable:
-    """A table kept as `<root>/<name>/local_day=<date>/`. One job writes to it at a time.
+class LogTable:
+    """An append-only table kept as `<root>/<name>/local_day=<date>/batch=<name>/`.
 
     Besides its declared columns each row has the name of the `batch` that wrote it and, if it
-    came from a message, that message's partition and offset.
+    came from a message, that message's partition and offset. One job writes to it at a time.
     """
 
-    partitions: tuple[str, ...] = ("local_day",)
+    partitions = ("local_day", "batch")
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, zone: str = ZONE):
         self.spark, self.spec, self.zone = spark, spec, zone
         self.path = f"{root}/{spec.name}"
+        self._cutoffs = f"{self.path}.cutoffs"
         bookkeeping = {**ORIGIN, "local_day": "date", "batch": "string"}
         self._stored = TableSpec(spec.name, {**spec.types, **bookkeeping})
         self._declared = f"{spec.ddl}\ndays of {spec.time_column} in {zone}\n"
@@ -51,72 +53,68 @@ class DayTable:
 
     def days(self, first: date | None = None, last: date | None = None) -> list[str]:
         """The days that have a partition, as ISO dates; all of them, or those in a range."""
-        names = Location(self.spark, self.path).children()
-        days = [name.removeprefix(_DAY_PREFIX) for name in names if name.startswith(_DAY_PREFIX)]
-        return [day for day in days if str(first or day) <= day <= str(last or day)]
+        days = self._named(self.path, _DAY_PREFIX)
+        # Years past 9999 begin with a plus, which sorts before the digits.
+        places = {day: day.replace("+", "~") for day in days}
+        return [day for day, at in places.items() if str(first or at) <= at <= str(last or at)]
+
+    def batches(self, day: str) -> list[str]:
+        """The batches that have a partition on a day."""
+        return self._named(self.folder(day), _BATCH_PREFIX)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days on which rows of this table's shape fall: one value per day, not per row."""
-        days = rows.select(self._day().alias("day")).distinct()
+        days = rows.select(self.day().alias("day")).distinct()
         return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
 
     def scan(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows with their bookkeeping columns. Only the folders of `days` are listed."""
-        if days is None:
-            folders = [self.path] if Location(self.spark, self.path).exists() else []
-        else:
-            folders = [self._folder(day) for day in sorted(set(days) & set(self.days()))]
-        reader = self.spark.read.schema(self._stored.ddl)
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        return self._unexpired(self._scan_days(days))
+
+    def scan_batches(
+        self, batches: Mapping[str, Iterable[str]], with_expired: bool = False
+    ) -> DataFrame:
+        """Like `scan`, for some batches of each day; on request with expired rows still on disk."""
+        rows = self._scan([self.folder(day, name) for day in batches for name in batches[day]])
+        return rows if with_expired else self._unexpired(rows)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows with their declared columns."""
         return self.scan(days).select(*self.spec.columns)
 
-    @cached_property
-    def _definition(self) -> Location:
-        return Location(self.spark, f"{self.path}/_definition")
-
-    def _day(self) -> Column:
-        time = self.spec.time_column
-        return F.col(time) if self.spec.types[time] == "date" else local_day(time, self.zone)
-
-    def _folder(self, day: str, batch: str | None = None) -> str:
-        return f"{self.path}/{_DAY_PREFIX}{day}" + (f"/batch={batch}" if batch else "")
-
-    def _to_stored(self, rows: DataFrame, batch: str) -> DataFrame:
-        types = {**self.spec.types, **{c: t for c, t in ORIGIN.items() if c in rows.columns}}
-        typed = rows.select(*[F.col(column).cast(sql_type) for column, sql_type in types.items()])
-        return typed.withColumns({"local_day": self._day(), "batch": F.lit(batch)})
+    def highest_id(self, likely_batches: list[str]) -> int:
+        """The highest id on disk; 0 if there is none.
 
-    def _replace_partitions(self, stored: DataFrame) -> None:
-        """Spark stages the files and swaps in the partitions that they fall in, and no others."""
-        self.create()
-        writer = stored.write.partitionBy(*self.partitions).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-
-class LogTable(DayTable):
-    """An append-only table. Each batch has its own partition within a day."""
-
-    partitions = ("local_day", "batch")
+        With that of the batches likely to hold it as a lower bound, Parquet's statistics answer for
+        the rest of the table.
+        """
+        if not self.days():
+            return 0
+        stored = self._scan_days(None)
+        likely = stored.where(F.col("batch").isin(likely_batches)).agg(F.max("id")).first()[0] or 0
+        return stored.where(F.col("id") > likely).agg(F.max("id")).first()[0] or likely
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows as they are partitioned. Repeating a batch replaces its earlier attempt."""
         self._replace_partitions(self._to_stored(rows, batch))
 
-    def load(self, rows: DataFrame, batch: str) -> None:
-        """Like `append`, for bulk data: regrouped into evenly sized files, sorted for skipping."""
+    def load(self, rows: DataFrame, batch: str | Mapping[str, str]) -> None:
+        """Like `append`, for bulk data: regrouped into evenly sized files, sorted for skipping.
+
+        The batch may have a name of its own on each day.
+        """
         self._replace_partitions(self._clustered(self._to_stored(rows, batch)))
 
-    def purge(self, doomed: Column, days: Iterable[str]) -> list[str]:
-        """Rewrite the partitions of `days` that hold `doomed` rows with their other rows.
+    def expire(self, cutoff: datetime) -> list[str]:
+        """Take the rows dated before `cutoff` out of the table, for every reader and for good.
 
-        Those are staged before anything is replaced, so a failed job loses none of them. Folders
-        with nothing but doomed rows are cleared only in a scratch table of this application. In
-        any other they are left alone and returned, for the table's owner to delete.
+        Partitions that also hold other rows are rewritten with those, which are staged first, so a
+        failed job loses none of them. The cutoff is then recorded, and reads leave out what lies
+        before it. That makes wholly expired folders dead weight. They are returned for the table's
+        owner to delete, unless this application made the table itself and so may clear them.
         """
-        stored = self.verified().scan(days)
+        doomed = F.col(self.spec.time_column) < F.lit(cutoff)
+        stored = self.verified()._scan_days(self.days(last=day_of(cutoff, self.zone)))
         whole_day = F.bool_and("is_emptied").over(Window.partitionBy("day"))
         affected = (
             stored.groupBy(F.col("local_day").cast("string").alias("day"), "batch")
@@ -127,24 +125,81 @@ class LogTable(DayTable):
             .collect()
         )
         if trimmed := [part for part in affected if not part.is_emptied]:
-            in_trimmed_batch = F.col("batch").isin(*{part.batch for part in trimmed})
-            kept = self.scan(part.day for part in trimmed).where(in_trimmed_batch & ~doomed)
-            self._replace_partitions(self._clustered(kept))
+            rows = self._scan([self.folder(part.day, part.batch) for part in trimmed])
+            self._replace_partitions(self._clustered(rows.where(~doomed)))
+        moment = micros(cutoff - _EPOCH)
+        if not (note := Location(self.spark, f"{self._cutoffs}/{moment}")).exists():
+            note.create_text(str(moment))
 
-        folders = sorted(self._folder(part.day, part.batch) for part in affected if part.is_emptied)
+        folders = sorted(self.folder(part.day, part.batch) for part in affected if part.is_emptied)
         if not is_scratch(self.spark, self.path):
             return folders
         side_by_side(self.spark, [partial(self._clear, folder) for folder in folders])
         return []
 
     def register(self, database: str) -> None:
-        """Make the table, with the partitions that it has now, available to SQL by name."""
-        table = f"`{database}`.`{self.spec.name}`"
+        """Make the table, with the partitions that it has now, available to SQL by name.
+
+        The name is that of a view on `<name>_files`, which looks the cutoff up at every query.
+        """
+        name = f"`{database}`.{self.spec.name}"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({self.spec.ddl}, local_day date, batch string) "
+            f"CREATE TABLE IF NOT EXISTS {name}_files "
+            f"({self.spec.ddl}, local_day date, batch string) "
             f"USING parquet PARTITIONED BY (local_day, batch) LOCATION {sql_text(self.path)}"
         )
-        self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        self.spark.sql(f"MSCK REPAIR TABLE {name}_files SYNC PARTITIONS")
+        (cutoffs := Location(self.spark, self._cutoffs)).make_folder()
+        cutoff = f"SELECT max(bigint(value)) FROM text.`{str(cutoffs).replace('`', '``')}`"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_files "
+            f"WHERE (unix_micros({self.spec.time_column}) < ({cutoff})) IS NOT TRUE"
+        )
+
+    def day(self) -> Column:
+        """The day on which a row of this table's shape falls."""
+        time = self.spec.time_column
+        return F.col(time) if self.spec.types[time] == "date" else local_day(time, self.zone)
+
+    def folder(self, day: str, batch: str | None = None) -> str:
+        return f"{self.path}/{_DAY_PREFIX}{day}" + (f"/{_BATCH_PREFIX}{batch}" if batch else "")
+
+    @cached_property
+    def _definition(self) -> Location:
+        return Location(self.spark, f"{self.path}/_definition")
+
+    def _named(self, folder: str, prefix: str) -> list[str]:
+        names = Location(self.spark, folder).children()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _scan_days(self, days: Iterable[str] | None) -> DataFrame:
+        if days is None:
+            return self._scan([self.path] if Location(self.spark, self.path).exists() else [])
+        return self._scan([self.folder(day) for day in sorted(set(days) & set(self.days()))])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored.ddl)
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        names = Location(self.spark, self._cutoffs).children()
+        if not (cutoffs := [int(name) for name in names if name.lstrip("-").isdecimal()]):
+            return rows
+        cutoff = F.timestamp_micros(F.lit(max(cutoffs)))
+        on_later_days = rows.where(F.col("local_day") >= local_day(cutoff, self.zone))
+        return on_later_days.where(F.col(self.spec.time_column) >= cutoff)
+
+    def _to_stored(self, rows: DataFrame, batch: str | Mapping[str, str]) -> DataFrame:
+        types = {**self.spec.types, **{c: t for c, t in ORIGIN.items() if c in rows.columns}}
+        typed = rows.select(*[F.col(column).cast(sql_type) for column, sql_type in types.items()])
+        name = F.lit(batch) if isinstance(batch, str) else _per_day(batch, self.day())
+        return typed.withColumns({"local_day": self.day(), "batch": name})
+
+    def _replace_partitions(self, stored: DataFrame) -> None:
+        """Spark stages the files and swaps in the partitions that they fall in, and no others."""
+        self.create()
+        writer = stored.write.partitionBy(*self.partitions).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _clear(self, folder: str) -> None:
         self.scan([]).write.partitionBy("batch").parquet(folder, mode="overwrite")
@@ -156,33 +211,9 @@ class LogTable(DayTable):
         return balanced.sortWithinPartitions(*self.partitions, *sensor, self.spec.time_column)
 
 
-class KeyedTable(DayTable):
-    """A table that is updated in place, by rewriting only the days that a change touches."""
-
-    def load(self, rows: DataFrame, batch: str = "initial") -> None:
-        """Make `rows` the whole contents of the days on which they fall."""
-        self._replace_partitions(self._to_stored(rows, batch).hint("rebalance", "local_day"))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing those with the same `keys`, which include the time column."""
-        changes = changes.select(*self.spec.columns)
-        untouched = self.read(self.days_of(changes)).join(changes, list(keys), "left_anti")
-        self.load(untouched.unionByName(changes), uuid4().hex)
-
-    def fold(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str
-    ) -> None:
-        """Store `combine` of the stored and the new rows together, exactly once per batch.
-
-        A day that already carries this batch's name was written before a crash, and is skipped.
-        """
-        with cached(changes):
-            days = set(self.days_of(changes))
-            if days & set(self.days()):
-                days -= set(self.days_of(self.scan(days).where(F.col("batch") == batch)))
-            if days:
-                due = changes.where(self._day().cast("string").isin(*days))
-                self.load(combine(self.read(days).unionByName(due)), batch)
+def _per_day(values: Mapping[str, str], day: Column) -> Column:
+    """The value for each row's day, from a mapping by ISO date."""
+    return F.from_json(F.lit(json.dumps(values)), "map<string,string>")[day.cast("string")]
 
 
 def sql_text(text: str) -> str:

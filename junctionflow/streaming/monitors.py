@@ -17,10 +17,13 @@ from junctionflow.operators import incidents
 from junctionflow.operators.dashboard import latest_per_sensor
 from junctionflow.operators.messages import measurements
 from junctionflow.schemas import ORIGIN, TableSpec
+from junctionflow.sources.keyed import KeyedTable
 from junctionflow.sources.scratch import cached
 from junctionflow.sources.snapshots import SnapshotTable
-from junctionflow.sources.tables import KeyedTable, LogTable
+from junctionflow.sources.tables import LogTable
+from junctionflow.streaming.ordered import in_time_order, require_later
 from junctionflow.streaming.runner import Batch, Runner
+from junctionflow.streaming.sinks import caching
 
 _EVENT = {"sensor_id": "string", "event_time": "timestamp"}
 
@@ -35,6 +38,7 @@ JAM_CHANGES = TableSpec(
     },
     "event_time",
 )
+# Each sensor's last change and, with no state, its last reading.
 JAM_STATES = TableSpec("jam_states", JAM_CHANGES.types)
 
 OUTAGES = TableSpec(
@@ -75,7 +79,7 @@ SLOWNESS_WARNINGS = TableSpec(
 
 
 class JamMonitor:
-    """Logs when a junction becomes jammed or clears. Batches must come in event-time order."""
+    """Logs when a junction becomes jammed or clears. A batch out of time order is an error."""
 
     def __init__(self, spark: SparkSession, root: str, zone: str = config.ZONE):
         self._changes = LogTable(spark, root, JAM_CHANGES, zone)
@@ -84,23 +88,26 @@ class JamMonitor:
     def start(self, readings: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of stored readings."""
         speeds = readings.select("id", *_EVENT, "avg_speed")
-        return runner.start_batches(JAM_CHANGES.name, speeds, self._advance)
+        sink = in_time_order(self._advance, self._states)
+        return runner.start_batches(JAM_CHANGES.name, speeds, sink)
 
     def read(self) -> DataFrame:
         """Every change so far, with the time of the sensor's change before it."""
         return self._changes.read()
 
-    def _advance(self, readings: DataFrame, batch: Batch) -> None:
-        if self._states.includes(str(batch)):
-            return
-        states = self._states.read()
+    def _advance(self, readings: DataFrame, portion: str) -> None:
+        held = self._states.read()
+        states, last_seen = held.where("state IS NOT NULL"), held.where("state IS NULL")
+        require_later(readings, last_seen, ["event_time", "id"])
+        seen = latest_per_sensor(readings.unionByName(last_seen, allowMissingColumns=True))
         with cached(incidents.jam_changes(readings, states)) as changes:
-            self._changes.load(changes, str(batch))
-            self._states.replace(latest_per_sensor(changes.unionByName(states)), str(batch))
+            self._changes.load(changes, portion)
+            states = latest_per_sensor(changes.unionByName(states))
+            self._states.replace(states.unionByName(seen), portion)
 
 
 class SilenceMonitor:
-    """Logs sensor outages. Batches must come in event-time order."""
+    """Logs sensor outages. A batch out of time order is an error."""
 
     def __init__(
         self,
@@ -115,32 +122,32 @@ class SilenceMonitor:
 
     def start(self, readings: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of readings or measurements."""
-        return runner.start_batches(OUTAGES.name, readings.select(*_EVENT), self._advance)
+        sink = in_time_order(self._advance, self._last_seen)
+        return runner.start_batches(OUTAGES.name, readings.select(*_EVENT), sink)
 
     def read(self, now: datetime) -> DataFrame:
         """The outages that have ended, and those that last until `now`."""
         ongoing = incidents.open_outages(self._last_seen.read(), now, self._longest)
         return self._ended.read().unionByName(ongoing)
 
-    def _advance(self, readings: DataFrame, batch: Batch) -> None:
-        if self._last_seen.includes(str(batch)):
-            return
+    def _advance(self, readings: DataFrame, portion: str) -> None:
         last_seen = self._last_seen.read()
-        self._ended.load(incidents.ended_outages(readings, last_seen, self._longest), str(batch))
+        require_later(readings, last_seen, ["event_time"])
+        self._ended.load(incidents.ended_outages(readings, last_seen, self._longest), portion)
         newest = F.max("event_time").alias("event_time")
         seen = readings.unionByName(last_seen).groupBy("sensor_id").agg(newest)
-        self._last_seen.replace(seen, str(batch))
+        self._last_seen.replace(seen, portion)
 
 
 class IncidentMonitor:
     """Groups alerts into incidents, in whatever order they arrive.
 
     A late alert can extend an incident or join two. Incidents are stored cut at midnight, so a
-    batch rewrites only the days of its own alerts; `read` puts the parts together.
+    batch touches only the days of its own alerts; `read` puts the parts together.
     """
 
     def __init__(self, spark: SparkSession, root: str, zone: str = config.ZONE):
-        self._table = KeyedTable(spark, root, INCIDENTS, zone)
+        self._table = KeyedTable(spark, root, INCIDENTS, self._join_within_days, zone)
 
     def start(self, alerts: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of alerts."""
@@ -151,7 +158,7 @@ class IncidentMonitor:
         return incidents.join_incidents(self._table.read())
 
     def _add(self, alerts: DataFrame, batch: Batch) -> None:
-        self._table.fold(incidents.incident_pieces(alerts), self._join_within_days, str(batch))
+        self._table.fold(incidents.incident_pieces(alerts), str(batch))
 
     def _join_within_days(self, pieces: DataFrame) -> DataFrame:
         return incidents.join_incidents(pieces, within=[local_day("first_alert", self._table.zone)])
@@ -161,7 +168,7 @@ class AlertConfirmer:
     """Passes on the alerts whose window was found congested, whichever of the two comes first."""
 
     def __init__(self, spark: SparkSession, root: str, zone: str = config.ZONE):
-        self._table = KeyedTable(spark, root, CONFIRMATIONS, zone)
+        self._table = KeyedTable(spark, root, CONFIRMATIONS, incidents.confirm_alerts, zone)
 
     def start(self, alerts: DataFrame, change_log: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of alerts and one of window rows."""
@@ -174,7 +181,7 @@ class AlertConfirmer:
         return self._table.read().dropna(subset=["alert_id", "confirmed_at"])
 
     def _match(self, evidence: DataFrame, batch: Batch) -> None:
-        self._table.fold(evidence, incidents.confirm_alerts, str(batch))
+        self._table.fold(evidence, str(batch))
 
 
 class SlownessMonitor:
@@ -185,13 +192,17 @@ class SlownessMonitor:
         self._usual = SnapshotTable(spark, root, USUAL_SPEEDS)
         self._warnings = LogTable(spark, root, SLOWNESS_WARNINGS, zone)
 
+    def has_learnt(self) -> bool:
+        return self._usual.last_batch() is not None
+
     def learn(self, history: DataFrame) -> None:
         """Take the usual speeds from stored readings. They hold until this is called again."""
         self._usual.replace(incidents.usual_speeds(history, zone=self._zone), "history")
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
         """Watch a stream of raw messages."""
-        return runner.start_batches(SLOWNESS_WARNINGS.name, measurements(messages), self._warn)
+        sink = caching(self._warn)
+        return runner.start_batches(SLOWNESS_WARNINGS.name, measurements(messages), sink)
 
     def read(self) -> DataFrame:
         """Every warning so far, with the usual speed that it was measured against."""

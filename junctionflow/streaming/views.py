@@ -1,7 +1,5 @@
 """Tables that streams keep current, so that the dashboard need not search history."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +11,9 @@ from junctionflow.operators.dashboard import latest_per_sensor
 from junctionflow.operators.ingest import ARRIVAL_ORDER, as_readings
 from junctionflow.operators.messages import MEASUREMENT, measurements
 from junctionflow.schemas import ORIGIN, READINGS, TableSpec
+from junctionflow.sources.keyed import Combine, KeyedTable
 from junctionflow.sources.snapshots import SnapshotTable
-from junctionflow.sources.tables import KeyedTable, LogTable
+from junctionflow.sources.tables import LogTable
 from junctionflow.streaming.runner import Batch, Runner
 from junctionflow.streaming.sinks import Appender, caching
 
@@ -93,19 +92,12 @@ class DistinctReadings:
         return self._table.read()
 
 
-@dataclass(frozen=True)
-class _RunningTotals:
-    """A table whose columns other than `keys` are added to by each batch."""
-
-    table: KeyedTable
-    keys: tuple[str, ...]
-
-    def add(self, totals: DataFrame, batch: Batch) -> None:
-        self.table.fold(totals, self._summed, str(batch))
+def _summed_by(*keys: str) -> Combine:
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
+        return rows.groupBy(*keys).agg(*sums)
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(column).alias(column) for column in rows.columns if column not in self.keys]
-        return rows.groupBy(*self.keys).agg(*sums)
+    return combine
 
 
 class DeploymentBoard:
@@ -118,8 +110,8 @@ class DeploymentBoard:
     def __init__(self, spark: SparkSession, root: str, zone: str = config.ZONE):
         keys = deployment.JUNCTION_DAY
         self._zone = zone
-        self._hourly = _RunningTotals(KeyedTable(spark, root, HOURLY_TOTALS, zone), (*keys, "hour"))
-        self._alerts = _RunningTotals(KeyedTable(spark, root, ALERT_COUNTS, zone), keys)
+        self._hourly = KeyedTable(spark, root, HOURLY_TOTALS, _summed_by(*keys, "hour"), zone)
+        self._alerts = KeyedTable(spark, root, ALERT_COUNTS, _summed_by(*keys), zone)
 
     def start(self, readings: DataFrame, alerts: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start one query for a stream of stored readings and one for a stream of alerts."""
@@ -131,13 +123,13 @@ class DeploymentBoard:
 
     def read(self, days: list[str] | None = None) -> DataFrame:
         """The scores of all days, or of the given ISO dates."""
-        hourly, counts = self._hourly.table.read(days), self._alerts.table.read(days)
+        hourly, counts = self._hourly.read(days), self._alerts.read(days)
         return deployment.score_totals(hourly, counts, deployment.JUNCTION_DAY)
 
     def _add_readings(self, readings: DataFrame, batch: Batch) -> None:
         totals = deployment.hourly_totals(readings, deployment.JUNCTION_DAY, self._zone)
-        self._hourly.add(totals, batch)
+        self._hourly.fold(totals, str(batch))
 
     def _add_alerts(self, alerts: DataFrame, batch: Batch) -> None:
         counts = deployment.alert_counts(alerts, deployment.JUNCTION_DAY, self._zone)
-        self._alerts.add(counts, batch)
+        self._alerts.fold(counts, str(batch))

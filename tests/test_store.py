@@ -18,7 +18,7 @@ from junctionflow.sources.database import embedded_database
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.snapshots import SnapshotTable
 from junctionflow.sources.store import TrafficStore
-from junctionflow.sources.tables import KeyedTable, LogTable
+from junctionflow.sources.tables import LogTable
 from tests.awkward import DAMAGED_LINES
 from tests.support import assert_same_rows, frame, local, reading
 
@@ -96,7 +96,7 @@ def test_every_kind_of_history_returns_the_same_days(spark, history, awkward, tm
 def test_rows_that_a_retry_inserted_twice_are_read_once(spark, history):
     database = embedded_database(spark)
     for _ in range(2):
-        database.append(WINDOWS, history.read(WINDOWS))
+        database.append(WINDOWS, history.read(WINDOWS).union(history.read(WINDOWS)))
     assert_same_rows(database.read(WINDOWS), history.read(WINDOWS))
 
 
@@ -114,15 +114,23 @@ def test_retention_clears_expired_readings_from_a_scratch_stores_files(spark):
     assert sorted(folder.glob("**/*.parquet")) == files
 
 
-def test_retention_leaves_a_lasting_stores_expired_folders_to_its_owner(spark, tmp_path):
+def test_no_reader_of_a_lasting_store_sees_its_expired_folders(spark, tmp_path):
     store = streamed_store(spark, str(tmp_path))
+    store.register("lasting")
+    assert spark.table("lasting.sensor_readings").count() == 8
     expired = upkeep.apply_retention(store, NOW)
     assert [folder.removeprefix(f"{store.readings.path}/") for folder in expired] == [
         "local_day=2000-01-01",
         "local_day=2025-02-11",
         "local_day=2025-02-12/batch=all_expired",
     ]
-    assert ids_in(store.read(READINGS)) == [1, 2, 3, 5, 6, 7, 8]
+    assert all(Path(folder).exists() for folder in expired)
+    another_reader = TrafficStore(spark, str(tmp_path))
+    assert ids_in(another_reader.read(READINGS)) == [5, 7, 8]
+    assert ids_in(another_reader.read_days(READINGS, ["2025-02-11", "2025-02-12"])) == [5, 7]
+    assert ids_in(spark.newSession().table("lasting.sensor_readings")) == [5, 7, 8]
+    assert upkeep.apply_retention(store, NOW, days=31) != expired
+    assert ids_in(store.read(READINGS)) == [5, 7, 8]
 
 
 def test_a_failed_purge_loses_nothing(spark, monkeypatch):
@@ -163,7 +171,7 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, tmp
 
 
 def test_an_upsert_leaves_other_windows_alone_and_can_be_rerun(spark, history, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), upkeep.WINDOWS_BY_KEY)
+    table = upkeep.windows_by_key(spark, str(tmp_path))
     queries.congestion_windows_upsert(spark, history.folder, str(tmp_path))
     once = table.read().toArrow()
     touched = queries.congestion_windows_upsert(spark, history.folder, str(tmp_path))
@@ -174,6 +182,50 @@ def test_an_upsert_leaves_other_windows_alone_and_can_be_rerun(spark, history, t
     assert_same_rows(now, earlier)
 
 
+def counted(spark, counts: dict[int, int]):
+    rows = [reading(0, f"J{sensor}", NOW, count) for sensor, count in counts.items()]
+    return frame(spark, READINGS, rows)
+
+
+def counts_in(table) -> dict[int, int]:
+    return {int(row.sensor_id[1:]): row.vehicle_count for row in table.read().collect()}
+
+
+def test_small_batches_leave_the_bulk_of_their_day_alone(spark, tmp_path):
+    table, wanted = upkeep.readings_by_key(spark, str(tmp_path)), dict.fromkeys(range(100), 0)
+    table.fold(counted(spark, wanted), "bulk")
+    bulk = list(tmp_path.glob("readings_by_key/**/*.parquet"))
+    for number in range(1, 7):
+        wanted[number % 4] = number
+        table.fold(counted(spark, {number % 4: number}), str(number))
+    table.fold(counted(spark, {0: 99}), "6")
+    assert counts_in(table) == wanted
+    assert bulk and all(path.exists() for path in bulk)
+    assert len(list(tmp_path.glob("readings_by_key/*/batch=*"))) <= 4
+
+
+def test_a_crash_while_a_day_is_swapped_loses_nothing(spark, tmp_path, monkeypatch):
+    table, write = upkeep.readings_by_key(spark, str(tmp_path)), LogTable._replace_partitions
+    table.fold(counted(spark, {1: 1, 2: 2}), "first")
+    table.fold(counted(spark, {2: 3}), "second")
+
+    def swap_in_half_and_die(slots, rows):
+        write(slots, rows.limit(1))
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(LogTable, "_replace_partitions", swap_in_half_and_die)
+        table.fold(counted(spark, {3: 4, 4: 5}), "third")
+    assert counts_in(table) == {1: 1, 2: 3}
+    table.fold(counted(spark, {3: 4, 4: 5}), "third")
+    assert counts_in(table) == {1: 1, 2: 3, 3: 4, 4: 5}
+
+
+def test_deduplication_can_be_rerun_into_its_folder(spark, awkward_dir, tmp_path):
+    runs = [queries.deduplicate_readings(spark, awkward_dir, str(tmp_path)).toArrow() for _ in "12"]
+    assert_same_rows(*runs)
+
+
 def test_deduplicating_twice_removes_nothing_more(history):
     once = repair.deduplicate(history.read(READINGS))
     assert_same_rows(repair.deduplicate(once), once.withColumn("copies", F.lit(1).cast("long")))
