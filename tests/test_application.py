@@ -1,23 +1,27 @@
 """The streaming application: what it stores, how it treats late data, and how it fails."""
 
 import os
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from junctionflow.config import RAW_TOPIC
 from junctionflow.operators.congestion import current_windows
 from junctionflow.plans.catalog import sql_of
 from junctionflow.plans.deployment.queries import messages_to_deployment
 from junctionflow.plans.ingestion import queries
-from junctionflow.schemas import ALERTS, HISTORY_TABLES, MESSAGES, READINGS, WINDOWS
+from junctionflow.schemas import ALERTS, HISTORY_TABLES, MESSAGES, READINGS, REJECTS, WINDOWS
 from junctionflow.sources.database import embedded_database
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.store import TrafficStore
 from junctionflow.sources.tables import LogTable
+from junctionflow.sources.topics import FolderBroker
 from junctionflow.streaming import runner
 from junctionflow.streaming.application import TrafficApplication
 from junctionflow.streaming.drill import run_until_crash
@@ -29,6 +33,7 @@ from tests.support import (
     local,
     message,
     payload,
+    plan_of,
     reading,
     run_sql,
     tuples_of,
@@ -227,3 +232,62 @@ def test_a_mirror_gets_the_same_rows_with_ids_above_its_own(spark, site):
     first, second = [row.id for row in site.store.read(READINGS).orderBy("id").collect()]
     assert 701 == first < second
     assert site.store.read(ALERTS).count() == 1
+
+
+def test_a_database_alone_holds_each_row_once_after_a_crash(spark, site):
+    database = embedded_database(spark)
+    application = replace(site.application, store=database)
+    site.send(measured("12:01", 1), measured("12:02", 2, speed=40), b"\xff", None)
+    run_until_crash(application, site.stream)
+    site.send(measured("12:03", 4))
+    application.run(site.stream)
+
+    def column(table, name: str) -> list:
+        return sorted(value for (value,) in database.read(table).select(name).collect())
+
+    assert column(READINGS, "vehicle_count") == [1, 2, 4]
+    assert column(ALERTS, "vehicle_count") == [1, 4]
+    assert column(WINDOWS, "total_vehicle_count") == [3, 7]
+    rejects = database.read(REJECTS).select("msg_offset", "msg_value", "reason")
+    assert sorted(tuples_of(rejects)) == [(2, b"\xff", "malformed"), (3, None, "malformed")]
+    assert not (site.folder / "store").exists()
+    for change, refusal in (('"id" = 1', "duplicate key"), ('"avg_speed" = NULL', "NULL value")):
+        with pytest.raises(Py4JJavaError, match=refusal), database.transaction() as statement:
+            statement.execute(f"UPDATE sensor_readings SET {change}")
+
+
+def test_one_alert_and_one_reject_are_sought_by_all_the_batchs_tasks(site, monkeypatch):
+    plans, append = {}, LogTable.append
+
+    def note_plan(table, rows, batch):
+        plans[table.spec.name] = plan_of(rows)
+        append(table, rows, batch)
+
+    monkeypatch.setattr(LogTable, "append", note_plan)
+    for value in (measured("12:01", 1), b"", *[measured("12:01", 1, speed=40)] * 4):
+        site.send(value)
+    site.run(tables=(ALERTS,))
+    for table in (ALERTS, REJECTS):
+        steps = re.findall(r"Coalesce|Exchange|Filter", plans[table.name])
+        assert steps[steps.index("Filter") - 1] == "Exchange"
+
+
+def test_a_clock_reset_to_before_the_epoch_is_not_late_in_the_first_batch(spark, tmp_path):
+    times = ["1970-01-01T00:00:00+05:30", "1900-01-01T00:00:00+00:00"]
+    values = [payload("J1", datetime.fromisoformat(time)) for time in times]
+    sent = [message(0, values[0]), message(1, values[1])]
+    sent += [message(2, values[1], local("2025-03-15 08:00"))]
+    counted = queries.late_readings_stream(spark, write_dataset(tmp_path, traffic_messages=sent))
+    assert sorted(tuples_of(counted.select("window_start", "readings", "counted_readings"))) == [
+        (datetime.fromisoformat(times[1]), 2, 1),
+        (datetime.fromisoformat(times[0]), 1, 1),
+    ]
+
+
+def test_a_given_broker_is_joined_at_its_newest_offsets_and_followed_from_there(spark, tmp_path):
+    broker, out = FolderBroker(spark, str(tmp_path / "topics")), str(tmp_path / "out")
+    for offset, wanted in enumerate([[], [("J1", 2)]]):
+        sent = frame(spark, MESSAGES, [message(offset, measured("12:01", 2**offset))])
+        broker.publish(sent, RAW_TOPIC)
+        summary = queries.broker_live_ingest(spark, "unused", broker=broker, out_dir=out)
+        assert tuples_of(summary.select("sensor_id", "vehicles")) == wanted
