@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctionflow import config
 from junctionflow.jobs import exports, publishing, upkeep
+from junctionflow.jobs.nightly import archive_finished_days, export_and_expire
 from junctionflow.plans.catalog import all_queries
 from junctionflow.schemas import READINGS
 from junctionflow.session import build_session
@@ -46,13 +47,20 @@ def init(spark: SparkSession, options: Options) -> None:
 
 
 def stream(spark: SparkSession, options: Options) -> None:
-    """Stream sensor messages into the readings, alert and window tables."""
+    """Stream sensor messages into the tables of a store, a database or both."""
+    if not (options.store or options.jdbc):
+        raise SystemExit("stream needs --store or --jdbc")
+    lateness = options.lateness
+    # A dump's files come in no order of time, so what was late would depend on their batching.
+    if lateness is None and not options.data:
+        lateness = config.LATENESS
+    database = _database(spark, options) if options.jdbc else None
     application = TrafficApplication(
-        _store(spark, options),
+        _store(spark, options) if options.store else database,
         Runner(options.checkpoints, options.live),
-        lateness=None if options.keep_late else options.lateness,
+        lateness=None if options.keep_late else lateness,
         clock_tolerance=options.clock_tolerance,
-        mirror=_database(spark, options) if options.jdbc else None,
+        mirror=database if options.store else None,
     )
     application.run(_messages(spark, options))
 
@@ -97,16 +105,21 @@ def report(spark: SparkSession, options: Options) -> None:
 
 
 def purge(spark: SparkSession, options: Options) -> None:
-    """Trim expired readings from the store, and print the folders that hold nothing else."""
+    """Expire old readings for every reader, and print the folders that hold nothing else."""
     for folder in upkeep.apply_retention(_store(spark, options), _now(options), options.days):
         print(folder)
 
 
 def archive(spark: SparkSession, options: Options) -> None:
-    """Copy a finished day, or with --until a range, into the store at --out as few sorted files."""
-    target = TrafficStore(spark, options.out, options.zone).create()
-    last_day = options.until or options.day
-    target.load(_history(spark, options), first_day=options.day, last_day=last_day)
+    """Copy what is new of the finished days into the store at --out, as few sorted files."""
+    archive_finished_days(_store(spark, options), options.out, _now(options))
+
+
+def nightly(spark: SparkSession, options: Options) -> None:
+    """Export every day that gained rows, then purge, printing the folders that have expired."""
+    store = _store(spark, options)
+    for folder in export_and_expire(store, options.out, _now(options), options.days):
+        print(folder)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -187,8 +200,7 @@ def _flags() -> dict[str, dict]:
         "--live": {"action": "store_true", "help": "keep running instead of ending when idle"},
         "--lateness": {
             "type": _minutes,
-            "default": config.LATENESS,
-            "help": "minutes for which a window takes late readings (%(default)s)",
+            "help": "minutes for which a window takes late readings (10; for --data, no limit)",
         },
         "--clock-tolerance": {
             "type": _minutes,
@@ -226,11 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     history, broker = ["--store", "--data", "--jdbc"], ["--kafka", "--topics"]
     tables = ["--jdbc-options", "--zone"]
     subscription = ["--kafka-options", "--topic", "--from-earliest", "--live"]
+    lateness = ["--lateness", "--keep-late", "--clock-tolerance"]
     add(init, [["--store"]], ["--data", "--jdbc", "--register", *tables])
     add(
         stream,
-        [[*broker, "--data"], ["--store"], ["--checkpoints"]],
-        [*subscription, "--lateness", "--keep-late", "--clock-tolerance", "--jdbc", *tables],
+        [[*broker, "--data"], ["--checkpoints"]],
+        ["--store", "--jdbc", *tables, *subscription, *lateness],
     )
     add(forward, [broker, ["--checkpoints"]], subscription)
     add(latest, [[*broker, "--data"], ["--latest"], ["--checkpoints"]], subscription)
@@ -239,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     add(export, [history, ["--day"], ["--out"]], ["--until", *tables])
     add(report, [history, ["--day"], ["--out"]], tables)
     add(purge, [["--store"]], ["--now", "--days", "--zone"])
-    add(archive, [history, ["--day"], ["--out"]], ["--until", *tables])
+    add(archive, [["--store"], ["--out"]], ["--now", "--zone"])
+    add(nightly, [["--store"], ["--out"]], ["--now", "--days", "--zone"])
     add(query, [["--data"]], ["name", "--now", "--day", "--cutoff", "--work", "--out"])
     return parser

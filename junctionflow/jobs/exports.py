@@ -4,6 +4,7 @@ Every export is a data set named `<name>_<date>.csv` in the output folder. Its p
 start with the header, and hold the rows in order when taken by name.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -22,8 +23,9 @@ from junctionflow.schemas import ALERTS, HISTORY_TABLES, READINGS, TableSpec
 from junctionflow.sources.files import Location
 from junctionflow.sources.formats import read_csv, write_csv
 from junctionflow.sources.history import History
-from junctionflow.sources.scratch import materialize
+from junctionflow.sources.scratch import materialize, split
 
+_ROWS_IN_ONE_TASK = 1_000_000
 _MANIFEST = pa.schema(
     {
         "table_name": pa.string(),
@@ -64,6 +66,25 @@ def backfill(history: History, first_day: date, last_day: date, folder: str) ->
     return _export_tables(history.spark, export)
 
 
+def export_days(history: History, table: TableSpec, days: list[str], folder: str) -> None:
+    """Export scattered days of one table, given as ISO dates."""
+    _table_series(history, table, folder).write_days(days)
+
+
+def exported_days(spark: SparkSession, table: TableSpec, folder: str) -> list[str]:
+    """The days for which a folder holds an export of a table."""
+    pattern = re.compile(rf"{export_name(table.name, '(.+)')}\.csv")
+    names = Location(spark, folder).children()
+    return [found[1] for found in map(pattern.fullmatch, names) if found]
+
+
+def read_exports(spark: SparkSession, table: TableSpec, days: list[str], folder: str) -> DataFrame:
+    """The rows of a table's exports for those of the days that have one."""
+    present = sorted(set(days) & set(exported_days(spark, table, folder)))
+    paths = [f"{folder}/{export_name(table.name, day)}.csv" for day in present]
+    return read_csv(spark, paths, table.ddl)
+
+
 def export_reports(history: History, day: date, folder: str) -> Reports:
     """Export one local day's hourly volumes and police deployment ranking."""
     readings, alerts = history.read(READINGS, day, day), history.read(ALERTS, day, day)
@@ -109,23 +130,38 @@ class _DailySeries:
     order: list[Column]
     history: History
 
-    def write_day(self, day: str) -> int:
+    def write_day(self, day: str, rows: DataFrame | None = None) -> int:
         """Write or replace one day's data set, and return its number of rows."""
         written = Observation()
-        rows = self.rows_on([day]).drop("day").orderBy(*self.order)
+        rows = (self.rows_on([day]) if rows is None else rows).drop("day").orderBy(*self.order)
         counted = rows.observe(written, F.count("*").alias("rows"))
         write_csv(counted, self.folder, export_name(self.name, day), self.history.zone)
         return written.get["rows"]
 
     def write_days(self, days: list[str]) -> dict[str, int]:
-        """Days without a data set are done in one pass. `write_day` replaces the others."""
-        spark = self.history.spark
-        present = set(Location(spark, self.folder).children())
+        """Write or replace the data sets of many days, in a few passes over the rows."""
+        present = set(Location(self.history.spark, self.folder).children())
         absent = [day for day in days if self._file_name(day) not in present]
         counts = self._write_together(absent) if absent else {}
         rest = [day for day in days if day not in counts]
-        written = side_by_side(spark, [partial(self.write_day, day) for day in rest])
-        return counts | dict(zip(rest, written))
+        return counts | (self._replace_each(rest) if rest else {})
+
+    def _replace_each(self, days: list[str]) -> dict[str, int]:
+        """Split the rows by day once, and overwrite each data set from its own slice."""
+        rows = self.rows_on(days)
+        counts = dict(rows.groupBy(F.col("day").cast("string")).count().collect())
+        slices = split(rows, F.col("day"), counts)
+
+        def replace(day: str) -> None:
+            if counts.get(day, 0) > _ROWS_IN_ONE_TASK:
+                self.write_day(day, slices[day])
+                return
+            own = slices.get(day, rows.limit(0)).drop("day")
+            ordered = own.coalesce(1).sortWithinPartitions(*self.order)
+            write_csv(ordered, self.folder, export_name(self.name, day), self.history.zone)
+
+        side_by_side(self.history.spark, [partial(replace, day) for day in days])
+        return dict.fromkeys(days, 0) | counts
 
     def _write_together(self, days: list[str]) -> dict[str, int]:
         spark, rows = self.history.spark, self.rows_on(days)

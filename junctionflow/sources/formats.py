@@ -42,7 +42,7 @@ def write_csv(
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. A record that does not fit the schema is an error.
 
     CSV cannot tell empty text from none; it is read as empty.

@@ -1,5 +1,6 @@
 """A day in the life of the command line."""
 
+import os
 import re
 from pathlib import Path
 
@@ -7,9 +8,18 @@ import pytest
 
 from junctionflow.cli import main
 from junctionflow.plans.catalog import all_queries
-from junctionflow.schemas import READINGS
+from junctionflow.schemas import MESSAGES, READINGS
 from junctionflow.sources.store import TrafficStore
-from tests.support import assert_same_rows, local, part_files, reading, write_dataset
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    local,
+    message,
+    part_files,
+    payload,
+    reading,
+    write_dataset,
+)
 
 NOW = "2025-03-14T19:00+05:30"
 
@@ -48,12 +58,24 @@ def test_from_readings_over_a_topic_to_reports(spark, data, tmp_path, capsys):
     run("dashboard", store=store, now=NOW, out=out)
     assert spark.read.json(str(out / "deployment_ranking.json")).count() == 2
 
-    run("archive", store=store, day="2025-01-01", out=archive)
+    run("archive", store=store, now=NOW, out=archive)
     run("purge", store=store, now=NOW)
     assert TrafficStore(spark, str(archive)).read(READINGS).count() == 1
     assert capsys.readouterr().out == f"{store}/sensor_readings/local_day=2025-01-01\n"
 
 
+def test_a_dump_gives_the_same_windows_in_one_portion_and_in_four(spark, tmp_path, monkeypatch):
+    for hour in range(4):
+        sent = message(hour, payload("J1", local(f"{15 - hour}:00")))
+        os.utime(add_file(tmp_path, MESSAGES, [sent]), (hour, hour))
+    for portions in (1, 4):
+        store = TrafficStore(spark, str(tmp_path / f"store{portions}"))
+        run("stream", data=tmp_path, store=store.location, checkpoints=tmp_path / str(portions))
+        assert store.windows.scan().select("batch").distinct().count() == portions
+        assert [row.total_vehicle_count for row in store.windows.read().collect()] == [10] * 4
+        monkeypatch.setattr("junctionflow.sources.dataset._PORTION_BYTES_PER_CORE", 1)
+
+
 def test_the_live_view_can_come_from_a_streamed_table(spark, data, tmp_path):
     topics, latest, progress = map(tmp_path.joinpath, ("topics", "latest", "progress"))
     run("publish", data=data, topics=topics)

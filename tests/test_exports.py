@@ -113,6 +113,25 @@ def test_a_rerun_replaces_its_own_days_and_no_others(spark, history, tmp_path):
     assert part_files(out / "sensor_readings_2025-03-14.csv") == other_day
 
 
+def test_a_rerun_reads_its_source_no_more_often_for_more_days(spark, tmp_path, monkeypatch):
+    rows = [reading(day, "J1", local(f"2025-03-0{day} 08:00")) for day in range(1, 7)]
+    source = Dataset(spark, write_dataset(tmp_path, sensor_readings=rows))
+    days = [str(row["event_time"].date()) for row in rows]
+    exports.export_days(source, READINGS, days, str(tmp_path))
+    scans = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    watched = source.read(READINGS).mapInArrow(counting, READINGS.ddl)
+    monkeypatch.setattr(Dataset, "read", lambda *_: watched)
+    exports.export_days(source, READINGS, days[:2], str(tmp_path))
+    for_two_days = scans.value
+    exports.export_days(source, READINGS, days, str(tmp_path))
+    assert scans.value == 2 * for_two_days > 0
+
+
 def test_reports_are_sorted_and_replaced(history, awkward_dir, tmp_path):
     for _ in range(2):
         exports.export_reports(history, DAY, str(tmp_path))
