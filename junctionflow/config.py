@@ -13,6 +13,9 @@ CAPACITY = 150
 SPEED_LIMIT = 60
 CONGESTED_ABOVE = Decimal("0.6")
 
+# How far ahead of its arrival a reading may be dated before its sensor's clock is doubted.
+CLOCK_TOLERANCE = timedelta(minutes=1)
+
 # Speeds in km/h under which a reading raises an alert, or is shown as slow.
 CRITICAL_BELOW = 10
 SLOW_BELOW = 15

@@ -84,10 +84,15 @@ def _whole(amount: Column, unit: timedelta) -> Column:
     return F.call_function("div", amount, F.lit(micros(unit))).cast("int")
 
 
+def local_span(time: Column | str, span: timedelta, zone: str = ZONE) -> Column:
+    """How many whole spans a wall clock in `zone` has gone through since 1970-01-01 00:00."""
+    wall = _wall_micros(time, zone)
+    return _whole(wall - F.pmod(wall, micros(span)), span)
+
+
 def local_day(time: Column | str, zone: str = ZONE) -> Column:
     """The local date."""
-    wall = _wall_micros(time, zone)
-    return F.date_from_unix_date(_whole(wall - F.pmod(wall, micros(DAY)), DAY))
+    return F.date_from_unix_date(local_span(time, DAY, zone))
 
 
 def local_hour(time: Column | str, zone: str = ZONE) -> Column:

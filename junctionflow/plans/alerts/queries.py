@@ -91,6 +91,7 @@ def baseline_deviation_stream(
     data = Dataset(spark, data_dir)
     folder, runner = stream_folder(spark, out_dir)
     monitor = monitors.SlownessMonitor(spark, folder)
-    monitor.learn(data.read(READINGS))
+    if not monitor.has_learnt():
+        monitor.learn(data.read(READINGS))
     await_all(monitor.start(data.message_stream(), runner))
     return monitor.read()

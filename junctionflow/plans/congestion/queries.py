@@ -5,16 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from junctionflow.config import CLOCK_TOLERANCE, LATENESS
 from junctionflow.operators import congestion, window_series
 from junctionflow.operators.congestion import WINDOW_KEY, WindowRule
 from junctionflow.operators.messages import measurements
 from junctionflow.plans.workspace import stream_backlog, stream_folder
 from junctionflow.schemas import ALERTS, JUNCTIONS, READINGS, WINDOWS
 from junctionflow.sources.dataset import Dataset
-from junctionflow.sources.replay import DailyReplay
+from junctionflow.sources.replay import Replay
 from junctionflow.sources.store import TrafficStore
 from junctionflow.streaming.application import COUNTED_WINDOWS, TrafficApplication
-from junctionflow.streaming.runner import batch_number
+from junctionflow.streaming.guarded import GuardedWindows
+from junctionflow.streaming.runner import await_all, batch_number
 
 _TOTALS = ("readings", "total_vehicle_count")
 _RATING = ("avg_speed_window", "congestion_index", "is_congested")
@@ -44,15 +46,31 @@ def window_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, runner = stream_folder(spark, None)
     store = TrafficStore(spark, folder)
     application = TrafficApplication(store, runner, (COUNTED_WINDOWS,), lateness=None)
-    replay = DailyReplay(Dataset(spark, data_dir).messages())
+    replay = Replay(Dataset(spark, data_dir).messages())
     days = []
-    for day in replay.deliver():
+    for start in replay.deliver():
         application.run(replay.stream)
-        days.append(day)
+        days.append(start.date())
     batch_day = F.lit(days).cast("array<date>")[batch_number(F.col("batch"))].alias("batch_day")
     return store.table(COUNTED_WINDOWS).scan().select(batch_day, *WINDOW_KEY, *_TOTALS)
 
 
+def clock_guarded_windows_stream(
+    spark: SparkSession,
+    data_dir: str,
+    lateness: timedelta = LATENESS,
+    tolerance: timedelta = CLOCK_TOLERANCE,
+) -> DataFrame:
+    """Replay the backlog in six-hour batches under a lateness bound that no fast clock can move."""
+    folder, runner = stream_folder(spark, None)
+    windows = GuardedWindows(spark, folder, lateness, tolerance)
+    replay = Replay(Dataset(spark, data_dir).messages(), timedelta(hours=6))
+    for _ in replay.deliver():
+        await_all(windows.start(replay.stream, runner))
+    counts = "readings", "ahead_readings", "total_vehicle_count"
+    return windows.read().select(*WINDOW_KEY, *counts, "congestion_index", "is_congested")
+
+
 def floored_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion windows from a dump of messages, with a negative index shown as zero."""
     readings = measurements(Dataset(spark, data_dir).messages())

@@ -11,4 +11,5 @@ FIRST_DAY = date(2025, 2, 3)
 LAST_DAY = date(2025, 3, 14)
 TRAINING_CUTOFF = datetime(2025, 3, 8, tzinfo=ZoneInfo(ZONE))
 CRASH_TIME = datetime(2025, 3, 17, 0, 1, tzinfo=ZoneInfo(ZONE))
+NIGHTLY_RUNS = tuple(datetime(2025, 3, day, 23, tzinfo=ZoneInfo(ZONE)) for day in (13, 14))
 PICKED_JUNCTIONS = ("J1_GRAND_ORLEVANE", "J0_UNKNOWN")

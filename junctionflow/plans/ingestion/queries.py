@@ -9,20 +9,23 @@ from junctionflow.config import CRITICAL_TOPIC, RAW_TOPIC
 from junctionflow.distributed.balancing import spread
 from junctionflow.functions.clock import span_start
 from junctionflow.functions.traffic import stored_speed
-from junctionflow.jobs import publishing
+from junctionflow.jobs import publishing, upkeep
 from junctionflow.operators import ingest, messages
 from junctionflow.operators.congestion import WINDOW_KEY, current_windows
 from junctionflow.operators.messages import MEASUREMENT
 from junctionflow.plans.defaults import CRASH_TIME, NOW
 from junctionflow.plans.workspace import output_folder, stream_backlog, stream_folder
-from junctionflow.schemas import ALERTS, ORIGIN, READINGS
+from junctionflow.schemas import ALERTS, ORIGIN, READINGS, WINDOWS
+from junctionflow.sources.database import Database, embedded_database
 from junctionflow.sources.dataset import Dataset
-from junctionflow.sources.replay import DailyReplay
+from junctionflow.sources.files import Location
+from junctionflow.sources.history import History
+from junctionflow.sources.replay import Replay
 from junctionflow.sources.store import TrafficStore
-from junctionflow.sources.topics import FolderBroker
+from junctionflow.sources.topics import Broker, FolderBroker
 from junctionflow.streaming.application import COUNTED_WINDOWS, TrafficApplication, forward_alerts
 from junctionflow.streaming.drill import run_until_crash
-from junctionflow.streaming.runner import await_all
+from junctionflow.streaming.runner import Runner, await_all
 from junctionflow.streaming.views import DistinctReadings
 
 
@@ -34,13 +37,21 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the messages that cannot be stored, and list them with their reasons."""
-    quarantine = TrafficStore(spark, output_folder(spark, out_dir)).rejects
-    validated = messages.validate(Dataset(spark, data_dir).messages())
-    quarantine.load(messages.rejected(validated), batch="dump")
+    quarantine = _quarantined(spark, data_dir, out_dir).rejects
     size = F.octet_length("msg_value").alias("value_bytes")
     return quarantine.read().select(*ORIGIN, "msg_time", size, "reason")
 
 
+def recover_rejected_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Mend the quarantined messages whose readings can still be told, and list all outcomes."""
+    recovered, unrecovered = upkeep.recover_rejects(_quarantined(spark, data_dir, out_dir))
+    readings = recovered.read().select(*ORIGIN, F.lit(True).alias("recovered"), *MEASUREMENT)
+    others = unrecovered.read().select(*ORIGIN, F.lit(False).alias("recovered"))
+    return readings.unionByName(others, allowMissingColumns=True)
+
+
 def assign_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial ids for the valid messages in order of arrival, continuing the stored readings'."""
     data = Dataset(spark, data_dir)
@@ -103,7 +114,7 @@ def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, runner = stream_folder(spark, None)
     store = TrafficStore(spark, folder)
     application = TrafficApplication(store, runner, tables=(READINGS, ALERTS, COUNTED_WINDOWS))
-    replay = DailyReplay(Dataset(spark, data_dir).messages())
+    replay = Replay(Dataset(spark, data_dir).messages())
     for _ in replay.deliver():
         application.run(replay.stream)
 
@@ -113,21 +124,51 @@ def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events_per_window(store).join(counted, list(WINDOW_KEY), "left").fillna(0)
 
 
-def broker_live_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Join a topic at its newest offsets at `now`, and sum up what arrives after that per sensor.
+def broker_live_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    broker: Broker | None = None,
+    live: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Join a broker's raw topic at its newest offsets, and sum up what arrives per sensor.
 
-    The topic is a folder here. `python -m junctionflow stream --kafka` does the same on a broker.
+    A `live` job runs until it is stopped. Without a `broker` a folder stands in for one: it holds
+    the backlog up to `now` when the job first joins, and then receives the rest.
     """
-    folder, runner = stream_folder(spark, None)
-    store, broker = TrafficStore(spark, folder), FolderBroker(spark, f"{folder}/topics")
-    earlier, later = _split_backlog(spark, data_dir, now)
-    broker.publish(earlier, RAW_TOPIC)
-    stream = broker.subscribe(RAW_TOPIC, runner.checkpoints)
-    broker.publish(later, RAW_TOPIC)
-    TrafficApplication(store, runner).run(stream)
+    folder = output_folder(spark, out_dir)
+    store, runner = TrafficStore(spark, folder), Runner(f"{folder}/checkpoints", live)
+    if broker is None:
+        broker = FolderBroker(spark, f"{folder}/topics")
+        if not Location(spark, broker.root).exists():
+            earlier, later = _split_backlog(spark, data_dir, now)
+            broker.publish(earlier, RAW_TOPIC)
+            broker.subscribe(RAW_TOPIC, runner.checkpoints)
+            broker.publish(later, RAW_TOPIC)
+    TrafficApplication(store, runner).run(broker.subscribe(RAW_TOPIC, runner.checkpoints))
     return _sensor_summary(store)
 
 
+def stream_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    checkpoints: str | None = None,
+) -> DataFrame:
+    """Stream the backlog into a database alone, and count what it then holds per window.
+
+    Without a `database` a new embedded one stands in, which works in local mode only.
+    """
+    database = database or embedded_database(spark)
+    runner = Runner(output_folder(spark, checkpoints))
+    application = TrafficApplication(database, runner, lateness=None)
+    application.run(Dataset(spark, data_dir).message_stream())
+    figures = "total_vehicle_count", "congestion_index", "is_congested"
+    windows = current_windows(database.read(WINDOWS)).select(*WINDOW_KEY, *figures)
+    return _events_per_window(database).join(windows, list(WINDOW_KEY), "left")
+
+
 def dedup_messages_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -168,6 +209,13 @@ def publish_alerts_stream(
     return messages.decode_alerts(broker.read(CRITICAL_TOPIC))
 
 
+def _quarantined(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrafficStore:
+    store = TrafficStore(spark, output_folder(spark, out_dir))
+    validated = messages.validate(Dataset(spark, data_dir).messages())
+    store.rejects.load(messages.rejected(validated), batch="dump")
+    return store
+
+
 def _split_backlog(
     spark: SparkSession, data_dir: str, moment: datetime
 ) -> tuple[DataFrame, DataFrame]:
@@ -176,10 +224,10 @@ def _split_backlog(
     return backlog.where(arrived), backlog.where(~arrived)
 
 
-def _events(store: TrafficStore) -> DataFrame:
+def _events(store: History) -> DataFrame:
     """Readings and alerts in one frame, so that one aggregate counts both."""
-    readings = store.readings.read().withColumn("is_alert", F.lit(False))
-    alerts = store.alerts.read().select("sensor_id", "event_time", F.lit(True).alias("is_alert"))
+    readings = store.read(READINGS).withColumn("is_alert", F.lit(False))
+    alerts = store.read(ALERTS).select("sensor_id", "event_time", F.lit(True).alias("is_alert"))
     return readings.unionByName(alerts, allowMissingColumns=True)
 
 
@@ -188,7 +236,7 @@ def _event_counts() -> list[Column]:
     return [F.count_if(~is_alert).alias("readings"), F.count_if(is_alert).alias("alerts")]
 
 
-def _events_per_window(store: TrafficStore) -> DataFrame:
+def _events_per_window(store: History) -> DataFrame:
     window_start = span_start("event_time").alias("window_start")
     return _events(store).groupBy("sensor_id", window_start).agg(*_event_counts())
 

@@ -1,27 +1,28 @@
 """Queries that write, export or repair the stored tables, and report what was written."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctionflow.config import RETENTION_DAYS
 from junctionflow.distributed.concurrency import side_by_side
+from junctionflow.functions.clock import local_day
 from junctionflow.functions.traffic import speed_sum
-from junctionflow.jobs import exports, upkeep
-from junctionflow.operators import repair
+from junctionflow.jobs import exports, nightly, upkeep
+from junctionflow.operators import clocks, repair
 from junctionflow.operators.congestion import WINDOW_KEY, current_windows
-from junctionflow.plans.defaults import FIRST_DAY, LAST_DAY, NOW, REPORT_DAY
+from junctionflow.plans.defaults import FIRST_DAY, LAST_DAY, NIGHTLY_RUNS, NOW, REPORT_DAY
 from junctionflow.plans.workspace import output_folder
-from junctionflow.schemas import HISTORY_TABLES, READINGS, WINDOWS
+from junctionflow.schemas import ALERTS, HISTORY_TABLES, READINGS, WINDOWS
 from junctionflow.sources.database import Database, embedded_database
 from junctionflow.sources.dataset import Dataset
 from junctionflow.sources.formats import CSV_DIALECT, read_csv
 from junctionflow.sources.scratch import materialize, scratch_folder
 from junctionflow.sources.store import TrafficStore
-from junctionflow.sources.tables import KeyedTable
 
 # The window log's names for the time, count and speed of a reading or an alert.
 _AS_MEASUREMENT = {
@@ -29,6 +30,13 @@ _AS_MEASUREMENT = {
     "total_vehicle_count": "vehicle_count",
     "avg_speed_window": "avg_speed",
 }
+# The time at which each table's rows were stored.
+_STORED_AT = {
+    READINGS.name: "processing_time",
+    WINDOWS.name: "computed_at",
+    ALERTS.name: "alerted_at",
+}
+_LIVE_BATCHES = 3
 
 
 def create_traffic_store(
@@ -58,7 +66,7 @@ def database_append_readback(
 
     Without a `database` an embedded one stands in, which works in local mode only.
     """
-    data, database = Dataset(spark, data_dir), database or embedded_database(spark)
+    data, database = Dataset(spark, data_dir), (database or embedded_database(spark)).create()
     side_by_side(spark, [partial(database.append, t, data.read(t)) for t in HISTORY_TABLES])
     rows = _stacked({spec.name: database.read(spec) for spec in HISTORY_TABLES})
     return rows.groupBy("table_name", "sensor_id").agg(
@@ -124,22 +132,75 @@ def readings_retention(
     return before.join(rows_per_day("rows_after"), ["table_name", "local_day"], "left").fillna(0)
 
 
+def nightly_store_job(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = NIGHTLY_RUNS
+) -> DataFrame:
+    """Do the nightly run several times as a store fills, and count each day's rows after each."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "nightly")
+    store, reports = TrafficStore(spark, f"{folder}/store").create(), f"{folder}/reports"
+    figures, counted = ("new_rows", "exported_rows", "stored_rows"), []
+    for turn, now in enumerate(runs):
+        is_due = {
+            name: sum(((F.col(stored) >= run).cast("int") for run in runs[:-1]), F.lit(0)) == turn
+            for name, stored in _STORED_AT.items()
+        }
+        loaded = _load_batch(store, data, is_due, turn)
+        nightly.export_and_expire(store, reports, now)
+        seen = {}
+        for spec in HISTORY_TABLES:
+            days = exports.exported_days(spark, spec, reports)
+            exported = exports.read_exports(spark, spec, days, reports)
+            day = local_day(spec.time_column).alias("local_day")
+            sources = zip(figures, (loaded[spec.name], exported, store.read(spec)))
+            marked = [rows.select(day, F.lit(figure).alias("figure")) for figure, rows in sources]
+            seen[spec.name] = reduce(DataFrame.union, marked)
+        per_day = _stacked(seen).groupBy(
+            local_day(F.lit(now)).alias("run_day"), "table_name", "local_day"
+        )
+        counts = [F.count_if(F.col("figure") == figure).alias(figure) for figure in figures]
+        counted.append(materialize(per_day.agg(*counts)))
+    return reduce(DataFrame.union, counted)
+
+
+def archive_finished_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Archive the finished days of a store that was filled in batches, and return the archive."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "archiving")
+    live = TrafficStore(spark, f"{folder}/live").create()
+    for batch in range(_LIVE_BATCHES):
+        is_due = F.pmod("id", F.lit(_LIVE_BATCHES)) == batch
+        _load_batch(live, data, dict.fromkeys(_STORED_AT, is_due), batch)
+    archive = nightly.archive_finished_days(live, f"{folder}/archive", now)
+    tables = {
+        spec.name: archive.table(spec).scan().select("id", "local_day", *spec.columns[1:])
+        for spec in HISTORY_TABLES
+    }
+    return _stacked(tables, renamed={})
+
+
 def deduplicate_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the readings without the copies left by retries, flagging those that contradict."""
     cleaned = repair.deduplicate(Dataset(spark, data_dir).read(READINGS))
-    path = f"{output_folder(spark, out_dir)}/deduplicated_readings"
-    cleaned.write.parquet(path)
-    return spark.read.schema(cleaned.schema).parquet(path)
+    return _written(cleaned, f"{output_folder(spark, out_dir)}/deduplicated_readings")
+
+
+def correct_sensor_clocks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the readings with each sensor's clock error taken out, and list the new times."""
+    readings = Dataset(spark, data_dir).read(READINGS)
+    retimed = clocks.retime(readings, clocks.clock_offsets(readings))
+    written = _written(retimed, f"{output_folder(spark, out_dir)}/retimed_readings")
+    return written.drop("processing_time", "vehicle_count", "avg_speed", "ingested_at")
 
 
 def merge_new_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the message backlog into the readings, one row per sensor and time, with outcomes."""
     data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, output_folder(spark, out_dir), upkeep.READINGS_BY_KEY)
+    table = upkeep.readings_by_key(spark, output_folder(spark, out_dir))
     if not table.days():
-        table.load(repair.last_stored_per_key(data.read(READINGS)))
+        table.fold(repair.last_stored_per_key(data.read(READINGS)), "history")
     changes = upkeep.merge_messages(table, data.messages())
     outcomes = changes.select(*repair.READING_KEY, "outcome")
     changed_days = set(table.days_of(changes))
@@ -153,9 +214,9 @@ def congestion_windows_upsert(
 ) -> DataFrame:
     """Recompute only the windows that the message backlog touches, and return their new rows."""
     data = Dataset(spark, data_dir)
-    table = KeyedTable(spark, output_folder(spark, out_dir), upkeep.WINDOWS_BY_KEY)
+    table = upkeep.windows_by_key(spark, output_folder(spark, out_dir))
     if not table.days():
-        table.load(current_windows(data.read(WINDOWS)))
+        table.fold(current_windows(data.read(WINDOWS)), "history")
     touched = upkeep.refresh_windows(table, data, data.messages())
     return table.read(table.days_of(touched)).join(touched, list(WINDOW_KEY)).drop("window_end")
 
@@ -168,10 +229,26 @@ def restore_readings_from_exports(
     return upkeep.restore_readings(data.export_lines(), data, output_folder(spark, out_dir))
 
 
-def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+def _load_batch(
+    store: TrafficStore, data: Dataset, is_due: dict[str, Column], number: int
+) -> dict[str, DataFrame]:
+    """Add each table's due rows to a store as one batch, and return them by table name."""
+    due = {spec.name: data.read(spec).where(is_due[spec.name]) for spec in HISTORY_TABLES}
+    loads = [partial(store.table(t).load, due[t.name], f"load{number}") for t in HISTORY_TABLES]
+    side_by_side(store.spark, loads)
+    return due
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table in place of an earlier edition, and return its contents."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _stacked(tables: dict[str, DataFrame], renamed: dict[str, str] = _AS_MEASUREMENT) -> DataFrame:
     """The rows of several tables in one frame, told apart by `table_name`."""
     named = [
-        rows.withColumnsRenamed(_AS_MEASUREMENT).select(F.lit(name).alias("table_name"), "*")
+        rows.withColumnsRenamed(renamed).select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     ]
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), named)

@@ -1,38 +1,39 @@
-"""Replaying an archived topic as a stream, one day of arrival at a time."""
+"""Replaying an archived topic as a stream, one span of arrival time after another."""
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from junctionflow.config import ZONE
-from junctionflow.functions.clock import local_day
+from junctionflow.functions.clock import DAY, local_span
 from junctionflow.schemas import MESSAGES
 from junctionflow.sources.files import Location
 from junctionflow.sources.scratch import scratch_folder
 
 
-class DailyReplay:
+class Replay:
     """Feeds `stream` with archived messages, so that a job meets them as it would have live.
 
-    The archive is split by day in one pass. A day is then delivered by moving its files, however
-    many they are, into the folder that the stream watches.
+    The archive is split in one pass, into spans of local time. A span is then delivered by moving
+    its files, however many they are, into the folder that the stream watches.
     """
 
-    def __init__(self, messages: DataFrame, zone: str = ZONE):
-        self._spark = messages.sparkSession
+    def __init__(self, messages: DataFrame, span: timedelta = DAY, zone: str = ZONE):
+        self._spark, self._span = messages.sparkSession, span
         folder = scratch_folder(self._spark, "replay")
         self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
-        by_day = messages.withColumn("day", local_day("msg_time", zone))
-        by_day.write.partitionBy("day").parquet(self._waiting)
+        by_span = messages.withColumn("span", local_span("msg_time", span, zone))
+        by_span.write.partitionBy("span").parquet(self._waiting)
         Location(self._spark, self._delivered).make_folder()
         reader = self._spark.readStream.schema(MESSAGES.ddl).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._delivered)
 
-    def deliver(self) -> Iterator[date]:
-        """Deliver the days in order, yielding each so that the caller can process it."""
+    def deliver(self) -> Iterator[datetime]:
+        """Deliver the spans in order, yielding each one's local start for the caller to act on."""
         names = Location(self._spark, self._waiting).children()
-        for day in [name.removeprefix("day=") for name in names if name.startswith("day=")]:
-            waiting = Location(self._spark, f"{self._waiting}/day={day}")
-            waiting.move_to(Location(self._spark, f"{self._delivered}/{day}"))
-            yield date.fromisoformat(day)
+        spans = [name.removeprefix("span=") for name in names if name.startswith("span=")]
+        for number in sorted(map(int, spans)):
+            waiting = Location(self._spark, f"{self._waiting}/span={number}")
+            waiting.move_to(Location(self._spark, f"{self._delivered}/{number}"))
+            yield datetime(1970, 1, 1) + number * self._span
