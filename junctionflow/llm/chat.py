@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from junctionflow.distributed.joins import salted_look_up
 from junctionflow.llm import json_values
-from junctionflow.llm.joins import salted_look_up
 from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored
 
 _TAGS = {"assistant": "tool_call", "tool": "tool_result"}

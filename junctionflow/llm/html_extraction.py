@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from junctionflow.distributed.joins import salted_look_up
 from junctionflow.llm.html_outline import Outline, Role
-from junctionflow.llm.joins import is_small, salted_look_up
+from junctionflow.llm.joins import is_small
 from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored, utf8
 
 # How much of a node's importance comes from below it, per arrangement that the node has.

@@ -40,6 +40,9 @@ _FURNITURE_WORDS = _names(
     "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar topbar widget"
 )
+# "has-sidebar" or "tag-social" describes an element's page or topic, not the element.
+_QUALIFIERS = _names("category has no tag with")
+_ARTICLE_WORDS = _names("article entry post story")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
@@ -176,7 +179,9 @@ class Outline:
         alike = above.children.setdefault(label, [])
         if not (alike and above.in_article):
             # An article's header holds its title; any other is the site's.
-            if "header" in label.split() and not above.in_article:
+            words = set(label.split())
+            is_titled = above.in_article or self._depths.get("main") or words & _ARTICLE_WORDS
+            if "header" in words and not is_titled:
                 role = Role.FURNITURE
             key = xxh64_intdigest(f"{above.key} {len(alike)} {label}".encode()) >> 1
             alike.append(len(self.elements))
@@ -193,9 +198,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role | None]:
         return tag, None
     names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
     words = [word.lower() for word in _LABEL_WORD.findall(names)]
-    # "has-sidebar" and the like describe the page around an element, not the element.
-    own = {word for before, word in zip(["", *words], words) if before not in ("has", "no", "with")}
-    if tag in _FURNITURE_TAGS or own & _FURNITURE_WORDS:
+    own = {word for before, word in zip(["", *words], words) if before not in _QUALIFIERS}
+    if tag in _FURNITURE_TAGS or own & _FURNITURE_WORDS and tag != "main":
         role = Role.FURNITURE
     elif tag == "article" or values.get("itemprop") == "articleBody":
         role = Role.ARTICLE

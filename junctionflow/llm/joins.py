@@ -1,29 +1,11 @@
-"""Joins for corpora, where one key may hold a third of the rows and texts are costly to move."""
-
-from collections.abc import Sequence
+"""Helpers for joining verdicts back to documents, whose texts are costly to move."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from junctionflow.llm.runtime import shuffle_partitions
-
 BROADCAST_BYTES = 8 * 2**20
 
 
-def salted_look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table with one row per key, dealing each key's rows out by `spread_by`.
-
-    A row of the table is copied only to the salts that its key really has, so the many rare keys
-    are not multiplied for the sake of the few busy ones. `rows` is read twice.
-    """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def is_small(table: DataFrame, row_bytes: Column) -> bool:
     """Whether a stored table may be broadcast, by the sum of `row_bytes`."""
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from junctionflow.llm.joins import salted_look_up, whole_row
+from junctionflow.distributed.joins import salted_look_up
+from junctionflow.llm.joins import whole_row
 from junctionflow.llm.runtime import stored
 
 _WILDCARD = "<*>"

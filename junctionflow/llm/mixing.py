@@ -76,7 +76,10 @@ def mix(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """The documents that `plan_mix` takes, with all their columns: one row for every copy."""
+    """The documents that `plan_mix` takes, with all their columns: one row for every copy.
+
+    Of rows that are equal in id, text and sources, one stands for the copies of all.
+    """
     columns = id_column, text_column, source_column
     planned = _plan(docs, weights, budget, max_copies, seed, max_pools, *columns)
     taken = planned.groupBy("key", "pool").agg(F.sum(F.size("taken_for")).alias("copies"))

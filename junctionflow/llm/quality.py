@@ -13,9 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junctionflow.distributed.joins import salted_look_up
 from junctionflow.llm import kneser_ney
 from junctionflow.llm.arrays import run_sums, scramble
-from junctionflow.llm.joins import broadcast_if_small, salted_look_up
+from junctionflow.llm.joins import broadcast_if_small
 from junctionflow.llm.kneser_ney import TrigramModel
 from junctionflow.llm.runtime import map_texts, stored, utf8
 from junctionflow.llm.words import WHITE_SPACE, Words

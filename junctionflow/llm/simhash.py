@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctionflow.distributed.graphs import connected_components
+from junctionflow.distributed.joins import salted_look_up
 from junctionflow.llm.bktree import Forest
-from junctionflow.llm.joins import broadcast_if_small, row_key, salted_look_up, whole_row
+from junctionflow.llm.joins import broadcast_if_small, row_key, whole_row
 from junctionflow.llm.runtime import (
     Batches,
     freeing_shuffles,

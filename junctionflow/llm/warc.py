@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from junctionflow.distributed.concurrency import side_by_side
+from junctionflow.distributed.joins import salted_look_up
 from junctionflow.llm import warc_format
-from junctionflow.llm.joins import salted_look_up
 from junctionflow.llm.runtime import (
     Batches,
     freeing_shuffles,

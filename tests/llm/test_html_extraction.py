@@ -70,6 +70,8 @@ SITES = [
     (31, "https://other.example/", f"<p>{prose(2, 20)}</p>", [prose(2, 20)]),
     (32, "https://wrapped.example/", f"<form><nav>Home</nav><div>{body(32)}</form>", story(32)),
     (33, "https://bare.example/", "<nav>Home</nav><footer>Small print</footer>", []),
+    (34, "https://blog.example/", f'<article class="tag-social">{body(34)}</article>', story(34)),
+    (35, "https://m.example/", "<header>A</header><main><header><h1>B</header><p>C", ["B", "C"]),
     *[(40, "https://copies.example/", labelled(40), story(40))] * 3,
     (50, None, None, []),
     (None, "", "", []),
