@@ -36,7 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and place its pieces, with their ids, in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file(), queries.END_ID)
+    pieces = packing.pack_documents(docs, queries.tokenizer_file(), queries.END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
