@@ -16,7 +16,7 @@ from junctionflow.distributed.ordering import Ordering, previous
 from junctionflow.functions import traffic
 from junctionflow.functions.clock import local_hour, micros, micros_between, span_start
 from junctionflow.schemas import ORIGIN
-from junctionflow.sources.scratch import materialize
+from junctionflow.sources.scratch import checkpoint
 
 INCIDENT_GAP = timedelta(minutes=5)
 LONGEST_SILENCE = timedelta(hours=2)
@@ -86,7 +86,7 @@ def confirm_alerts(evidence: DataFrame) -> DataFrame:
     window = ["sensor_id", "window_start"]
     is_alert = F.col("alert_id").isNotNull()
     earliest = F.min("confirmed_at").alias("confirmed_at")
-    congested = materialize(evidence.where(~is_alert).groupBy(*window).agg(earliest))
+    congested = checkpoint(evidence.where(~is_alert).groupBy(*window).agg(earliest))
     alerts = evidence.where(is_alert).drop("confirmed_at")
     alerts = look_up_evenly(alerts, congested, window, "alert_id", "left")
     return alerts.unionByName(congested, allowMissingColumns=True)

@@ -28,8 +28,7 @@ def in_time_order(advance: Callable[[DataFrame, str], None], state: SnapshotTabl
         size = rows.sparkSession.sparkContext.defaultParallelism * _PORTION_ROWS_PER_CORE
         ends = _last_hours(sorted(rows.groupBy(hour).count().collect()), size)
         if len(ends) > 1:
-            own_end = F.array_min(F.filter(F.lit(ends), lambda end: end >= hour))
-            portions = split(rows, own_end, ends)
+            portions = split(rows, _first_from(hour, ends), ends)
         else:
             portions = dict.fromkeys(ends, rows)
         for end, portion in portions.items():
@@ -47,6 +46,15 @@ def require_later(rows: DataFrame, last_seen: DataFrame, order: Sequence[str]) -
         raise ValueError(f"the readings of {sensor.sensor_id} are not in order of event time")
 
 
+def _first_from(hour: Column, ends: list[int]) -> Column:
+    """The first of the sorted `ends` that is not before the hour, by binary search."""
+    if len(ends) == 1:
+        return F.lit(ends[0])
+    earlier, later = ends[: len(ends) // 2], ends[len(ends) // 2 :]
+    if_earlier = F.when(hour <= earlier[-1], _first_from(hour, earlier))
+    return if_earlier.otherwise(_first_from(hour, later))
+
+
 def _last_hours(counts: list[tuple[int, int]], size: int) -> list[int]:
     """The hour with which each portion of at least `size` rows ends, and the last hour of all."""
     ends, held = [], 0
