@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from math import log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

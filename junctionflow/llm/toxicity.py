@@ -7,7 +7,6 @@ pass over the corpus, with no shuffle.
 from functools import partial
 from math import log
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
