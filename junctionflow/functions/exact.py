@@ -94,7 +94,9 @@ class Ratio:
         if self.rest is None:
             return numerator, denominator
         others = prod(self.above[1:], start=wide(scale.numerator))
-        return numerator * 2 + _in_halves(self.rest, others), denominator * 2
+        # As a lambda this rare step is interpreted, instead of being compiled for every batch.
+        halves = F.zip_with(F.array(self.rest), F.array(others), _in_halves)[0]
+        return numerator * 2 + halves, denominator * 2
 
 
 def exact(number: Factor, places: int = 0, rest: Column | None = None) -> Ratio:
