@@ -1,5 +1,6 @@
 """Queries that compute congestion windows or read the stored ones."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from junctionflow.sources.replay import Replay
 from junctionflow.sources.store import TrafficStore
 from junctionflow.streaming.application import COUNTED_WINDOWS, TrafficApplication
 from junctionflow.streaming.guarded import GuardedWindows
-from junctionflow.streaming.runner import await_all, batch_number
+from junctionflow.streaming.runner import batch_number
 
 _TOTALS = ("readings", "total_vehicle_count")
 _RATING = ("avg_speed_window", "congestion_index", "is_congested")
@@ -65,8 +66,7 @@ def clock_guarded_windows_stream(
     folder, runner = stream_folder(spark, None)
     windows = GuardedWindows(spark, folder, lateness, tolerance)
     replay = Replay(Dataset(spark, data_dir).messages(), timedelta(hours=6))
-    for _ in replay.deliver():
-        await_all(windows.start(replay.stream, runner))
+    replay.feed(windows.start(replay.stream, replace(runner, live=True), every=timedelta(0)))
     counts = "readings", "ahead_readings", "total_vehicle_count"
     return windows.read().select(*WINDOW_KEY, *counts, "congestion_index", "is_congested")
 

@@ -1,9 +1,11 @@
 """Replaying an archived topic as a stream, one span of arrival time after another."""
 
+import json
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from junctionflow.config import ZONE
 from junctionflow.functions.clock import DAY, local_span
@@ -37,3 +39,19 @@ class Replay:
             waiting = Location(self._spark, f"{self._waiting}/span={number}")
             waiting.move_to(Location(self._spark, f"{self._delivered}/{number}"))
             yield datetime(1970, 1, 1) + number * self._span
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Give a running query the spans as one batch each, and then stop it."""
+        try:
+            for number, _ in enumerate(self.deliver()):
+                # A look at the folder that began before the delivery also ends the wait.
+                while _batches_done(query) <= number:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def _batches_done(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    offset = progress and json.loads(progress.json)["sources"][0]["endOffset"]
+    return offset["logOffset"] + 1 if offset else 0

@@ -21,7 +21,7 @@ from junctionflow.sources.scratch import cached
 from junctionflow.sources.snapshots import SnapshotTable
 from junctionflow.sources.tables import LogTable
 from junctionflow.streaming.runner import Batch, Runner
-from junctionflow.streaming.sinks import SerialAppender
+from junctionflow.streaming.sinks import SerialAppender, caching
 
 _KEY = {"sensor_id": "string", "window_start": "timestamp", "window_end": "timestamp"}
 _COUNTS = {"readings": "bigint", "ahead_readings": "bigint", "total_vehicle_count": "bigint"}
@@ -50,13 +50,14 @@ class GuardedWindows:
         self._lateness, self._tolerance, self._rule = lateness, tolerance, rule
         self._open = SnapshotTable(spark, root, OPEN_WINDOWS)
         self._log = LogTable(spark, root, GUARDED_WINDOWS, zone)
-        self._append = SerialAppender(self._log)
+        self._append = caching(SerialAppender(self._log))
 
-    def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, runner: Runner, every: timedelta = config.WINDOW_TRIGGER
+    ) -> StreamingQuery:
         """Keep the windows of a stream of raw messages."""
-        return runner.start_batches(
-            GUARDED_WINDOWS.name, measurements(messages), self._advance, every=config.WINDOW_TRIGGER
-        )
+        readings = measurements(messages)
+        return runner.start_batches(GUARDED_WINDOWS.name, readings, self._advance, every=every)
 
     def read(self) -> DataFrame:
         """The last version of each window, with the number of its readings that were ahead."""
