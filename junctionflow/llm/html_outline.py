@@ -54,6 +54,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for ta
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_LONGEST_REMEMBERED = 500
 
 
 class Role(IntEnum):
@@ -141,7 +142,8 @@ class Outline:
         if tag in ("html", "head", "body"):
             return
         self._in_link |= tag == "a"
-        label, role = _describe(tag, attributes)
+        describe = _describe if len(attributes) > _LONGEST_REMEMBERED else _describe_again
+        label, role = describe(tag, attributes)
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ()):
                 self._close()
@@ -190,7 +192,6 @@ class Outline:
         return alike[-1]
 
 
-@lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, Role | None]:
     """A start tag's label, without digits, and its role; no role if it is not displayed."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -206,3 +207,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role | None]:
     else:
         role = Role.PARAGRAPH if tag in _PARAGRAPHS else Role.CONTAINER
     return " ".join([tag, *words]), role
+
+
+_describe_again = lru_cache(maxsize=4096)(_describe)

@@ -35,7 +35,7 @@ _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def parse(text: str) -> Any:
-    """Parse JSON. Numbers that are not finite, repeated keys and extreme nesting are errors."""
+    """Parse JSON, refusing infinite numbers, repeated keys, lone surrogates and deep nesting."""
 
     def finite(number: str) -> float:
         if not isfinite(value := float(number)):
@@ -55,6 +55,8 @@ def parse(text: str) -> Any:
         raise ValueError("nested too deeply") from None
     if any(depth > _MAX_DEPTH for depth, _ in walk(value)):
         raise ValueError("nested too deeply")
+    if _LONE_SURROGATE.search(json.dumps(value, ensure_ascii=False)):
+        raise ValueError("a string is not Unicode")
     return value
 
 
@@ -77,8 +79,7 @@ def canonical(value: Any) -> str:
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
     if isinstance(value, str):
-        quoted = json.encoder.encode_basestring(value)
-        return _LONE_SURROGATE.sub(lambda found: f"\\u{ord(found[0]):x}", quoted)
+        return json.encoder.encode_basestring(value)
     return _number(value) if isinstance(value, float) else json.dumps(value)
 
 

@@ -10,7 +10,7 @@ is split over several shards, whose trees are broadcast to the tasks that hold i
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
-from math import ceil
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from junctionflow.llm.runtime import (
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
-_USUAL_BUCKET = 512
+_USUAL_BUCKET, _MOST_MASKS = 512, 128
 _SHARD = "zone long, part long, buckets binary, values binary, edges binary"
 
 
@@ -148,9 +148,10 @@ def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
     Of `max_distance + k` blocks, k are free of differences. A larger corpus gets a larger k: more
     masks, but longer ones, so that buckets stay small.
     """
-    for agreeing in range(1, 5):
+    for agreeing in range(1, 32):
         count = max_distance + agreeing
-        if fingerprints <= _USUAL_BUCKET * 2 ** (64 * agreeing // count):
+        is_fine = fingerprints <= _USUAL_BUCKET * 2 ** (64 * agreeing // count)
+        if is_fine or comb(count + 1, agreeing + 1) > _MOST_MASKS:
             break
     blocks = [(1 << 64 * (at + 1) // count) - (1 << 64 * at // count) for at in range(count)]
     masks = np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64)

@@ -7,6 +7,7 @@ any order and in different files.
 
 import hashlib
 import uuid
+import zlib
 from datetime import UTC, datetime
 from functools import partial
 
@@ -49,7 +50,7 @@ _RECORD = pa.schema(
         "payload": pa.binary(),
     }
 )
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES, _BATCH_RECORDS = 4 * 2**20, 10_000
 
 
 def write_archives(
@@ -234,10 +235,11 @@ def _parse(batches: Batches, payloads: bool) -> Batches:
             try:
                 for fields, block in warc_format.read_records(content.as_py()):
                     rows.append(_row(fields, block, payloads))
-                    if (size := size + len(block)) >= _BATCH_BYTES:
+                    size += len(block)
+                    if size >= _BATCH_BYTES or len(rows) >= _BATCH_RECORDS:
                         yield pa.RecordBatch.from_pylist(rows, _RECORD)
                         rows, size = [], 0
-            except (ValueError, EOFError, OSError) as error:
+            except (ValueError, EOFError, OSError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 

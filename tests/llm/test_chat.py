@@ -107,7 +107,7 @@ def test_a_long_conversation_is_linked_across_its_parts(parts):
     [
         ("[1E30, 4.50, 2e-3, 1e-7, -0.0, 1e20]", "[1e+30,4.5,0.002,1e-7,0,100000000000000000000]"),
         (r'{"\ufb33": 1, "\ud83d\ude00": 2, "\r": 3}', '{"\\r":3,"😀":2,"\ufb33":1}'),
-        (r'"\u000f\/\u0041\ud800"', r'"\u000f/A\ud800"'),
+        (r'"\u000f\/\u0041"', r'"\u000f/A"'),
     ],
     ids=["numbers", "keys", "escapes"],
 )
@@ -124,7 +124,9 @@ def test_canonical_json_parses_back(value):
     assert json_values.parse(json_values.canonical(value)) == value
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '{"a": 1, "a": 2}', "[" * 10**5], ids=range(4))
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", '{"a": 1, "a": 2}', r'{"\ud800": 1}', "[" * 10**5], ids=range(5)
+)
 def test_doubtful_json_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
