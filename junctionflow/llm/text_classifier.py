@@ -38,8 +38,8 @@ class Design:
     stride: int = 72
     hidden: int = 8
     rounds: int = 3
-    steps_per_round: int = 50
-    batch: int = 64
+    steps_per_round: int = 80
+    batch: int = 128
     rate: float = 0.03
     embedding_rate: float = 0.3
 
