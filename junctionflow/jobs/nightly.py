@@ -14,7 +14,7 @@ from junctionflow.config import RETENTION_DAYS
 from junctionflow.distributed.concurrency import side_by_side
 from junctionflow.functions.clock import DAY, day_of, within_days
 from junctionflow.jobs import exports, upkeep
-from junctionflow.schemas import HISTORY_TABLES, TableSpec
+from junctionflow.schemas import HISTORY_TABLES, READINGS, TableSpec
 from junctionflow.sources.files import Location
 from junctionflow.sources.history import History
 from junctionflow.sources.snapshots import SnapshotTable
@@ -29,11 +29,12 @@ def export_and_expire(
 ) -> list[str]:
     """Bring the export of every day with new rows up to date, and only then apply retention.
 
-    Returns the wholly expired folders, for the store's owner to delete.
+    Returns the wholly expired folders, for the store's owner to delete. A batch that a live stream
+    adds meanwhile is not among them, and stays whole until the next run has exported it.
     """
     tables = [store.table(spec).verified() for spec in HISTORY_TABLES]
-    side_by_side(store.spark, [partial(_update_exports, table, folder) for table in tables])
-    return upkeep.apply_retention(store, now, days)
+    exported = side_by_side(store.spark, [partial(_update_exports, t, folder) for t in tables])
+    return upkeep.apply_retention(store, now, days, exported[HISTORY_TABLES.index(READINGS)])
 
 
 def archive_finished_days(live: TrafficStore, location: str, now: datetime) -> TrafficStore:
@@ -65,19 +66,18 @@ class _Ledger:
         self._spark, self._copies = table.spark, copies
         self.new: dict[str, list[str]] = {}
         self.turns: dict[str, str] = {}
-        self._copied: dict[str, list[str]] = {}
+        self.batches = {day: table.batches(day) for day in copies}
         for day, folder in copies.items():
             names = [name for name in self._at(folder).children() if name.startswith(_NOTE)]
             noted = "\n".join(self._at(f"{folder}/{name}").read_text() for name in names)
-            batches = table.batches(day)
-            if new := sorted(set(batches) - set(noted.split("\n"))):
-                self.new[day], self.turns[day], self._copied[day] = new, f"run{len(names)}", batches
+            if new := sorted(set(self.batches[day]) - set(noted.split("\n"))):
+                self.new[day], self.turns[day] = new, f"run{len(names)}"
 
     def note(self) -> None:
-        """Record that the days with new batches now have all those copied that they had then."""
-        for day, batches in self._copied.items():
-            note = self._at(f"{self._copies[day]}/{_NOTE}{self.turns[day]}")
-            note.create_text("\n".join(batches))
+        """Record, for each day that had new batches, that its copy now holds all its `batches`."""
+        for day, turn in self.turns.items():
+            note = self._at(f"{self._copies[day]}/{_NOTE}{turn}")
+            note.create_text("\n".join(self.batches[day]))
 
     def _at(self, path: str) -> Location:
         return Location(self._spark, path)
@@ -97,8 +97,8 @@ class _Edition(History):
         return self.rows.read().where(wanted)
 
 
-def _update_exports(table: LogTable, folder: str) -> None:
-    """Merge each due day's stored rows into its export.
+def _update_exports(table: LogTable, folder: str) -> dict[str, list[str]]:
+    """Merge each due day's stored rows into its export, and return the batches now exported.
 
     An export is the only copy of its expired rows, and replacing it is not atomic. So the new
     edition is first kept in a table. An export that a crash destroyed has lost its note as well,
@@ -108,7 +108,7 @@ def _update_exports(table: LogTable, folder: str) -> None:
     copies = {day: f"{folder}/{exports.export_name(spec.name, day)}.csv" for day in table.days()}
     ledger = _Ledger(table, copies)
     if not (days := list(ledger.new)):
-        return
+        return ledger.batches
     rows = (
         table.scan_batches(ledger.new, with_expired=True)
         .select(*spec.columns)
@@ -118,3 +118,4 @@ def _update_exports(table: LogTable, folder: str) -> None:
     edition.rows.replace(rows.distinct(), uuid4().hex)
     exports.export_days(edition, spec, days, folder)
     ledger.note()
+    return ledger.batches

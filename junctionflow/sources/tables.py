@@ -4,9 +4,10 @@ import json
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
+from itertools import groupby
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctionflow.config import ZONE
@@ -105,23 +106,25 @@ class LogTable:
         """
         self._replace_partitions(self._clustered(self._to_stored(rows, batch)))
 
-    def expire(self, cutoff: datetime) -> list[str]:
+    def expire(self, cutoff: datetime, among: Mapping[str, list[str]] | None = None) -> list[str]:
         """Take the rows dated before `cutoff` out of the table, for every reader and for good.
 
         Partitions that also hold other rows are rewritten with those, which are staged first, so a
         failed job loses none of them. The cutoff is then recorded, and reads leave out what lies
         before it. That makes wholly expired folders dead weight. They are returned for the table's
         owner to delete, unless this application made the table itself and so may clear them.
+
+        Given the batches of each day to choose `among`, no other is rewritten, cleared or returned.
         """
         doomed = F.col(self.spec.time_column) < F.lit(cutoff)
-        stored = self.verified()._scan_days(self.days(last=day_of(cutoff, self.zone)))
-        whole_day = F.bool_and("is_emptied").over(Window.partitionBy("day"))
+        old_days = self.verified().days(last=day_of(cutoff, self.zone))
+        held = {day: self.batches(day) for day in old_days}
+        chosen = held if among is None else {day: among.get(day, []) for day in held}
         affected = (
-            stored.groupBy(F.col("local_day").cast("string").alias("day"), "batch")
+            self.scan_batches(chosen, with_expired=True)
+            .groupBy(F.col("local_day").cast("string").alias("day"), "batch")
             .agg(F.bool_or(doomed).alias("is_affected"), F.bool_and(doomed).alias("is_emptied"))
-            .withColumn("batch", F.when(~whole_day, F.col("batch")))
             .where("is_affected")
-            .distinct()
             .collect()
         )
         if trimmed := [part for part in affected if not part.is_emptied]:
@@ -131,7 +134,10 @@ class LogTable:
         if not (note := Location(self.spark, f"{self._cutoffs}/{moment}")).exists():
             note.create_text(str(moment))
 
-        folders = sorted(self.folder(part.day, part.batch) for part in affected if part.is_emptied)
+        folders = []
+        for day, parts in groupby(sorted(affected), lambda part: part.day):
+            emptied = [self.folder(day, part.batch) for part in parts if part.is_emptied]
+            folders += [self.folder(day)] if len(emptied) == len(held[day]) else emptied
         if not is_scratch(self.spark, self.path):
             return folders
         side_by_side(self.spark, [partial(self._clear, folder) for folder in folders])

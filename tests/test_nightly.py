@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from junctionflow.jobs import exports, nightly
+from junctionflow.jobs import exports, nightly, upkeep
 from junctionflow.schemas import READINGS
 from junctionflow.sources.store import TrafficStore
 from tests.support import frame, local, part_files, reading
@@ -55,6 +55,22 @@ def test_exports_keep_expired_rows_through_updates_and_crashes(store, tmp_path,
     assert sorted(out.glob("*.csv/*")) == files
 
 
+def test_rows_that_arrive_between_export_and_expiry_are_not_lost(store, tmp_path, monkeypatch):
+    add(store, "first", {1: "2025-02-11 08:00"})
+    apply_retention = upkeep.apply_retention
+
+    def after_another_batch(*arguments):
+        add(store, "racing", {2: "2025-02-11 09:00", 3: "2025-02-12 09:00", 4: "2025-02-12 22:00"})
+        return apply_retention(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upkeep, "apply_retention", after_another_batch)
+        expired = nightly.export_and_expire(store, str(tmp_path), NOW)
+    assert expired == [store.readings.folder("2025-02-11", "first")]
+    nightly.export_and_expire(store, str(tmp_path), NOW)
+    assert exported_ids(tmp_path, "2025-02-12") == [4, 3]
+
+
 def test_an_archive_takes_late_rows_once_and_leaves_the_store_alone(store, tmp_path, monkeypatch):
     for number in range(4):
         add(store, f"batch{number}", {number: f"2025-03-13 0{9 - number}:00", 10 + number: "08:00"})
