@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from junctionflow.distributed.joins import salted_look_up
+
 BROADCAST_BYTES = 8 * 2**20
+_ROWS_PER_PART = 10_000
 
 
 def is_small(table: DataFrame, row_bytes: Column) -> bool:
@@ -15,6 +18,23 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
     return F.broadcast(table) if is_small(table, row_bytes) else table
 
 
+def counted_look_up(
+    rows: DataFrame, table: DataFrame, key: str, count: str, spread_by: str
+) -> DataFrame:
+    """Like `salted_look_up`, for a stored table that has the `count` of each key's rows.
+
+    Only the busy keys are then dealt out, over as many tasks as they need, in one pass over `rows`.
+    """
+    parts = F.ceil(F.col(count) / _ROWS_PER_PART)
+    busy = table.where(parts > 1).select(key, parts.alias("_parts"))
+    if not is_small(busy, F.lit(16)):
+        return salted_look_up(rows, table, [key], spread_by)
+    part = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(F.broadcast(busy), key, "left").withColumn("_part", part).drop("_parts")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copies, [key, "_part"]).drop("_part")
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """What tells documents apart even if ids are null or repeated. It is never null itself."""
     return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text_column).alias("text"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junctionflow.distributed.joins import salted_look_up
-from junctionflow.llm.joins import whole_row
+from junctionflow.llm.joins import counted_look_up, whole_row
 from junctionflow.llm.runtime import stored
 
 _WILDCARD = "<*>"
@@ -150,7 +150,7 @@ def _templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     cells = cells.select("line", "position", F.xxhash64("leaf", "position", "token").alias("cell"))
     votes = stored(cells.groupBy("cell").agg(F.count("*").alias("votes")).where("votes > 1"))
     ranking = F.sort_array(F.collect_list(F.struct("votes", "position")), asc=False)
-    backed = salted_look_up(cells, votes, ["cell"], "line")
+    backed = counted_look_up(cells, votes, "cell", "votes", "line")
     ranked = tokens.join(backed.groupBy("line").agg(ranking.alias("ranking")), "line")
 
     # The bar is the votes of the weakest token that the template cannot do without.
