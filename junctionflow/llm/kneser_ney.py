@@ -8,9 +8,11 @@ Weights lie in arrays sorted by n-gram hash. The most frequent n-grams, up to a
 broadcast. The rest stay in shards on the cluster, to which the texts' other n-grams are sent.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
+from math import ceil
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,6 +28,7 @@ from junctionflow.llm.words import Words
 
 # For a corpus too small to estimate them: the discounts of counts 1, 2 and 3 or more.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
+_SHARDS_PER_SUM = 16
 _REQUEST_TEXT_BYTES = 4 * 2**20
 _PARCEL = "shard long, size long, packed binary, owners binary"
 
@@ -58,16 +61,14 @@ class Head(NamedTuple):
     words: np.ndarray
     weights: Weights
 
-    def score(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's sum of the weights held here; and the other n-grams, with their texts."""
+    def score(self, words: Words) -> np.ndarray:
+        """Each text's sum of the weights that are held here."""
         keys, offsets = ngrams.trigrams(words)
-        own = self.words[keys >> 2 * WORD_BITS]
-        texts = np.tile(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), 2)
-        keys = np.concatenate([keys, ~(keys >> WORD_BITS)])
+        sums = np.add.reduceat(self.words[keys >> 2 * WORD_BITS], offsets[:-1], dtype=np.int64)
+        keys, texts = _with_bigrams(keys, offsets)
         found, weights = self.weights.find(keys)
-        sums = np.add.reduceat(own, offsets[:-1], dtype=np.int64)
         np.add.at(sums, texts[found], weights.astype(np.int64))
-        return sums, np.delete(keys, found), np.delete(texts, found)
+        return sums
 
 
 @dataclass(frozen=True)
@@ -86,15 +87,15 @@ class TrigramModel:
 
     def tail_sums(self, texts: DataFrame) -> DataFrame:
         """Per `key` of rows with a `text`: the `tail` weights of their n-grams, summed."""
-        sums = []
-        # Requests are for two orders, and so take twice the space of the counts.
-        for turn in range(passes := min(2 * self.passes, self.shards)):
+        answer, sums = partial(_answer, shards=ceil(self.shards / _SHARDS_PER_SUM)), []
+        for turn in range(passes := self.passes):
             ask = partial(_requests, head=self.head, shards=self.shards, passes=passes, turn=turn)
             due = self.tail.where(F.col("shard") % passes == turn)
             parcels = due.union(map_batches(texts, ask, _PARCEL)).repartition("shard")
             weights_first = parcels.sortWithinPartitions("shard", F.isnotnull("owners"))
-            answers = map_batches(weights_first, _answer, "key long, tail long")
-            sums.append(stored(answers.groupBy("key").agg(F.sum("tail").alias("tail"))))
+            answers = map_batches(weights_first, answer, _PARCEL).repartition("shard")
+            by_text = answers.sortWithinPartitions("shard")
+            sums.append(stored(map_batches(by_text, _total, "key long, tail long")))
         return reduce(DataFrame.union, sums).groupBy("key").agg(F.sum("tail").alias("tail"))
 
 
@@ -102,7 +103,7 @@ def train(
     texts: DataFrame,
     text_bytes: int,
     min_count: int = 5,
-    head_size: int = 4_000_000,
+    head_size: int = 500_000,
     passes: int = 2,
 ) -> TrigramModel:
     """Estimate a model from every n-gram of the binary column `text`, about `text_bytes` in all.
@@ -118,6 +119,8 @@ def train(
     frequent = weighted.where(F.col("count") >= least).select("key", "weight").toArrow()
     head = Head(words, Weights.of(frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
     rare = weighted.where(F.col("count") < least).select("key", "weight")
+    # Requests are for two orders and name their text, so they take thrice the space of the counts.
+    passes = min(3 * passes, shards)
     tail = stored(map_batches(rare, partial(_file, shards=shards), _PARCEL)) if least else None
     return TrigramModel(texts.sparkSession.sparkContext.broadcast(head), tail, shards, passes)
 
@@ -138,11 +141,9 @@ def _estimate(counts: DataFrame) -> tuple[np.ndarray, DataFrame]:
     However common a context is, it has at most one row per word id, which bounds every group here.
     """
     key, order = F.col("key"), F.col("order")
-    sums = F.sum("count").alias("count"), F.sum("left").alias("left")
-    totals = stored(counts.where(order <= 1).groupBy("order", "key").agg(*sums))
-    rare = totals.where(order < 0).select(-order, "key", "count").collect()
+    rare = counts.where(order < 0).groupBy(-order, key).sum("count").collect()
     cuts = {n: discounts({times: many for of, times, many in rare if of == n}) for n in (2, 3)}
-    unigrams, unseen = _unigrams(totals.where(order == 1))
+    unigrams, unseen = _unigrams(counts.where(order == 1))
 
     first = unigrams.select(key.alias("context"), F.col("count").alias("total"))
     pairs = counts.where(order == 2).withColumn("context", key % VOCABULARY).join(first, "context")
@@ -215,6 +216,12 @@ def _least_count_within(weighted: DataFrame, size: int) -> int:
     return 0
 
 
+def _with_bigrams(trigrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some texts' trigrams and bigrams, and the text that each is from."""
+    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return np.concatenate([trigrams, ~(trigrams >> WORD_BITS)]), np.tile(texts, 2)
+
+
 def _parcels(keys: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
     """For each shard, the places of its keys, in the order of the keys."""
     order = np.argsort(keys)
@@ -228,19 +235,23 @@ def _parcel_batch(parcels: list[tuple]) -> pa.RecordBatch:
 
 def _file(batches: Batches, shards: int) -> Batches:
     for batch in batches:
-        keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-        yield _parcel_batch(
-            [
-                (shard, len(own), ngrams.pack(keys[own], weights[own]), None)
-                for shard, own in _parcels(keys, shards)
-            ]
-        )
+        yield _filed(batch["key"].to_numpy(), batch["weight"].to_numpy(), shards)
+
+
+def _filed(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    return _parcel_batch(
+        [
+            (shard, len(own), ngrams.pack(keys[own], values[own]), None)
+            for shard, own in _parcels(keys, shards)
+        ]
+    )
 
 
 def _requests(batches: Batches, head: Broadcast, shards: int, passes: int, turn: int) -> Batches:
     for batch in in_portions(batches, "text", _REQUEST_TEXT_BYTES):
-        _, keys, texts = head.value.score(Words.of(batch["text"].to_pylist()))
-        due = ngrams.shard_of(keys, shards) % passes == turn
+        keys, texts = _with_bigrams(*ngrams.trigrams(Words.of(batch["text"].to_pylist())))
+        due = np.flatnonzero(ngrams.shard_of(keys, shards) % passes == turn)
+        due = np.delete(due, head.value.weights.find(keys[due])[0])
         keys, owners = keys[due], batch["key"].to_numpy()[texts[due]]
         parcels = []
         for shard, own in _parcels(keys, shards):
@@ -249,7 +260,13 @@ def _requests(batches: Batches, head: Broadcast, shards: int, passes: int, turn:
         yield _parcel_batch(parcels)
 
 
-def _answer(batches: Batches) -> Batches:
+def _answer(batches: Batches, shards: int) -> Batches:
+    """Add up what a task's shards hold for each text, and file these sums by the text's key."""
+    nothing = np.empty(0, np.int64)
+    yield _filed(*ngrams.summed(chain([(nothing, nothing)], _gains(batches))), shards)
+
+
+def _gains(batches: Batches) -> Iterator[ngrams.Counted]:
     """Look each shard's requests up in its weights, which come before them."""
     for rows in ngrams.rows_by_shard(batches):
         parts, weights = [], None
@@ -263,4 +280,10 @@ def _answer(batches: Batches) -> Batches:
                 found, gains = weights.find(keys)
                 sums = np.zeros(len(owners), np.int64)
                 np.add.at(sums, values[found], gains)
-                yield pa.record_batch({"key": owners[sums != 0], "tail": sums[sums != 0]})
+                yield owners[sums != 0], sums[sums != 0]
+
+
+def _total(batches: Batches) -> Batches:
+    for rows in ngrams.rows_by_shard(batches):
+        keys, sums = ngrams.summed(ngrams.unpack(row["packed"], row["size"]) for row in rows)
+        yield pa.record_batch({"key": keys, "tail": sums})

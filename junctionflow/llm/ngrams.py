@@ -26,7 +26,9 @@ BOUNDARY = 0
 
 _BLOCK_KEYS = 2_000_000
 _SHARD_TEXT_BYTES = 8_000_000
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 2
+_WORD_RANGE_BITS = 13
+_COUNTS = "order long, key long, count long, left long, packed binary"
 
 Counted = tuple[np.ndarray, np.ndarray]
 
@@ -52,8 +54,8 @@ def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) ->
 
     3: a trigram that occurs at least `min_count` times.
     2: such a bigram, with the number of different words seen to its `left`.
-    1: partial sums for a word: `count` sums `left` over all the bigrams that it begins, and `left`
-       is the number of different words before it.
+    1: a word: `count` sums `left` over all the bigrams that it begins, and `left` is the number of
+       different words before it.
     -3, -2: partial sums of how many trigrams have the count `key`, or bigrams that `left`.
 
     Rare n-grams get no row, but are in all of those sums. Each of the `passes` reads the corpus and
@@ -71,13 +73,14 @@ def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) ->
         )
         task = F.pmod(F.floor(F.col("shard") / passes), F.lit(tasks)).cast("int")
         gathered = blocks.repartitionById(tasks, task).sortWithinPartitions("shard")
-        merged = map_batches(
-            gathered,
-            partial(_merge_shards, min_count=min_count),
-            "order long, key long, count long, left long",
-        )
+        merged = map_batches(gathered, partial(_merge_shards, min_count=min_count), _COUNTS)
         counted.append(stored(merged))
-    return reduce(DataFrame.union, counted)
+
+    counts = reduce(DataFrame.union, counted)
+    by_task = counts.where("order = 1").selectExpr("key AS shard", "count AS size", "packed")
+    gathered = by_task.repartition("shard").sortWithinPartitions("shard")
+    words = stored(map_batches(gathered, _sum_words, _COUNTS))
+    return counts.where("order != 1").union(words).drop("packed")
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -139,9 +142,11 @@ def _in_blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _merge_shards(batches: Batches, min_count: int) -> Batches:
-    begun, preceded = np.zeros(VOCABULARY, np.int64), np.zeros(VOCABULARY, np.int64)
+    """Finish the shards' bigrams and trigrams, and pack what they add to each range of words."""
+    word_sums = np.zeros(2 * VOCABULARY, np.int64)
+    begun, preceded = word_sums[::2], word_sums[1::2]
     for rows in rows_by_shard(batches):
-        keys, counts = _summed(unpack(row["packed"], row["size"]) for row in rows)
+        keys, counts = summed(unpack(row["packed"], row["size"]) for row in rows)
         firsts = run_starts(keys >> WORD_BITS)
         pairs, pair_counts = keys[firsts] >> WORD_BITS, np.add.reduceat(counts, firsts)
         left = np.diff(firsts, append=len(keys))
@@ -154,11 +159,21 @@ def _merge_shards(batches: Batches, min_count: int) -> Batches:
         yield _rows(2, pairs[common], pair_counts[common], left[common])
         for order, adjusted in ((-3, counts), (-2, left)):
             yield _rows(order, np.arange(5), np.bincount(adjusted[adjusted < 5], minlength=5))
-    seen = np.flatnonzero(begun | preceded)
-    yield _rows(1, seen, begun[seen], preceded[seen])
+    seen = np.flatnonzero(word_sums)
+    if ranges := [(n, seen[own]) for n, own in by_shard(seen >> _WORD_RANGE_BITS + 1)]:
+        parts = [(n, len(own), pack(own, word_sums[own])) for n, own in ranges]
+        numbers, sizes, packed = zip(*parts)
+        yield _rows(1, numbers, sizes).set_column(4, "packed", pa.array(packed))
+
+
+def _sum_words(batches: Batches) -> Batches:
+    for rows in rows_by_shard(batches):
+        # Texts lie between boundaries, so every word has both a word before it and one after.
+        places, sums = summed(unpack(row["packed"], row["size"]) for row in rows)
+        yield _rows(1, places[::2] // 2, sums[::2], sums[1::2])
 
 
-def _summed(parts: Iterable[Counted]) -> Counted:
+def summed(parts: Iterable[Counted]) -> Counted:
     """Add up counts by key as they come, so memory follows the distinct keys, however busy."""
 
     def merged(held: list[Counted]) -> Counted:
@@ -177,5 +192,6 @@ def _summed(parts: Iterable[Counted]) -> Counted:
 
 
 def _rows(order: int, keys: np.ndarray, counts: np.ndarray, left: np.ndarray | int = 0):
-    columns = np.broadcast_arrays(order, keys, counts, left)
-    return pa.record_batch([column.copy() for column in columns], ["order", "key", "count", "left"])
+    columns = [column.copy() for column in np.broadcast_arrays(order, keys, counts, left)]
+    names = ["order", "key", "count", "left", "packed"]
+    return pa.record_batch([*columns, pa.nulls(len(keys), pa.binary())], names)

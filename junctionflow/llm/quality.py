@@ -147,7 +147,7 @@ def _figures(texts: list[bytes], head: Broadcast) -> pa.Array:
         [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
         [_repeated_lines(text) for text in texts],
         _repeated_words(words),
-        head.value.score(words)[0],
+        head.value.score(words),
     ]
     return pa.StructArray.from_arrays(figures, [*_COUNTS, "weight"])
 
