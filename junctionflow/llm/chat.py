@@ -8,17 +8,19 @@ In a message's text, calls and results are JSON objects in tags:
 `{"$ref": id}` stands for the result of another call. Results may come in any order and any number
 of turns later: they are hash-joined to their calls. The calls of a message are put in topological
 order of their references, and a reference that leaves the message must lead to an earlier turn.
-No step gathers a whole conversation, so one may be of any length.
+No step gathers a whole conversation, so one may be of any length. Messages are shuffled once, to
+the part in which they are written, where they meet what the joins found out about them.
 """
 
 import heapq
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -59,16 +61,18 @@ def format_conversations(
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    parsed = stored(_parsed_messages(messages, tools, turns_per_part, id_column))
-    links = _links(parsed).groupBy("message").agg(F.collect_list("link").alias("links"))
-
-    fields = "turn", "role", "prose", "message", "blocks", "problems", "links"
-    parts = (
-        parsed.join(links, "message", "left")
-        .groupBy("id", "thread", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("messages"))
+    parsed = stored(_parsed_messages(messages, tools, id_column))
+    entry = F.struct("turn", "role", "prose", "message", "blocks", "problems").alias("entry")
+    rows = parsed.select("thread", entry).unionByName(_links(parsed), allowMissingColumns=True)
+
+    turn = F.coalesce("entry.turn", "link.turn")
+    part = F.when(F.isnull("thread.alone"), F.floor(turn / turns_per_part)).alias("part")
+    # Sets, so that the copies of a row are folded before the shuffle.
+    parts = rows.groupBy("thread", part).agg(
+        F.sort_array(F.collect_set("entry")).alias("messages"), F.collect_set("link").alias("links")
     )
-    id_type = parsed.schema["id"].dataType.simpleString()
+    parts = parts.select("thread.id", "part", "messages", "links")
+    id_type = parts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, part long, json string, n_messages long, n_calls long, "
     rendered = map_batches(parts, _render, schema + "problems array<string>")
     return rendered.where("n_messages > 0").withColumnRenamed("id", id_column)
@@ -96,58 +100,64 @@ def in_dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:
 
 
 def _parsed_messages(
-    messages: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int, id_column: str
+    messages: DataFrame, tools: Mapping[str, Mapping], id_column: str
 ) -> DataFrame:
-    """Each distinct message's `prose`, its `blocks` of calls or results, and their `problems`."""
+    """Each message's `prose`, its `blocks` of calls or results, and their `problems`.
+
+    Its `thread` is its conversation's `id`, with a hash if it stands `alone`. Within a thread, the
+    hash `message` tells it from all but its copies.
+    """
     rows = messages.select(
         F.col(id_column).alias("id"),
         F.col("turn").cast("long"),
         F.col("role").cast("string"),
         F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
-    ).distinct()
+    )
     own = F.xxhash64("id", "turn", "role", "text")
-    is_placed = F.isnotnull("id") & F.isnotnull("turn")
-    thread = F.when(is_placed, F.xxhash64("id")).otherwise(own).alias("thread")
-    part = F.when(is_placed, F.floor(F.col("turn") / turns_per_part)).alias("part")
-    keyed = rows.select("*", thread, part, F.struct(thread, own.alias("own")).alias("message"))
+    alone = F.when(F.isnull("id") | F.isnull("turn"), own).alias("alone")
+    keyed = rows.withColumns({"thread": F.struct("id", alone), "message": own}).drop("id")
     schema = StructType(keyed.drop("text").schema.fields).add("parsed", from_arrow_type(_PARSED))
     parsed = map_batches(keyed, partial(_parse, tools=tools), schema)
     return parsed.select("*", "parsed.*").drop("parsed")
 
 
 def _links(parsed: DataFrame) -> DataFrame:
-    """What the joins find out about each block: rows of `message` and `link`.
+    """What the joins find out about each block: rows of `thread` and `link`.
 
-    A link has the block's `place` in its message and a `finding`. For the finding "answered" its
-    `detail` is the result.
+    A link has the block's `turn`, its `message`, its `place` in that, and a `finding`. The `detail`
+    of "answered" is the result, and that of "unresolved" the id referred to.
     """
     blocks = parsed.select(
         "thread", "message", "turn", "role", F.posexplode("blocks").alias("place", "block")
     ).withColumn("call", F.col("block.id"))
-    keys = ["thread", "call"]
+    keys, address = ["thread", "call"], ["turn", "message", "place"]
 
     def first(role: str, name: str, *more: str) -> DataFrame:
-        earliest = F.min(F.struct("turn", "message", "place", *more)).alias(name)
+        earliest = F.min(F.struct(*address, *more)).alias(name)
         return blocks.where(F.col("role") == role).groupBy(*keys).agg(earliest)
 
-    def link(rows: DataFrame, side: str, finding: str, detail: str = "call") -> DataFrame:
-        found = F.lit(finding).alias("finding"), F.col(detail).alias("detail")
-        return rows.select(f"{side}message", F.struct(f"{side}place", *found).alias("link"))
-
-    calls = first("assistant", "asked")
-    results = first("tool", "answer", "block.body").hint("shuffle_hash")
-    pairs = stored(calls.join(results, keys, "left"))
-    answered = pairs.where(F.isnotnull("answer"))
+    def link(side: str, finding: str, detail: str | None = None) -> Column:
+        return F.struct(
+            *[F.col(side + name).alias(name) for name in address],
+            F.lit(finding).alias("finding"),
+            (F.col(detail) if detail else F.lit("")).alias("detail"),
+        )
+
+    calls, results = first("assistant", "asked"), first("tool", "answer", "block.body")
+    # The hash table is built of the calls, which unlike the results are short.
+    pairs = calls.hint("shuffle_hash").join(results, keys, "left")
+    findings = F.array(
+        F.when(F.isnull("answer"), link("asked.", "unanswered")),
+        F.when(F.isnotnull("answer"), link("asked.", "answered", "answer.body")),
+        F.when(F.isnotnull("answer"), link("answer.", "moved")),
+        F.when(F.col("answer.turn") < F.col("asked.turn"), link("asked.", "early")),
+    )
+    paired = pairs.select("thread", F.explode(F.array_compact(findings)).alias("link"))
 
     needs = blocks.withColumn("call", F.explode("block.needs")).drop("role", "block")
-    needs = salted_look_up(needs, pairs.select(*keys, "asked"), keys, "message", "left")
-    return (
-        link(answered, "asked.", "answered", "answer.body")
-        .union(link(answered, "answer.", "moved"))
-        .union(link(answered.where("answer.turn < asked.turn"), "asked.", "early"))
-        .union(link(pairs.where(F.isnull("answer")), "asked.", "unanswered"))
-        .union(link(needs.where("asked IS NULL OR asked.turn >= turn"), "", "unresolved"))
-    )
+    needs = salted_look_up(needs, calls, keys, "message", "left")
+    unresolved = needs.where("asked IS NULL OR asked.turn >= turn")
+    return paired.union(unresolved.select("thread", link("", "unresolved", "call")))
 
 
 def _parse(batches: Batches, tools: Mapping[str, Mapping]) -> Batches:
@@ -213,17 +223,19 @@ def _faults(call: dict, tools: Mapping[str, Mapping]) -> Iterator[str]:
 def _render(batches: Batches) -> Batches:
     types = pa.string(), pa.int64(), pa.int64(), _TEXTS
     for batch in filter(len, batches):
-        rendered = zip(*[_render_part(messages.as_py()) for messages in batch["messages"]])
+        parts = zip(batch["messages"], batch["links"])
+        rendered = zip(*[_render_part(rows.as_py(), links.as_py()) for rows, links in parts])
         columns = [batch["id"], batch["part"], *map(pa.array, rendered, types)]
         yield pa.record_batch(columns, ["id", "part", "json", "n_messages", "n_calls", "problems"])
 
 
-def _render_part(rows: list[dict]) -> tuple[str, int, int, list[str]]:
+def _render_part(rows: list[dict], links: list[dict]) -> tuple[str, int, int, list[str]]:
+    found: dict[tuple[int, int], dict[str, list[str]]] = defaultdict(dict)
+    for link in links:
+        found[link["message"], link["place"]].setdefault(link["finding"], []).append(link["detail"])
     messages, problems = [], []
     for row in rows:
-        findings: list[dict[str, list[str]]] = [{} for _ in row["blocks"]]
-        for link in row["links"] or []:
-            findings[link["place"]].setdefault(link["finding"], []).append(link["detail"])
+        findings = [found[row["message"], place] for place in range(len(row["blocks"]))]
         bodies = [json.loads(block["body"]) for block in row["blocks"]]
         expand = _with_results if row["role"] == "assistant" else _left_in_place
         messages.extend(expand(row, bodies, findings, row["problems"]))

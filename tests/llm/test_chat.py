@@ -59,6 +59,13 @@ def parts(spark):
     return {(row["conv_id"], row["part"]): row for row in rows}
 
 
+def test_copies_of_every_row_over_many_partitions_change_nothing(spark, parts):
+    turns = table(spark, TURNS * 4, "conv_id long, turn long, role string, text string")
+    rows = rows_of(format_conversations(turns.repartition(7), TOOLS, turns_per_part=10))
+    assert len(rows) == len(parts)
+    assert {(row["conv_id"], row["part"]): row for row in rows} == parts
+
+
 def test_calls_are_ordered_by_their_references_and_followed_by_their_results(parts):
     assert parts[1, 0]["json"] == (
         '{"messages":[{"content":"Add é.","role":"user"},'
