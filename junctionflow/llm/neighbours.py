@@ -7,6 +7,7 @@ candidates in order of projected distance, and each is verified on the original
 stops when a vector as near as the k-th best would very probably have turned up already.
 
 The vectors are dealt into shards and the queries into blocks, so every task is of bounded size.
+Each block needs its own copy of the shards, so blocks are as large as keeps all cores busy.
 """
 
 from functools import partial
@@ -22,6 +23,7 @@ from junctionflow.llm.runtime import map_groups
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _ROUNDING = 1e-12
+_QUERIES_WORTH_AN_INDEX = 256
 
 
 def nearest_neighbours(
@@ -32,7 +34,7 @@ def nearest_neighbours(
     projections: int = 12,
     seed: int = 0,
     shard_values: int = 2**21,
-    block_queries: int = 256,
+    block_queries: int = 16_384,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -42,13 +44,13 @@ def nearest_neighbours(
     ties go to the smaller. A query is never matched with its own id, nor with a vector of another
     length. Rows take no part if the id or the vector is null, or the vector is zero or has a null
     or non-finite component. Rows that share an id count as one, with their best score. Other
-    columns are ignored. A shard holds about `shard_values` components.
+    columns are ignored. A shard holds about `shard_values` components, and a block about as many
+    or `block_queries` queries, whichever is less. The result does not depend on the blocks.
     """
     if k < 1 or not 0 < confidence < 1 or projections < 2 or projections % 2:
         raise ValueError("k must be positive, confidence within (0, 1), and projections even")
     queries, vectors = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    blocks = max(1, ceil(queries.count() / block_queries))
-    shards = max(1, ceil((vectors.agg(F.sum("width")).first()[0] or 0) / shard_values))
+    blocks, shards, tasks = _grid(queries, vectors, shard_values, block_queries)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int")
@@ -59,10 +61,12 @@ def nearest_neighbours(
     asked = queries.select("*", F.lit(True), one_of(blocks), each_of(shards))
     offered = vectors.select("*", F.lit(False), each_of(blocks), one_of(shards))
     cells = asked.union(offered).toDF(*queries.columns, "is_query", "block", "shard")
+    # Cells are few and heavy, so they are dealt out in turn: hashing would load the tasks unevenly.
+    task = (F.col("block").cast("long") * shards + F.col("shard")) % tasks
+    dealt = cells.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
     search = partial(_search, k=k, confidence=confidence, projections=projections, seed=seed)
-    found = map_groups(
-        cells, ["block", "shard", "width"], search, "query_id long, vec_id long, score double"
-    )
+    cell = ["task", "block", "shard", "width"]
+    found = map_groups(dealt, cell, search, "query_id long, vec_id long, score double")
     best = found.repartition("query_id").groupBy("query_id", "vec_id")
     best = best.agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -117,6 +121,21 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.distinct().withColumn("width", F.size("vector"))
 
 
+def _grid(
+    queries: DataFrame, vectors: DataFrame, shard_values: int, block_queries: int
+) -> tuple[int, int, int]:
+    """The numbers of blocks, of shards, and of tasks among which their pairs are shared."""
+    spark = vectors.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    values = F.coalesce(F.sum("width"), F.lit(0))
+    shards = max(1, ceil(vectors.agg(values).first()[0] / shard_values))
+    asked, asked_values = queries.agg(F.count("*"), values).first()
+    for_all_cores = min(cores / shards, asked / _QUERIES_WORTH_AN_INDEX)
+    blocks = ceil(max(1, asked / block_queries, asked_values / shard_values, for_all_cores))
+    most_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return blocks, shards, min(blocks * shards, most_tasks)
+
+
 def _search(cell: pa.Table, k: int, confidence: float, projections: int, seed: int) -> pa.Table:
     cell = cell.sort_by("id")
     ids, is_query = cell["id"].to_numpy(), cell["is_query"].to_numpy()

@@ -70,6 +70,8 @@ def test_vectors_of_unequal_length_are_found_across_shards_and_blocks(spark):
     queries = vectors.where("vec_id % 20 = 0")
     found = nearest_neighbours(queries, vectors, 10, shard_values=24_000, block_queries=60)
     assert recall(tuples_of(found), dict(rows), 10) >= 0.9
+    in_one_block = nearest_neighbours(queries, vectors, 10, shard_values=24_000)
+    assert sorted(tuples_of(in_one_block)) == sorted(tuples_of(found))
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
