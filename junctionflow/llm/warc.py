@@ -86,7 +86,8 @@ def write_archives(
     copies = salted_look_up(large, originals.where("copies > 1"), ["sha1"], "capture")
     revisits = copies.where("capture != original.capture").select("capture", "original").distinct()
 
-    planned = rows.join(stored(revisits), "capture", "left").dropDuplicates(["capture"])
+    # Repeated rows are folded first, or a shuffled join would send them all to one task.
+    planned = rows.dropDuplicates(["capture"]).join(stored(revisits), "capture", "left")
     captures = planned.select(
         F.col("id").cast("string"),
         *["url", "payload", "capture", "original"],
