@@ -46,16 +46,23 @@ class Location:
     def create_bytes(self, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all. It must not exist yet."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")
-        stream = self._files.create(draft._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        draft._write(content, overwrite=False)
         draft.move_to(self)
 
+    def rewrite_text(self, text: str) -> None:
+        """Write a small file in place. A crash may leave only the start of the text in it."""
+        self._write(text.encode(), overwrite=True)
+
     def make_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends."""
         if self.exists():
             raise FileExistsError(str(self))
         self.make_folder()
         self._files.deleteOnExit(self._path)
+
+    def _write(self, content: bytes, overwrite: bool) -> None:
+        stream = self._files.create(self._path, overwrite)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()

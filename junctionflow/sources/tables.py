@@ -1,6 +1,7 @@
 """Parquet tables partitioned by local day, written so that a repeated batch does no harm."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
@@ -83,20 +84,27 @@ class LogTable:
         """The rows with their declared columns."""
         return self.scan(days).select(*self.spec.columns)
 
-    def highest_id(self, likely_batches: list[str]) -> int:
-        """The highest id on disk; 0 if there is none.
+    def id_ceiling(self, likely_batches: list[str]) -> int:
+        """A number that no id on disk exceeds; 0 for a new table.
 
-        With that of the batches likely to hold it as a lower bound, Parquet's statistics answer for
-        the rest of the table.
+        It is the ceiling that the last write declared, so a stream starts without listing the
+        table. Failing that it is the highest id: with that of the batches likely to hold it as a
+        lower bound, Parquet's statistics answer for the rest.
         """
+        if self._ceiling.exists() and re.fullmatch(r"\d+\n", noted := self._ceiling.read_text()):
+            return int(noted)
         if not self.days():
             return 0
         stored = self._scan_days(None)
         likely = stored.where(F.col("batch").isin(likely_batches)).agg(F.max("id")).first()[0] or 0
         return stored.where(F.col("id") > likely).agg(F.max("id")).first()[0] or likely
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows as they are partitioned. Repeating a batch replaces its earlier attempt."""
+    def append(self, rows: DataFrame, batch: str, id_ceiling: int | None = None) -> None:
+        """Add rows as they are partitioned. Repeating a batch replaces its earlier attempt.
+
+        With `id_ceiling` the caller vouches that no id in the table will then be higher.
+        """
+        self._note_ceiling(id_ceiling)
         self._replace_partitions(self._to_stored(rows, batch))
 
     def load(self, rows: DataFrame, batch: str | Mapping[str, str]) -> None:
@@ -104,6 +112,7 @@ class LogTable:
 
         The batch may have a name of its own on each day.
         """
+        self._note_ceiling(None)
         self._replace_partitions(self._clustered(self._to_stored(rows, batch)))
 
     def expire(self, cutoff: datetime, among: Mapping[str, list[str]] | None = None) -> list[str]:
@@ -174,6 +183,18 @@ class LogTable:
     def _definition(self) -> Location:
         return Location(self.spark, f"{self.path}/_definition")
 
+    @cached_property
+    def _ceiling(self) -> Location:
+        return Location(self.spark, f"{self.path}/_id_ceiling")
+
+    def _note_ceiling(self, ceiling: int | None) -> None:
+        """Set or withdraw the ceiling ahead of the rows, so that no crash leaves it too low."""
+        self.create()
+        if ceiling is not None:
+            self._ceiling.rewrite_text(f"{ceiling}\n")
+        elif self._ceiling.exists():
+            self._ceiling.rewrite_text("unknown\n")
+
     def _named(self, folder: str, prefix: str) -> list[str]:
         names = Location(self.spark, folder).children()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
@@ -203,7 +224,6 @@ class LogTable:
 
     def _replace_partitions(self, stored: DataFrame) -> None:
         """Spark stages the files and swaps in the partitions that they fall in, and no others."""
-        self.create()
         writer = stored.write.partitionBy(*self.partitions).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 

@@ -200,10 +200,10 @@ def test_tasks_that_die_halfway_are_retried_without_trace(site):
 def test_a_live_job_ends_when_one_output_fails(spark, site, monkeypatch):
     append = LogTable.append
 
-    def refuse_windows(table, rows, batch):
+    def refuse_windows(table, rows, *details):
         if table.spec == WINDOWS:
             raise OSError("disk full")
-        append(table, rows, batch)
+        append(table, rows, *details)
 
     monkeypatch.setattr(LogTable, "append", refuse_windows)
     site.send(measured("12:01", 1))
@@ -259,9 +259,9 @@ def test_a_database_alone_holds_each_row_once_after_a_crash(spark, site):
 def test_one_alert_and_one_reject_are_sought_by_all_the_batchs_tasks(site, monkeypatch):
     plans, append = {}, LogTable.append
 
-    def note_plan(table, rows, batch):
+    def note_plan(table, rows, *details):
         plans[table.spec.name] = plan_of(rows)
-        append(table, rows, batch)
+        append(table, rows, *details)
 
     monkeypatch.setattr(LogTable, "append", note_plan)
     for value in (measured("12:01", 1), b"", *[measured("12:01", 1, speed=40)] * 4):
