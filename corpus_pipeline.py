@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from junctionflow.llm import line_dedup, mixing, packing, queries, simhash, toxicity
 from junctionflow.llm.runtime import stored
 
-# A few near copies of a document are left whole, for the next stage to judge as documents.
-_BOILERPLATE = line_dedup.TemplateRule(min_documents=5)
-
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels finds toxic."""
@@ -19,8 +16,8 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines whose template many documents share. Every document stays."""
-    cleaned = line_dedup.drop_recurring_lines(docs, _BOILERPLATE)
+    """Take out the lines whose template an earlier document has too. Every document stays."""
+    cleaned = line_dedup.drop_recurring_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

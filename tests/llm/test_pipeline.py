@@ -67,6 +67,18 @@ def test_a_shared_passage_stays_only_in_its_first_document(stages):
     assert stages[2].where("NOT n_chars <=> length(text)").isEmpty()
 
 
+def test_a_passage_that_only_a_few_documents_share_stays_in_the_first(spark, sample_dir):
+    rows, wanted = [], {}
+    for sharing in (2, 3, 4):
+        for turn in range(sharing):
+            doc_id = 10 * sharing + turn
+            text = f"{prose(doc_id, 80)}\n{prose(sharing, 60)}"
+            rows.append((doc_id, text, None, None, len(text)))
+            wanted[doc_id] = prose(doc_id, 80) if turn else text
+    docs = table(spark, rows, DOCUMENTS)
+    assert texts_of(corpus_pipeline.remove_recurring_lines(spark, docs, sample_dir)) == wanted
+
+
 def test_one_of_each_group_of_copies_stays(stages):
     texts = texts_of(stages[3])
     assert texts.keys() & PLANTED.keys() == {*range(-15, -9), -22, -31}
