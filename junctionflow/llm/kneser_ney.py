@@ -6,6 +6,7 @@ sum of the weights of its n-grams, so the model can be cut anywhere and looked u
 
 Weights lie in arrays sorted by n-gram hash. The most frequent n-grams, up to a fixed number, are
 broadcast. The rest stay in shards on the cluster, to which the texts' other n-grams are sent.
+Words are n-grams like any other: a word's weight is what it gains over an unknown one.
 """
 
 from collections.abc import Iterator, Mapping
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctionflow.llm import ngrams
-from junctionflow.llm.ngrams import VOCABULARY, WORD_BITS
 from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored
 from junctionflow.llm.words import Words
 
@@ -34,7 +34,7 @@ _PARCEL = "shard long, size long, packed binary, owners binary"
 
 
 class Weights(NamedTuple):
-    """Sorted keys with their weights. A bigram's key is complemented, and so is negative."""
+    """Sorted keys of words, bigrams and trigrams, with their weights."""
 
     keys: np.ndarray
     values: np.ndarray
@@ -56,16 +56,16 @@ class Weights(NamedTuple):
 
 
 class Head(NamedTuple):
-    """The part of a model that every worker holds: all words and the most frequent n-grams."""
+    """What every worker holds: the weight of an `unknown` word, and the most frequent n-grams."""
 
-    words: np.ndarray
+    unknown: int
     weights: Weights
 
     def score(self, words: Words) -> np.ndarray:
         """Each text's sum of the weights that are held here."""
-        keys, offsets = ngrams.trigrams(words)
-        sums = np.add.reduceat(self.words[keys >> 2 * WORD_BITS], offsets[:-1], dtype=np.int64)
-        keys, texts = _with_bigrams(keys, offsets)
+        grams, offsets = ngrams.trigrams(words)
+        sums = self.unknown * np.diff(offsets)
+        keys, texts = _all_orders(grams, offsets)
         found, weights = self.weights.find(keys)
         np.add.at(sums, texts[found], weights.astype(np.int64))
         return sums
@@ -110,16 +110,16 @@ def train(
 
     N-grams seen fewer than `min_count` times go into all statistics, and then give their share of
     probability to the lower order. That also keeps a text from being explained by itself. At most
-    `head_size` n-grams, of 12 bytes each, are broadcast, besides 8 MB for the words.
+    `head_size` words and longer n-grams, of 12 bytes each, are broadcast. No word is left out.
     """
     shards = ngrams.shards_for(text_bytes)
-    words, weighted = _estimate(ngrams.count_ngrams(texts, shards, min_count, passes))
+    unknown, weighted = _estimate(ngrams.count_ngrams(texts, shards, min_count, passes))
 
     least = _least_count_within(weighted, head_size)
     frequent = weighted.where(F.col("count") >= least).select("key", "weight").toArrow()
-    head = Head(words, Weights.of(frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
+    head = Head(unknown, Weights.of(frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
     rare = weighted.where(F.col("count") < least).select("key", "weight")
-    # Requests are for two orders and name their text, so they take thrice the space of the counts.
+    # Requests are for three orders and name their text, so they take more space than the counts.
     passes = min(3 * passes, shards)
     tail = stored(map_batches(rare, partial(_file, shards=shards), _PARCEL)) if least else None
     return TrigramModel(texts.sparkSession.sparkContext.broadcast(head), tail, shards, passes)
@@ -135,10 +135,11 @@ def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else _USUAL_DISCOUNTS
 
 
-def _estimate(counts: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """The weight of every word id, and rows of `key`, `count` and `weight` for longer n-grams.
+def _estimate(counts: DataFrame) -> tuple[int, DataFrame]:
+    """The weight of an unknown word, and rows of `key`, `count` and `weight` for all n-grams.
 
-    However common a context is, it has at most one row per word id, which bounds every group here.
+    However common a context is, it has at most one row per word that is not rare, so the groups
+    here grow with the vocabulary and not with the text.
     """
     key, order = F.col("key"), F.col("order")
     rare = counts.where(order < 0).groupBy(-order, key).sum("count").collect()
@@ -146,41 +147,40 @@ def _estimate(counts: DataFrame) -> tuple[np.ndarray, DataFrame]:
     unigrams, unseen = _unigrams(counts.where(order == 1))
 
     first = unigrams.select(key.alias("context"), F.col("count").alias("total"))
-    pairs = counts.where(order == 2).withColumn("context", key % VOCABULARY).join(first, "context")
-    pairs = stored(_with_shares(pairs, "left", cuts[2]))
-    backoffs = pairs.groupBy((key % VOCABULARY).alias("key")).agg(F.min("backoff").alias("own"))
-    pairs = stored(_interpolated(pairs, unigrams))
+    pairs = counts.where(order == 2).join(first, "context")
+    pairs = stored(_interpolated(_with_shares(pairs, "left", cuts[2]), unigrams))
 
     first = pairs.select(key.alias("context"), F.col("count").alias("total"))
-    triples = counts.where(order == 3).withColumn("context", key % VOCABULARY**2)
-    triples = _with_shares(triples.join(first, "context"), "count", cuts[3])
-    triples = stored(_interpolated(triples, pairs))
-    pair_backoffs = triples.groupBy((key % VOCABULARY**2).alias("key")).agg(
-        F.min("backoff").alias("own")
-    )
+    triples = counts.where(order == 3).join(first, "context")
+    triples = stored(_interpolated(_with_shares(triples, "count", cuts[3]), pairs))
 
-    def weight(gain: str, backoff: Column) -> Column:
-        return F.rint(F.log(F.col(gain) * backoff) / TrigramModel.UNIT).cast("int").alias("weight")
-
-    own = F.coalesce("own", F.lit(1.0))
-    unigrams = unigrams.join(backoffs, "key", "left")
-    seen = unigrams.select("key", weight("probability", own)).toArrow()
-    words = np.full(VOCABULARY, round(np.log(unseen) / TrigramModel.UNIT), np.int32)
-    words[seen["key"].to_numpy()] = seen["weight"].to_numpy()
-    pairs = pairs.join(pair_backoffs, "key", "left").withColumn("key", F.bitwise_not(key))
-    weighted = pairs.select("key", "count", weight("gain", own)).union(
-        triples.select("key", "count", weight("gain", F.lit(1.0)))
-    )
-    return words, stored(weighted)
+    def weighed(grams: DataFrame, factor: Column) -> DataFrame:
+        weight = F.rint(F.log(factor) / TrigramModel.UNIT).cast("int")
+        return grams.select("key", "count", weight.alias("weight"))
+
+    def as_contexts(grams: DataFrame, gain: Column, longer: DataFrame) -> DataFrame:
+        backoffs = longer.groupBy(F.col("context").alias("key")).agg(F.min("backoff").alias("own"))
+        return weighed(grams.join(backoffs, "key", "left"), gain * F.coalesce("own", F.lit(1.0)))
+
+    weighted = [
+        as_contexts(unigrams, F.col("probability") / unseen, pairs),
+        as_contexts(pairs, F.col("gain"), triples),
+        weighed(triples, F.col("gain")),
+    ]
+    return round(np.log(unseen) / TrigramModel.UNIT), stored(reduce(DataFrame.union, weighted))
 
 
 def _unigrams(words: DataFrame) -> tuple[DataFrame, float]:
-    """The words with their continuation `probability`, and that of a word id that never occurs."""
+    """The words with their continuation `probability`, and that of a word that never occurs.
+
+    What the discounts free is shared evenly by the words that were seen and one unknown word.
+    """
     classes = words.groupBy(F.least("left", F.lit(5))).agg(F.count("*"), F.sum("left")).collect()
     cuts = discounts({left: size for left, size, _ in classes})
     total = sum(held for _, _, held in classes)
     freed = sum(size * cuts[min(left, 3) - 1] for left, size, _ in classes)
-    unseen = (freed / total if total else 1.0) / VOCABULARY
+    vocabulary = sum(size for _, size, _ in classes) + 1
+    unseen = (freed / total if total else 1.0) / vocabulary
     probability = _discounted("left", cuts) / (total or 1) + unseen
     return words.withColumn("probability", probability), unseen
 
@@ -194,17 +194,17 @@ def _with_shares(grams: DataFrame, count: str, cuts: tuple[float, ...]) -> DataF
     """Each n-gram's discounted `share` of its context, and what the context has left: `backoff`."""
     shared = grams.withColumn("share", _discounted(count, cuts) / F.col("total"))
     backoff = 1 - F.sum("share").over(Window.partitionBy("context"))
-    return shared.select("key", "count", "share", backoff.alias("backoff"))
+    return shared.select("key", "context", "suffix", "count", "share", backoff.alias("backoff"))
 
 
 def _interpolated(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add each n-gram's `probability`, and its `gain` over backing off to its suffix."""
     lower = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-    joined = grams.withColumn("suffix", F.shiftright("key", WORD_BITS)).join(lower, "suffix")
+    joined = grams.join(lower, "suffix")
     backed_off = F.col("backoff") * F.col("lower")
     probability = F.col("share") + backed_off
-    gain = (probability / backed_off).alias("gain")
-    return joined.select("key", "count", "backoff", probability.alias("probability"), gain)
+    joined = joined.withColumns({"probability": probability, "gain": probability / backed_off})
+    return joined.select("key", "context", "count", "backoff", "probability", "gain")
 
 
 def _least_count_within(weighted: DataFrame, size: int) -> int:
@@ -216,10 +216,12 @@ def _least_count_within(weighted: DataFrame, size: int) -> int:
     return 0
 
 
-def _with_bigrams(trigrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of some texts' trigrams and bigrams, and the text that each is from."""
-    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    return np.concatenate([trigrams, ~(trigrams >> WORD_BITS)]), np.tile(texts, 2)
+def _all_orders(trigrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some texts' words, bigrams and trigrams, and the text that each is from."""
+    texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    first, middle, last = trigrams.T
+    pairs = ngrams.extended(middle, last)
+    return np.concatenate([last, pairs, ngrams.extended(first, pairs)]), np.tile(texts, 3)
 
 
 def _parcels(keys: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
@@ -249,7 +251,7 @@ def _filed(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
 
 def _requests(batches: Batches, head: Broadcast, shards: int, passes: int, turn: int) -> Batches:
     for batch in in_portions(batches, "text", _REQUEST_TEXT_BYTES):
-        keys, texts = _with_bigrams(*ngrams.trigrams(Words.of(batch["text"].to_pylist())))
+        keys, texts = _all_orders(*ngrams.trigrams(Words.of(batch["text"].to_pylist())))
         due = np.flatnonzero(ngrams.shard_of(keys, shards) % passes == turn)
         due = np.delete(due, head.value.weights.find(keys[due])[0])
         keys, owners = keys[due], batch["key"].to_numpy()[texts[due]]

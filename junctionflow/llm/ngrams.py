@@ -1,8 +1,7 @@
 """Word trigrams as 64-bit keys, and counting them over a corpus in sorted arrays.
 
-A word is a 21-bit hash. An n-gram packs its words with the last one highest, so shifting a key
-right gives its suffix, masking gives its context, and sorting brings equal suffixes together.
-Two boundary words stand between texts.
+A word's key is its whole 64-bit hash, so the vocabulary grows with the corpus. A longer n-gram's
+key is a hash of its first word and its suffix. Two boundary words stand between texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,6 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +20,35 @@ from junctionflow.llm.arrays import run_starts, scramble
 from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored
 from junctionflow.llm.words import Words
 
-WORD_BITS = 21
-VOCABULARY = 2**WORD_BITS
 BOUNDARY = 0
 
 _BLOCK_KEYS = 2_000_000
 _SHARD_TEXT_BYTES = 8_000_000
 _SHARDS_PER_TASK = 2
-_WORD_RANGE_BITS = 13
-_COUNTS = "order long, key long, count long, left long, packed binary"
+_SUFFIX_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BLOCKS = "shard long, size long, packed binary, word_count long, words binary"
+_COUNTS = "order long, key long, count long, left long, context long, suffix long, packed binary"
 
-Counted = tuple[np.ndarray, np.ndarray]
+# Keys and their counts, then any further arrays with an entry per key.
+Counted = tuple[np.ndarray, ...]
 
 
-def word_ids(words: Words) -> np.ndarray:
-    return (words.hashes() >> (64 - WORD_BITS)).astype(np.int64).clip(min=BOUNDARY + 1)
+def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A row of three word keys ending at each word and boundary, and where each text's begin."""
+    keys = np.insert(words.hashes().view(np.int64), words.offsets.repeat(2), BOUNDARY)
+    return sliding_window_view(keys, 3), words.offsets + 2 * np.arange(len(words.offsets))
 
 
-def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each word and boundary, and where those of each text begin."""
-    ids = np.insert(word_ids(words), words.offsets.repeat(2), BOUNDARY)
-    keys = ids[2:] << 2 * WORD_BITS | ids[1:-1] << WORD_BITS | ids[:-2]
-    return keys, words.offsets + 2 * np.arange(len(words.offsets))
+def extended(first: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams that have these first words and suffixes."""
+    mixed = suffix.view(np.uint64) * _SUFFIX_FACTOR + first.view(np.uint64)
+    # Without the one, runs of boundaries of every length would share the key zero.
+    return scramble(mixed + np.uint64(1)).view(np.int64)
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """The key of each row of word keys."""
+    return reduce(lambda suffix, first: extended(first, suffix), grams.T[::-1])
 
 
 def shards_for(text_bytes: int) -> int:
@@ -58,6 +65,8 @@ def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) ->
        different words before it.
     -3, -2: partial sums of how many trigrams have the count `key`, or bigrams that `left`.
 
+    Bigrams and trigrams also have the keys of their `context` and their `suffix`.
+
     Rare n-grams get no row, but are in all of those sums. Each of the `passes` reads the corpus and
     counts its share of the shards, so more passes need less shuffle space.
     """
@@ -66,15 +75,12 @@ def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) ->
     tasks = max(min(cores, shards), ceil(shards / passes / _SHARDS_PER_TASK))
     counted = []
     for turn in range(passes):
-        blocks = map_batches(
-            texts,
-            partial(_count_blocks, shards=shards, passes=passes, turn=turn),
-            "shard long, size long, packed binary",
-        )
+        count = partial(_count_blocks, shards=shards, passes=passes, turn=turn)
+        blocks = map_batches(texts, count, _BLOCKS)
         task = F.pmod(F.floor(F.col("shard") / passes), F.lit(tasks)).cast("int")
         gathered = blocks.repartitionById(tasks, task).sortWithinPartitions("shard")
-        merged = map_batches(gathered, partial(_merge_shards, min_count=min_count), _COUNTS)
-        counted.append(stored(merged))
+        merge = partial(_merge_shards, shards=shards, min_count=min_count)
+        counted.append(stored(map_batches(gathered, merge, _COUNTS)))
 
     counts = reduce(DataFrame.union, counted)
     by_task = counts.where("order = 1").selectExpr("key AS shard", "count AS size", "packed")
@@ -84,7 +90,8 @@ def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) ->
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+    """Each shard takes an equal range of the hashes, which keeps the gaps between them small."""
+    return ((keys.view(np.uint64) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
 
 def by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -94,16 +101,16 @@ def by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
+def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Compress sorted keys and small integers: the keys' gaps have many zero bytes in common."""
-    numbers = np.column_stack([np.diff(keys, prepend=0), values])
+    numbers = np.column_stack([np.diff(keys, prepend=0), *values])
     return pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
 
-def unpack(packed: bytes, size: int) -> Counted:
-    planes = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8).reshape(16, size)
-    gaps, values = np.ascontiguousarray(planes.T).view(np.int64).T
-    return gaps.cumsum(), values.copy()
+def unpack(packed: bytes, size: int, columns: int = 2) -> Counted:
+    planes = np.frombuffer(pa.decompress(packed, 8 * columns * size, "zstd"), np.uint8)
+    gaps, *values = np.ascontiguousarray(planes.reshape(8 * columns, size).T).view(np.int64).T
+    return gaps.cumsum(), *map(np.copy, values)
 
 
 def rows_by_shard(batches: Batches) -> Iterator[Iterator[dict]]:
@@ -117,16 +124,38 @@ def _count_blocks(batches: Batches, shards: int, passes: int, turn: int) -> Batc
 
     def due() -> Iterator[np.ndarray]:
         for batch in in_portions(batches, "text"):
-            keys, _ = trigrams(Words.of(batch["text"].to_pylist()))
-            yield keys[shard_of(keys >> WORD_BITS, shards) % passes == turn]
+            grams, _ = trigrams(Words.of(batch["text"].to_pylist()))
+            yield grams[shard_of(keys_of(grams[:, 1:]), shards) % passes == turn]
 
-    for block in _in_blocks(due()):
-        keys, counts = np.unique(block, return_counts=True)
+    def parcels(block: np.ndarray) -> pa.RecordBatch:
+        order, firsts = _runs(keys_of(block))
+        grams, counts = block[order[firsts]], np.diff(firsts, append=len(block))
         parts = [
-            {"shard": shard, "size": len(own), "packed": pack(keys[own], counts[own])}
-            for shard, own in by_shard(shard_of(keys >> WORD_BITS, shards))
+            {"shard": shard, **_pack_trigrams(grams[own], counts[own])}
+            for shard, own in by_shard(shard_of(keys_of(grams[:, 1:]), shards))
         ]
-        yield pa.RecordBatch.from_pylist(parts)
+        return pa.RecordBatch.from_pylist(parts)
+
+    yield from map(parcels, _in_blocks(due()))
+
+
+def _pack_trigrams(grams: np.ndarray, counts: np.ndarray) -> dict:
+    """List each word's key once, and name the trigrams' words by their places in that list."""
+    words, places = np.unique(grams, return_inverse=True)
+    first, middle, last = places.reshape(grams.shape).T
+    suffixes = last * len(words) + middle
+    order = np.argsort(suffixes)
+    packed = pack(suffixes[order], first[order], counts[order])
+    return {"size": len(grams), "packed": packed, "word_count": len(words), "words": pack(words)}
+
+
+def _unpack_trigrams(row: dict) -> Counted:
+    """The trigrams' keys, counts and words."""
+    (words,) = unpack(row["words"], row["word_count"], 1)
+    suffixes, first, counts = unpack(row["packed"], row["size"], 3)
+    last, middle = np.divmod(suffixes, len(words))
+    grams = words[np.column_stack([first, middle, last])]
+    return keys_of(grams), counts, grams
 
 
 def _in_blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -141,46 +170,60 @@ def _in_blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _merge_shards(batches: Batches, min_count: int) -> Batches:
-    """Finish the shards' bigrams and trigrams, and pack what they add to each range of words."""
-    word_sums = np.zeros(2 * VOCABULARY, np.int64)
-    begun, preceded = word_sums[::2], word_sums[1::2]
+def _merge_shards(batches: Batches, shards: int, min_count: int) -> Batches:
+    """Finish the shards' bigrams and trigrams, and pack what they add to each shard of words."""
+    word_sums = []
     for rows in rows_by_shard(batches):
-        keys, counts = summed(unpack(row["packed"], row["size"]) for row in rows)
-        firsts = run_starts(keys >> WORD_BITS)
-        pairs, pair_counts = keys[firsts] >> WORD_BITS, np.add.reduceat(counts, firsts)
-        left = np.diff(firsts, append=len(keys))
-        np.add.at(begun, pairs % VOCABULARY, left)
-        np.add.at(preceded, pairs >> WORD_BITS, 1)
-
-        common = counts >= min_count
-        yield _rows(3, keys[common], counts[common])
-        common = pair_counts >= min_count
-        yield _rows(2, pairs[common], pair_counts[common], left[common])
-        for order, adjusted in ((-3, counts), (-2, left)):
-            yield _rows(order, np.arange(5), np.bincount(adjusted[adjusted < 5], minlength=5))
-    seen = np.flatnonzero(word_sums)
-    if ranges := [(n, seen[own]) for n, own in by_shard(seen >> _WORD_RANGE_BITS + 1)]:
-        parts = [(n, len(own), pack(own, word_sums[own])) for n, own in ranges]
+        finished, sums = _finish_shard(*summed(map(_unpack_trigrams, rows)), min_count)
+        yield from finished
+        word_sums += sums
+    if word_sums:
+        words, sums = summed(word_sums)
+        places = by_shard(shard_of(words, shards))
+        parts = [(n, len(own), pack(words[own], *sums[own].T)) for n, own in places]
         numbers, sizes, packed = zip(*parts)
-        yield _rows(1, numbers, sizes).set_column(4, "packed", pa.array(packed))
+        yield _rows(1, numbers, sizes).set_column(6, "packed", pa.array(packed))
+
+
+def _finish_shard(
+    keys: np.ndarray, counts: np.ndarray, grams: np.ndarray, min_count: int
+) -> tuple[list[pa.RecordBatch], list[Counted]]:
+    """A shard's rows, and what its bigrams add to the `count` and `left` of their words."""
+    order, firsts = _runs(keys_of(grams[:, 1:]))
+    pairs, pair_counts = grams[order[firsts], 1:], np.add.reduceat(counts[order], firsts)
+    left = np.diff(firsts, append=len(keys))
+
+    def ends(common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return keys_of(common[:, :-1]), keys_of(common[:, 1:])
+
+    kept = counts >= min_count
+    rows = [_rows(3, keys[kept], counts[kept], 0, *ends(grams[kept]))]
+    kept = pair_counts >= min_count
+    rows.append(_rows(2, keys_of(pairs[kept]), pair_counts[kept], left[kept], *ends(pairs[kept])))
+    for n, adjusted in ((3, counts), (2, left)):
+        rows.append(_rows(-n, np.arange(5), np.bincount(adjusted[adjusted < 5], minlength=5)))
+
+    starts, begun = summed([(pairs[:, 0], left)])
+    lasts, preceded = np.unique(pairs[:, 1], return_counts=True)
+    return rows, [(starts, np.outer(begun, [1, 0])), (lasts, np.outer(preceded, [0, 1]))]
 
 
 def _sum_words(batches: Batches) -> Batches:
     for rows in rows_by_shard(batches):
-        # Texts lie between boundaries, so every word has both a word before it and one after.
-        places, sums = summed(unpack(row["packed"], row["size"]) for row in rows)
-        yield _rows(1, places[::2] // 2, sums[::2], sums[1::2])
+        parts = (unpack(row["packed"], row["size"], 3) for row in rows)
+        words, sums = summed((keys, np.column_stack(values)) for keys, *values in parts)
+        yield _rows(1, words, *sums.T)
 
 
 def summed(parts: Iterable[Counted]) -> Counted:
     """Add up counts by key as they come, so memory follows the distinct keys, however busy."""
 
     def merged(held: list[Counted]) -> Counted:
-        keys, counts = map(np.concatenate, zip(*held))
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        keys, counts, *others = map(np.concatenate, zip(*held))
+        held.clear()
+        order, firsts = _runs(keys)
+        once = order[firsts]
+        return keys[once], np.add.reduceat(counts[order], firsts), *[each[once] for each in others]
 
     held, waiting = [], 0
     for part in parts:
@@ -191,7 +234,20 @@ def summed(parts: Iterable[Counted]) -> Counted:
     return merged(held)
 
 
-def _rows(order: int, keys: np.ndarray, counts: np.ndarray, left: np.ndarray | int = 0):
-    columns = [column.copy() for column in np.broadcast_arrays(order, keys, counts, left)]
-    names = ["order", "key", "count", "left", "packed"]
-    return pa.record_batch([*columns, pa.nulls(len(keys), pa.binary())], names)
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and where each distinct key first stands in that order."""
+    order = np.argsort(keys)
+    return order, run_starts(keys[order])
+
+
+def _rows(
+    order: int,
+    keys: np.ndarray,
+    counts: np.ndarray,
+    left: np.ndarray | int = 0,
+    context: np.ndarray | int = 0,
+    suffix: np.ndarray | int = 0,
+) -> pa.RecordBatch:
+    columns = np.broadcast_arrays(order, keys, counts, left, context, suffix)
+    names = ["order", "key", "count", "left", "context", "suffix", "packed"]
+    return pa.record_batch([*map(np.copy, columns), pa.nulls(len(keys), pa.binary())], names)

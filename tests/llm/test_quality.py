@@ -13,15 +13,15 @@ from junctionflow.llm import kneser_ney, ngrams
 from junctionflow.llm.quality import judge_quality, train_language_model
 from junctionflow.llm.queries import quality_verdicts, read_table
 from junctionflow.llm.words import Words
-from tests.llm.corpora import cluttered, prose, table
+from tests.llm.corpora import VOCABULARY, cluttered, prose, table
 from tests.support import assert_same_rows, rows_of
 
 DOCS = "doc_id long, text string, lang string"
 
 
 def plain_trigrams(text: str | None) -> list[tuple]:
-    ids = [0, 0, *ngrams.word_ids(Words.of([(text or "").encode()])).tolist(), 0, 0]
-    return list(zip(ids, ids[1:], ids[2:]))
+    words = [b"", b"", *(text or "").encode().split(), b"", b""]
+    return list(zip(words, words[1:], words[2:]))
 
 
 class PlainModel:
@@ -43,7 +43,7 @@ class PlainModel:
 
     def probability(self, gram: tuple) -> float:
         if not gram:
-            return 1 / ngrams.VOCABULARY
+            return 1 / (len(self.shares[()]) + 1)
         own = self.shares[gram[:-1]].get(gram[-1], 0)
         return own + self.left.get(gram[:-1], 1) * self.probability(gram[1:])
 
@@ -91,6 +91,25 @@ def test_perplexity_is_the_textbooks_however_the_model_is_cut(
     assert found == pytest.approx({n: plain.perplexity(text) for n, text, _ in CORPUS}, rel=1e-5)
 
 
+@pytest.mark.parametrize("head_size", [10**6, 0])
+def test_an_unknown_word_gains_nothing_from_a_known_one_with_a_like_hash(spark, head_size):
+    def leading_bits(words: list[str]) -> np.ndarray:
+        return Words.of([" ".join(words).encode()]).hashes() >> 40
+
+    # Junk words, made up for the test.
+    junk = [f"junk{n}" for n in range(500_000)]
+    is_alike = np.isin(leading_bits(junk), leading_bits(VOCABULARY))
+    alike, others = (" ".join(np.array(junk)[which][:20]) for which in (is_alike, ~is_alike))
+    known = prose(1, 20_000)
+    model = train_language_model(table(spark, [(0, known, "en")], DOCS), head_size=head_size)
+
+    texts = [alike, others, known]
+    docs = table(spark, [(n, text, "en") for n, text in enumerate(texts)], DOCS)
+    found = [row["perplexity"] for row in rows_of(judge_quality(docs, model).sort("doc_id"))]
+    assert found[0] == found[1]
+    assert found == pytest.approx(list(map(PlainModel({known}, 5).perplexity, texts)), rel=1e-5)
+
+
 def test_each_language_has_its_own_upper_and_lower_band(spark):
     docs = cluttered(table(spark, CORPUS, DOCS))
     rows = rows_of(judge_quality(docs, train_language_model(docs)))
