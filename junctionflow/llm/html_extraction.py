@@ -26,7 +26,7 @@ from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored,
 
 # How much of a node's importance comes from below it, per arrangement that the node has.
 _ATTENUATION = 0.9
-# A container with this share of its parent's important text is where the article lies.
+# What holds more than this share of a page's important text outweighs the labels in its markup.
 _DOMINANT = 0.75
 _STYLE, _CONTENT = 0, 1
 _DIGITS = re.compile("[0-9]+")
@@ -50,7 +50,8 @@ def extract_main_text(
     A branch is cut if nothing in it reaches `threshold` times the importance of the page's main
     content. Entropy alone would miss adverts that rotate, and knows nothing of a host with one
     page. So link text has no importance, nor has a branch that labels itself as navigation, a
-    form, an advert or the like, and only the branch that dominates what is left is kept.
+    form, an advert or the like. All that is left is kept, unless the page declares a quarter or
+    more of it as articles: then the main text is that of the smallest branch that holds them all.
 
     Character references are decoded, and white space within a block becomes one space. Null or
     empty HTML gives an empty text. Pages without a URL count as one host. Repeated rows are each
@@ -246,18 +247,18 @@ class _Layout:
         return [size > 0 and importance >= bar for size, importance in zip(sizes, composite)]
 
     def _main_branch(self, weights: list[float]) -> int:
-        """Go down while one container holds the article, or nearly all the important text."""
-        totals, roles = self._totals(weights), [node["role"] for node in self._nodes]
+        """The smallest branch with all the declared articles, or else the whole page."""
+        roles = [node["role"] for node in self._nodes]
         is_article = self._within({at for at, role in enumerate(roles) if role == Role.ARTICLE})
         declared = self._totals([weight * inside for weight, inside in zip(weights, is_article)])
-        guide = declared if declared[0] >= (1 - _DOMINANT) * totals[0] else totals
+        if declared[0] < (1 - _DOMINANT) * sum(weights):
+            return 0
         at = 0
-        while roles[at] != Role.ARTICLE and self._children[at]:
-            heaviest = max(self._children[at], key=guide.__getitem__)
-            has_prose = any(totals[c] and roles[c] == Role.PARAGRAPH for c in self._children[at])
-            if guide[heaviest] <= _DOMINANT * guide[at] or has_prose and guide is totals:
+        while roles[at] != Role.ARTICLE:
+            holders = [child for child in self._children[at] if declared[child]]
+            if len(holders) != 1:
                 break
-            at = heaviest
+            at = holders[0]
         return at
 
     def _totals(self, values: list) -> list[float]:

@@ -87,6 +87,22 @@ def test_only_the_story_is_left_of_each_page(spark, monkeypatch, broadcast_bytes
     assert sorted(found, key=str) == sorted(wanted, key=str)
 
 
+def test_a_story_in_unequal_parts_comes_out_whole(spark):
+    layouts = [
+        "<main><section><p>{}</p></section><section><p>{}</p><p>{}</p></section></main>",
+        "<div><p>{}</p></div><div><div><p>{}</p></div><div><p>{}</p></div></div>",
+        "<article><p>{}</p></article><article><p>{}</p><p>{}</p></article>",
+    ]
+    pages, wanted = [], {}
+    for n in range(12):
+        parts = [prose(10 * n + turn, words) for turn, words in enumerate((100, 900, 40))]
+        template = f"<div><p>{prose(999, 60)}</p></div><aside>{prose(1000 + n, 50)}</aside>"
+        pages.append((n, f"https://s{n % 3}.example/{n}", layouts[n % 3].format(*parts) + template))
+        wanted[n] = "\n".join(parts)
+    found = rows_of(extract_main_text(table(spark, pages, PAGES)))
+    assert {row["page_id"]: row["text"] for row in found} == wanted
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(markup: str) -> str:
         inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
