@@ -5,10 +5,12 @@ start with the header, and hold the rows in order when taken by name.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from junctionflow.distributed.concurrency import side_by_side
-from junctionflow.functions.clock import days_between, local_day
+from junctionflow.functions.clock import days_between, local_day, span_start
 from junctionflow.operators import dashboard, deployment
 from junctionflow.schemas import ALERTS, HISTORY_TABLES, READINGS, TableSpec
 from junctionflow.sources.files import Location
@@ -26,6 +28,8 @@ from junctionflow.sources.history import History
 from junctionflow.sources.scratch import materialize, split
 
 _ROWS_IN_ONE_TASK = 1_000_000
+# Each stretch of a day scans that day's files. Beyond so many, one shuffle costs less.
+_MOST_STRETCHES = 16
 _MANIFEST = pa.schema(
     {
         "table_name": pa.string(),
@@ -71,6 +75,52 @@ def export_days(history: History, table: TableSpec, days: list[str], folder: str
     _table_series(history, table, folder).write_days(days)
 
 
+def export_stored_days(history: History, table: TableSpec, days: list[str], folder: str) -> None:
+    """Like `export_days`, each distinct row once, from a history with files of its own per day.
+
+    Such rows are grouped already. So tasks take stretches of a day straight from its files, and
+    only a day that is too large or too uneven for that is shuffled.
+    """
+    series, time = _table_series(history, table, folder), table.time_column
+    span = F.unix_micros(span_start(time))
+    spans = defaultdict(dict)
+    counts = series.rows_on(days).groupBy(F.col("day").cast("string"), span).count()
+    for day, start, count in counts.collect():
+        spans[day][start] = count
+
+    def ordered(day: str) -> DataFrame:
+        rows, edges = history.read_days(table, [day]), _stretch_edges(spans[day])
+        if len(edges) >= _MOST_STRETCHES or max(spans[day].values(), default=0) > _ROWS_IN_ONE_TASK:
+            by_range = rows.repartitionByRange(*series.order)
+            return by_range.distinct().sortWithinPartitions(*series.order)
+        stretches = [
+            rows.where(_between(time, start, end)).coalesce(1).distinct()
+            for end, start in pairwise([None, *edges, None])
+        ]
+        # A union of frames that are known to be single partitions would run as a single task.
+        apart = [each.sortWithinPartitions(*series.order).coalesce(2) for each in stretches]
+        return reduce(DataFrame.union, apart)
+
+    series.write_ordered(days, ordered)
+
+
+def _stretch_edges(spans: dict[int, int]) -> list[int]:
+    """Where to cut spans, given as row counts by start, so that a stretch suits a task."""
+    edges, held, later = [], 0, None
+    for start, count in sorted(spans.items(), reverse=True):
+        if held and held + count > _ROWS_IN_ONE_TASK:
+            edges.append(later)
+            held = 0
+        held, later = held + count, start
+    return edges
+
+
+def _between(time: str, start: int | None, end: int | None) -> Column:
+    """Whether a time lies from one microsecond up to another. None leaves that end open."""
+    begun = F.lit(True) if start is None else F.col(time) >= F.timestamp_micros(F.lit(start))
+    return begun if end is None else begun & (F.col(time) < F.timestamp_micros(F.lit(end)))
+
+
 def exported_days(spark: SparkSession, table: TableSpec, folder: str) -> list[str]:
     """The days for which a folder holds an export of a table."""
     pattern = re.compile(rf"{export_name(table.name, '(.+)')}\.csv")
@@ -146,6 +196,23 @@ class _DailySeries:
         rest = [day for day in days if day not in counts]
         return counts | (self._replace_each(rest) if rest else {})
 
+    def write_ordered(self, days: list[str], ordered: Callable[[str], DataFrame]) -> None:
+        """Write or replace each day's data set from its `ordered` rows. A new one appears whole."""
+        spark = self.history.spark
+        present = set(Location(spark, self.folder).children())
+        staging = f"{self.folder}/_staging-{uuid4().hex}"
+        Location(spark, staging).make_temporary_folder()
+
+        def write(day: str) -> None:
+            is_new = self._file_name(day) not in present
+            folder = staging if is_new else self.folder
+            path = write_csv(ordered(day), folder, export_name(self.name, day), self.history.zone)
+            if is_new:
+                target = Location(spark, f"{self.folder}/{self._file_name(day)}")
+                Location(spark, path).move_to(target)
+
+        side_by_side(spark, [partial(write, day) for day in days])
+
     def _replace_each(self, days: list[str]) -> dict[str, int]:
         """Split the rows by day once, and overwrite each data set from its own slice."""
         rows = self.rows_on(days)

@@ -4,15 +4,17 @@ Exports and archives note which of the store's batches they hold. So a run works
 that gained rows, and one that is repeated, whether it failed or not, adds nothing twice.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from junctionflow.config import RETENTION_DAYS
 from junctionflow.distributed.concurrency import side_by_side
-from junctionflow.functions.clock import DAY, day_of, within_days
+from junctionflow.functions.clock import DAY, day_of
 from junctionflow.jobs import exports, upkeep
 from junctionflow.schemas import HISTORY_TABLES, READINGS, TableSpec
 from junctionflow.sources.files import Location
@@ -84,38 +86,59 @@ class _Ledger:
 
 
 class _Edition(History):
-    """The rows of one table that its exports are about to hold, kept safe until they do."""
+    """What a table's due exports are about to hold: its `new` batches, and their earlier rows."""
 
-    def __init__(self, table: LogTable, folder: str):
+    def __init__(self, table: LogTable, folder: str, new: dict[str, list[str]]):
         self.spark, self.zone = table.spark, table.zone
-        self.rows = SnapshotTable(table.spark, f"{folder}/_editions", table.spec)
+        self._table, self._folder, self._new = table, folder, new
+        dated = TableSpec(table.spec.name, {**table.spec.types, "local_day": "string"})
+        self._earlier = SnapshotTable(table.spark, f"{folder}/_editions", dated)
+        self._saved = self._earlier.read()
+
+    def save_earlier_rows(self) -> None:
+        """Copy what the due exports hold, and keep what was saved of them before."""
+        spec, due = self._table.spec, list(self._new)
+        saved = self._saved_on(due)
+        again = self._table.days_of(saved)
+        exported = partial(exports.read_exports, self.spark, spec, folder=self._folder)
+        others = [day for day in due if day not in again]
+        rows = exported(again).union(saved).distinct().union(exported(others))
+        dated = rows.withColumn("local_day", self._table.day().cast("string"))
+        self._earlier.replace(dated, uuid4().hex, partitions=["local_day"])
+        self._saved = self._earlier.read()
 
     def read(
         self, table: TableSpec, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
-        wanted = within_days(table.time_column, first_day, last_day, self.zone)
-        return self.rows.read().where(wanted)
+        return self.read_days(table, self._table.days(first_day, last_day))
+
+    def read_days(self, table: TableSpec, days: Sequence[str]) -> DataFrame:
+        batches = {day: self._new.get(day, []) for day in days}
+        new = self._table.scan_batches(batches, with_expired=True)
+        return new.select(*table.columns).union(self._saved_on(days))
+
+    def _saved_on(self, days: Sequence[str]) -> DataFrame:
+        # A copy saved by an earlier release is not partitioned, and is searched as a whole.
+        day = F.col("local_day")
+        near = self._saved.where(day.isin(list(days)) | day.isNull())
+        wanted = near.where(self._table.day().cast("string").isin(list(days)))
+        return wanted.drop("local_day")
 
 
 def _update_exports(table: LogTable, folder: str) -> dict[str, list[str]]:
     """Merge each due day's stored rows into its export, and return the batches now exported.
 
-    An export is the only copy of its expired rows, and replacing it is not atomic. So the new
-    edition is first kept in a table. An export that a crash destroyed has lost its note as well,
+    An export is the only copy of its expired rows, and replacing it is not atomic. So its rows
+    are first saved in a table. An export that a crash destroyed has lost its note as well,
     which makes its day due again, and its rows are then found in that table.
     """
-    spec, edition = table.spec, _Edition(table, folder)
+    spec = table.spec
     copies = {day: f"{folder}/{exports.export_name(spec.name, day)}.csv" for day in table.days()}
     ledger = _Ledger(table, copies)
     if not (days := list(ledger.new)):
         return ledger.batches
-    rows = (
-        table.scan_batches(ledger.new, with_expired=True)
-        .select(*spec.columns)
-        .union(exports.read_exports(table.spark, spec, days, folder))
-        .union(edition.read_days(spec, days))
-    )
-    edition.rows.replace(rows.distinct(), uuid4().hex)
-    exports.export_days(edition, spec, days, folder)
+    edition = _Edition(table, folder, ledger.new)
+    edition.save_earlier_rows()
+    exports.export_stored_days(edition, spec, days, folder)
     ledger.note()
     return ledger.batches

@@ -1,6 +1,7 @@
 """A table, such as one with a row per sensor, that each batch replaces as a whole."""
 
 import json
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +44,12 @@ class SnapshotTable:
         """Whether this batch wrote the newest version, and so is being replayed."""
         return self.last_batch() == batch
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
+    def replace(self, rows: DataFrame, batch: str, partitions: Sequence[str] = ()) -> None:
         """Make `rows` the newest version. They may be derived from `read`."""
         newest = self._newest()
         number = newest.number + 1 if newest else 0
-        rows.select(*self._spec.columns).write.parquet(self._folder(number), mode="overwrite")
+        writer = rows.select(*self._spec.columns).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(number), "overwrite", list(partitions) or None)
         Location(self._spark, f"{self._folder(number)}/{_MARK}{number}.{batch}").create_text("")
 
     def _folder(self, number: int) -> str:

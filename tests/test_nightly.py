@@ -55,6 +55,43 @@ def test_exports_keep_expired_rows_through_updates_and_crashes(store, tmp_path,
     assert sorted(out.glob("*.csv/*")) == files
 
 
+def shuffled_rows(spark, group: str) -> int:
+    """How many rows the jobs of a group wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+def test_new_days_are_exported_without_shuffling_or_copying_their_rows(spark, store, tmp_path):
+    add(store, "first", {n: f"2025-03-1{n % 2} 08:00" for n in range(400)})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "exporting")
+    try:
+        nightly.export_and_expire(store, str(tmp_path / "out"), NOW)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert exported_ids(tmp_path / "out", "2025-03-11") == list(range(399, 0, -2))
+    assert 0 < shuffled_rows(spark, "exporting") < 40
+    assert not any(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet"))
+
+
+@pytest.mark.parametrize(("rows_in_one_task", "files"), [(1000, 1), (30, 3), (4, None), (2, None)])
+def test_a_day_of_any_size_is_exported_in_order_and_once(
+    store, tmp_path, monkeypatch, rows_in_one_task, files
+):
+    monkeypatch.setattr(exports, "_ROWS_IN_ONE_TASK", rows_in_one_task)
+    times = {n: f"2025-03-13 {n // 2:02}:00" for n in range(48)}
+    add(store, "first", {n: time for n, time in times.items() if n % 2})
+    nightly.export_and_expire(store, str(tmp_path), NOW)
+    add(store, "overlapping", times)
+    nightly.export_and_expire(store, str(tmp_path), NOW)
+    assert exported_ids(tmp_path, "2025-03-13") == sorted(times, reverse=True)
+    if files:
+        assert len(part_files(tmp_path / "sensor_readings_2025-03-13.csv")) == files
+
+
 def test_rows_that_arrive_between_export_and_expiry_are_not_lost(store, tmp_path, monkeypatch):
     add(store, "first", {1: "2025-02-11 08:00"})
     apply_retention = upkeep.apply_retention
