@@ -112,7 +112,7 @@ def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     be counted in the window.
     """
     folder, runner = stream_folder(spark, None)
-    store = TrafficStore(spark, folder)
+    store = TrafficStore(spark, folder).create()
     application = TrafficApplication(store, runner, tables=(READINGS, ALERTS, COUNTED_WINDOWS))
     replay = Replay(Dataset(spark, data_dir).messages())
     for _ in replay.deliver():
