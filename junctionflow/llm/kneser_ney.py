@@ -23,36 +23,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from junctionflow.llm import ngrams
-from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored
+from junctionflow.llm.arrays import hash_order, offsets_of, run_sums
+from junctionflow.llm.runtime import (
+    Batches,
+    Store,
+    in_portions,
+    map_batches,
+    portions,
+    stored,
+    working_tables,
+)
 from junctionflow.llm.words import Words
 
 # For a corpus too small to estimate them: the discounts of counts 1, 2 and 3 or more.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 _SHARDS_PER_SUM = 16
 _REQUEST_TEXT_BYTES = 4 * 2**20
+# So little text that the arrays made from it stay in a processor's cache.
+_CACHED_TEXT_BYTES = 2**18
 _PARCEL = "shard long, size long, packed binary, owners binary"
 
 
 class Weights(NamedTuple):
-    """Sorted keys of words, bigrams and trigrams, with their weights."""
+    """Sorted keys of words, bigrams and trigrams, with their weights.
+
+    Keys are spread evenly, so their range is cut into slots of `2**shift` values, which hold less
+    than one key on average. A search begins where its slot `starts` among the keys.
+    """
 
     keys: np.ndarray
     values: np.ndarray
+    starts: np.ndarray
+    shift: int
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Self:
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
+        order = hash_order(keys)
+        keys = keys[order]
+        above = (keys - keys[:1]).view(np.uint64)
+        shift = max(1, int(above.max(initial=0)).bit_length() - len(keys).bit_length() - 1)
+        starts = offsets_of(np.bincount((above >> shift).view(np.int64)))[:-1]
+        return cls(keys, values[order], starts.astype(np.int32), shift)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the keys that are in the table stand among `keys`, and their weights."""
+        """Whether each of `keys` is in the table, and its weight; 0 if it is not."""
         if not len(self.keys):
-            return np.empty(0, np.int64), self.values
-        order = np.argsort(keys)
-        ordered = keys[order]
-        places = np.searchsorted(self.keys, ordered).clip(max=len(self.keys) - 1)
-        found = self.keys[places] == ordered
-        return order[found], self.values[places[found]]
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        within = keys.clip(self.keys[0], self.keys[-1])
+        slots = (within - self.keys[0]).view(np.uint64)
+        slots >>= self.shift
+        places = self.starts.take(slots.view(np.int64)).astype(np.int64)
+        met = self.keys.take(places)
+        early = np.flatnonzero(met < within)
+        while len(early):
+            places[early] = further = places[early] + 1
+            met[early] = following = self.keys.take(further)
+            early = early[following < within[early]]
+        found = met == keys
+        return found, np.multiply(self.values.take(places), found, dtype=np.int64)
 
 
 class Head(NamedTuple):
@@ -64,11 +92,8 @@ class Head(NamedTuple):
     def score(self, words: Words) -> np.ndarray:
         """Each text's sum of the weights that are held here."""
         grams, offsets = ngrams.trigrams(words)
-        sums = self.unknown * np.diff(offsets)
-        keys, texts = _all_orders(grams, offsets)
-        found, weights = self.weights.find(keys)
-        np.add.at(sums, texts[found], weights.astype(np.int64))
-        return sums
+        gains = sum(self.weights.find(keys)[1] for keys in _all_orders(grams))
+        return self.unknown * np.diff(offsets) + run_sums(gains, offsets)
 
 
 @dataclass(frozen=True)
@@ -112,17 +137,22 @@ def train(
     probability to the lower order. That also keeps a text from being explained by itself. At most
     `head_size` words and longer n-grams, of 12 bytes each, are broadcast. No word is left out.
     """
-    shards = ngrams.shards_for(text_bytes)
-    unknown, weighted = _estimate(ngrams.count_ngrams(texts, shards, min_count, passes))
-
-    least = _least_count_within(weighted, head_size)
-    frequent = weighted.where(F.col("count") >= least).select("key", "weight").toArrow()
+    spark, shards = texts.sparkSession, ngrams.shards_for(text_bytes)
+    with working_tables(spark) as store_weights:
+        with working_tables(spark) as store_estimates:
+            with working_tables(spark) as store_counts:
+                counts = ngrams.count_ngrams(texts, shards, min_count, passes, store_counts)
+                unknown, weighted = _estimate(counts, store_estimates)
+            weighted = store_weights(weighted)
+
+        least = ngrams.least_count_within(weighted, head_size)
+        frequent = weighted.where(F.col("count") >= least).select("key", "weight").toArrow()
+        rare = weighted.where(F.col("count") < least).select("key", "weight")
+        tail = stored(map_batches(rare, partial(_file, shards=shards), _PARCEL)) if least else None
     head = Head(unknown, Weights.of(frequent["key"].to_numpy(), frequent["weight"].to_numpy()))
-    rare = weighted.where(F.col("count") < least).select("key", "weight")
     # Requests are for three orders and name their text, so they take more space than the counts.
     passes = min(3 * passes, shards)
-    tail = stored(map_batches(rare, partial(_file, shards=shards), _PARCEL)) if least else None
-    return TrigramModel(texts.sparkSession.sparkContext.broadcast(head), tail, shards, passes)
+    return TrigramModel(spark.sparkContext.broadcast(head), tail, shards, passes)
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -135,11 +165,11 @@ def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else _USUAL_DISCOUNTS
 
 
-def _estimate(counts: DataFrame) -> tuple[int, DataFrame]:
+def _estimate(counts: DataFrame, store: Store) -> tuple[int, DataFrame]:
     """The weight of an unknown word, and rows of `key`, `count` and `weight` for all n-grams.
 
     However common a context is, it has at most one row per word that is not rare, so the groups
-    here grow with the vocabulary and not with the text.
+    here grow with the vocabulary and not with the text. The rows read only tables put in `store`.
     """
     key, order = F.col("key"), F.col("order")
     rare = counts.where(order < 0).groupBy(-order, key).sum("count").collect()
@@ -148,11 +178,12 @@ def _estimate(counts: DataFrame) -> tuple[int, DataFrame]:
 
     first = unigrams.select(key.alias("context"), F.col("count").alias("total"))
     pairs = counts.where(order == 2).join(first, "context")
-    pairs = stored(_interpolated(_with_shares(pairs, "left", cuts[2]), unigrams))
+    pairs = store(_interpolated(_with_shares(pairs, "left", cuts[2]), unigrams))
 
     first = pairs.select(key.alias("context"), F.col("count").alias("total"))
     triples = counts.where(order == 3).join(first, "context")
-    triples = stored(_interpolated(_with_shares(triples, "count", cuts[3]), pairs))
+    triples = store(_interpolated(_with_shares(triples, "count", cuts[3]), pairs))
+    unigrams = store(unigrams.select("key", "count", "probability"))
 
     def weighed(grams: DataFrame, factor: Column) -> DataFrame:
         weight = F.rint(F.log(factor) / TrigramModel.UNIT).cast("int")
@@ -167,7 +198,7 @@ def _estimate(counts: DataFrame) -> tuple[int, DataFrame]:
         as_contexts(pairs, F.col("gain"), triples),
         weighed(triples, F.col("gain")),
     ]
-    return round(np.log(unseen) / TrigramModel.UNIT), stored(reduce(DataFrame.union, weighted))
+    return round(np.log(unseen) / TrigramModel.UNIT), reduce(DataFrame.union, weighted)
 
 
 def _unigrams(words: DataFrame) -> tuple[DataFrame, float]:
@@ -207,26 +238,16 @@ def _interpolated(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     return joined.select("key", "context", "count", "backoff", "probability", "gain")
 
 
-def _least_count_within(weighted: DataFrame, size: int) -> int:
-    """The lowest count that at most `size` n-grams reach; 0 if there are no more than that."""
-    for count, grams in weighted.groupBy("count").agg(F.count("*")).sort(F.desc("count")).collect():
-        size -= grams
-        if size < 0:
-            return count + 1
-    return 0
-
-
-def _all_orders(trigrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of some texts' words, bigrams and trigrams, and the text that each is from."""
-    texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+def _all_orders(trigrams: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys of the word, the bigram and the trigram that end at each place."""
     first, middle, last = trigrams.T
     pairs = ngrams.extended(middle, last)
-    return np.concatenate([last, pairs, ngrams.extended(first, pairs)]), np.tile(texts, 3)
+    return last, pairs, ngrams.extended(first, pairs)
 
 
 def _parcels(keys: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
     """For each shard, the places of its keys, in the order of the keys."""
-    order = np.argsort(keys)
+    order = hash_order(keys)
     return [(n, order[own]) for n, own in ngrams.by_shard(ngrams.shard_of(keys[order], shards))]
 
 
@@ -250,14 +271,24 @@ def _filed(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
 
 
 def _requests(batches: Batches, head: Broadcast, shards: int, passes: int, turn: int) -> Batches:
+    is_due = np.arange(shards) % passes == turn
+
+    def wanted(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The keys of this turn that the head lacks, and the number of the text of each."""
+        for part in portions(texts, _CACHED_TEXT_BYTES):
+            grams, offsets = ngrams.trigrams(Words.of(texts[part].to_pylist()))
+            numbers = np.arange(part.start, part.stop, dtype=np.int32).repeat(np.diff(offsets))
+            for keys in _all_orders(grams):
+                due = np.flatnonzero(is_due.take(ngrams.shard_of(keys, shards)))
+                due = due[~head.value.weights.find(keys[due])[0]]
+                yield keys[due], numbers[due]
+
     for batch in in_portions(batches, "text", _REQUEST_TEXT_BYTES):
-        keys, texts = _all_orders(*ngrams.trigrams(Words.of(batch["text"].to_pylist())))
-        due = np.flatnonzero(ngrams.shard_of(keys, shards) % passes == turn)
-        due = np.delete(due, head.value.weights.find(keys[due])[0])
-        keys, owners = keys[due], batch["key"].to_numpy()[texts[due]]
-        parcels = []
+        keys, texts = map(np.concatenate, zip(*wanted(batch["text"])))
+        owners, parcels = batch["key"].to_numpy(), []
         for shard, own in _parcels(keys, shards):
-            named, numbers = np.unique(owners[own], return_inverse=True)
+            is_named = np.bincount(texts[own], minlength=len(owners)) > 0
+            named, numbers = owners[is_named], (is_named.cumsum() - 1)[texts[own]]
             parcels.append((shard, len(own), ngrams.pack(keys[own], numbers), named.tobytes()))
         yield _parcel_batch(parcels)
 
@@ -279,9 +310,8 @@ def _gains(batches: Batches) -> Iterator[ngrams.Counted]:
             elif parts:
                 weights = weights or Weights.of(*map(np.concatenate, zip(*parts)))
                 owners = np.frombuffer(row["owners"], np.int64)
-                found, gains = weights.find(keys)
                 sums = np.zeros(len(owners), np.int64)
-                np.add.at(sums, values[found], gains)
+                np.add.at(sums, values, weights.find(keys)[1])
                 yield owners[sums != 0], sums[sums != 0]
 
 

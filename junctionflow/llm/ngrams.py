@@ -4,33 +4,41 @@ A word's key is its whole 64-bit hash, so the vocabulary grows with the corpus.
 key is a hash of its first word and its suffix. Two boundary words stand between texts.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from junctionflow.llm.arrays import run_starts, scramble
-from junctionflow.llm.runtime import Batches, in_portions, map_batches, stored
+from junctionflow.llm.arrays import hash_order, run_starts, scramble
+from junctionflow.llm.runtime import Batches, Store, in_portions, map_batches, working_tables
 from junctionflow.llm.words import Words
 
 BOUNDARY = 0
 
 _BLOCK_KEYS = 2_000_000
+_CODED_WORDS = 500_000
+_CODE_SAMPLE_BYTES = 48_000_000
 _SHARD_TEXT_BYTES = 8_000_000
 _SHARDS_PER_TASK = 2
 _SUFFIX_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = "shard long, size long, packed binary, word_count long, words binary"
+_WORD_SIZES = Struct("<3I")
+_BLOCKS = "shard long, size long, packed binary, words binary"
 _COUNTS = "order long, key long, count long, left long, context long, suffix long, packed binary"
 
 # Keys and their counts, then any further arrays with an entry per key.
 Counted = tuple[np.ndarray, ...]
+# A shard's number, its words, and a row of `count` and `left` for each.
+_WordSums = tuple[int, np.ndarray, np.ndarray]
 
 
 def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +64,9 @@ def shards_for(text_bytes: int) -> int:
     return max(1, ceil(text_bytes / _SHARD_TEXT_BYTES))
 
 
-def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) -> DataFrame:
+def count_ngrams(
+    texts: DataFrame, shards: int, min_count: int, passes: int, store: Store
+) -> DataFrame:
     """Count all n-grams of the binary column `text`, into rows of `order`, `key`, `count`, `left`.
 
     3: a trigram that occurs at least `min_count` times.
@@ -68,25 +78,41 @@ def count_ngrams(texts: DataFrame, shards: int, min_count: int, passes: int) ->
     Bigrams and trigrams also have the keys of their `context` and their `suffix`.
 
     Rare n-grams get no row, but are in all of those sums. Each of the `passes` reads the corpus and
-    counts its share of the shards, so more passes need less shuffle space.
+    counts its share of the shards, so more passes need less shuffle space. The result is put in
+    `store`, and no other table outlasts the call.
     """
-    passes = min(passes, shards)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
+    spark, passes = texts.sparkSession, min(passes, shards)
+    cores = spark.sparkContext.defaultParallelism
     tasks = max(min(cores, shards), ceil(shards / passes / _SHARDS_PER_TASK))
-    counted = []
-    for turn in range(passes):
-        count = partial(_count_blocks, shards=shards, passes=passes, turn=turn)
+    coded = spark.sparkContext.broadcast(_words_to_code(texts, shards))
+
+    def counted_in(turn: int) -> DataFrame:
+        count = partial(_count_blocks, coded=coded, shards=shards, passes=passes, turn=turn)
         blocks = map_batches(texts, count, _BLOCKS)
         task = F.pmod(F.floor(F.col("shard") / passes), F.lit(tasks)).cast("int")
         gathered = blocks.repartitionById(tasks, task).sortWithinPartitions("shard")
-        merge = partial(_merge_shards, shards=shards, min_count=min_count)
-        counted.append(stored(map_batches(gathered, merge, _COUNTS)))
-
-    counts = reduce(DataFrame.union, counted)
-    by_task = counts.where("order = 1").selectExpr("key AS shard", "count AS size", "packed")
-    gathered = by_task.repartition("shard").sortWithinPartitions("shard")
-    words = stored(map_batches(gathered, _sum_words, _COUNTS))
-    return counts.where("order != 1").union(words).drop("packed")
+        merge = partial(_merge_shards, coded=coded, shards=shards, min_count=min_count)
+        return map_batches(gathered, merge, _COUNTS)
+
+    counted, word_sums = [], []
+    with working_tables(spark) as store_sums:
+        for turn in range(passes):
+            # Most tasks name the same words, so their sums are folded before the next pass.
+            with working_tables(spark) as store_pass:
+                by_task = store_pass(counted_in(turn))
+                counted.append(store(by_task.where("order != 1")))
+                word_sums.append(store_sums(_over_word_shards(by_task, _fold_words)))
+        counted.append(store(_over_word_shards(reduce(DataFrame.union, word_sums), _list_words)))
+    return reduce(DataFrame.union, counted).drop("packed")
+
+
+def least_count_within(counted: DataFrame, size: int) -> int:
+    """The lowest count that at most `size` n-grams reach; 0 if there are no more than that."""
+    for count, grams in counted.groupBy("count").agg(F.count("*")).sort(F.desc("count")).collect():
+        size -= grams
+        if size < 0:
+            return count + 1
+    return 0
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -104,7 +130,7 @@ def by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Compress sorted keys and small integers: the keys' gaps have many zero bytes in common."""
     numbers = np.column_stack([np.diff(keys, prepend=0), *values])
-    return pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(numbers.view(np.uint8).T.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes, size: int, columns: int = 2) -> Counted:
@@ -119,70 +145,107 @@ def rows_by_shard(batches: Batches) -> Iterator[Iterator[dict]]:
     return (group for _, group in groupby(rows, itemgetter("shard")))
 
 
-def _count_blocks(batches: Batches, shards: int, passes: int, turn: int) -> Batches:
-    """Count a few million trigrams at a time, and send each shard its part of the counts."""
+def _words_to_code(texts: DataFrame, shards: int) -> np.ndarray:
+    """The sorted keys of the words that are sent by their place in this list, to save space.
 
-    def due() -> Iterator[np.ndarray]:
-        for batch in in_portions(batches, "text"):
-            grams, _ = trigrams(Words.of(batch["text"].to_pylist()))
-            yield grams[shard_of(keys_of(grams[:, 1:]), shards) % passes == turn]
+    They are the common words of a sample. Others are sent in full, so no count depends on it.
+    """
+    if shards == 1:
+        return np.empty(0, np.int64)
+    sample = texts.sample(min(1.0, _CODE_SAMPLE_BYTES / (shards * _SHARD_TEXT_BYTES)), seed=0)
+    seen = map_batches(sample, _word_counts, "key long, count long")
+    with working_tables(texts.sparkSession) as store:
+        words = store(seen.groupBy("key").agg(F.sum("count").alias("count")))
+        common = words.where(F.col("count") >= least_count_within(words, _CODED_WORDS))
+        return np.sort(common.select("key").toArrow()["key"].to_numpy())
 
-    def parcels(block: np.ndarray) -> pa.RecordBatch:
-        order, firsts = _runs(keys_of(block))
-        grams, counts = block[order[firsts]], np.diff(firsts, append=len(block))
-        parts = [
-            {"shard": shard, **_pack_trigrams(grams[own], counts[own])}
-            for shard, own in by_shard(shard_of(keys_of(grams[:, 1:]), shards))
-        ]
-        return pa.RecordBatch.from_pylist(parts)
 
-    yield from map(parcels, _in_blocks(due()))
+def _word_counts(batches: Batches) -> Batches:
+    for batch in in_portions(batches, "text"):
+        hashes = Words.of(batch["text"].to_pylist()).hashes().view(np.int64)
+        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["key", "count"])
 
 
-def _pack_trigrams(grams: np.ndarray, counts: np.ndarray) -> dict:
+def _count_blocks(
+    batches: Batches, coded: Broadcast, shards: int, passes: int, turn: int
+) -> Batches:
+    """Count a few million trigrams at a time, and send each shard its part of the counts."""
+    is_due = np.arange(shards) % passes == turn
+    held, size = defaultdict(list), 0
+
+    def parcel(shard: int) -> dict:
+        grams = np.concatenate(held.pop(shard))
+        order, firsts = _runs(keys_of(grams))
+        distinct, counts = grams.take(order[firsts], axis=0), np.diff(firsts, append=len(grams))
+        return {"shard": shard, **_pack_trigrams(distinct, counts, coded.value)}
+
+    def parcels() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([parcel(shard) for shard in sorted(held)])
+
+    for batch in in_portions(batches, "text"):
+        grams, _ = trigrams(Words.of(batch["text"].to_pylist()))
+        homes = shard_of(keys_of(grams[:, 1:]), shards)
+        due = np.flatnonzero(is_due.take(homes))
+        for shard, own in by_shard(homes[due]):
+            held[shard].append(grams[due[own]])
+        if (size := size + len(due)) >= _BLOCK_KEYS:
+            yield parcels()
+            size = 0
+    if held:
+        yield parcels()
+
+
+def _pack_trigrams(grams: np.ndarray, counts: np.ndarray, coded: np.ndarray) -> dict:
     """List each word's key once, and name the trigrams' words by their places in that list."""
-    words, places = np.unique(grams, return_inverse=True)
+    order, firsts = _runs(named := grams.ravel())
+    words, places = named[order[firsts]], np.empty_like(order)
+    places[order] = np.arange(len(words)).repeat(np.diff(firsts, append=len(order)))
     first, middle, last = places.reshape(grams.shape).T
     suffixes = last * len(words) + middle
-    order = np.argsort(suffixes)
+    order = hash_order(suffixes << 63 - (len(words) ** 2).bit_length())
     packed = pack(suffixes[order], first[order], counts[order])
-    return {"size": len(grams), "packed": packed, "word_count": len(words), "words": pack(words)}
+    return {"size": len(grams), "packed": packed, "words": _pack_words(words, coded)}
 
 
-def _unpack_trigrams(row: dict) -> Counted:
+def _pack_words(words: np.ndarray, coded: np.ndarray) -> bytes:
+    """Sorted keys as three sizes, the places of those that are `coded`, and the others in full."""
+    places = np.searchsorted(coded, words)
+    is_coded = places < len(coded)
+    is_coded[is_coded] = coded[places[is_coded]] == words[is_coded]
+    codes, others = pack(places[is_coded]), words[~is_coded]
+    sizes = _WORD_SIZES.pack(len(words) - len(others), len(others), len(codes))
+    return sizes + codes + pack(others)
+
+
+def _unpack_words(packed: bytes, coded: np.ndarray) -> np.ndarray:
+    code_count, other_count, code_bytes = _WORD_SIZES.unpack_from(packed)
+    lists = packed[_WORD_SIZES.size :]
+    (places,) = unpack(lists[:code_bytes], code_count, 1)
+    (others,) = unpack(lists[code_bytes:], other_count, 1)
+    return np.sort(np.concatenate([coded[places], others]), kind="stable")
+
+
+def _unpack_trigrams(row: dict, coded: np.ndarray) -> Counted:
     """The trigrams' keys, counts and words."""
-    (words,) = unpack(row["words"], row["word_count"], 1)
+    words = _unpack_words(row["words"], coded)
     suffixes, first, counts = unpack(row["packed"], row["size"], 3)
     last, middle = np.divmod(suffixes, len(words))
     grams = words[np.column_stack([first, middle, last])]
     return keys_of(grams), counts, grams
 
 
-def _in_blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for array in arrays:
-        held.append(array)
-        size += len(array)
-        if size >= _BLOCK_KEYS:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
-
-
-def _merge_shards(batches: Batches, shards: int, min_count: int) -> Batches:
+def _merge_shards(batches: Batches, coded: Broadcast, shards: int, min_count: int) -> Batches:
     """Finish the shards' bigrams and trigrams, and pack what they add to each shard of words."""
     word_sums = []
     for rows in rows_by_shard(batches):
-        finished, sums = _finish_shard(*summed(map(_unpack_trigrams, rows)), min_count)
+        parts = (_unpack_trigrams(row, coded.value) for row in rows)
+        finished, sums = _finish_shard(*summed(parts), min_count)
         yield from finished
         word_sums += sums
     if word_sums:
         words, sums = summed(word_sums)
         places = by_shard(shard_of(words, shards))
-        parts = [(n, len(own), pack(words[own], *sums[own].T)) for n, own in places]
-        numbers, sizes, packed = zip(*parts)
-        yield _rows(1, numbers, sizes).set_column(6, "packed", pa.array(packed))
+        yield _word_rows((n, words[own], sums[own]) for n, own in places)
 
 
 def _finish_shard(
@@ -208,10 +271,32 @@ def _finish_shard(
     return rows, [(starts, np.outer(begun, [1, 0])), (lasts, np.outer(preceded, [0, 1]))]
 
 
-def _sum_words(batches: Batches) -> Batches:
+def _word_rows(shards: Iterable[_WordSums]) -> pa.RecordBatch:
+    parts = [(n, len(words), pack(words, *sums.T)) for n, words, sums in shards]
+    numbers, sizes, packed = zip(*parts)
+    return _rows(1, numbers, sizes).set_column(6, "packed", pa.array(packed))
+
+
+def _over_word_shards(counts: DataFrame, function: Callable[[Batches], Batches]) -> DataFrame:
+    parcels = counts.where("order = 1").selectExpr("key AS shard", "count AS size", "packed")
+    gathered = parcels.repartition("shard").sortWithinPartitions("shard")
+    return map_batches(gathered, function, _COUNTS)
+
+
+def _sum_words(batches: Batches) -> Iterator[_WordSums]:
     for rows in rows_by_shard(batches):
-        parts = (unpack(row["packed"], row["size"], 3) for row in rows)
-        words, sums = summed((keys, np.column_stack(values)) for keys, *values in parts)
+        first = next(rows)
+        parts = (unpack(row["packed"], row["size"], 3) for row in chain([first], rows))
+        yield first["shard"], *summed((keys, np.column_stack(values)) for keys, *values in parts)
+
+
+def _fold_words(batches: Batches) -> Batches:
+    for shard in _sum_words(batches):
+        yield _word_rows([shard])
+
+
+def _list_words(batches: Batches) -> Batches:
+    for _, words, sums in _sum_words(batches):
         yield _rows(1, words, *sums.T)
 
 
@@ -219,11 +304,14 @@ def summed(parts: Iterable[Counted]) -> Counted:
     """Add up counts by key as they come, so memory follows the distinct keys, however busy."""
 
     def merged(held: list[Counted]) -> Counted:
-        keys, counts, *others = map(np.concatenate, zip(*held))
+        columns = list(zip(*held))
         held.clear()
+        # One column is joined at a time, so that the parts and their copy are never both whole.
+        keys, counts, *others = [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
         order, firsts = _runs(keys)
         once = order[firsts]
-        return keys[once], np.add.reduceat(counts[order], firsts), *[each[once] for each in others]
+        keys, counts = keys[once], np.add.reduceat(counts.take(order, axis=0), firsts)
+        return keys, counts, *[each.take(once, axis=0) for each in others]
 
     held, waiting = [], 0
     for part in parts:
@@ -236,7 +324,7 @@ def summed(parts: Iterable[Counted]) -> Counted:
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, and where each distinct key first stands in that order."""
-    order = np.argsort(keys)
+    order = hash_order(keys)
     return order, run_starts(keys[order])
 
 

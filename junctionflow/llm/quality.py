@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from junctionflow.distributed.joins import salted_look_up
 from junctionflow.llm import kneser_ney
-from junctionflow.llm.arrays import run_sums, scramble
+from junctionflow.llm.arrays import hash_order, run_sums, scramble
 from junctionflow.llm.joins import broadcast_if_small
 from junctionflow.llm.kneser_ney import TrigramModel
 from junctionflow.llm.runtime import map_texts, stored, utf8
@@ -163,7 +163,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     text = np.repeat(np.arange(len(words.counts()), dtype=np.uint64), words.counts())
     starts = np.flatnonzero(text[:-2] == text[2:])
     windows = (scramble(scramble(text[:-2] + hashes[:-2]) + hashes[1:-1]) + hashes[2:])[starts]
-    order = np.argsort(windows)
+    order = hash_order(windows)
     twins = np.flatnonzero(np.diff(windows[order]) == 0)
     covered = np.zeros(len(hashes), bool)
     covered[starts[order[np.concatenate([twins, twins + 1])], None] + np.arange(3)] = True

@@ -4,15 +4,20 @@ import random
 from collections import Counter, defaultdict
 from importlib.resources import files
 from math import exp, log
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pytest
 
 from junctionflow.llm import kneser_ney, ngrams
+from junctionflow.llm.arrays import hash_order
 from junctionflow.llm.quality import judge_quality, train_language_model
 from junctionflow.llm.queries import quality_verdicts, read_table
+from junctionflow.llm.runtime import utf8
 from junctionflow.llm.words import Words
+from junctionflow.sources.scratch import scratch_folder
 from tests.llm.corpora import VOCABULARY, cluttered, prose, table
 from tests.support import assert_same_rows, rows_of
 
@@ -110,6 +115,38 @@ def test_an_unknown_word_gains_nothing_from_a_known_one_with_a_like_hash(spark,
     assert found == pytest.approx(list(map(PlainModel({known}, 5).perplexity, texts)), rel=1e-5)
 
 
+def test_training_leaves_only_the_model_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_SHARD_TEXT_BYTES", 60_000)
+    shared = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    before = set(shared.iterdir())
+    texts = table(spark, CORPUS, DOCS).select(utf8("text").alias("text"))
+    model = kneser_ney.train(texts, 120_000, head_size=100)
+    left = {file for new in set(shared.iterdir()) - before for file in new.rglob("*.parquet")}
+    assert left == {Path(urlparse(file).path) for file in model.tail.inputFiles()}
+
+
+def test_coded_words_take_less_space_and_no_word_is_lost():
+    words = np.unique(np.random.default_rng(0).integers(-(2**63), 2**63, 5_000))
+    sizes = []
+    for coded in (words[:0], words[1:-1:2], words):
+        packed = ngrams._pack_words(words, coded)
+        assert ngrams._unpack_words(packed, coded).tolist() == words.tolist()
+        sizes.append(len(packed))
+    assert sizes[1] < 0.6 * sizes[0] and sizes[2] < 0.1 * sizes[0]
+
+
+@pytest.mark.parametrize("bound", [50, 2**63])
+def test_crowded_and_scattered_keys_are_sorted_and_found(bound):
+    drawn = np.random.default_rng(0).integers(-bound, bound, 300)
+    keys = np.concatenate([drawn, [-(2**63), 2**63 - 1, 0, 1]])
+    for typed in (keys, keys.view(np.uint64)):
+        assert typed[hash_order(typed)].tolist() == sorted(typed.tolist())
+    for held in map(np.unique, (keys[:0], keys[:1], keys[:40], keys[-40:])):
+        found, weights = kneser_ney.Weights.of(held, held % 7 + 1).find(keys)
+        assert found.tolist() == np.isin(keys, held).tolist()
+        assert weights.tolist() == np.where(found, keys % 7 + 1, 0).tolist()
+
+
 def test_each_language_has_its_own_upper_and_lower_band(spark):
     docs = cluttered(table(spark, CORPUS, DOCS))
     rows = rows_of(judge_quality(docs, train_language_model(docs)))
